@@ -1,0 +1,68 @@
+"""An additive model over categorical features, fitted with aggregations alone.
+
+The model is a table with one ``effect`` per ``feature`` and ``level``; a row's score is the sum of
+the effects of its levels. Features are fitted one after another, each to what the earlier ones left
+unexplained. All sums are taken over decimals, so the order of the rows cannot change the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martflow.operators.merge import stack
+from martflow.session import checkpointed
+
+EFFECTS_SCHEMA = "feature string, level string, effect double"
+
+_EXACT = "decimal(28,9)"
+
+
+def sigmoid(score: Column) -> Column:
+    return 1 / (1 + F.exp(-score))
+
+
+def as_effects(levels: DataFrame, feature: str, effect: Column) -> DataFrame:
+    """Rows of the model from a frame with one row per level of ``feature``."""
+    named = [F.lit(feature).alias("feature"), F.col(feature).alias("level"), effect.alias("effect")]
+    return levels.select(*named).where(F.col("level").isNotNull())
+
+
+def add_effects(df: DataFrame, effects: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add the effects of a row's levels to its ``score``. Null and unseen levels add nothing."""
+    if "score" not in df.columns:
+        df = df.withColumn("score", F.lit(0.0))
+    for feature in features:
+        levels = effects.where(F.col("feature") == feature)
+        df = (
+            df.join(levels.select(F.col("level").alias(feature), "effect"), feature, "left")
+            .withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0)))
+            .drop("effect")
+        )
+    return df
+
+
+def summarize(rows: DataFrame, features: Iterable[str], target: Column) -> DataFrame:
+    """One row per combination of levels, with its ``count`` and ``total``: all that fitting needs."""
+    total = F.sum(target.cast(_EXACT)).alias("total")
+    return checkpointed(rows.groupBy(*features).agg(F.count("*").alias("count"), total))
+
+
+def fit_effects(scored: DataFrame, priors: Mapping[str, float], *, logistic: bool) -> DataFrame:
+    """Effects that correct the ``score`` of summarized rows, by one Newton step per feature.
+
+    A feature's prior is the weight of evidence at which a level gets half of its raw effect, which
+    keeps rare levels near zero. The loss is logistic or squared.
+    """
+    fitted = []
+    for feature, prior in priors.items():
+        expected = sigmoid(F.col("score")) if logistic else F.col("score")
+        surprise = F.col("total") - F.col("count") * expected
+        weight = F.col("count") * (expected * (1 - expected) if logistic else 1)
+        step = F.sum(surprise.cast(_EXACT)) / (F.sum(weight.cast(_EXACT)).cast("double") + prior)
+        levels = scored.groupBy(feature).agg(step.alias("step"))
+        fitted.append(checkpointed(as_effects(levels, feature, F.col("step"))))
+        scored = add_effects(scored, fitted[-1], [feature])
+    return stack(fitted)
