@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from hashlib import sha224
 from typing import Any
-from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
 def safe_name(text: str) -> str:
-    """Escape text so that it is one visible path segment, whatever it contains."""
-    name = quote(text, safe="").replace(".", "%2E")
-    return "%5F" + name[1:] if name.startswith("_") else name or "%"
+    """A folder name for any text. Plain names stay as they are; others get a distinguishing hash."""
+    plain = re.sub(r"[^a-z0-9_]+", "-", text.lower()).strip("-_")[:80]
+    return text if text and plain == text else f"{plain}-{sha224(text.encode()).hexdigest()}"
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,12 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def has(self, name: str) -> bool:
-        return self._file_system().exists(self._entry(name))
+        return self._file_system.exists(self._entry(name))
 
     def names(self) -> Iterator[str]:
         """The entries that Spark would read: partitions, and whatever is not hidden."""
-        if self.has("."):
-            for status in self._file_system().listStatus(self._entry(".")):
+        if self._file_system.exists(self._location):
+            for status in self._file_system.listStatus(self._location):
                 name = status.getPath().getName()
                 if "=" in name or not name.startswith((".", "_")):
                     yield name
@@ -44,43 +46,41 @@ class Folder:
         """The size of an entry with everything below it; 0 if there is none."""
         if not self.has(name):
             return 0
-        return self._file_system().getContentSummary(self._entry(name)).getLength()
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
 
     def create(self) -> Folder:
-        self._file_system().mkdirs(self._entry("."))
+        self._file_system.mkdirs(self._location)
         return self
 
     def write_note(self, name: str, content: Any) -> None:
         """Write a new, small JSON file. Readers see all of it or nothing."""
         text = json.dumps(content, default=lambda moment: moment.isoformat())
-        file_system = self._file_system()
         draft = self._entry(f".{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(f"{text}\n".encode())
-        finally:
-            stream.close()
-        if not file_system.rename(draft, self._entry(name)):
+        if not self._file_system.rename(draft, self._entry(name)):
             raise OSError(f"could not publish {name} in {self.path}")
 
     def read_note(self, name: str) -> Any:
-        stream = self._file_system().open(self._entry(name))
-        try:
+        with closing(self._file_system.open(self._entry(name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     @contextmanager
     def temporary_child(self) -> Iterator[Folder]:
-        """A new folder with a random name, removed again when the block ends."""
-        name = f"martflow-temporary-{uuid.uuid4().hex}"
+        """Make a folder with a random name, and remove that folder again when the block ends."""
+        child = (self / f"martflow-temporary-{uuid.uuid4().hex}").create()
         try:
-            yield self / name
+            yield child
         finally:
-            self._file_system().delete(self._entry(name), True)
+            self._file_system.delete(child._location, True)
 
     def _entry(self, name: str):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return self._location.suffix(f"/{name}")
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @cached_property
     def _file_system(self):
-        return self._entry(".").getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

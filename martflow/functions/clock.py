@@ -1,7 +1,7 @@
 """Arithmetic on zoneless times.
 
-``date_trunc``, ``date_format`` and Python datetime literals all pass through the session's time
-zone, which shifts values around a change to daylight saving. Nothing here does.
+``date_trunc``, ``date_format``, ``timestamp_diff`` and Python datetime literals all pass through
+the session's time zone, which shifts the hour that daylight saving skips. Nothing here does.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ DAY = timedelta(days=1)
 BEGINNING = datetime(1900, 1, 1)
 
 _ORIGIN = datetime(1, 1, 1)
+_SECOND = timedelta(seconds=1)
 
 
 def as_datetime(value: date | datetime) -> datetime:
@@ -39,19 +40,21 @@ def day_literal(value: date | None) -> Column:
 
 def minutes_crossed(start: Column, end: Column) -> Column:
     """Minute boundaries from ``start`` to ``end``: 10:00:59 to 10:01:00 is 1. May be negative."""
-    origin = time_literal(_ORIGIN)
-    return F.timestamp_diff("MINUTE", origin, end) - F.timestamp_diff("MINUTE", origin, start)
+    return _whole("minute", end) - _whole("minute", start)
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end) / 3_600_000_000
+    return (end - start).cast("decimal(20,6)").cast("double") / 3600
 
 
 def window_start(moment: Column, width: timedelta, origin: date | datetime = _ORIGIN) -> Column:
     """The start of the tumbling window that holds ``moment``. One window starts at ``origin``."""
-    elapsed = F.timestamp_diff("MICROSECOND", time_literal(origin), moment)
-    excess = F.pmod(elapsed, F.lit(width // timedelta(microseconds=1)))
-    return moment - excess * F.expr("INTERVAL 1 MICROSECOND")
+    offset = as_datetime(origin) - _ORIGIN
+    if width < _SECOND or width % _SECOND or offset % _SECOND:
+        raise ValueError(f"windows must start and end on whole seconds: {origin}, {width}")
+    seconds = _whole("second", moment)
+    excess = F.pmod(seconds - offset // _SECOND, F.lit(width // _SECOND))
+    return time_literal(_ORIGIN) + (seconds - excess) * F.lit(_SECOND)
 
 
 def iso_utc_text(moment: Column) -> Column:
@@ -59,3 +62,8 @@ def iso_utc_text(moment: Column) -> Column:
     text = F.translate(moment.cast("string"), " ", "T")
     padded = F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
     return F.concat(padded, F.lit("+00:00"))
+
+
+def _whole(unit: str, moment: Column) -> Column:
+    """Whole units since the year 1. The span is never negative, so cutting it rounds down."""
+    return (moment - time_literal(_ORIGIN)).cast(f"interval {unit}").cast("long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martflow.functions.clock import window_start
 from martflow.jobs.ingest import LoadReport, Outcome
 from martflow.operators.freshness import gate_by_step
-from martflow.operators.intervals import Interval, interval_extract
+from martflow.operators.intervals import Interval
 from martflow.operators.turnover import TURNOVER, key_turnover
 from martflow.session import checkpointed, small_frame
 from martflow.sinks.signals import Signal
@@ -22,8 +22,6 @@ from martflow.sources.source import ARRIVAL_ORDER, KEYED, SELECTED, Source
 
 log = logging.getLogger(__name__)
 
-_STALLED = (Outcome.SKIPPED, Outcome.STALE)
-
 
 def backfill(
     warehouse: Warehouse,
@@ -66,10 +64,8 @@ class Backfill:
         )
         runs = {}
         for gate in sorted(gates.collect()):
-            counts = (gate.extracted, gate.keyed) if gate.is_fresh else (0, 0)
-            outcome = Outcome.expected(source, gate.is_fresh, *counts)
-            interval = Interval(gate.interval_start, gate.interval_start + source.step)
-            runs[interval] = LoadReport(source, outcome, *counts)
+            run = Interval(gate.interval_start, gate.interval_start + source.step)
+            runs[run] = LoadReport.expected(source, gate.is_fresh, gate.extracted, gate.keyed)
         return cls(source, feed, span, runs)
 
     def report(self, stored: DataFrame) -> DataFrame:
@@ -78,14 +74,14 @@ class Backfill:
         The result is computed at once, so it stays valid when that table is then loaded.
         """
         rows = [
-            (run.start, r.outcome not in _STALLED, r.outcome.value, r.rows_extracted, r.rows_keyed)
+            (run.start, r.is_fresh, r.outcome.value, r.rows_extracted, r.rows_keyed)
             for run, r in self.runs.items()
         ]
         schema = """
             interval_start timestamp_ntz, is_fresh boolean, outcome string, rows_extracted bigint,
             rows_keyed bigint
         """
-        keyed = self._extracted().where(KEYED).withColumn("interval_start", self._run_start())
+        keyed = self._extracted().withColumn("interval_start", self._run_start())
         turnover = key_turnover(keyed, stored, self.source.key_column, "interval_start")
         runs = small_frame(stored.sparkSession, rows, schema)
         return runs.join(checkpointed(turnover), "interval_start", "left").fillna(0, list(TURNOVER))
@@ -95,7 +91,8 @@ class Backfill:
         landing = warehouse.landing(self.source)
         landing.create()
         if any(report.rows_keyed for report in self.runs.values()):
-            landing.upsert(self.source.winners(self._extracted(), [self._run_start(), *ARRIVAL_ORDER]))
+            order = [self._run_start(), *ARRIVAL_ORDER]
+            landing.upsert(self.source.latest(self._extracted(), order))
         warehouse.signals.send(
             *[
                 Signal(self.source.asset, run.start, run.end, report.rows_keyed)
@@ -111,12 +108,10 @@ class Backfill:
 
     def _extracted(self) -> DataFrame:
         # A source that is fresh for one run is fresh for all earlier ones.
-        ends = [run.end for run, report in self.runs.items() if report.outcome not in _STALLED]
-        deliveries = self.source.deliveries(self.feed)
+        ends = [run.end for run, report in self.runs.items() if report.is_fresh]
         if not ends:
-            return deliveries.limit(0)
-        fresh = Interval(self.span.start, max(ends))
-        return interval_extract(deliveries, self.source.freshness_column, fresh)
+            return self.source.extract(self.feed).limit(0)
+        return self.source.extract(self.feed, Interval(self.span.start, max(ends)))
 
     def _run_start(self) -> Column:
         return window_start(F.col(self.source.freshness_column), self.source.step, self.span.start)

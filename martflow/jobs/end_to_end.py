@@ -53,6 +53,12 @@ def load_cross_source_daily(
     return check_cross_source_mart(warehouse)
 
 
+def refresh_marts(warehouse: Warehouse) -> DataFrame:
+    """Bring both marts up to date with whatever has landed, and return the report of their checks."""
+    concurrently(warehouse.spark, [DailyMart(warehouse).catch_up, CrossSourceMart(warehouse).catch_up])
+    return stack([check_daily_mart(warehouse), check_cross_source_mart(warehouse)])
+
+
 def apply_feeds(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], *, any_order: bool = False
 ) -> None:

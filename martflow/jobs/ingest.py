@@ -8,17 +8,19 @@ from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.clock import time_literal
 from martflow.functions.payloads import with_fields
 from martflow.operators.freshness import is_fresh
-from martflow.operators.intervals import Interval, interval_extract
+from martflow.operators.intervals import Interval
 from martflow.session import concurrently
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
-from martflow.sources.source import InvalidSource, Source
+from martflow.sources.client import PagedService
+from martflow.sources.service import CONNECTIONS, PAGE_SIZE, extract_feed
+from martflow.sources.source import KEYED, InvalidSource, Source
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +33,6 @@ class Outcome(StrEnum):
     INVALID = "invalid"
     FAILED = "failed"
 
-    @classmethod
-    def expected(cls, source: Source, fresh: bool, rows_extracted: int, rows_keyed: int) -> Outcome:
-        """How a run ends, given what its gate and its extract find."""
-        if not fresh:
-            return cls.SKIPPED if source.soft_fail else cls.STALE
-        if source.rejects_keyless_batches and rows_extracted and not rows_keyed:
-            return cls.NO_KEYS
-        return cls.LOADED
-
     @property
     def needs_attention(self) -> bool:
         return self not in (Outcome.LOADED, Outcome.SKIPPED)
@@ -59,6 +52,18 @@ class LoadReport:
     rows_keyed: int = 0
     rows_merged: int = 0
 
+    @classmethod
+    def expected(cls, source: Source, fresh: bool, extracted: int = 0, keyed: int = 0) -> LoadReport:
+        """How a run will end, given what its gate and its extract find."""
+        if not fresh:
+            return cls(source, Outcome.SKIPPED if source.soft_fail else Outcome.STALE)
+        keyless = source.rejects_keyless_batches and extracted and not keyed
+        return cls(source, Outcome.NO_KEYS if keyless else Outcome.LOADED, extracted, keyed)
+
+    @property
+    def is_fresh(self) -> bool:
+        return self.outcome not in (Outcome.SKIPPED, Outcome.STALE, Outcome.INVALID)
+
 
 def ingest(
     warehouse: Warehouse,
@@ -76,12 +81,35 @@ def ingest(
         NoUsableKeys: Before anything is written.
     """
     (report,) = probe(feed, [source], interval)
-    if report.outcome is Outcome.NO_KEYS:
-        raise NoUsableKeys(f"{source.name}: none of {report.rows_extracted} rows has {source.key!r}")
+    _require_keys(report)
     warehouse.landing(source).create(seed)
     return _load(warehouse, feed, interval, report)
 
 
+def ingest_from_service(
+    warehouse: Warehouse,
+    source: Source,
+    service: PagedService,
+    interval: Interval,
+    page_size: int = PAGE_SIZE,
+    connections: int = CONNECTIONS,
+) -> LoadReport:
+    """As ``ingest``, straight from the paged service. No page is asked for unless it is fresh.
+
+    Raises:
+        ServiceError: If a request keeps failing, also for a source with ``soft_fail``.
+        NoUsableKeys: Before anything is written.
+    """
+    newest, new_rows = service.freshness(interval.start)
+    if newest is None or newest <= interval.start or new_rows < source.min_new_rows:
+        return LoadReport.expected(source, fresh=False)
+    feed = extract_feed(warehouse.spark, service, interval, page_size, connections)
+    counts = source.deliveries(feed).agg(F.count("*"), F.count_if(KEYED)).first()
+    report = LoadReport.expected(source, True, *counts)
+    _require_keys(report)
+    return _load(warehouse, feed, interval, report)
+
+
 def ingest_all(
     warehouse: Warehouse,
     sources: Sequence[Source],
@@ -127,13 +155,9 @@ def probe(feed: DataFrame, sources: Sequence[Source], interval: Interval) -> lis
             F.count_if(extracted & source.has_key()).alias("keyed"),
         )
 
-    def report(source: Source, found: Row) -> LoadReport:
-        counts = (found.extracted, found.keyed) if found.fresh else (0, 0)
-        return LoadReport(source, Outcome.expected(source, found.fresh, *counts), *counts)
-
     names = [name for source in sources for name in source.gate_fields]
     found = with_fields(feed, "payload", names).agg(*map(findings, sources)).first()
-    return list(map(report, sources, found))
+    return [LoadReport.expected(s, *values) for s, values in zip(sources, found, strict=True)]
 
 
 def apply_feed(
@@ -152,15 +176,18 @@ def _load(warehouse: Warehouse, feed: DataFrame, interval: Interval, report: Loa
         return report
     landing = warehouse.landing(source)
     landing.create()
-    merged = 0
-    if report.rows_keyed:
-        extracted = interval_extract(source.deliveries(feed), source.freshness_column, interval)
-        merged = landing.upsert(source.winners(extracted))
+    merged = landing.upsert(source.last_deliveries(feed, interval)) if report.rows_keyed else 0
     warehouse.signals.send(Signal(source.asset, interval.start, interval.end, merged))
     log.info("%s: %d rows merged from %d extracted", source.name, merged, report.rows_extracted)
     return replace(report, rows_merged=merged)
 
 
+def _require_keys(report: LoadReport) -> None:
+    if report.outcome is Outcome.NO_KEYS:
+        name, key = report.source.name, report.source.key
+        raise NoUsableKeys(f"{name}: the field {key!r} is null in all {report.rows_extracted} rows")
+
+
 def _is_runnable(source: Source, feeds: Mapping[str, DataFrame]) -> bool:
     try:
         source.filter_tests()

@@ -86,7 +86,7 @@ class LedgeredLoad:
 
     def _entries(self, pending: DataFrame) -> DataFrame:
         stored = self._landing.read()
-        keyed = self._source.deliveries(pending, keep=["fetched_at"]).where(KEYED)
+        keyed = self._source.extract(pending, keep=["fetched_at"])
         turnover = key_turnover(keyed, stored, self._source.key_column, "fetched_at")
         pulls = (
             pending.groupBy("fetched_at")

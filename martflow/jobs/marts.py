@@ -18,10 +18,11 @@ from martflow.models.activity import activity_of
 from martflow.models.cross_source import Frontiers
 from martflow.models.staging import stage_complaints
 from martflow.operators.coverage import key_spine
+from martflow.operators.days import Days, distinct_days
 from martflow.operators.merge import having_keys, stack
 from martflow.session import checkpointed, concurrently
 from martflow.sinks.journal import Journal
-from martflow.sinks.table import DatedTable, Days, Grain, distinct_days
+from martflow.sinks.table import DatedTable, Grain
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES
 from martflow.sources.source import Source
@@ -30,6 +31,8 @@ from martflow.sources.source import Source
 class StoredMart(ABC):
     """A mart table that remembers up to which upsert of each source it is known to be exact."""
 
+    name: str
+
     def __init__(self, warehouse: Warehouse, table: DatedTable, sources: Sequence[Source]) -> None:
         self.table = table
         self._landings = {source: warehouse.landing(source) for source in sources}

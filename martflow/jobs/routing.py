@@ -52,7 +52,7 @@ def load_page_files(warehouse: Warehouse, source: Source, folder: Folder) -> Dat
     Of several versions of a key, the one received last wins.
     """
     responses = read_page_files(folder)
-    deliveries = source.deliveries(as_feed(page_records(responses)), keep=["record_no"])
+    deliveries = source.extract(as_feed(page_records(responses)), keep=["record_no"])
     landing = warehouse.landing(source)
     landing.create()
     quarantine = warehouse.table(
@@ -62,7 +62,7 @@ def load_page_files(warehouse: Warehouse, source: Source, folder: Folder) -> Dat
     concurrently(
         warehouse.spark,
         [
-            lambda: landing.upsert(source.winners(deliveries, [*ARRIVAL_ORDER, "record_no"])),
+            lambda: landing.upsert(source.latest(deliveries, [*ARRIVAL_ORDER, "record_no"])),
             lambda: quarantine.replace_keys(unreadable.distinct(), ["received_on", "response_id"]),
         ],
     )
@@ -76,7 +76,8 @@ def split_by_field(folder: Folder, source: Source, feed: DataFrame, column: str)
     exact value, so null, empty text and values that differ in case alone all stay apart.
     """
     kept = [source.key_column, column, source.freshness_column, "raw"]
-    records = source.last_deliveries(feed, kept).select(*kept).withColumnRenamed("raw", "payload")
+    latest = source.latest(source.extract(feed).select(*kept, *ARRIVAL_ORDER))
+    records = latest.select(*kept).withColumnRenamed("raw", "payload")
     labelled = records.withColumn("folder", folder_label(F.col(column)))
     overwrite_partitions(labelled, folder, "folder")
     return folder.spark.read.schema(labelled.schema).parquet(folder.path).drop("folder")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from martflow.jobs.marts import CrossSourceMart, DailyMart
+from martflow.jobs.marts import CrossSourceMart, DailyMart, StoredMart
 from martflow.models import daily, staging
 from martflow.models.mart_checks import cross_source_expectations
 from martflow.operators.checks import Expectations
@@ -53,7 +53,7 @@ def build_warehouse(
         expectations.report(spark.table(name), name.rpartition(".")[2])
         for name, expectations in checks.items()
     ]
-    return signal_if_passed(warehouse, mart.name, stack(reports))
+    return signal_if_passed(warehouse, mart, stack(reports))
 
 
 def check_daily_mart(warehouse: Warehouse) -> DataFrame:
@@ -65,22 +65,22 @@ def check_daily_mart(warehouse: Warehouse) -> DataFrame:
         landing_expectations(COMPLAINTS).report(landed, COMPLAINTS.table),
         expectations.report(mart.read(), mart.name),
     ]
-    return signal_if_passed(warehouse, mart.name, stack(reports))
+    return signal_if_passed(warehouse, mart, stack(reports))
 
 
 def check_cross_source_mart(warehouse: Warehouse) -> DataFrame:
     """Check the stored cross-source mart's key, boroughs, coverage rules and signs."""
     mart = CrossSourceMart(warehouse)
     report = cross_source_expectations().report(mart.read(), mart.name)
-    return signal_if_passed(warehouse, mart.name, report)
+    return signal_if_passed(warehouse, mart, report)
 
 
-def signal_if_passed(warehouse: Warehouse, asset: str, report: DataFrame) -> DataFrame:
-    """Run a report of one row per check, log its failures, and signal ``asset`` if it has none."""
+def signal_if_passed(warehouse: Warehouse, mart: StoredMart, report: DataFrame) -> DataFrame:
+    """Run a report of one row per check, log its failures, and signal a built mart without any."""
     results = report.collect()
     failed = [result for result in results if not result.passed]
     for model, column, check, rows_checked, failures, _ in failed:
         log.warning("%s: %s fails %s %d times in %d rows", model, column, check, failures, rows_checked)
-    if not failed:
-        warehouse.signals.send(Signal(asset))
+    if mart.table.exists() and not failed:
+        warehouse.signals.send(Signal(mart.name))
     return small_frame(warehouse.spark, results, report.schema.toNullable().toDDL())

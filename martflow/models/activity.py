@@ -16,7 +16,7 @@ from martflow.operators.coverage import all_or_null_sum
 from martflow.operators.merge import latest_per_key, replace_by_key, stack
 from martflow.session import checkpointed
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
-from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, KEYED, Source
+from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, Source
 
 SOURCES = (COMPLAINTS, CRASHES, NOISE)
 KEYS = ("activity_date", "borough")
@@ -31,7 +31,7 @@ def activity_of(landed: Mapping[Source, DataFrame]) -> DataFrame:
 
 def delivered_activity(feeds: Mapping[Source, DataFrame]) -> DataFrame:
     """The records that applying each source's feed would land, computed once."""
-    deliveries = {source: source.deliveries(feed).where(KEYED) for source, feed in feeds.items()}
+    deliveries = {source: source.extract(feed) for source, feed in feeds.items()}
     latest = latest_per_key(activity_of(deliveries), RECORD, ARRIVAL_ORDER)
     return checkpointed(latest.drop(DELIVERY_ID))
 

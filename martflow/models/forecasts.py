@@ -1,58 +1,91 @@
 """Forecast how new complaints will end from how earlier ones did.
 
-Both models start from what is usual for the complaint's type and correct that for its borough and
-for the day of the week. They are measured against the type's usual value alone.
+Both models start from what is usual for the complaint's type, and correct that for its borough and
+its day of the week. Fitting takes aggregations only. They sum decimals, so the order of the rows
+cannot change the result. The baseline to beat is the type's usual value alone.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.files import Folder
 from martflow.functions.clock import time_literal
 from martflow.models.daily import resolution_minutes
 from martflow.models.staging import standard_borough
-from martflow.operators.additive import add_effects, as_effects, fit_effects, sigmoid, summarize
-from martflow.operators.merge import stack
 from martflow.operators.percentiles import percentiles_from_histogram
 from martflow.session import checkpointed
 
-# ``everything`` has a single level and carries the value for a null or unseen type.
-_USUAL = ("everything", "complaint_type")
+# Features with a handful of levels each: six boroughs and seven weekdays.
 _CORRECTIONS = ("borough", "weekday")
-_BASELINE = ("baseline_everything", "baseline_type")
+_EXACT = "decimal(28,9)"
+_BY_TYPE_SCHEMA = "complaint_type string, score double, baseline double"
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted forecast.
+
+    Attributes:
+        by_type: The ``score`` and ``baseline`` of every complaint type seen in training.
+        overall: Both values for a null or unseen type; None if there was nothing to learn from.
+        corrections: What each level of each correcting feature adds to the score.
+    """
+
+    by_type: DataFrame
+    overall: dict[str, float | None]
+    corrections: dict[str, dict[str, float]]
+
+    def save(self, folder: Folder) -> None:
+        self.by_type.write.parquet((folder / "by_type").path)
+        folder.write_note("model.json", {"overall": self.overall, "corrections": self.corrections})
+
+    @classmethod
+    def load(cls, folder: Folder) -> Model:
+        by_type = folder.spark.read.schema(_BY_TYPE_SCHEMA).parquet((folder / "by_type").path)
+        return cls(by_type, **folder.read_note("model.json"))
+
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``score`` and ``baseline``."""
+        values = {name: F.coalesce(name, F.lit(value)) for name, value in self.overall.items()}
+        for feature, effects in self.corrections.items():
+            matches = [F.when(F.col(feature) == level, effect) for level, effect in effects.items()]
+            values["score"] += F.coalesce(*matches, F.lit(0.0))
+        return rows.join(self.by_type, "complaint_type", "left").withColumns(values)
 
 
 class Forecast(ABC):
-    """Fits a table of effects to staged complaints and predicts with it."""
+    """Fits a model to staged complaints and predicts with it.
+
+    Attributes:
+        actual: The column for the known outcome.
+        predicted: The column for the prediction.
+        prior: The weight of evidence at which a level gets half of its raw correction.
+    """
 
     actual: str
     predicted: str
+    prior: float
 
-    def fit(self, staged: DataFrame, before: date) -> DataFrame:
-        """The effects learnt from the complaints created before a date; none without examples."""
-        examples = self._examples(_with_features(staged))
-        return self._fit(examples.where((F.col("created_at") < time_literal(before)) & self._usable()))
+    def fit(self, staged: DataFrame, before: date) -> Model:
+        """Learn from the complaints with a usable outcome that were created before a date."""
+        earlier = F.col("created_at") < time_literal(before)
+        return self._fit(self._examples(_with_features(staged)).where(earlier & self._usable()))
 
-    def predict(self, staged: DataFrame, effects: DataFrame, since: date) -> DataFrame:
+    def predict(self, staged: DataFrame, model: Model, since: date) -> DataFrame:
         """Each complaint created since a date with its outcome, prediction and ``baseline``."""
-        rows = self._examples(_with_features(staged))
-        rows = rows.where(F.col("created_at") >= time_literal(since))
-        rows = add_effects(rows, effects, _BASELINE).withColumnRenamed("score", "baseline")
-        rows = add_effects(rows, effects, _USUAL + _CORRECTIONS)
-        trained = F.lit(not effects.isEmpty())
-        return rows.select(
-            "unique_key",
-            self.actual,
-            F.when(trained, self._from_score(F.col("score"))).alias(self.predicted),
-            F.when(trained, F.col("baseline")).alias("baseline"),
-        )
+        later = F.col("created_at") >= time_literal(since)
+        rows = model.scored(self._examples(_with_features(staged)).where(later))
+        prediction = self._from_score(F.col("score")).alias(self.predicted)
+        return rows.select("unique_key", self.actual, prediction, "baseline")
 
     def errors(self, predictions: DataFrame) -> DataFrame:
-        """One row: the mean error of model and baseline where the outcome is known."""
+        """One row: the mean error of model and baseline where the outcome is usable."""
         return predictions.where(self._usable()).agg(
             F.count("*").alias("rows_evaluated"),
             F.avg(self._error(F.col(self.predicted))).alias("model_error"),
@@ -62,12 +95,24 @@ class Forecast(ABC):
     def _usable(self) -> Column:
         return F.col(self.actual) >= 0
 
+    def _corrected(self, model: Model, cells: DataFrame, mean: Column, slope: Column) -> Model:
+        """Fit each correction to what is still unexplained, by one damped Newton step.
+
+        ``mean`` is the target that a cell's score leads one to expect, and ``slope`` its derivative.
+        """
+        surprise = F.sum((F.col("total") - F.col("count") * mean).cast(_EXACT)).cast("double")
+        evidence = F.sum((F.col("count") * slope).cast(_EXACT)).cast("double")
+        for feature in _CORRECTIONS:
+            steps = model.scored(cells).groupBy(feature).agg(surprise / (evidence + self.prior))
+            model = replace(model, corrections={**model.corrections, feature: dict(steps.collect())})
+        return model
+
     @abstractmethod
     def _examples(self, complaints: DataFrame) -> DataFrame:
-        """The complaints that the model is about, with their outcome in the column ``actual``."""
+        """The complaints that the forecast is about, with their outcome."""
 
     @abstractmethod
-    def _fit(self, training: DataFrame) -> DataFrame: ...
+    def _fit(self, training: DataFrame) -> Model: ...
 
     @abstractmethod
     def _from_score(self, score: Column) -> Column: ...
@@ -77,75 +122,66 @@ class Forecast(ABC):
 
 
 class OverdueRisk(Forecast):
-    """The probability that a complaint closes after its due time, judged by squared error."""
+    """The probability that a complaint closes after its due time. Scores are log-odds."""
 
     actual = "is_overdue"
     predicted = "risk"
+    prior = 10
 
     def _examples(self, complaints: DataFrame) -> DataFrame:
         late = (F.col("closed_at") > F.col("due_at")).cast("int")
         return complaints.where(F.col("due_at").isNotNull()).withColumn(self.actual, late)
 
-    def _fit(self, training: DataFrame) -> DataFrame:
-        cells = summarize(training, _USUAL + _CORRECTIONS, F.col(self.actual))
-        shares = _by_type_and_overall(_means(cells))
+    def _fit(self, training: DataFrame) -> Model:
+        cells = _cells(training, F.col(self.actual))
         # Two imagined complaints at the overall rate keep a rare type away from 0 and 1.
-        overall = F.least(F.greatest("overall", F.lit(1e-9)), F.lit(1 - 1e-9))
-        smoothed = (F.col("usual") * F.col("count") + 2 * overall) / (F.col("count") + 2)
-        usual = _usual_effects(shares, _USUAL, _logit(smoothed), _logit(overall))
-        scored = add_effects(cells, usual, _USUAL)
-        corrections = fit_effects(scored, dict.fromkeys(_CORRECTIONS, 10), logistic=True)
-        return stack([usual, corrections, _baseline_effects(shares)])
+        rate = _shrunk(F.col("usual"), F.col("overall"), 2)
+        log_odds = F.log((rate + 1e-9) / (1 - rate + 1e-9))
+        risk = self._from_score(F.col("score"))
+        return self._corrected(_by_type(_means(cells), log_odds), cells, risk, risk * (1 - risk))
 
     def _from_score(self, score: Column) -> Column:
-        return sigmoid(score)
+        return 1 / (1 + F.exp(-score))
 
     def _error(self, prediction: Column) -> Column:
         return (prediction - F.col(self.actual)) ** 2
 
 
 class ResolutionTime(Forecast):
-    """The minutes until a complaint closes, judged by absolute error on a logarithmic scale."""
+    """The minutes until a complaint closes. Scores and errors are on the scale ln(1 + minutes)."""
 
     actual = "resolution_minutes"
     predicted = "predicted_minutes"
+    prior = 40
 
     def _examples(self, complaints: DataFrame) -> DataFrame:
         return complaints.withColumn(self.actual, resolution_minutes())
 
-    def _fit(self, training: DataFrame) -> DataFrame:
+    def _fit(self, training: DataFrame) -> Model:
         # Corrections are learnt around each type's mean and then applied to its median, which is
         # the better centre for absolute error.
-        cells = summarize(training, _USUAL + _CORRECTIONS, F.log1p(self.actual))
-        means = _usual_effects(
-            _by_type_and_overall(_means(cells)), _USUAL, F.col("usual"), F.col("overall")
-        )
-        scored = add_effects(cells, means, _USUAL)
-        corrections = fit_effects(scored, dict.fromkeys(_CORRECTIONS, 40), logistic=False)
-
-        medians = _by_type_and_overall(_medians(training, self.actual))
-        overall = F.log1p("overall")
-        smoothed = (F.log1p("usual") * F.col("count") + overall) / (F.col("count") + 1)
-        usual = _usual_effects(medians, _USUAL, smoothed, overall)
-        return stack([usual, corrections, _baseline_effects(medians)])
+        cells = _cells(training, F.log1p(self.actual))
+        means = _by_type(_means(cells), F.col("usual"))
+        corrections = self._corrected(means, cells, F.col("score"), F.lit(1)).corrections
+        centre = _shrunk(F.log1p("usual"), F.log1p("overall"), 1)
+        return replace(_by_type(_medians(training, self.actual), centre), corrections=corrections)
 
     def _from_score(self, score: Column) -> Column:
-        return F.greatest(F.expm1(score), F.lit(0.0))
+        return F.when(score < 0, 0.0).otherwise(F.expm1(score))
 
     def _error(self, prediction: Column) -> Column:
         return F.abs(F.log1p(prediction) - F.log1p(self.actual))
 
 
 def _with_features(staged: DataFrame) -> DataFrame:
-    return staged.withColumns(
-        {
-            "everything": F.lit("all"),
-            "borough": standard_borough(F.col("borough")),
-            "weekday": F.dayname("complaint_date"),
-            "baseline_everything": F.lit("all"),
-            "baseline_type": F.col("complaint_type"),
-        }
-    )
+    borough = standard_borough(F.col("borough"))
+    return staged.withColumns({"borough": borough, "weekday": F.dayname("complaint_date")})
+
+
+def _cells(training: DataFrame, target: Column) -> DataFrame:
+    """The ``count`` and target ``total`` of each combination of features, computed once."""
+    totals = [F.count("*").alias("count"), F.sum(target.cast(_EXACT)).alias("total")]
+    return checkpointed(training.groupBy("complaint_type", *_CORRECTIONS).agg(*totals))
 
 
 def _means(cells: DataFrame) -> DataFrame:
@@ -159,36 +195,26 @@ def _means(cells: DataFrame) -> DataFrame:
 
 def _medians(training: DataFrame, value: str) -> DataFrame:
     """As ``_means``, with exact medians."""
-    histogram = (
-        training.groupBy("complaint_type", value)
-        .count()
-        .groupingSets([[value, "complaint_type"], [value]], value, "complaint_type")
-        .agg((F.grouping_id() > 0).alias("is_overall"), F.sum("count").alias("count"))
-    )
+    histogram = training.groupingSets([[value, "complaint_type"], [value]], value, "complaint_type")
+    counted = histogram.agg((F.grouping_id() > 0).alias("is_overall"), F.count("*").alias("count"))
     keys = ["complaint_type", "is_overall"]
-    return percentiles_from_histogram(histogram, keys, value, "count", {"usual": 0.5}, ["count"])
-
-
-def _by_type_and_overall(usual_values: DataFrame) -> DataFrame:
-    """Compute the usual values once, and put the ``overall`` one beside each."""
-    values = checkpointed(usual_values)
-    overall = values.where("is_overall").first()
-    return values.withColumn("overall", F.lit(overall and overall["usual"]).cast("double"))
-
-
-def _usual_effects(
-    values: DataFrame, features: tuple[str, str], of_type: Column, overall: Column
-) -> DataFrame:
-    """The overall value as one effect, and each type's distance from it as another."""
-    everything, by_type = features
-    whole = values.where("is_overall").withColumn(everything, F.lit("all"))
-    types = values.withColumn(by_type, F.col("complaint_type"))
-    return stack([as_effects(whole, everything, overall), as_effects(types, by_type, of_type - overall)])
+    return percentiles_from_histogram(counted, keys, value, "count", {"usual": 0.5}, ["count"])
 
 
-def _baseline_effects(values: DataFrame) -> DataFrame:
-    return _usual_effects(values, _BASELINE, F.col("usual"), F.col("overall"))
+def _shrunk(own: Column, overall: Column, weight: int) -> Column:
+    return (own * F.col("count") + overall * weight) / (F.col("count") + weight)
 
 
-def _logit(probability: Column) -> Column:
-    return F.log(probability / (1 - probability))
+def _by_type(usual_values: DataFrame, score: Column) -> Model:
+    """A model without corrections. ``score`` may read ``usual``, ``count`` and ``overall``."""
+    values = checkpointed(usual_values)
+    overall = values.where("is_overall").select("usual").scalar()
+    scored = values.withColumn("overall", overall).select(
+        "is_overall", "complaint_type", score.alias("score"), F.col("usual").alias("baseline")
+    )
+    fallback = scored.where("is_overall").select("score", "baseline").first()
+    return Model(
+        by_type=scored.where(F.col("complaint_type").isNotNull()).drop("is_overall"),
+        overall=fallback.asDict() if fallback else {"score": None, "baseline": None},
+        corrections={},
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martflow.functions.clock import day_literal
 from martflow.models.activity import KEYS
 from martflow.operators.coverage import covered_through, gated_count, ratio, spine_join
-from martflow.operators.intervals import run_of_days
+from martflow.operators.days import run_of_days
 from martflow.session import checkpointed
 from martflow.sources.city import BOROUGHS, UNKNOWN_BOROUGH
 

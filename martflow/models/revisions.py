@@ -6,6 +6,7 @@ closed or moved after its day has passed therefore never reaches the mart.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from martflow.functions.clock import BEGINNING, day_literal
 from martflow.models import daily
 from martflow.models.staging import stage_complaints, standard_borough
+from martflow.operators.days import distinct_days
 from martflow.operators.history import version_history
 from martflow.operators.merge import latest_per_key, stack
 from martflow.session import checkpointed
 from martflow.sources.city import COMPLAINTS
-from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, KEYED
+from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID
 
 
 def complaint_history(landed: DataFrame, feed: DataFrame) -> DataFrame:
@@ -83,24 +85,18 @@ def replay_daily_refreshes(landed: DataFrame, feed: DataFrame) -> DataFrame:
     the versions that share it. ``refreshed_on`` is that cycle's date.
     """
     stored = stage_complaints(landed).select("unique_key", *daily.INPUTS)
-    delivered = _staged_deliveries(feed, keyless=True).select(
-        "unique_key",
-        F.col("_loaded_at").cast("date").alias("fetched_on"),
-        *daily.INPUTS,
-        *ARRIVAL_ORDER,
-    )
-    # A date whose deliveries all lack a key still has its cycle.
+    fetched_on = F.col("_loaded_at").cast("date").alias("fetched_on")
+    delivered = _staged_deliveries(feed).select(*stored.columns, fetched_on, *ARRIVAL_ORDER)
     loads = checkpointed(latest_per_key(delivered, ["unique_key", "fetched_on"], ARRIVAL_ORDER))
-    keyed = F.col("unique_key").isNotNull()
-    newest_loaded = F.max(F.when(keyed, F.col("complaint_date")))
-    cycles = sorted(loads.groupBy("fetched_on").agg(newest_loaded).collect())
-    dates = _day_array([None, *[fetched_on for fetched_on, _ in cycles]])
-    cutoffs = _day_array(_cutoffs(_latest_day(stored), [newest for _, newest in cycles]))
+
+    # A date whose deliveries all lack a key still has its cycle.
+    cycles = sorted(distinct_days(feed, F.col("fetched_at").cast("date")))
+    newest_loaded = dict(loads.groupBy("fetched_on").agg(F.max("complaint_date")).collect())
+    dates = _day_array([None, *cycles])
+    cutoffs = _day_array(_cutoffs(_latest_day(stored), map(newest_loaded.get, cycles)))
 
     cycle = (F.array_position(dates, F.col("fetched_on")) - 1).cast("int")
-    versions = stack(
-        [stored.withColumn("since", F.lit(0)), loads.where(keyed).withColumn("since", cycle)]
-    )
+    versions = stack([stored.withColumn("since", F.lit(0)), loads.withColumn("since", cycle)])
     # A complaint has at most one version per cycle, so this window stays small.
     successor = F.lead("since", 1, len(cycles) + 1).over(
         Window.partitionBy("unique_key").orderBy("since")
@@ -114,7 +110,7 @@ def replay_daily_refreshes(landed: DataFrame, feed: DataFrame) -> DataFrame:
     return mart.withColumn("refreshed_on", F.get(dates, "cycle")).drop("cycle")
 
 
-def _cutoffs(latest: date | None, newest_loaded: list[date | None]) -> list[date]:
+def _cutoffs(latest: date | None, newest_loaded: Iterable[date | None]) -> list[date]:
     """The first date that each cycle refreshes: the mart's latest date when the cycle starts."""
     cutoffs = [latest or BEGINNING.date()]
     for newest in newest_loaded:
@@ -122,14 +118,8 @@ def _cutoffs(latest: date | None, newest_loaded: list[date | None]) -> list[date
     return cutoffs[:-1]
 
 
-def _staged_deliveries(feed: DataFrame, *, keyless: bool = False) -> DataFrame:
-    """Deliveries in staged shape. Those without a usable key are dropped, or get a null key."""
-    deliveries = COMPLAINTS.deliveries(feed)
-    if keyless:
-        deliveries = deliveries.withColumn("unique_key", F.when(F.col(KEYED), F.col("unique_key")))
-    else:
-        deliveries = deliveries.where(KEYED)
-    return stage_complaints(deliveries, keep=ARRIVAL_ORDER)
+def _staged_deliveries(feed: DataFrame) -> DataFrame:
+    return stage_complaints(COMPLAINTS.extract(feed), keep=ARRIVAL_ORDER)
 
 
 def _latest_day(staged: DataFrame) -> date | None:

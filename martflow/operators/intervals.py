@@ -84,8 +84,3 @@ def gaps(df: DataFrame, keys: Sequence[str], start: str, end: str, wanted: Inter
         .where(F.col("gap_start") < F.col("gap_end"))
         .withColumn("gap_hours", hours_between(F.col("gap_start"), F.col("gap_end")))
     )
-
-
-def run_of_days(day: str, state: str) -> Column:
-    """A label that consecutive days in one state share. The input has one row per day."""
-    return F.date_sub(day, F.row_number().over(Window.partitionBy(state).orderBy(day)))

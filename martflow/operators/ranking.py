@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_rows(df: DataFrame, day: str, ties: Sequence[str], count: int) -> DataFrame:
     """The ``count`` newest rows, numbered from 1 in ``row_no``. Nulls come last in every column."""
     order = [F.col(day).desc_nulls_last(), *[F.col(name).asc_nulls_last() for name in ties]]
-    top = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
-    return top.withColumn("row_no", (F.monotonically_increasing_id() + 1).cast("int"))
+    top = df.orderBy(*order).limit(count)
+    return top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
 def covering_sample(

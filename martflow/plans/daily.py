@@ -11,12 +11,12 @@ from martflow.jobs.end_to_end import load_complaints_daily
 from martflow.jobs.ingest import apply_feed
 from martflow.jobs.marts import DailyMart
 from martflow.models import daily, revisions
+from martflow.operators.days import on_days
 from martflow.operators.intervals import Interval
 from martflow.operators.merge import join_on_keys, stack
 from martflow.operators.ranking import latest_rows
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, PERIOD, Inputs
 from martflow.session import checkpointed
-from martflow.sinks.table import on_days
 from martflow.sources.city import COMPLAINTS
 
 

@@ -7,10 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.models.forecasts import Forecast, OverdueRisk, ResolutionTime
-from martflow.operators.additive import EFFECTS_SCHEMA
+from martflow.models.forecasts import Forecast, Model, OverdueRisk, ResolutionTime
 from martflow.plans.inputs import Inputs
-from martflow.session import checkpointed, new_workspace
+from martflow.session import new_workspace
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +31,8 @@ def resolution_time_model(
 def _fit_and_predict(inputs: Inputs, forecast: Forecast, split: date) -> DataFrame:
     """Save the fitted model with its errors beside it, and predict with the saved copy."""
     complaints, folder = inputs.complaints(), new_workspace(inputs.spark)
-    forecast.fit(complaints, split).write.parquet((folder / "model").path)
-    saved = inputs.spark.read.schema(EFFECTS_SCHEMA).parquet((folder / "model").path)
-
-    predictions = checkpointed(forecast.predict(complaints, saved, split))
+    forecast.fit(complaints, split).save(folder)
+    predictions = forecast.predict(complaints, Model.load(folder), split)
     errors = forecast.errors(predictions).first().asDict()
     folder.write_note("errors.json", errors)
     log.info("%s, saved in %s: %s", type(forecast).__name__, folder.path, errors)

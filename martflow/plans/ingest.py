@@ -15,7 +15,7 @@ from martflow.operators.intervals import Interval, gaps
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, PERIOD, Inputs
 from martflow.session import new_workspace, small_frame
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE, TRIPS
-from martflow.sources.source import Source
+from martflow.sources.source import DELIVERY_ID, EVENT_DAY, Source
 from martflow.sources.source_list import sources_from_table
 
 
@@ -24,6 +24,12 @@ def complaint_ingest(spark: SparkSession, data_dir: str, interval: Interval = PE
     return _table_after_ingest(Inputs(spark, data_dir), COMPLAINTS, interval)
 
 
+def noise_extract(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
+    """A dry run: the envelopes that an interval of the complaint feed would land as noise."""
+    landed = NOISE.last_deliveries(Inputs(spark, data_dir).feed(NOISE), interval)
+    return landed.drop(DELIVERY_ID, EVENT_DAY)
+
+
 def noise_ingest(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
     """The noise table after one gated run that takes the noise out of the complaint feed."""
     return _table_after_ingest(Inputs(spark, data_dir), NOISE, interval)
@@ -64,15 +70,18 @@ def complaint_backfill(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Backfill the complaint table day by day, and say what each day did to its keys."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with(COMPLAINTS)
-    planned = Backfill.plan(COMPLAINTS, inputs.feed(COMPLAINTS), first, last)
-    report = planned.report(warehouse.landing(COMPLAINTS).read())
-    planned.load(warehouse)
+    report = _backfill_report(Inputs(spark, data_dir), COMPLAINTS, first, last)
     day = F.col("interval_start").cast("date").alias("interval_date")
     return report.select(day, "*").drop("interval_start", "outcome")
 
 
+def trip_backfill(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """Backfill the trip table hour by hour, and say how each hour ended and what it did."""
+    return _backfill_report(Inputs(spark, data_dir), TRIPS, first, last)
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the ledger of a crash load that is stopped at its most awkward moment.
 
@@ -112,3 +121,11 @@ def _table_after_ingest(inputs: Inputs, source: Source, interval: Interval) -> D
     warehouse = inputs.empty_warehouse(source.table, source.feed)
     ingest(warehouse, source, inputs.feed(source), interval, seed=inputs.landed(source))
     return warehouse.landing(source).records()
+
+
+def _backfill_report(inputs: Inputs, source: Source, first: date, last: date) -> DataFrame:
+    warehouse = inputs.warehouse_with(source)
+    planned = Backfill.plan(source, inputs.feed(source), first, last)
+    report = planned.report(warehouse.landing(source).read())
+    planned.load(warehouse)
+    return report

@@ -1,6 +1,7 @@
 """What the ingest plans return, in DuckDB's SQL."""
 
 from martflow.plans.common_sql import (
+    DELIVERIES,
     END,
     FEEDS,
     LAST_DELIVERY,
@@ -27,9 +28,11 @@ NOISE_INGEST = _one_run(
     "landed_noise", "freshness_at", "complaint_feed", first_filled_time("updated_at", ":updated_at")
 )
 
-TRIP_INGEST = _one_run(
-    "landed_trips", "freshness_at", "trip_feed", time(field("tpep_pickup_datetime", "payload"))
-)
+NOISE_EXTRACT = winners("landed_noise", f"freshness_at >= {START} AND freshness_at < {END}")
+
+_PICKUP = time(field("tpep_pickup_datetime", "payload"))
+
+TRIP_INGEST = _one_run("landed_trips", "freshness_at", "trip_feed", _PICKUP)
 
 _PUBLISHED_CRASH_DAY = f"""
     freshness_at >= {START} AND freshness_at < {END}
@@ -87,26 +90,44 @@ CONFIGURED_INGEST = f"""
     FROM runs
 """
 
+
+def _backfill(table: str, feed: str, key: str, freshness: str, step: str) -> str:
+    return f"""
+        WITH deliveries AS (SELECT {key} AS k, {freshness} AS freshness FROM {feed}),
+        runs AS (
+            SELECT range AS interval_start,
+                coalesce((SELECT max(freshness) FROM deliveries) > range, false) AS is_fresh
+            FROM range({START}, {END}, INTERVAL 1 {step})
+        ), loaded AS (
+            SELECT runs.*, k, freshness,
+                interval_start = min(interval_start) OVER (PARTITION BY k)
+                    AND k NOT IN (SELECT {DELIVERIES[table][0]} FROM {table}) AS inserts,
+                interval_start = max(interval_start) OVER (PARTITION BY k) AS stays
+            FROM runs
+            LEFT JOIN deliveries ON is_fresh AND date_trunc('{step}', freshness) = interval_start
+        )
+        SELECT interval_start, is_fresh, count(freshness) AS rows_extracted, count(k) AS rows_keyed,
+            count(DISTINCT k) FILTER (inserts) AS keys_inserted,
+            count(DISTINCT k) FILTER (NOT inserts) AS keys_replaced,
+            count(DISTINCT k) FILTER (stays) AS keys_final
+        FROM loaded GROUP BY ALL
+    """
+
+
+_COMPLAINT_KEY = f"nullif({field('unique_key', 'payload')}, '')"
+
 COMPLAINT_BACKFILL = f"""
-    WITH deliveries AS (
-        SELECT nullif({field("unique_key", "payload")}, '') AS k, {UPDATE_TIME} AS updated_at
-        FROM complaint_feed
-    ), days AS (
-        SELECT CAST(range AS DATE) AS interval_date,
-            coalesce((SELECT max(updated_at) FROM deliveries) > range, false) AS is_fresh
-        FROM range({START}, {END}, INTERVAL 1 DAY)
-    ), loaded AS (
-        SELECT days.*, k, updated_at,
-            interval_date = min(interval_date) OVER (PARTITION BY k)
-                AND k NOT IN (SELECT unique_key FROM landed_complaints) AS inserts,
-            interval_date = max(interval_date) OVER (PARTITION BY k) AS stays
-        FROM days LEFT JOIN deliveries ON is_fresh AND CAST(updated_at AS DATE) = interval_date
-    )
-    SELECT interval_date, is_fresh, count(updated_at) AS rows_extracted, count(k) AS rows_keyed,
-        count(DISTINCT k) FILTER (inserts) AS keys_inserted,
-        count(DISTINCT k) FILTER (NOT inserts) AS keys_replaced,
-        count(DISTINCT k) FILTER (stays) AS keys_final
-    FROM loaded GROUP BY ALL
+    SELECT CAST(interval_start AS DATE) AS interval_date, * EXCLUDE (interval_start)
+    FROM ({_backfill("landed_complaints", "complaint_feed", _COMPLAINT_KEY, UPDATE_TIME, "DAY")})
+"""
+
+TRIP_BACKFILL = f"""
+    SELECT interval_start, is_fresh, CASE
+        WHEN NOT is_fresh THEN 'stale'
+        WHEN rows_extracted > 0 AND rows_keyed = 0 THEN 'no_keys'
+        ELSE 'loaded'
+    END AS outcome, * EXCLUDE (interval_start, is_fresh)
+    FROM ({_backfill("landed_trips", "trip_feed", field("trip_id", "payload"), _PICKUP, "HOUR")})
 """
 
 RESUME_STOPPED_LOAD = f"""

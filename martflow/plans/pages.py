@@ -11,9 +11,8 @@ from martflow.jobs.routing import load_page_files
 from martflow.plans.inputs import Inputs
 from martflow.session import new_workspace
 from martflow.sources.city import COMPLAINTS
-from martflow.sources.client import PagedService
 from martflow.sources.pages import PagedExtracts, save_page_files
-from martflow.sources.service import download_pages, extracts_of
+from martflow.sources.service import download_pages, extracts_of, service_for
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +30,9 @@ def live_api_extract(
     The pages are asked of the service at ``url``. Without one, the saved answers stand in for it.
     """
     saved = Inputs(spark, data_dir).table("api_pages")
-    service = PagedService(
-        url=url or "https://offline.invalid",
-        time_field=COMPLAINTS.freshness_field,
-        key_field=COMPLAINTS.key,
-        token=token,
-    )
-    responses = download_pages(service, extracts_of(saved), recording=None if url else saved)
-    return _complaint_records(spark, responses)
+    service = service_for(COMPLAINTS, url or "https://offline.invalid", token=token)
+    offline = {} if url else {"recording": saved, "connections": spark.sparkContext.defaultParallelism}
+    return _complaint_records(spark, download_pages(service, extracts_of(saved), **offline))
 
 
 def page_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ _READING = f"""
         SELECT extract_id, outcome, page_no AS last_page FROM walk WHERE outcome IS NOT NULL
     ), pages_read AS (
         SELECT answered.* FROM answered JOIN walk USING (extract_id, page_no)
-        WHERE coalesce(outcome, 'complete') = 'complete'
+        WHERE page_no >= 0 AND coalesce(outcome, 'complete') = 'complete'
     ), records AS ({_records("pages_read")})
 """
 

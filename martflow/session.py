@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and refreshes run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -76,8 +78,9 @@ def staged(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     touches the payloads. The copy belongs to ``spark``, also if ``df`` came from a stream's session.
     """
     with Folder(spark, shared_folder(spark)).temporary_child() as folder:
-        df.write.parquet(folder.path)
-        yield spark.read.schema(df.schema).parquet(folder.path)
+        path = (folder / "rows").path
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

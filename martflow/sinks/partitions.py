@@ -12,10 +12,11 @@ from martflow.files import Folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_values(folder: Folder, column: str) -> list[str]:
-    """The partitions that have a folder, as Spark spells their values."""
+def partition_folders(folder: Folder, column: str) -> dict[str, Folder]:
+    """The folder of each partition, by its value as Spark spells it."""
     prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    names = [name for name in folder.names() if name.startswith(prefix)]
+    return {name.removeprefix(prefix): folder / name for name in names}
 
 
 def partitioned_writer(rows: DataFrame, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -37,12 +38,11 @@ def overwrite_partitions(
     succeeded. It passes over a partition that receives no row, so such a partition is then given
     its new content, a file without rows, separately.
     """
-    replaced = [
-        folder / f"{column}={value}"
-        for value in partition_values(folder, column)
+    old_files = [
+        (partition, next(partition.names(), None))
+        for value, partition in partition_folders(folder, column).items()
         if values is None or value in values
     ]
-    old_files = [(partition, next(partition.names(), None)) for partition in replaced]
 
     writer = partitioned_writer(rows, column, sort_by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(folder.path)

@@ -2,43 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.files import Folder
 from martflow.functions.clock import day_literal
+from martflow.operators.days import Days, distinct_days, on_days
 from martflow.operators.merge import replace_by_key
 from martflow.session import checkpointed, small_frame
 from martflow.sinks.partitions import (
     NULL_PARTITION,
     overwrite_partitions,
-    partition_values,
+    partition_folders,
     partitioned_writer,
 )
 
 Grain = Literal["day", "month", "year"]
-Days = Collection[date | None]
 
 _LAYOUT_NOTE = "_layout.json"
 
 
-def distinct_days(df: DataFrame, column: str) -> set[date | None]:
-    """The different dates in a column. The calendar bounds their number, whatever the row count."""
-    return {row[0] for row in df.select(column).distinct().collect()}
-
-
-def on_days(column: str, days: Days) -> Column:
-    """A test for membership in ``days`` that scans can push down. None stands for the null date."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(filter(None, days)))
-    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
-    return listed | F.col(column).isNull() if None in days else listed & F.col(column).isNotNull()
-
-
 class DatedTable:
     """A folder of Parquet with one partition per day, month or year of ``day_column``.
 
@@ -63,26 +51,23 @@ class DatedTable:
     def read(self, days: Days | None = None) -> DataFrame:
         """The whole table, or the given days of it."""
         if days is None:
-            return self._scan().select(*self.columns)
+            return self._scan([self.folder] if self.exists() else [])
         return self.read_partitions(days).where(on_days(self.day_column, days))
 
     def read_since(self, first: date) -> DataFrame:
         """The rows dated ``first`` or later."""
-        recent = F.col(self.partition_column) >= day_literal(self._period(first))
-        rows = self._scan().where(recent & (F.col(self.day_column) >= day_literal(first)))
-        return rows.select(*self.columns)
+        recent = [period for period in self._partitions() if period and period >= self._period(first)]
+        return self.read_partitions(recent).where(F.col(self.day_column) >= day_literal(first))
 
     def read_partitions(self, days: Days) -> DataFrame:
-        """All rows of the partitions that hold the given days."""
+        """All rows of the partitions that hold the given days. The others are not even listed."""
         periods = {self._period(day) for day in days}
-        return self._scan().where(on_days(self.partition_column, periods)).select(*self.columns)
+        return self._scan([part for period, part in self._partitions().items() if period in periods])
 
     def latest_day(self) -> date | None:
         """The greatest date, read from the newest partition that has a row."""
-        periods = set(partition_values(self.folder, self.partition_column)) - {NULL_PARTITION}
-        for period in sorted(periods, reverse=True):
-            rows = self.read_partitions([date.fromisoformat(period)])
-            if latest := rows.agg(F.max(self.day_column)).first()[0]:
+        for period in sorted(filter(None, self._partitions()), reverse=True):
+            if latest := self.read_partitions([period]).agg(F.max(self.day_column)).first()[0]:
                 return latest
         return None
 
@@ -108,8 +93,10 @@ class DatedTable:
 
     def replace_days(self, days: Days, rows: DataFrame) -> None:
         """Make ``rows`` the content of the given days. A day that gets no row ends up empty."""
-        others = self.read_partitions(days).where(~on_days(self.day_column, days))
-        self.overwrite_partitions(days, others.unionByName(rows.select(*self.columns)))
+        if self.grain != "day":
+            neighbours = self.read_partitions(days).where(~on_days(self.day_column, days))
+            rows = neighbours.unionByName(rows.select(*self.columns))
+        self.overwrite_partitions(days, rows)
 
     def replace_keys(
         self, fresh: DataFrame, keys: Sequence[str], stale: DataFrame | None = None
@@ -124,10 +111,18 @@ class DatedTable:
         rows = replace_by_key(self.read_partitions(days), fresh.select(*self.columns), keys, stale)
         self.overwrite_partitions(days, rows)
 
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            return small_frame(self.spark, [], self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).parquet(self.folder.path)
+    def _partitions(self) -> dict[date | None, Folder]:
+        stored = partition_folders(self.folder, self.partition_column) if self.exists() else {}
+        return {
+            None if value == NULL_PARTITION else date.fromisoformat(value): folder
+            for value, folder in stored.items()
+        }
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.folder.path)
+        return reader.parquet(*[folder.path for folder in folders]).select(*self.columns)
 
     def _write(self, rows: DataFrame, periods: Iterable[date | None] | None) -> None:
         values = None

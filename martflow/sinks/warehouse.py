@@ -54,7 +54,7 @@ class Warehouse:
         full_name = f"{schema}.{name}"
         self.spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :path",
-            {"schema": schema, "path": self.folder.path},
+            {"schema": schema, "path": (self.folder / "schemas" / safe_name(schema)).path},
         )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.stored_schema}) USING parquet "

@@ -1,13 +1,14 @@
-"""The HTTP side of the paged service: one page request and its retries. Runs on executors."""
+"""The HTTP side of the paged service: single requests and their retries."""
 
 from __future__ import annotations
 
 import json
-import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from http import HTTPStatus
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -18,7 +19,11 @@ import pyarrow as pa
 Answer = tuple[int | None, str | None]
 
 _TOKEN_HEADER = "X-App-Token"
-_TRANSIENT_STATUSES = (408, 429)
+_TRANSIENT = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+
+
+class ServiceError(RuntimeError):
+    """The service gave no usable answer, even on retrying."""
 
 
 def send_http(request: Request, timeout: float) -> Answer:
@@ -39,10 +44,11 @@ class PagedService:
         url: The dataset's address.
         time_field: The field that intervals refer to.
         key_field: Breaks ties in the order, without which pages could skip or repeat records.
-        where_filter: A further condition, in the service's own syntax.
-        token: Sent as a header if given, never in the address.
-        attempts: How often a page is asked for before it counts as failed.
+        where_filter: A further condition on pages, in the service's own syntax.
+        token: Sent as a header if given, never in the address and never after a redirect.
+        attempts: How often a request is made before it counts as failed.
         retry_wait: Seconds before the first retry. The wait doubles with every further one.
+        timeout: Seconds to wait for one answer.
         send: Performs one request.
     """
 
@@ -56,58 +62,80 @@ class PagedService:
     timeout: float = 60.0
     send: Callable[[Request, float], Answer] = send_http
 
-    def request(self, start: datetime, end: datetime, page_no: int, limit: int) -> Request:
-        where = f"{self.time_field} >= '{start.isoformat()}' AND {self.time_field} < '{end.isoformat()}'"
-        query = {
-            # System fields such as the update time are returned only when asked for.
-            "$select": ":*, *",
-            "$where": f"{where} AND ({self.where_filter})" if self.where_filter else where,
-            "$order": f"{self.time_field}, {self.key_field}",
-            "$limit": limit,
-            "$offset": page_no * limit,
-        }
+    def freshness(self, start: datetime) -> tuple[datetime | None, int]:
+        """The newest time at or after ``start`` and the number of such rows, as the service counts."""
+        request = self._request(
+            {
+                "$select": f"max({self.time_field}) AS newest, count(*) AS new_rows",
+                "$where": f"{self.time_field} >= '{start.isoformat()}'",
+            }
+        )
+        *_, (status, body) = self._answers(request)
+        if status != HTTPStatus.OK or not _is_array(body):
+            raise ServiceError(f"the freshness request to {self.url} ended with status {status}")
+        (found,) = json.loads(body)
+        newest = found.get("newest") and datetime.fromisoformat(found["newest"])
+        return newest.replace(tzinfo=None) if newest else None, int(found["new_rows"])
+
+    def fetch_pages(
+        self, pages: Iterable[pa.RecordBatch], schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
+        """Every answer to rows that each describe a page, holding one page at a time.
+
+        A row that carries ``recorded`` answers gets those instead of going to the network.
+        """
+        for batch in pages:
+            for row_no in range(batch.num_rows):
+                (page,) = batch.slice(row_no, 1).to_pylist()
+                service = self._replaying(page.pop("recorded") or []) if "recorded" in page else self
+                for status, body in service._answers(self._page_request(page)):
+                    now = datetime.now(UTC).replace(tzinfo=None)
+                    answer = {"http_status": status, "received_at": now, "response_body": body}
+                    yield pa.RecordBatch.from_pylist([page | answer], schema)
+
+    def _page_request(self, page: Mapping) -> Request:
+        start, end = page["interval_start"].isoformat(), page["interval_end"].isoformat()
+        where = f"{self.time_field} >= '{start}' AND {self.time_field} < '{end}'"
+        return self._request(
+            {
+                # System fields such as the update time are returned only when asked for.
+                "$select": ":*, *",
+                "$where": f"{where} AND ({self.where_filter})" if self.where_filter else where,
+                "$order": f"{self.time_field}, {self.key_field}",
+                "$limit": page["page_limit"],
+                "$offset": page["page_no"] * page["page_limit"],
+            }
+        )
+
+    def _request(self, query: Mapping) -> Request:
         request = Request(f"{self.url}?{urlencode(query, quote_via=quote)}")
         if self.token:
             request.add_unredirected_header(_TOKEN_HEADER, self.token)
         return request
 
-    def answers(self, request: Request) -> Iterator[Answer]:
-        """Every answer to a request, asking again for as long as a failure may be passing."""
+    def _answers(self, request: Request) -> Iterator[Answer]:
+        """Ask, and ask again for as long as a failure may be a passing one."""
         for attempt in range(self.attempts):
             if attempt:
-                time.sleep(self.retry_wait * 2 ** (attempt - 1))
+                sleep(self.retry_wait * 2 ** (attempt - 1))
             status, body = self.send(request, self.timeout)
             yield status, body
             if not _worth_retrying(status, body):
                 return
 
-    def answering_from(self, recorded: Iterable[Answer]) -> PagedService:
-        """This service with its next answers taken from a recording instead of the network."""
-        remaining = iter(recorded)
-        return replace(self, retry_wait=0, send=lambda *_: next(remaining, (None, None)))
-
-    def fetch(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        """Answer rows that each describe a page, holding one page in memory at a time."""
-        for batch in batches:
-            for row_no in range(batch.num_rows):
-                (page,) = batch.slice(row_no, 1).to_pylist()
-                service = self
-                if "recorded" in page:
-                    saved = page.pop("recorded") or []
-                    service = self.answering_from((a["http_status"], a["response_body"]) for a in saved)
-                request = self.request(
-                    page["interval_start"], page["interval_end"], page["page_no"], page["page_limit"]
-                )
-                for status, body in service.answers(request):
-                    now = datetime.now(UTC).replace(tzinfo=None)
-                    answer = {"http_status": status, "received_at": now, "response_body": body}
-                    yield pa.RecordBatch.from_pylist([page | answer], schema)
+    def _replaying(self, recorded: Iterable[Mapping]) -> PagedService:
+        answers = ((answer["http_status"], answer["response_body"]) for answer in recorded)
+        return replace(self, retry_wait=0, send=lambda *_: next(answers, (None, None)))
 
 
 def _worth_retrying(status: int | None, body: str | None) -> bool:
-    if status != 200:
-        return status is None or status in _TRANSIENT_STATUSES or status >= 500
+    if status == HTTPStatus.OK:
+        return not _is_array(body)
+    return status is None or status in _TRANSIENT or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+
+
+def _is_array(body: str | None) -> bool:
     try:
-        return not isinstance(json.loads(body or ""), list)
+        return isinstance(json.loads(body or ""), list)
     except ValueError:
-        return True
+        return False

@@ -15,14 +15,18 @@ from martflow.operators.intervals import Interval
 from martflow.operators.merge import stack
 from martflow.session import checkpointed
 from martflow.sources import client
-from martflow.sources.client import PagedService
+from martflow.sources.client import PagedService, ServiceError
 from martflow.sources.pages import MISSING_PAGE, PagedExtracts, extract_endings, page_outcomes
+from martflow.sources.source import Source
 
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(client)
 
 PAGE_SIZE = 1000
 
+# Requests under way at once. The service sets the pace, not the size of the cluster.
+CONNECTIONS = 8
+
 _FIRST_WAVE = 4
 _ANSWER_SCHEMA = """
     extract_id bigint, interval_start timestamp_ntz, interval_end timestamp_ntz, page_no int,
@@ -30,8 +34,15 @@ _ANSWER_SCHEMA = """
 """
 
 
-class ExtractFailed(RuntimeError):
-    """A page could not be read, so the interval is incomplete."""
+def service_for(source: Source, url: str, **options) -> PagedService:
+    """The service at ``url``, ordered and filtered as the source needs."""
+    return PagedService(
+        url=url,
+        time_field=source.freshness_field,
+        key_field=source.key,
+        where_filter=source.where_filter,
+        **options,
+    )
 
 
 def extract_feed(
@@ -39,7 +50,7 @@ def extract_feed(
     service: PagedService,
     interval: Interval,
     page_size: int = PAGE_SIZE,
-    connections: int | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """All records of an interval as a feed, read day by day. Raises if any page stays unreadable."""
     start = F.col("interval_start")
@@ -52,7 +63,7 @@ def extract_feed(
     pages = PagedExtracts(download_pages(service, extracts, connections))
     if failure := pages.failures().first():
         day = interval.start + failure.extract_id * DAY
-        raise ExtractFailed(f"page {failure.last_page} from {day} on ended in {failure.outcome}")
+        raise ServiceError(f"page {failure.last_page} from {day} on ended in {failure.outcome}")
     return pages.records().select(
         (F.col("response_id") * page_size + F.col("record_no")).alias("delivery_id"),
         F.col("received_at").alias("fetched_at"),
@@ -63,7 +74,7 @@ def extract_feed(
 def download_pages(
     service: PagedService,
     extracts: DataFrame,
-    connections: int | None = None,
+    connections: int = CONNECTIONS,
     recording: DataFrame | None = None,
 ) -> DataFrame:
     """Page through ``extracts`` and return every response, in the shape of ``api_pages``.
@@ -74,7 +85,6 @@ def download_pages(
 
     With a ``recording`` of earlier responses, the same requests are answered from it offline.
     """
-    connections = connections or extracts.sparkSession.sparkContext.defaultParallelism
     waves, first, stop = [], 0, _FIRST_WAVE
     while not waves or not extracts.isEmpty():
         pages = extracts.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
@@ -98,7 +108,8 @@ def extracts_of(responses: DataFrame) -> DataFrame:
 
 def _ask(service: PagedService, pages: DataFrame, wave: int) -> DataFrame:
     schema = StructType.fromDDL(_ANSWER_SCHEMA)
-    answers = pages.mapInArrow(partial(service.fetch, schema=to_arrow_schema(schema)), schema)
+    fetch = partial(service.fetch_pages, schema=to_arrow_schema(schema))
+    answers = pages.mapInArrow(fetch, schema)
     # Ids rise with every retry. Page numbers have 31 bits, so there are fewer than 32 waves.
     return answers.select((F.monotonically_increasing_id() * 32 + wave).alias("response_id"), "*")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martflow.functions.clock import DAY, HOUR
 from martflow.functions.lenient import read_day, read_time
 from martflow.functions.payloads import field, first_filled_field, with_fields
+from martflow.operators.intervals import Interval, interval_extract
 from martflow.operators.merge import latest_per_key
 
 # Bookkeeping columns that travel with landed rows.
@@ -33,6 +34,7 @@ KEYED = "_keyed"
 _TEST = r"([A-Za-z0-9_]+)='([^']*)'"
 _FILTER = re.compile(rf"{_TEST}(?: OR {_TEST})*")
 _PLAIN_NAME = re.compile(r"(?!(?:raw|freshness_at)\Z)[a-z][a-z0-9_]*")
+_PLAIN_WORDS = re.compile(r"[A-Z][A-Za-z0-9 -]*")
 
 
 class InvalidSource(ValueError):
@@ -155,20 +157,33 @@ class Source:
             *keep,
         )
 
-    def winners(
-        self, deliveries: DataFrame, order: Sequence[str | Column] = ARRIVAL_ORDER
+    def extract(
+        self, feed: DataFrame, interval: Interval | None = None, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """Of the deliveries that this source can land, the last in ``order`` for each key."""
+        """The deliveries that pass the filter, have a key and, if one is given, lie in ``interval``."""
+        deliveries = self.deliveries(feed.where(self._may_pass_filter()), keep)
         usable = deliveries.where(KEYED).drop(SELECTED, KEYED)
-        return latest_per_key(usable, [self.key_column], order)
-
-    def last_deliveries(self, feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """What applying a whole feed would land. Naming ``columns`` keeps the shuffle narrow."""
-        deliveries = self.deliveries(feed)
-        if columns is not None:
-            needed = dict.fromkeys([self.key_column, *columns, *ARRIVAL_ORDER, KEYED])
-            deliveries = deliveries.select(*needed)
-        return self.winners(deliveries)
+        return interval_extract(usable, self.freshness_column, interval) if interval else usable
+
+    def latest(self, extracted: DataFrame, order: Sequence[str | Column] = ARRIVAL_ORDER) -> DataFrame:
+        """Of extracted deliveries, the last in ``order`` for each key."""
+        return latest_per_key(extracted, [self.key_column], order)
+
+    def last_deliveries(self, feed: DataFrame, interval: Interval | None = None) -> DataFrame:
+        """What applying a feed, or an interval of it, would land."""
+        return self.latest(self.extract(feed, interval))
+
+    def _may_pass_filter(self) -> Column:
+        """A test on the unparsed payload that no wanted row fails, to spare most others the parse.
+
+        A value of capitalized plain words appears in JSON as that text in quotes, or else some of
+        its characters are written as escapes.
+        """
+        texts = [text for _, text in self.filter_tests()]
+        if not texts or not all(map(_PLAIN_WORDS.fullmatch, texts)):
+            return F.lit(True)
+        traces = [*(f'"{text}"' for text in texts), "\\u00"]
+        return reduce(or_, map(F.col("payload").contains, traces))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.functions.clock import window_start
 from martflow.models.feed_audits import delivery_days
 from martflow.models.run_logs import ALERT_WINDOW, alert_times, one_alert_per_window
+from martflow.operators.days import distinct_days
 from martflow.session import staged
-from martflow.sinks.table import DatedTable, distinct_days
+from martflow.sinks.table import DatedTable
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.source import Source
 from martflow.streaming.batches import for_each_batch, tagged
