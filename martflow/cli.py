@@ -55,10 +55,13 @@ def _run(args: argparse.Namespace) -> int:
 
 def _ingest(args: argparse.Namespace) -> int:
     source, interval = _source(args), Interval(args.start, args.end)
-    if args.url:
-        service = service_for(source, args.url, token=os.environ.get(TOKEN_VARIABLE))
-        return _status([ingest_from_service(_warehouse(args), source, service, interval)])
-    return _status([ingest(_warehouse(args), source, _feed(args), interval)])
+    if args.feed:
+        return _status([ingest(_warehouse(args), source, _feed(args), interval)])
+    url = args.url or source.url
+    if not url:
+        raise SystemExit(f"{source.name} has no url of its own; give --url or --feed")
+    service = service_for(source, url, token=os.environ.get(TOKEN_VARIABLE))
+    return _status([ingest_from_service(_warehouse(args), source, service, interval)])
 
 
 def _backfill(args: argparse.Namespace) -> int:
@@ -126,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     one = add("ingest", _ingest, "load one interval of a source", load)
     one.add_argument("--start", type=datetime.fromisoformat, required=True, help="included")
     one.add_argument("--end", type=datetime.fromisoformat, required=True, help="excluded")
-    origin = one.add_mutually_exclusive_group(required=True)
+    origin = one.add_mutually_exclusive_group()
     origin.add_argument("--feed", help="a Parquet table of deliveries")
     origin.add_argument("--url", help=f"the paged service; a token is read from {TOKEN_VARIABLE}")
 

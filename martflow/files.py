@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def safe_name(text: str) -> str:
-    """A folder name for any text. Plain names stay as they are; others get a distinguishing hash."""
+    """A folder name for any text. Plain names stay; others get a distinguishing hash."""
     plain = re.sub(r"[^a-z0-9_]+", "-", text.lower()).strip("-_")[:80]
     return text if text and plain == text else f"{plain}-{sha224(text.encode()).hexdigest()}"
 

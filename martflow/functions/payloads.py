@@ -1,8 +1,8 @@
 """Read JSON payloads strictly, and only once per row.
 
 A field is a top-level member of a JSON object, as text. Text that is not one whole JSON object
-has no fields. Spark's parser stops at the end of the first value and would accept ``{"a": 1} junk``,
-so every text is parsed inside a frame whose end is reached only if nothing follows the value.
+has no fields. Spark's parser stops after the first value and would accept ``{"a": 1} junk``, so
+every text is parsed inside a frame whose end is reached only if nothing follows the value.
 """
 
 from __future__ import annotations

@@ -100,11 +100,12 @@ class Backfill:
                 if report.outcome is Outcome.LOADED
             ]
         )
+        name = self.source.name
         outcomes = Counter(report.outcome.value for report in self.runs.values())
-        log.info("%s: backfill ended with %s", self.source.name, dict(outcomes))
+        log.info("%s: backfill ended with %s", name, dict(outcomes))
         for run, report in self.runs.items():
             if report.outcome.needs_attention:
-                log.warning("%s: the run from %s ended %s", self.source.name, run.start, report.outcome)
+                log.warning("%s: the run from %s ended %s", name, run.start, report.outcome)
 
     def _extracted(self) -> DataFrame:
         # A source that is fresh for one run is fresh for all earlier ones.

@@ -16,7 +16,7 @@ from martflow.jobs.transform import check_cross_source_mart, check_daily_mart
 from martflow.models import activity, cross_source
 from martflow.operators.diff import diff_counts, fingerprints
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.session import checkpointed, concurrently
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
@@ -42,20 +42,19 @@ def load_cross_source_daily(
     Returns the report of the checks. A source that has stalled holds up no other. Crashes are
     loaded day by day, so that the days they have not yet published are skipped.
     """
-    concurrently(
-        warehouse.spark,
-        [
-            partial(ingest_all, warehouse, [COMPLAINTS, NOISE], feeds, Interval.of_days(first, last)),
-            partial(backfill, warehouse, CRASHES, feeds[CRASHES.feed], first, last),
-        ],
-    )
+    loads = [
+        partial(ingest_all, warehouse, [COMPLAINTS, NOISE], feeds, Interval.of_days(first, last)),
+        partial(backfill, warehouse, CRASHES, feeds[CRASHES.feed], first, last),
+    ]
+    concurrently(warehouse.spark, loads)
     CrossSourceMart(warehouse).catch_up()
     return check_cross_source_mart(warehouse)
 
 
 def refresh_marts(warehouse: Warehouse) -> DataFrame:
-    """Bring both marts up to date with whatever has landed, and return the report of their checks."""
-    concurrently(warehouse.spark, [DailyMart(warehouse).catch_up, CrossSourceMart(warehouse).catch_up])
+    """Bring both marts up to date with what has landed, and return the report of their checks."""
+    marts = (DailyMart(warehouse), CrossSourceMart(warehouse))
+    concurrently(warehouse.spark, [mart.catch_up for mart in marts])
     return stack([check_daily_mart(warehouse), check_cross_source_mart(warehouse)])
 
 

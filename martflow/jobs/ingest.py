@@ -53,7 +53,9 @@ class LoadReport:
     rows_merged: int = 0
 
     @classmethod
-    def expected(cls, source: Source, fresh: bool, extracted: int = 0, keyed: int = 0) -> LoadReport:
+    def expected(
+        cls, source: Source, fresh: bool, extracted: int = 0, keyed: int = 0
+    ) -> LoadReport:
         """How a run will end, given what its gate and its extract find."""
         if not fresh:
             return cls(source, Outcome.SKIPPED if source.soft_fail else Outcome.STALE)
@@ -83,7 +85,7 @@ def ingest(
     (report,) = probe(feed, [source], interval)
     _require_keys(report)
     warehouse.landing(source).create(seed)
-    return _load(warehouse, feed, interval, report)
+    return _load(warehouse, source.last_deliveries(feed, interval), interval, report)
 
 
 def ingest_from_service(
@@ -104,10 +106,12 @@ def ingest_from_service(
     if newest is None or newest <= interval.start or new_rows < source.min_new_rows:
         return LoadReport.expected(source, fresh=False)
     feed = extract_feed(warehouse.spark, service, interval, page_size, connections)
-    counts = source.deliveries(feed).agg(F.count("*"), F.count_if(KEYED)).first()
+    # The service has applied the interval and the filter, which may use all of its syntax.
+    everything = replace(source, where_filter=None)
+    counts = everything.deliveries(feed).agg(F.count("*"), F.count_if(KEYED)).first()
     report = LoadReport.expected(source, True, *counts)
     _require_keys(report)
-    return _load(warehouse, feed, interval, report)
+    return _load(warehouse, everything.last_deliveries(feed), interval, report)
 
 
 def ingest_all(
@@ -121,10 +125,12 @@ def ingest_all(
     runnable = [source for source in sources if _is_runnable(source, feeds)]
 
     def load(report: LoadReport) -> LoadReport:
+        source = report.source
         try:
-            return _load(warehouse, feeds[report.source.feed], interval, report)
+            batch = source.last_deliveries(feeds[source.feed], interval)
+            return _load(warehouse, batch, interval, report)
         except Exception:
-            log.exception("%s: the load failed", report.source.name)
+            log.exception("%s: the load failed", source.name)
             return replace(report, outcome=Outcome.FAILED)
 
     def run_feed(name: str) -> list[LoadReport]:
@@ -169,14 +175,16 @@ def apply_feed(
     return landing.upsert(source.last_deliveries(feed), any_order=any_order)
 
 
-def _load(warehouse: Warehouse, feed: DataFrame, interval: Interval, report: LoadReport) -> LoadReport:
+def _load(
+    warehouse: Warehouse, batch: DataFrame, interval: Interval, report: LoadReport
+) -> LoadReport:
     source = report.source
     if report.outcome is not Outcome.LOADED:
         log.warning("%s: nothing loaded (%s)", source.name, report.outcome)
         return report
     landing = warehouse.landing(source)
     landing.create()
-    merged = landing.upsert(source.last_deliveries(feed, interval)) if report.rows_keyed else 0
+    merged = landing.upsert(batch) if report.rows_keyed else 0
     warehouse.signals.send(Signal(source.asset, interval.start, interval.end, merged))
     log.info("%s: %d rows merged from %d extracted", source.name, merged, report.rows_extracted)
     return replace(report, rows_merged=merged)

@@ -12,10 +12,11 @@ from martflow.files import safe_name
 from martflow.functions.clock import time_literal
 from martflow.operators.ordered import OrderedGroups
 from martflow.operators.turnover import key_turnover
+from martflow.session import checkpointed
 from martflow.sinks.journal import Journal
 from martflow.sinks.partitions import overwrite_partitions
 from martflow.sinks.warehouse import Warehouse
-from martflow.sources.source import KEYED, Source
+from martflow.sources.source import Source
 
 LEDGER_SCHEMA = """
     fetched_at timestamp_ntz, rows_received bigint, keys_inserted bigint, keys_replaced bigint,
@@ -57,9 +58,10 @@ class LedgeredLoad:
         """Store the entries of the unrecorded pulls, all or those fetched up to ``through``."""
         if self._open_draft():
             raise RuntimeError("an earlier draft has not been recorded yet")
-        pending = self._feed.join(self.ledger().select("fetched_at"), "fetched_at", "anti")
+        pulls = self._feed.groupBy("fetched_at").agg(F.count("*").alias("rows_received"))
         if through is not None:
-            pending = pending.where(F.col("fetched_at") <= time_literal(through))
+            pulls = pulls.where(F.col("fetched_at") <= time_literal(through))
+        pending = checkpointed(pulls.join(self.ledger(), "fetched_at", "anti"))
         if not pending.isEmpty():
             name = uuid.uuid4().hex
             self._entries(pending).write.parquet((self._drafts / name).path)
@@ -68,8 +70,8 @@ class LedgeredLoad:
     def write_table(self) -> None:
         """Upsert the pulls of the open draft, if there is one."""
         if name := self._open_draft():
-            pulls = self._feed.join(self._read_draft(name).select("fetched_at"), "fetched_at", "semi")
-            self._landing.upsert(self._source.last_deliveries(pulls), any_order=True)
+            batch = self._source.last_deliveries(self._rows_of(self._read_draft(name)))
+            self._landing.upsert(batch, any_order=True)
 
     def _finish(self) -> None:
         if name := self._open_draft():
@@ -84,17 +86,21 @@ class LedgeredLoad:
     def _read_draft(self, name: str) -> DataFrame:
         return self._spark.read.schema(LEDGER_SCHEMA).parquet((self._drafts / name).path)
 
-    def _entries(self, pending: DataFrame) -> DataFrame:
+    def _rows_of(self, pulls: DataFrame) -> DataFrame:
+        """The feed's rows of some pulls. Their time range lets the scan skip the rest."""
+        first, last = pulls.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        in_range = F.col("fetched_at").between(time_literal(first), time_literal(last))
+        return self._feed.where(in_range).join(pulls.select("fetched_at"), "fetched_at", "semi")
+
+    def _entries(self, pulls: DataFrame) -> DataFrame:
         stored = self._landing.read()
-        keyed = self._source.extract(pending, keep=["fetched_at"])
+        keyed = self._source.extract(self._rows_of(pulls), keep=["fetched_at"])
         turnover = key_turnover(keyed, stored, self._source.key_column, "fetched_at")
-        pulls = (
-            pending.groupBy("fetched_at")
-            .agg(F.count("*").alias("rows_received"))
-            .join(turnover.drop("keys_final"), "fetched_at", "left")
+        entries = (
+            pulls.join(turnover.drop("keys_final"), "fetched_at", "left")
             .fillna(0)
-            .withColumn("source_name", F.lit(self._source.name))
+            .withColumn("table", F.lit(self._source.table))
         )
-        in_order = OrderedGroups.of(pulls, ["source_name"], ["fetched_at"])
-        grown = in_order.annotate(totals={"table_rows": F.col("keys_inserted")}).rows
-        return grown.withColumn("table_rows", F.col("table_rows") + stored.count()).drop("source_name")
+        in_order = OrderedGroups.of(entries, ["table"], ["fetched_at"])
+        grown = in_order.annotate(totals={"table_rows": F.col("keys_inserted")}).rows.drop("table")
+        return grown.withColumn("table_rows", F.col("table_rows") + stored.count())

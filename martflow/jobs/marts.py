@@ -19,9 +19,11 @@ from martflow.models.cross_source import Frontiers
 from martflow.models.staging import stage_complaints
 from martflow.operators.coverage import key_spine
 from martflow.operators.days import Days, distinct_days
-from martflow.operators.merge import having_keys, stack
+from martflow.operators.merge import having_keys
+from martflow.operators.reshape import stack
 from martflow.session import checkpointed, concurrently
 from martflow.sinks.journal import Journal
+from martflow.sinks.landing import Position
 from martflow.sinks.table import DatedTable, Grain
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES
@@ -49,26 +51,28 @@ class StoredMart(ABC):
     def catch_up(self) -> set[date | None]:
         """Make the mart equal a full build by recomputing only the days that upserts have touched.
 
-        Returns those days. Without a mart to start from, this builds it and returns none.
+        Returns those days. If the mart was never built from the present landing tables, this
+        builds it and returns no day.
         """
-        exact_at = self._progress.last()
-        if exact_at is None:
-            self.build()
-            return set()
+        noted = self._progress.last() or {}
+        since = {name: Position(*position) for name, position in noted.items()}
+        days = set()
         with self._becoming_exact() as now:
-            days = set()
+            if _table_ids(since) != _table_ids(now):
+                self.table.overwrite(self._compute_all())
+                return days
             for source, landing in self._landings.items():
-                days |= landing.changed_days(exact_at[source.name], now[source.name])
+                days |= landing.changed_days(since[source.name], now[source.name])
             if days:
                 self._replace_days(days)
         return days
 
     @contextmanager
-    def _becoming_exact(self) -> Iterator[dict[str, int]]:
-        counts = {source.name: landing.change_count() for source, landing in self._landings.items()}
-        yield counts
-        if counts != self._progress.last():
-            self._progress.append(counts)
+    def _becoming_exact(self) -> Iterator[dict[str, Position]]:
+        """Take the sources' positions, and note them as reached once the block has succeeded."""
+        now = {source.name: landing.position() for source, landing in self._landings.items()}
+        yield now
+        self._progress.append(now)
 
     @abstractmethod
     def _compute_all(self) -> DataFrame: ...
@@ -109,7 +113,8 @@ class DailyMart(StoredMart):
             touched = checkpointed(key_spine(versions, daily.KEYS))
         with self._becoming_exact():
             # Joining the complaints themselves to the keys would send a huge group to one task.
-            fresh = having_keys(self._compute(self._complaints.read(change.days)), touched, daily.KEYS)
+            whole_days = self._compute(self._complaints.read(change.days))
+            fresh = having_keys(whole_days, touched, daily.KEYS)
             self.table.replace_keys(fresh, daily.KEYS, touched)
         return touched
 
@@ -176,12 +181,13 @@ class CrossSourceMart(StoredMart):
         return activity_of({source: table.read(days) for source, table in self._landings.items()})
 
     def _frontiers(self) -> Frontiers:
-        leading = (COMPLAINTS, CRASHES)
-        latest = concurrently(self.table.spark, [self._landings[s].latest_day for s in leading])
-        return cross_source.frontiers_from({s.name: day for s, day in zip(leading, latest, strict=True)})
+        lookups = {s.name: self._landings[s].latest_day for s in (COMPLAINTS, CRASHES)}
+        latest_days = concurrently(self.table.spark, lookups.values())
+        return cross_source.frontiers_from(dict(zip(lookups, latest_days, strict=True)))
 
     def _compute_days(self, days: Days, frontiers: Frontiers) -> DataFrame:
-        return cross_source.cross_source_daily(cross_source.dated_rollup(self._activity(days)), frontiers)
+        rollup = cross_source.dated_rollup(self._activity(days))
+        return cross_source.cross_source_daily(rollup, frontiers)
 
     def _compute_keys(self, keys: DataFrame, frontiers: Frontiers) -> DataFrame:
         rows = self._compute_days(distinct_days(keys, "activity_date"), frontiers)
@@ -195,3 +201,7 @@ class CrossSourceMart(StoredMart):
         reflagged = self.read().where(cross_source.coverage_changed(frontiers))
         days = (days - {None}) | distinct_days(reflagged, "activity_date")
         self.table.replace_days(days, self._compute_days(days, frontiers))
+
+
+def _table_ids(positions: Mapping[str, Position]) -> dict[str, str | None]:
+    return {name: position.table_id for name, position in positions.items()}

@@ -11,7 +11,7 @@ from martflow.files import Folder, safe_name
 from martflow.functions.text import folder_label
 from martflow.models.feed_audits import with_rejection_reason
 from martflow.session import concurrently
-from martflow.sinks.partitions import overwrite_partitions
+from martflow.sinks.partitions import balanced, overwrite_partitions
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.pages import as_feed, page_records, read_page_files, unreadable_pages
@@ -58,12 +58,13 @@ def load_page_files(warehouse: Warehouse, source: Source, folder: Folder) -> Dat
     quarantine = warehouse.table(
         safe_name(f"unreadable_pages_{source.name}"), _UNREADABLE_PAGE_SCHEMA, "received_on", "year"
     )
-    unreadable = unreadable_pages(responses).withColumn("received_on", F.col("received_at").cast("date"))
+    received_on = F.col("received_at").cast("date")
+    unreadable = unreadable_pages(responses).distinct().withColumn("received_on", received_on)
     concurrently(
         warehouse.spark,
         [
             lambda: landing.upsert(source.latest(deliveries, [*ARRIVAL_ORDER, "record_no"])),
-            lambda: quarantine.replace_keys(unreadable.distinct(), ["received_on", "response_id"]),
+            lambda: quarantine.replace_keys(unreadable, ["received_on", "response_id"]),
         ],
     )
     return quarantine.read().drop("received_on")
@@ -78,6 +79,6 @@ def split_by_field(folder: Folder, source: Source, feed: DataFrame, column: str)
     kept = [source.key_column, column, source.freshness_column, "raw"]
     latest = source.latest(source.extract(feed).select(*kept, *ARRIVAL_ORDER))
     records = latest.select(*kept).withColumnRenamed("raw", "payload")
-    labelled = records.withColumn("folder", folder_label(F.col(column)))
-    overwrite_partitions(labelled, folder, "folder")
-    return folder.spark.read.schema(labelled.schema).parquet(folder.path).drop("folder")
+    routed = records.withColumn("folder", folder_label(F.col(column)))
+    overwrite_partitions(balanced(routed, "folder"), folder, "folder")
+    return folder.spark.read.schema(routed.schema).parquet(folder.path).drop("folder")

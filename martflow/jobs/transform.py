@@ -11,7 +11,7 @@ from martflow.jobs.marts import CrossSourceMart, DailyMart, StoredMart
 from martflow.models import daily, staging
 from martflow.models.mart_checks import cross_source_expectations
 from martflow.operators.checks import Expectations
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.session import small_frame
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
@@ -79,8 +79,8 @@ def signal_if_passed(warehouse: Warehouse, mart: StoredMart, report: DataFrame)
     """Run a report of one row per check, log its failures, and signal a built mart without any."""
     results = report.collect()
     failed = [result for result in results if not result.passed]
-    for model, column, check, rows_checked, failures, _ in failed:
-        log.warning("%s: %s fails %s %d times in %d rows", model, column, check, failures, rows_checked)
+    for model, column, check, rows, failures, _ in failed:
+        log.warning("%s: %s fails %s %d times in %d rows", model, column, check, failures, rows)
     if mart.table.exists() and not failed:
         warehouse.signals.send(Signal(mart.name))
     return small_frame(warehouse.spark, results, report.schema.toNullable().toDDL())

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from martflow.models import staging
 from martflow.operators.coverage import all_or_null_sum
-from martflow.operators.merge import latest_per_key, replace_by_key, stack
+from martflow.operators.merge import latest_per_key, replace_by_key
+from martflow.operators.reshape import aggregate_to_rows, stack
 from martflow.session import checkpointed
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
 from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, Source
@@ -87,8 +88,8 @@ def crash_severity(crashes: DataFrame) -> DataFrame:
         )
         for name in CASUALTIES
     ]
-    grouped = crashes.groupBy("crash_date", "borough").agg(F.array(*evidence).alias("evidence"))
-    return grouped.dropna(subset="crash_date").select("crash_date", "borough", F.inline("evidence"))
+    severity = aggregate_to_rows(crashes, ["crash_date", "borough"], evidence)
+    return severity.dropna(subset="crash_date")
 
 
 def _placed(activity: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,8 @@ from martflow.models.activity import CASUALTIES, KEYS, daily_rollup
 from martflow.operators.coverage import covered_through, gated_count, gated_total, ratio, spine_join
 from martflow.operators.intervals import whole_days
 from martflow.operators.merge import having_keys, replace_by_key
-from martflow.session import checkpointed, small_frame
+from martflow.operators.reshape import aggregate_to_rows
+from martflow.session import checkpointed
 
 Frontiers = Mapping[str, date | None]
 Watermarks = Mapping[str, datetime]
@@ -41,11 +42,28 @@ class Contribution:
 # Noise is cut from the complaint feed and shares its frontier. By its own latest day, a quiet day
 # would pass for an unpublished one.
 CONTRIBUTIONS = (
-    Contribution("complaints", "complaint_count", "c311_covered", "_c311_loaded_at_hwm", "complaints"),
     Contribution(
-        "crashes", "crash_count", "crashes_covered", "_crashes_loaded_at_hwm", "crashes", CASUALTIES
+        source="complaints",
+        count="complaint_count",
+        covered="c311_covered",
+        watermark="_c311_loaded_at_hwm",
+        frontier_of="complaints",
+    ),
+    Contribution(
+        source="crashes",
+        count="crash_count",
+        covered="crashes_covered",
+        watermark="_crashes_loaded_at_hwm",
+        frontier_of="crashes",
+        totals=CASUALTIES,
+    ),
+    Contribution(
+        source="noise",
+        count="noise_count",
+        covered="noise_covered",
+        watermark="_noise_loaded_at_hwm",
+        frontier_of="complaints",
     ),
-    Contribution("noise", "noise_count", "noise_covered", "_noise_loaded_at_hwm", "complaints"),
 )
 
 # Each ratio divides ``complaint_count`` by the named column.
@@ -107,26 +125,23 @@ def for_readers(mart: DataFrame) -> DataFrame:
 
 def publication_frontiers(activity: DataFrame) -> DataFrame:
     """Per source: its latest day, its frontier, how far that lags the complaints, its last load."""
-    day = F.col("activity_date")
-    last_load = F.max(F.when(day.isNotNull(), F.col("_loaded_at")))
-    ends = activity.groupBy("source_name").agg(F.max(day), last_load)
-    latest_days, watermarks = {}, {}
-    for source, latest_day, loaded_at in ends.collect():
-        latest_days[source], watermarks[source] = latest_day, loaded_at
-    frontiers = frontiers_from(latest_days)
-    lead = frontiers["complaints"]
-    rows = [
-        (
-            source,
-            latest_days.get(source),
-            frontier,
-            (lead - frontier).days if lead and frontier else None,
-            watermarks.get(source, BEGINNING),
+
+    def greatest(column: str, source: str) -> Column:
+        dated = (F.col("source_name") == source) & F.col("activity_date").isNotNull()
+        return F.max(F.when(dated, F.col(column)))
+
+    def summary(part: Contribution) -> Column:
+        frontier = greatest("activity_date", part.frontier_of)
+        last_load = greatest("_loaded_at", part.source)
+        return F.struct(
+            F.lit(part.source).alias("source_name"),
+            greatest("activity_date", part.source).alias("latest_day"),
+            frontier.alias("frontier"),
+            F.datediff(greatest("activity_date", "complaints"), frontier).alias("lag_days"),
+            F.coalesce(last_load, time_literal(BEGINNING)).alias("watermark"),
         )
-        for source, frontier in frontiers.items()
-    ]
-    schema = "source_name string, latest_day date, frontier date, lag_days int, watermark timestamp_ntz"
-    return small_frame(activity.sparkSession, rows, schema)
+
+    return aggregate_to_rows(activity, [], map(summary, CONTRIBUTIONS))
 
 
 def newly_loaded(watermarks: Watermarks, loaded_at: str) -> dict[str, Column]:

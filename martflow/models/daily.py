@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from martflow.functions.clock import day_literal, minutes_crossed
 from martflow.models.staging import standard_borough
 from martflow.operators.coverage import ratio
-from martflow.operators.merge import stack
 from martflow.operators.percentiles import percentiles_from_histogram
+from martflow.operators.reshape import stack
 from martflow.sources.city import BOROUGH_LABELS
 
 KEYS = ("complaint_date", "borough", "complaint_type")
@@ -92,10 +92,11 @@ def monthly_totals(staged: DataFrame) -> DataFrame:
             "borough": standard_borough(F.col("borough")),
         }
     )
+    levels = [["minutes", *keys[:used]] for used in range(len(keys) + 1)]
     level = (len(keys) - F.bit_count(F.grouping_id())).alias("group_level")
     histogram = (
         resolution_histogram(monthly, keys)
-        .groupingSets([["minutes", *keys[:used]] for used in range(len(keys) + 1)], "minutes", *keys)
+        .groupingSets(levels, "minutes", *keys)
         .agg(level, *[F.sum(name).alias(name) for name in _COUNTS])
     )
     return measures(histogram, ("group_level", *keys))

@@ -12,7 +12,7 @@ from martflow.functions.lenient import read_day
 from martflow.functions.payloads import field, is_object, with_fields
 from martflow.operators.freshness import is_fresh
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
+from martflow.operators.reshape import aggregate_to_rows, stack
 from martflow.session import small_frame
 from martflow.sources.source import Source
 
@@ -102,7 +102,7 @@ def with_missed_share(lags: DataFrame) -> DataFrame:
 
 
 def key_sketches(source: Source, feed: DataFrame, precision: int = 14) -> DataFrame:
-    """Per fetch date, the keyed rows and a HyperLogLog sketch of 2**precision buckets of the keys."""
+    """Per fetch date, the keyed rows and their keys as a sketch of 2**precision buckets."""
     key = field(source.key)
     return (
         with_fields(feed, "payload", [source.key])
@@ -151,5 +151,4 @@ def _newest_values(feed: DataFrame, sources: Sequence[Source]) -> DataFrame:
         )
 
     names = [name for source in sources for name in source.freshness_fields]
-    values = with_fields(feed, "payload", names).agg(F.array(*map(newest, sources)).alias("values"))
-    return values.select(F.inline("values"))
+    return aggregate_to_rows(with_fields(feed, "payload", names), [], map(newest, sources))

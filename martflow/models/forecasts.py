@@ -98,13 +98,14 @@ class Forecast(ABC):
     def _corrected(self, model: Model, cells: DataFrame, mean: Column, slope: Column) -> Model:
         """Fit each correction to what is still unexplained, by one damped Newton step.
 
-        ``mean`` is the target that a cell's score leads one to expect, and ``slope`` its derivative.
+        ``mean`` is the target expected from a cell's score, and ``slope`` its derivative.
         """
         surprise = F.sum((F.col("total") - F.col("count") * mean).cast(_EXACT)).cast("double")
         evidence = F.sum((F.col("count") * slope).cast(_EXACT)).cast("double")
         for feature in _CORRECTIONS:
             steps = model.scored(cells).groupBy(feature).agg(surprise / (evidence + self.prior))
-            model = replace(model, corrections={**model.corrections, feature: dict(steps.collect())})
+            effects = {feature: dict(steps.collect())}
+            model = replace(model, corrections=model.corrections | effects)
         return model
 
     @abstractmethod

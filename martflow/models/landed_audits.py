@@ -12,6 +12,7 @@ from martflow.functions.payloads import field, with_fields, with_members
 from martflow.functions.text import trimmed_or_null
 from martflow.models import staging
 from martflow.operators.checks import missing_values, unaccepted_values
+from martflow.operators.reshape import aggregate_to_rows
 from martflow.sources.city import BOROUGH_LABELS, COMPLAINTS, CRASHES, NOISE, NOISE_TYPE, TRIPS
 from martflow.sources.source import Source
 
@@ -87,7 +88,7 @@ def noise_copy_drift(complaints: DataFrame, noise: DataFrame) -> DataFrame:
 
 
 def field_profile(landed: DataFrame) -> DataFrame:
-    """Which top-level fields the payloads hold, how often, and when each was first and last seen."""
+    """The payloads' top-level fields: how common each is, when it was first and last loaded."""
     members = with_members(landed, "raw", "members").select("_loaded_at", F.inline_outer("members"))
     row_count = landed.agg(F.count("*")).scalar()
     return (
@@ -129,7 +130,7 @@ def cast_losses(landed: DataFrame, readers: Readers) -> DataFrame:
                 F.min(F.when(unread, text)).alias("lost_example"),
             )
         )
-    return judged.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return aggregate_to_rows(judged, [], results)
 
 
 def _raw_boroughs(source: Source, landed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ closed or moved after its day has passed therefore never reaches the mart.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable
 from datetime import date
 
@@ -17,8 +18,9 @@ from martflow.models import daily
 from martflow.models.staging import stage_complaints, standard_borough
 from martflow.operators.days import distinct_days
 from martflow.operators.history import version_history
-from martflow.operators.merge import latest_per_key, stack
-from martflow.session import checkpointed
+from martflow.operators.merge import latest_per_key
+from martflow.operators.reshape import stack
+from martflow.session import checkpointed, small_frame
 from martflow.sources.city import COMPLAINTS
 from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID
 
@@ -90,24 +92,33 @@ def replay_daily_refreshes(landed: DataFrame, feed: DataFrame) -> DataFrame:
     loads = checkpointed(latest_per_key(delivered, ["unique_key", "fetched_on"], ARRIVAL_ORDER))
 
     # A date whose deliveries all lack a key still has its cycle.
-    cycles = sorted(distinct_days(feed, F.col("fetched_at").cast("date")))
+    dates = sorted(distinct_days(feed, F.col("fetched_at").cast("date")))
+    latest = _latest_day(stored)
     newest_loaded = dict(loads.groupBy("fetched_on").agg(F.max("complaint_date")).collect())
-    dates = _day_array([None, *cycles])
-    cutoffs = _day_array(_cutoffs(_latest_day(stored), map(newest_loaded.get, cycles)))
+    cutoffs = _cutoffs(latest, map(newest_loaded.get, dates))
+    days = (distinct_days(loads, "complaint_date") | {latest}) - {None}
 
-    cycle = (F.array_position(dates, F.col("fetched_on")) - 1).cast("int")
-    versions = stack([stored.withColumn("since", F.lit(0)), loads.withColumn("since", cycle)])
-    # A complaint has at most one version per cycle, so this window stays small.
-    successor = F.lead("since", 1, len(cycles) + 1).over(
-        Window.partitionBy("unique_key").orderBy("since")
+    def calendar(rows: Iterable[tuple], schema: str) -> DataFrame:
+        """A lookup table that has at most one row per calendar day, and so can be broadcast."""
+        return F.broadcast(small_frame(feed.sparkSession, rows, schema))
+
+    cycles = calendar(enumerate(dates, 1), "cycle int, refreshed_on date")
+    last_refreshes = calendar(
+        ((day, bisect_right(cutoffs, day)) for day in days), "complaint_date date, last_refresh int"
     )
-    refreshed_until = F.size(F.filter(cutoffs, lambda cutoff: cutoff <= F.col("complaint_date")))
-    written = versions.withColumn("cycle", F.least(successor - 1, refreshed_until)).where(
-        F.col("cycle") >= F.col("since")
+    numbered = loads.join(cycles.toDF("since", "fetched_on"), "fetched_on")
+    versions = stack([stored.withColumn("since", F.lit(0)), numbered])
+
+    # A complaint has at most one version per cycle, so this window stays small.
+    superseded = F.lead("since").over(Window.partitionBy("unique_key").orderBy("since"))
+    written = (
+        versions.join(last_refreshes, "complaint_date", "left")
+        .withColumn("cycle", F.least(superseded - 1, F.coalesce("last_refresh", F.lit(0))))
+        .where(F.col("cycle") >= F.col("since"))
     )
     candidates = daily.complaints_daily(written, [*daily.KEYS, "cycle"])
     mart = latest_per_key(candidates, daily.KEYS, ["cycle"])
-    return mart.withColumn("refreshed_on", F.get(dates, "cycle")).drop("cycle")
+    return mart.join(cycles, "cycle", "left").drop("cycle")
 
 
 def _cutoffs(latest: date | None, newest_loaded: Iterable[date | None]) -> list[date]:
@@ -124,7 +135,3 @@ def _staged_deliveries(feed: DataFrame) -> DataFrame:
 
 def _latest_day(staged: DataFrame) -> date | None:
     return staged.agg(F.max("complaint_date")).first()[0]
-
-
-def _day_array(days: list[date | None]) -> Column:
-    return F.array(*map(day_literal, days)).cast("array<date>")

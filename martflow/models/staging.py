@@ -87,7 +87,7 @@ def stage_crashes(landed: DataFrame, keep: Sequence[str] = ("_loaded_at",)) -> D
 
 @dataclass(frozen=True)
 class StagingView:
-    """A view's published name, its definition, and the columns besides its key that need a value."""
+    """A view's name and definition, and the columns besides its key that need a value."""
 
     name: str
     build: Callable[..., DataFrame]

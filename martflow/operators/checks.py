@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.reshape import aggregate_to_rows
+
 
 def broken_rules(
     df: DataFrame, keys: Sequence[str | Column], rules: Mapping[str, Column], label: str
@@ -17,7 +19,9 @@ def broken_rules(
     return df.select(*keys, F.explode(broken).alias(label)).where(F.col(label).isNotNull())
 
 
-def missing_values(df: DataFrame, keys: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
+def missing_values(
+    df: DataFrame, keys: Sequence[str | Column], columns: Sequence[str]
+) -> DataFrame:
     """One row per input row and required column that is null, named in ``column_name``."""
     rules = {name: F.col(name).isNotNull() for name in columns}
     return broken_rules(df, keys, rules, "column_name")
@@ -71,18 +75,16 @@ class Expectations:
 
         results = [
             F.struct(
+                F.lit(model).alias("model"),
                 F.lit(column).alias("column_name"),
                 F.lit(check).alias("check_name"),
                 _total("_rows").alias("rows_checked"),
                 count.alias("failures"),
+                (count == 0).alias("passed"),
             )
             for (column, check), count in failures.items()
         ]
-        return (
-            per_key.agg(F.array(*results).alias("results"))
-            .select(F.lit(model).alias("model"), F.inline("results"))
-            .withColumn("passed", F.col("failures") == 0)
-        )
+        return aggregate_to_rows(per_key, [], results)
 
 
 def _total(column: str) -> Column:

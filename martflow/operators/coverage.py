@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.clock import day_literal
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 
 
 def key_spine(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.reshape import stack
+
 
 def snapshot_diff(before: DataFrame, after: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """The different rows found in one state only, with that ``side`` in front."""
@@ -36,7 +38,7 @@ def fingerprints(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
 def _occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
     """How often each row occurs in each state. One shuffle answers both directions."""
-    rows = before.withColumn("_old", F.lit(True)).unionByName(after.withColumn("_old", F.lit(False)))
+    rows = stack([before.withColumn("_old", F.lit(True)), after.withColumn("_old", F.lit(False))])
     return rows.groupBy(*before.columns).agg(
         F.count_if("_old").alias("_before"), F.count_if(~F.col("_old")).alias("_after")
     )

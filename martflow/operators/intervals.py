@@ -80,7 +80,8 @@ def gaps(df: DataFrame, keys: Sequence[str], start: str, end: str, wanted: Inter
     previous_end = F.lag(end).over(Window.partitionBy(*keys).orderBy(start))
     return (
         stretches.unionByName(closing)
-        .select(*keys, F.greatest(previous_end, low).alias("gap_start"), F.col(start).alias("gap_end"))
+        .select(*keys, F.greatest(previous_end, low), start)
+        .toDF(*keys, "gap_start", "gap_end")
         .where(F.col("gap_start") < F.col("gap_end"))
         .withColumn("gap_hours", hours_between(F.col("gap_start"), F.col("gap_end")))
     )

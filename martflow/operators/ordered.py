@@ -58,7 +58,7 @@ class OrderedGroups:
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
     ) -> OrderedGroups:
-        """Add running ``totals`` up to each row, and values of the ``previous`` or ``following`` row."""
+        """Add running ``totals``, and values from the ``previous`` or ``following`` row."""
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -74,8 +74,9 @@ class OrderedGroups:
             for name, value in (values or {}).items():
                 summaries.append(pick(value, F.struct(*self.order)).alias(name))
                 handed.append(shift(name).over(across).alias(name))
-                in_same_slice = F.when(shift(F.lit(True)).over(in_slice), shift(value).over(in_slice))
-                results[name] = in_same_slice.otherwise(F.col("_handed")[name])
+                has_neighbour = shift(F.lit(True)).over(in_slice)
+                nearby = F.when(has_neighbour, shift(value).over(in_slice))
+                results[name] = nearby.otherwise(F.col("_handed")[name])
 
         # Only the first and last key of a slice can reach beyond it, so each broadcast holds at
         # most two rows per slice.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.clock import day_literal
+
 
 def latest_rows(df: DataFrame, day: str, ties: Sequence[str], count: int) -> DataFrame:
     """The ``count`` newest rows, numbered from 1 in ``row_no``. Nulls come last in every column."""
@@ -15,6 +17,13 @@ def latest_rows(df: DataFrame, day: str, ties: Sequence[str], count: int) -> Dat
     return top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
+def latest_days(df: DataFrame, day: str, count: int) -> DataFrame:
+    """The rows of the ``count`` newest days: all that a daily table's newest rows can come from."""
+    days = df.select(day).distinct().orderBy(F.col(day).desc_nulls_last()).take(count)
+    oldest = days[-1][0] if days else None
+    return df if oldest is None else df.where(F.col(day) >= day_literal(oldest))
+
+
 def covering_sample(
     df: DataFrame, keys: Sequence[str], cases: Sequence[Column], vary: str, count: int
 ) -> DataFrame:

@@ -29,7 +29,12 @@ def first_per_window(
 
 
 def cooldown(
-    events: DataFrame, key: str, time: str, event_id: str, wait: timedelta, slices: int | None = None
+    events: DataFrame,
+    key: str,
+    time: str,
+    event_id: str,
+    wait: timedelta,
+    slices: int | None = None,
 ) -> DataFrame:
     """The events that pass when each one that passes silences its key for ``wait``.
 
@@ -82,7 +87,6 @@ def _reachable(start: DataFrame, pointers: DataFrame, key: str) -> DataFrame:
         onward = pointers.toDF(key, "target", "beyond")
         doubled = join_on_keys(pointers, onward, [key, "target"], "inner")
         doubled = doubled.select(key, "rank", F.col("beyond").alias("target"))
-        reached, pointers = concurrently(
-            start.sparkSession, [partial(checkpointed, df) for df in (reached.union(found), doubled)]
-        )
+        updates = [partial(checkpointed, df) for df in (reached.union(found), doubled)]
+        reached, pointers = concurrently(start.sparkSession, updates)
     return reached

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 
 TURNOVER = ("keys_inserted", "keys_replaced", "keys_final")
 
@@ -26,7 +26,8 @@ def key_turnover(rows: DataFrame, stored: DataFrame, key: str, load: str) -> Dat
         F.struct(F.col("_first").alias(load), F.when(F.isnull("_stored"), "new").alias("_mark")),
         F.struct(F.col("_last").alias(load), F.lit("final").alias("_mark")),
     )
-    marks = stack([spans.select(F.inline(ends)), touches.select(load, F.lit("seen").alias("_mark"))])
+    sightings = touches.select(load, F.lit("seen").alias("_mark"))
+    marks = stack([spans.select(F.inline(ends)), sightings])
     seen, new, final = (F.count_if(F.col("_mark") == mark) for mark in ("seen", "new", "final"))
     counts = zip((new, seen - new, final), TURNOVER, strict=True)
     return marks.groupBy(load).agg(*[count.alias(name) for count, name in counts])

@@ -22,7 +22,8 @@ FEEDS = (
 
 def whole(text: str, kind: str = "OBJECT") -> str:
     """The text if it is one whole JSON value of that kind."""
-    return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = '{kind}' THEN {text} END END"
+    of_kind = f"CASE WHEN json_type({text}) = '{kind}' THEN {text} END"
+    return f"CASE WHEN json_valid({text}) THEN {of_kind} END"
 
 
 def field(name: str, text: str = "raw") -> str:
@@ -51,7 +52,8 @@ def day(name: str, text: str = "raw") -> str:
 
 
 def first_filled_time(preferred: str, fallback: str) -> str:
-    return time(f"coalesce(nullif({field(preferred, 'payload')}, ''), {field(fallback, 'payload')})")
+    first, second = field(preferred, "payload"), field(fallback, "payload")
+    return time(f"coalesce(nullif({first}, ''), {second})")
 
 
 def trimmed(text: str) -> str:

@@ -107,7 +107,8 @@ def borough_series(
     last: date = LAST_DAY,
 ) -> DataFrame:
     """One borough's complaints, crashes and noise, day by day."""
-    return readouts.borough_series(Inputs(spark, data_dir).cross_source_mart(), borough, first, last)
+    mart = Inputs(spark, data_dir).cross_source_mart()
+    return readouts.borough_series(mart, borough, first, last)
 
 
 def injury_ratio_null_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,31 @@
 """What the plans around the cross-source mart return, in DuckDB's SQL."""
 
 from martflow.plans import ingest_sql
-from martflow.plans.common_sql import FLOOR, START, WATERMARKS, applied, day, field, integer, standard
+from martflow.plans.common_sql import (
+    FLOOR,
+    START,
+    WATERMARKS,
+    applied,
+    day,
+    field,
+    integer,
+    standard,
+)
 from martflow.plans.staging_sql import STAGE_CRASHES
 
 
 def _records(complaints: str, crashes: str, noise: str) -> str:
     return f"""
         SELECT 'complaints' AS source_name, unique_key AS record_key,
-            CAST(created_date AS DATE) AS activity_date, {standard("borough")} AS borough, _loaded_at,
+            CAST(created_date AS DATE) AS activity_date,
+            {standard("borough")} AS borough, _loaded_at,
             CAST(NULL AS INTEGER) AS injured, CAST(NULL AS INTEGER) AS killed
         FROM {complaints}
         UNION ALL
-        SELECT 'crashes', collision_id, {day("crash_date")}, {standard(field("borough"))}, _loaded_at,
-            {integer(field("number_of_persons_injured"))}, {integer(field("number_of_persons_killed"))}
+        SELECT 'crashes', collision_id, {day("crash_date")},
+            {standard(field("borough"))}, _loaded_at,
+            {integer(field("number_of_persons_injured"))},
+            {integer(field("number_of_persons_killed"))}
         FROM {crashes}
         UNION ALL
         SELECT 'noise', unique_key, {day("created_date")}, {standard(field("borough"))}, _loaded_at,
@@ -72,7 +84,8 @@ WITH_MART = f"""
 
 
 def _loaded_since(watermark: str) -> str:
-    return f"coalesce(f.{watermark} >= (SELECT coalesce(max({watermark}), {FLOOR}) FROM stored), false)"
+    stored = f"(SELECT coalesce(max({watermark}), {FLOOR}) FROM stored)"
+    return f"coalesce(f.{watermark} >= {stored}, false)"
 
 
 # Adds the records after applying the feeds, their full mart and the mart refreshed by watermark.
@@ -86,8 +99,9 @@ WITH_LOAD = f"""
                 {_loaded_since("_c311_loaded_at_hwm")} AS complaints_changed,
                 {_loaded_since("_crashes_loaded_at_hwm")} AS crashes_changed,
                 {_loaded_since("_noise_loaded_at_hwm")} AS noise_changed,
-                coalesce(f.c311_covered > s.c311_covered OR f.crashes_covered > s.crashes_covered, false)
-                    AS coverage_advanced
+                coalesce(
+                    f.c311_covered > s.c311_covered OR f.crashes_covered > s.crashes_covered, false
+                ) AS coverage_advanced
             FROM rebuilt f LEFT JOIN stored s USING (activity_date, borough)
         ) WHERE complaints_changed OR crashes_changed OR noise_changed OR coverage_advanced
     ), refreshed AS (
@@ -112,7 +126,9 @@ MOVED_RECORDS = f"{WITH_LOAD} SELECT * FROM moved"
 REPAIR_MOVED_KEYS = f"""
     {WITH_LOAD}
     SELECT * EXCLUDE ({WATERMARKS}),
-        (SELECT count(*) FROM moved WHERE old_date = activity_date AND old_borough = borough) AS moved_out
+        (
+            SELECT count(*) FROM moved WHERE old_date = activity_date AND old_borough = borough
+        ) AS moved_out
     FROM rebuilt
 """
 
@@ -139,7 +155,8 @@ MANIFEST_COVERAGE = f"""
     ), loaded_days AS (
         SELECT source_name, opening FROM probes p GROUP BY ALL HAVING bool_and(EXISTS (
             SELECT 1 FROM load_manifest m
-            WHERE m.source_name = p.source_name AND interval_start <= moment AND moment < interval_end
+            WHERE m.source_name = p.source_name
+                AND interval_start <= moment AND moment < interval_end
         ))
     )
     SELECT * EXCLUDE ({WATERMARKS}) FROM ({_mart("old_records", _in_manifest)})
@@ -167,7 +184,8 @@ PUBLICATION_FRONTIERS = f"""
 
 CRASH_SEVERITY_DAILY = f"""
     SELECT crash_date, borough, measure, count(*) AS crash_count,
-        count(*) - count(reported) AS unreported_count, count(*) FILTER (reported = 0) AS zero_count,
+        count(*) - count(reported) AS unreported_count,
+        count(*) FILTER (reported = 0) AS zero_count,
         CASE WHEN count(reported) = count(*) THEN CAST(sum(reported) AS BIGINT) END AS persons
     FROM (
         SELECT crash_date, borough, unnest(['persons_injured', 'persons_killed']) AS measure,
@@ -184,7 +202,8 @@ LATEST_CROSS_SOURCE_DAILY = f"""
 
 BOROUGH_SERIES = f"""
     {WITH_MART}
-    SELECT * FROM mart WHERE borough = 'BROOKLYN' AND activity_date BETWEEN {START} AND DATE '2026-07-10'
+    SELECT * FROM mart
+    WHERE borough = 'BROOKLYN' AND activity_date BETWEEN {START} AND DATE '2026-07-10'
 """
 
 INJURY_RATIO_NULL_REASON = f"""
@@ -208,14 +227,16 @@ COVERAGE_REGIONS = f"""
         END AS coverage_state FROM mart
     ), openings AS (
         SELECT DISTINCT activity_date AS first_date FROM states this ANTI JOIN states prior
-            ON prior.activity_date + 1 = this.activity_date AND prior.coverage_state = this.coverage_state
+            ON prior.activity_date + 1 = this.activity_date
+            AND prior.coverage_state = this.coverage_state
     )
     SELECT first_date, max(activity_date) AS last_date, coverage_state,
         count(DISTINCT activity_date) AS day_count,
         count(DISTINCT nullif(borough, 'Unknown')) AS borough_count,
         coverage_state = 'overlap' AND day_count >= 30 AND borough_count = 5
             OR coverage_state = 'complaints_only' AND day_count >= 7 AS meets_target
-    FROM states ASOF JOIN openings ON activity_date >= first_date GROUP BY first_date, coverage_state
+    FROM states ASOF JOIN openings ON activity_date >= first_date
+    GROUP BY first_date, coverage_state
 """
 
 COMPLAINT_CRASH_CORRELATION = f"""
@@ -237,11 +258,13 @@ COMPLAINTS_PER_TRIP_DAILY = """
             coalesce(activity_date <= (SELECT max(freshness_at) FROM landed_trips), false)
                 AS trips_covered
         FROM (
-            SELECT CAST(created_date AS DATE) AS activity_date, false AS is_trip FROM landed_complaints
+            SELECT CAST(created_date AS DATE) AS activity_date, false AS is_trip
+            FROM landed_complaints
             UNION ALL SELECT CAST(freshness_at AS DATE), true FROM landed_trips
         ) WHERE activity_date IS NOT NULL GROUP BY activity_date
     )
-    SELECT activity_date, CASE WHEN c311_covered THEN complaints END AS complaint_count, c311_covered,
+    SELECT activity_date,
+        CASE WHEN c311_covered THEN complaints END AS complaint_count, c311_covered,
         CASE WHEN trips_covered THEN trips END AS trip_count, trips_covered,
         complaint_count / nullif(trip_count, 0) AS complaints_per_trip
     FROM days

@@ -13,8 +13,9 @@ from martflow.jobs.marts import DailyMart
 from martflow.models import daily, revisions
 from martflow.operators.days import on_days
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import join_on_keys, stack
-from martflow.operators.ranking import latest_rows
+from martflow.operators.merge import join_on_keys
+from martflow.operators.ranking import latest_days, latest_rows
+from martflow.operators.reshape import stack
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, PERIOD, Inputs
 from martflow.session import checkpointed
 from martflow.sources.city import COMPLAINTS
@@ -49,7 +50,7 @@ def complaints_daily_change_refresh(spark: SparkSession, data_dir: str) -> DataF
 
 
 def overwrite_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a mart with one partition per date by replacing whole dates; say what became of each."""
+    """Refresh a mart stored by date by replacing whole dates, and say what became of each."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse_with(COMPLAINTS)
     mart = DailyMart(warehouse, grain="day")
@@ -107,8 +108,9 @@ def complaint_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_complaints_daily(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The newest rows of the mart, for a quick look after a run."""
-    mart = daily.complaints_daily(Inputs(spark, data_dir).complaints())
-    return latest_rows(mart, "complaint_date", ["borough", "complaint_type"], count)
+    day, *ties = daily.KEYS
+    recent = latest_days(Inputs(spark, data_dir).complaints(), day, count)
+    return latest_rows(daily.complaints_daily(recent), day, ties, count)
 
 
 def approx_complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:

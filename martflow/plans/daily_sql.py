@@ -15,8 +15,12 @@ from martflow.plans.common_sql import (
 )
 
 _KEY = "complaint_date, borough, complaint_type"
-_KEY_VALUES = f"CAST(created_date AS DATE) AS complaint_date, {trimmed('borough')} AS borough, complaint_type"
-_MINUTES = "date_diff('minute', date_trunc('minute', created_date), date_trunc('minute', closed_date))"
+_KEY_VALUES = f"""
+    CAST(created_date AS DATE) AS complaint_date, {trimmed("borough")} AS borough, complaint_type
+"""
+_MINUTES = """
+    date_diff('minute', date_trunc('minute', created_date), date_trunc('minute', closed_date))
+"""
 _MEASURES = f"""
     count(*) AS complaint_count, count(closed_date) AS closed_count,
     quantile_cont({_MINUTES}, 0.5) AS median_resolution_minutes,
@@ -116,13 +120,15 @@ COMPLAINTS_DAILY_REPLAY = f"""
     ), cutoffs AS (
         SELECT refreshed_on, greatest(
             (SELECT coalesce(max(complaint_date), {FLOOR}) FROM stored),
-            (SELECT max(complaint_date) FROM rebuilt WHERE rebuilt.refreshed_on < cycles.refreshed_on)
+            (SELECT max(complaint_date) FROM rebuilt
+                WHERE rebuilt.refreshed_on < cycles.refreshed_on)
         ) AS cutoff FROM cycles
     )
     SELECT * FROM (
         SELECT *, CAST(NULL AS DATE) AS refreshed_on FROM stored
         UNION ALL
-        SELECT rebuilt.* FROM rebuilt JOIN cutoffs USING (refreshed_on) WHERE complaint_date >= cutoff
+        SELECT rebuilt.* FROM rebuilt JOIN cutoffs USING (refreshed_on)
+        WHERE complaint_date >= cutoff
     ) QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY refreshed_on DESC NULLS LAST) = 1
 """
 
@@ -130,7 +136,9 @@ COMPLAINT_VERSION_HISTORY = f"""
     WITH observed AS MATERIALIZED (
         SELECT unique_key, CAST(created_date AS DATE) AS complaint_date,
             {standard("borough")} AS borough, complaint_type, closed_date AS closed_at, _loaded_at,
-            row_number() OVER (PARTITION BY unique_key ORDER BY delivered, _loaded_at, delivery_id) AS n
+            row_number() OVER (
+                PARTITION BY unique_key ORDER BY delivered, _loaded_at, delivery_id
+            ) AS n
         FROM ({_OBSERVATIONS})
     )
     SELECT unique_key, CAST(row_number() OVER in_order AS INTEGER) AS version_no, {_KEY}, closed_at,
@@ -158,7 +166,8 @@ COMPLAINTS_MONTHLY_TOTALS = f"""
 """
 
 COMPLAINT_RESOLUTION = f"""
-    SELECT unique_key, CAST(created_date AS DATE) AS complaint_date, {_MINUTES} AS resolution_minutes,
+    SELECT unique_key, CAST(created_date AS DATE) AS complaint_date,
+        {_MINUTES} AS resolution_minutes,
         CASE WHEN closed_date > due_date THEN 1 ELSE 0 END AS is_overdue
     FROM landed_complaints
 """
@@ -166,7 +175,8 @@ COMPLAINT_RESOLUTION = f"""
 OPEN_BACKLOG_DAILY = f"""
     WITH grid AS (
         SELECT CAST(range AS DATE) AS backlog_date, range + INTERVAL 1 DAY AS midnight,
-            unnest(['BROOKLYN', 'QUEENS', 'BRONX', 'MANHATTAN', 'STATEN ISLAND', 'Unknown']) AS borough
+            unnest(['BROOKLYN', 'QUEENS', 'BRONX', 'MANHATTAN', 'STATEN ISLAND', 'Unknown'])
+                AS borough
         FROM range({START}, {END}, INTERVAL 1 DAY)
     ), complaints AS (
         SELECT {standard("borough")} AS label, created_date, closed_date, due_date
@@ -182,6 +192,7 @@ OPEN_BACKLOG_DAILY = f"""
 
 # The sorted values between which ``approx_complaints_daily`` must place its estimates.
 RESOLUTION_MINUTES_BY_KEY = f"""
-    SELECT {_KEY_VALUES}, {_MEASURES}, list_sort(list({_MINUTES}) FILTER ({_MINUTES} IS NOT NULL)) AS minutes
+    SELECT {_KEY_VALUES}, {_MEASURES},
+        list_sort(list({_MINUTES}) FILTER ({_MINUTES} IS NOT NULL)) AS minutes
     FROM landed_complaints GROUP BY 1, 2, 3
 """

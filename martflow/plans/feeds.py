@@ -12,8 +12,8 @@ from martflow.jobs.routing import validate_feed
 from martflow.models import feed_audits
 from martflow.operators.freshness import gate_by_step
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
-from martflow.plans.inputs import FIRST_DAY, Inputs, labelled
+from martflow.operators.reshape import labelled, stack
+from martflow.plans.inputs import FIRST_DAY, Inputs
 from martflow.session import concurrently
 from martflow.sources.city import COMPLAINTS, FEED_OWNERS
 from martflow.sources.source_list import sources_from_table

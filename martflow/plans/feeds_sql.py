@@ -9,7 +9,8 @@ FEED_ROWS = union_all(
     *[
         f"""
         SELECT '{feed}' AS feed_table, *, {field(key, "payload")} AS record_key,
-            CASE WHEN feed_table <> 'complaint_feed' OR record_key <> '' THEN record_key END AS usable_key,
+            CASE WHEN feed_table <> 'complaint_feed' OR record_key <> '' THEN record_key END
+                AS usable_key,
             {day(event_time, "payload")} AS event_date, {whole("payload")} IS NULL AS malformed
         FROM {feed}
         """

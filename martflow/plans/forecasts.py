@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 TRAINED_BEFORE = date(2026, 6, 1)
 
 
-def overdue_risk_model(spark: SparkSession, data_dir: str, split: date = TRAINED_BEFORE) -> DataFrame:
+def overdue_risk_model(
+    spark: SparkSession, data_dir: str, split: date = TRAINED_BEFORE
+) -> DataFrame:
     """For each complaint created from ``split`` on, the probability that it closes late."""
     return _fit_and_predict(Inputs(spark, data_dir), OverdueRisk(), split)
 

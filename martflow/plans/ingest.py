@@ -56,8 +56,15 @@ def configured_ingest(spark: SparkSession, data_dir: str, interval: Interval = P
     feeds = inputs.feeds()
     sources = sources_from_table(inputs.table("source_configs"))
     rows = [
-        (r.source.name, r.source.catalog_name, r.outcome, r.rows_extracted, r.rows_keyed, r.rows_merged)
-        for r in ingest_all(inputs.empty_warehouse(*feeds), sources, feeds, interval)
+        (
+            report.source.name,
+            report.source.catalog_name,
+            report.outcome.value,
+            report.rows_extracted,
+            report.rows_keyed,
+            report.rows_merged,
+        )
+        for report in ingest_all(inputs.empty_warehouse(*feeds), sources, feeds, interval)
     ]
     schema = """
         source_name string, target_table string, outcome string, rows_extracted bigint,

@@ -36,14 +36,18 @@ TRIP_INGEST = _one_run("landed_trips", "freshness_at", "trip_feed", _PICKUP)
 
 _PUBLISHED_CRASH_DAY = f"""
     freshness_at >= {START} AND freshness_at < {END}
-    AND CAST(freshness_at AS DATE) < (SELECT max({time(field("crash_date", "payload"))}) FROM crash_feed)
+    AND CAST(freshness_at AS DATE)
+        < (SELECT max({time(field("crash_date", "payload"))}) FROM crash_feed)
 """
 _LATEST_DAY_FIRST = f"CAST(freshness_at AS DATE) DESC, {LAST_DELIVERY}"
 
 CRASH_INGEST = f"SELECT * FROM {applied('landed_crashes', _PUBLISHED_CRASH_DAY, _LATEST_DAY_FIRST)}"
 
 _ALL_FEEDS = union_all(
-    *[f"SELECT '{feed}' AS feed_table, {whole('payload')} AS doc FROM {feed}" for feed, _, _ in FEEDS]
+    *[
+        f"SELECT '{feed}' AS feed_table, {whole('payload')} AS doc FROM {feed}"
+        for feed, _, _ in FEEDS
+    ]
 )
 
 # Every delivery beside the settings of each source that reads its feed.
@@ -54,7 +58,9 @@ _CONFIGURED_TEXTS = f"""
     ) AS freshness_text
     FROM source_configs LEFT JOIN ({_ALL_FEEDS}) USING (feed_table)
 """
-CONFIGURED_DELIVERIES = f"SELECT *, {time('freshness_text')} AS freshness FROM ({_CONFIGURED_TEXTS})"
+CONFIGURED_DELIVERIES = f"""
+    SELECT *, {time("freshness_text")} AS freshness FROM ({_CONFIGURED_TEXTS})
+"""
 
 _TEST = "([A-Za-z0-9_]+)=''([^'']*)''"
 
@@ -76,7 +82,8 @@ CONFIGURED_INGEST = f"""
             count(DISTINCT record_key) FILTER (extracted) AS kept,
             CASE
                 WHEN feed_table NOT IN ('complaint_feed', 'crash_feed', 'trip_feed')
-                    OR NOT regexp_full_match(where_filter, '({_TEST}( OR {_TEST})*)?') THEN 'invalid'
+                    OR NOT regexp_full_match(where_filter, '({_TEST}( OR {_TEST})*)?')
+                    THEN 'invalid'
                 WHEN NOT coalesce(max(freshness) > {START}, false)
                     THEN CASE WHEN soft_fail THEN 'skipped' ELSE 'stale' END
                 WHEN taken > 0 AND keyed = 0 THEN 'no_keys'

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martflow.files import Folder
 from martflow.models import activity, cross_source
 from martflow.models.staging import stage_complaints
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
 from martflow.session import concurrently, new_workspace
 from martflow.sinks.warehouse import Warehouse, grain_for
 from martflow.sources.city import COMPLAINTS, FEED_OWNERS
@@ -53,7 +51,8 @@ class Inputs:
         return activity.activity_of({source: self.landed(source) for source in activity.SOURCES})
 
     def delivered_activity(self) -> DataFrame:
-        return activity.delivered_activity({source: self.feed(source) for source in activity.SOURCES})
+        feeds = {source: self.feed(source) for source in activity.SOURCES}
+        return activity.delivered_activity(feeds)
 
     def rollup(self) -> DataFrame:
         return cross_source.dated_rollup(self.activity())
@@ -79,10 +78,6 @@ class Inputs:
     def warehouse_with(self, *sources: Source) -> Warehouse:
         """A new warehouse whose landing tables start as copies of the sources' landed inputs."""
         warehouse = self.empty_warehouse(*[name for s in sources for name in (s.table, s.feed)])
-        concurrently(self.spark, [partial(warehouse.landing(s).create, self.landed(s)) for s in sources])
+        copies = [partial(warehouse.landing(s).create, self.landed(s)) for s in sources]
+        concurrently(self.spark, copies)
         return warehouse
-
-
-def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all frames, each with its frame's name in front."""
-    return stack(df.select(F.lit(name).alias(column), "*") for name, df in frames.items())

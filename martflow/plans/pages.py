@@ -31,8 +31,12 @@ def live_api_extract(
     """
     saved = Inputs(spark, data_dir).table("api_pages")
     service = service_for(COMPLAINTS, url or "https://offline.invalid", token=token)
-    offline = {} if url else {"recording": saved, "connections": spark.sparkContext.defaultParallelism}
-    return _complaint_records(spark, download_pages(service, extracts_of(saved), **offline))
+    if url:
+        responses = download_pages(service, extracts_of(saved))
+    else:
+        every_core = spark.sparkContext.defaultParallelism
+        responses = download_pages(service, extracts_of(saved), every_core, recording=saved)
+    return _complaint_records(spark, responses)
 
 
 def page_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

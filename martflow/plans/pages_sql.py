@@ -55,7 +55,8 @@ PAGING_AUDIT = f"""
         count(DISTINCT nullif({field("unique_key", "payload")}, '')) AS distinct_keys,
         response_count, last_page >= 50 AS over_cap
     FROM endings
-    JOIN (SELECT extract_id, count(*) AS response_count FROM api_pages GROUP BY ALL) USING (extract_id)
+    JOIN (SELECT extract_id, count(*) AS response_count FROM api_pages GROUP BY ALL)
+        USING (extract_id)
     LEFT JOIN records USING (extract_id)
     GROUP BY ALL
 """

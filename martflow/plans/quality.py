@@ -12,8 +12,8 @@ from martflow.jobs.transform import build_warehouse
 from martflow.models import activity, cross_source, daily, landed_audits, mart_checks
 from martflow.operators.checks import orphans
 from martflow.operators.diff import snapshot_diff
-from martflow.operators.merge import stack
-from martflow.plans.inputs import Inputs, labelled
+from martflow.operators.reshape import labelled, stack
+from martflow.plans.inputs import Inputs
 from martflow.session import concurrently
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE, SOURCES, TRIPS
 
@@ -45,7 +45,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart's keys that would collide if it took the standard boroughs without a rebuild."""
+    """The daily mart's keys that would collide if its boroughs were relabelled in place."""
     counts = daily.daily_counts(Inputs(spark, data_dir).complaints())
     return mart_checks.relabelling_collisions(counts)
 

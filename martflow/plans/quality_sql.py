@@ -130,7 +130,8 @@ PAYLOAD_FIELD_PROFILE = union_all(
 CAST_LOSS_AUDIT = union_all(
     *[
         f"""
-        SELECT '{table}' AS table_name, '{name}' AS field_name, count(*) - count(given) AS absent_count,
+        SELECT '{table}' AS table_name, '{name}' AS field_name,
+            count(*) - count(given) AS absent_count,
             count(typed) AS readable_count, count(given) - count(typed) AS lost_count,
             min(given) FILTER (typed IS NULL) AS lost_example
         FROM (SELECT {field(name)} AS given, {read("given")} AS typed FROM {table})

@@ -12,8 +12,10 @@ from martflow.plans.inputs import Inputs
 from martflow.session import checkpointed, new_workspace
 
 
-def final_failure_alerts(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
-    """One alert per failure that will not be retried, also written to a new folder as JSON lines."""
+def final_failure_alerts(
+    spark: SparkSession, data_dir: str, outbox: str | None = None
+) -> DataFrame:
+    """One alert per failure that is not retried, also written to a new folder as JSON lines."""
     attempts = Inputs(spark, data_dir).table("task_attempts")
     alerts = checkpointed(run_logs.final_failure_alerts(attempts))
     alerts.select("alert_json").write.text(outbox or (new_workspace(spark) / "alerts").path)

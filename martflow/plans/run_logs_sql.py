@@ -48,7 +48,8 @@ ALERT_COOLDOWN = f"""
 
 TASK_RETRY_SUMMARY = f"""
     WITH attempts AS (
-        SELECT *, row_number() OVER (one_run ORDER BY started_at DESC, attempt_id DESC) = 1 AS is_last,
+        SELECT *,
+            row_number() OVER (one_run ORDER BY started_at DESC, attempt_id DESC) = 1 AS is_last,
             bool_or(task_state = 'failed') OVER one_run AS run_failed
         FROM (SELECT DISTINCT * FROM task_attempts)
         WINDOW one_run AS (PARTITION BY dag_id, task_id, run_id)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martflow.jobs.marts import CrossSourceMart, DailyMart
 from martflow.models import activity, cross_source
-from martflow.plans.inputs import Inputs, labelled
+from martflow.operators.reshape import labelled
+from martflow.plans.inputs import Inputs
 from martflow.session import concurrently
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, FEED_OWNERS, NOISE, TRIPS

@@ -75,7 +75,7 @@ def staged(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Hold ``df`` as Parquet in the shared folder for the length of a ``with`` block.
 
     Wide rows belong here and not in a checkpoint, because a reader of the keys alone then never
-    touches the payloads. The copy belongs to ``spark``, also if ``df`` came from a stream's session.
+    touches the payloads. The copy belongs to ``spark``, even if ``df`` is a batch of a stream.
     """
     with Folder(spark, shared_folder(spark)).temporary_child() as folder:
         path = (folder / "rows").path

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,21 @@ from pyspark.sql import functions as F
 from martflow.files import Folder
 from martflow.functions.lenient import read_day
 from martflow.functions.payloads import field, with_fields
-from martflow.operators.merge import stack, upsert_by_key
+from martflow.operators.merge import upsert_by_key
+from martflow.operators.reshape import stack
 from martflow.session import staged
 from martflow.sinks.journal import Journal
 from martflow.sinks.table import DatedTable, Grain
 from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, EVENT_DAY, Source
 
 
+class Position(NamedTuple):
+    """A moment in the life of a landing table: which table it is and how many upserts it had."""
+
+    table_id: str | None
+    upserts: int
+
+
 @dataclass(frozen=True)
 class Change:
     """An upsert that is about to be written.
@@ -89,13 +98,13 @@ class LandingTable(DatedTable):
                 merged = upsert_by_key(stored, new_rows, key, arrival if any_order else None)
                 self.overwrite_partitions(days, merged)
 
-    def change_count(self) -> int:
-        """How many upserts have touched the table."""
-        return len(self._changes)
+    def position(self) -> Position:
+        """Where the table stands now."""
+        return Position(self.identity(), len(self._changes))
 
-    def changed_days(self, start: int, stop: int) -> set[date | None]:
-        """The event days touched by the upserts numbered from ``start`` up to ``stop``."""
-        notes = self._changes.read(start, stop)
+    def changed_days(self, since: Position, until: Position) -> set[date | None]:
+        """The event days that upserts touched between two positions of this same table."""
+        notes = self._changes.read(since.upserts, until.upserts)
         return {day and date.fromisoformat(day) for days in notes for day in days}
 
     def _with_bookkeeping(self, rows: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from martflow.files import Folder
 
@@ -19,18 +19,13 @@ def partition_folders(folder: Folder, column: str) -> dict[str, Folder]:
     return {name.removeprefix(prefix): folder / name for name in names}
 
 
-def partitioned_writer(rows: DataFrame, column: str, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that gathers small partitions into few files and splits large ones over tasks."""
-    balanced = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
-    return balanced.write.partitionBy(column)
+def balanced(rows: DataFrame, column: str, *sort_by: str) -> DataFrame:
+    """Lay rows out so that small partitions make few files and large ones are shared by tasks."""
+    return rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
 
 
 def overwrite_partitions(
-    rows: DataFrame,
-    folder: Folder,
-    column: str,
-    values: Collection[str] | None = None,
-    sort_by: Sequence[str] = (),
+    rows: DataFrame, folder: Folder, column: str, values: Collection[str] | None = None
 ) -> None:
     """Make ``rows`` the content of the partitions ``values``, by default of the whole folder.
 
@@ -44,7 +39,7 @@ def overwrite_partitions(
         if values is None or value in values
     ]
 
-    writer = partitioned_writer(rows, column, sort_by).option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(folder.path)
 
     for partition, old_file in old_files:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Literal
@@ -17,9 +18,9 @@ from martflow.operators.merge import replace_by_key
 from martflow.session import checkpointed, small_frame
 from martflow.sinks.partitions import (
     NULL_PARTITION,
+    balanced,
     overwrite_partitions,
     partition_folders,
-    partitioned_writer,
 )
 
 Grain = Literal["day", "month", "year"]
@@ -48,6 +49,10 @@ class DatedTable:
         """Whether the table was created completely. One that broke off counts as absent."""
         return self.folder.has(_LAYOUT_NOTE)
 
+    def identity(self) -> str | None:
+        """Tells this table from any other that was or will be created in the same folder."""
+        return self.folder.read_note(_LAYOUT_NOTE)["id"] if self.exists() else None
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The whole table, or the given days of it."""
         if days is None:
@@ -56,13 +61,14 @@ class DatedTable:
 
     def read_since(self, first: date) -> DataFrame:
         """The rows dated ``first`` or later."""
-        recent = [period for period in self._partitions() if period and period >= self._period(first)]
+        earliest = self._period(first)
+        recent = [period for period in self._partitions() if period and period >= earliest]
         return self.read_partitions(recent).where(F.col(self.day_column) >= day_literal(first))
 
     def read_partitions(self, days: Days) -> DataFrame:
         """All rows of the partitions that hold the given days. The others are not even listed."""
-        periods = {self._period(day) for day in days}
-        return self._scan([part for period, part in self._partitions().items() if period in periods])
+        wanted, stored = set(map(self._period, days)), self._partitions()
+        return self._scan([folder for period, folder in stored.items() if period in wanted])
 
     def latest_day(self) -> date | None:
         """The greatest date, read from the newest partition that has a row."""
@@ -79,7 +85,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         self._mark_created()
-        writer = partitioned_writer(self._with_period(rows), self.partition_column)
+        writer = self._laid_out(rows).write.partitionBy(self.partition_column)
         writer.mode("append").parquet(self.folder.path)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -128,20 +134,19 @@ class DatedTable:
         values = None
         if periods is not None:
             values = {period.isoformat() if period else NULL_PARTITION for period in periods}
-        overwrite_partitions(
-            self._with_period(rows), self.folder, self.partition_column, values, [self.day_column]
-        )
+        overwrite_partitions(self._laid_out(rows), self.folder, self.partition_column, values)
         self._mark_created()
 
     def _mark_created(self) -> None:
         if not self.exists():
-            self.folder.write_note(_LAYOUT_NOTE, {"grain": self.grain})
+            self.folder.write_note(_LAYOUT_NOTE, {"grain": self.grain, "id": uuid.uuid4().hex})
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.columns)
         if self.grain == "day":
-            return rows
-        return rows.withColumn(self.partition_column, F.trunc(self.day_column, self.grain))
+            return balanced(rows, self.day_column)
+        rows = rows.withColumn(self.partition_column, F.trunc(self.day_column, self.grain))
+        return balanced(rows, self.partition_column, self.day_column)
 
     def _period(self, day: date | None) -> date | None:
         if day is None or self.grain == "day":

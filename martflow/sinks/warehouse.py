@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.files import Folder, safe_name
+from martflow.operators.reshape import labelled
 from martflow.sinks.landing import LandingTable
 from martflow.sinks.signals import Signals
 from martflow.sinks.table import DatedTable, Grain
@@ -49,8 +52,15 @@ class Warehouse:
     ) -> DatedTable:
         return DatedTable(self.folder / name, schema, day_column, grain or self.grain)
 
+    def manifest(self, sources: Iterable[Source]) -> DataFrame:
+        """The intervals that were loaded for the sources, in the shape of ``load_manifest``."""
+        loads = self.signals.read().dropna(subset="interval_start")
+        columns = ["interval_start", "interval_end", F.col("sent_at").alias("landed_at")]
+        own = {s.name: loads.where(F.col("asset") == s.asset).select(*columns) for s in sources}
+        return labelled("source_name", own)
+
     def publish(self, table: DatedTable, schema: str, name: str) -> str:
-        """Enter a stored table and its partitions in the catalog, and return its full name there."""
+        """Enter a stored table and its partitions in the catalog, and return its full name."""
         full_name = f"{schema}.{name}"
         self.spark.sql(
             "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :path",

@@ -63,7 +63,7 @@ class PagedService:
     send: Callable[[Request, float], Answer] = send_http
 
     def freshness(self, start: datetime) -> tuple[datetime | None, int]:
-        """The newest time at or after ``start`` and the number of such rows, as the service counts."""
+        """The newest time at or after ``start``, and the number of rows from ``start`` on."""
         request = self._request(
             {
                 "$select": f"max({self.time_field}) AS newest, count(*) AS new_rows",
@@ -87,7 +87,7 @@ class PagedService:
         for batch in pages:
             for row_no in range(batch.num_rows):
                 (page,) = batch.slice(row_no, 1).to_pylist()
-                service = self._replaying(page.pop("recorded") or []) if "recorded" in page else self
+                service = self._replaying(page.pop("recorded")) if "recorded" in page else self
                 for status, body in service._answers(self._page_request(page)):
                     now = datetime.now(UTC).replace(tzinfo=None)
                     answer = {"http_status": status, "received_at": now, "response_body": body}
@@ -123,8 +123,8 @@ class PagedService:
             if not _worth_retrying(status, body):
                 return
 
-    def _replaying(self, recorded: Iterable[Mapping]) -> PagedService:
-        answers = ((answer["http_status"], answer["response_body"]) for answer in recorded)
+    def _replaying(self, recorded: Iterable[Mapping] | None) -> PagedService:
+        answers = ((answer["http_status"], answer["response_body"]) for answer in recorded or [])
         return replace(self, retry_wait=0, send=lambda *_: next(answers, (None, None)))
 
 

@@ -24,35 +24,35 @@ _PAGE_FILE_SCHEMA = "response_id string, received_at string, response_body strin
 
 
 class PagedExtracts:
-    """The extracts in a table of responses shaped like ``api_pages``."""
+    """The extracts in a table of responses shaped like ``api_pages``.
+
+    Attributes:
+        endings: Per extract, the ``outcome`` and ``last_page`` at which reading stops.
+    """
 
     def __init__(self, responses: DataFrame) -> None:
         self._responses = responses
         self._pages = checkpointed(page_outcomes(responses))
-
-    def endings(self) -> DataFrame:
-        """Per extract, the ``outcome`` and ``last_page`` at which reading stops."""
-        return extract_endings(self._pages)
+        self.endings = checkpointed(extract_endings(self._pages))
 
     def failures(self) -> DataFrame:
         """The extracts that met a missing or bad page before a short one."""
-        return self.endings().where(F.col("outcome") != COMPLETE)
+        return self.endings.where(F.col("outcome") != COMPLETE)
 
     def records(self) -> DataFrame:
         """Every record of the complete extracts as JSON ``payload``. A failed one gives none."""
-        complete = self.endings().where(F.col("outcome") == COMPLETE)
-        return self._records_up_to(complete)
+        return self._records_up_to(self.endings.where(F.col("outcome") == COMPLETE))
 
     def audit(self, source: Source, page_cap: int) -> DataFrame:
         """Per extract: how it ended, what it read, and whether ``page_cap`` would have cut it."""
-        records = with_fields(self._records_up_to(self.endings()), "payload", [source.key])
+        records = with_fields(self._records_up_to(self.endings), "payload", [source.key])
         counts = records.groupBy("extract_id").agg(
             F.count("*").alias("record_count"),
             F.count_distinct(F.when(source.has_key(), field(source.key))).alias("distinct_keys"),
         )
         responses = self._responses.groupBy("extract_id").agg(F.count("*").alias("response_count"))
         return (
-            self.endings()
+            self.endings
             .join(counts, "extract_id", "left")
             .fillna(0, ["record_count", "distinct_keys"])
             .join(responses, "extract_id")

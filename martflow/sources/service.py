@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from martflow.functions.clock import DAY, time_literal
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.session import checkpointed
 from martflow.sources import client
 from martflow.sources.client import PagedService, ServiceError
@@ -52,7 +52,7 @@ def extract_feed(
     page_size: int = PAGE_SIZE,
     connections: int = CONNECTIONS,
 ) -> DataFrame:
-    """All records of an interval as a feed, read day by day. Raises if any page stays unreadable."""
+    """All records of an interval as a feed, read by day. Raises if a page stays unreadable."""
     start = F.col("interval_start")
     extracts = (
         spark.range(0, 1, 1, 1)
@@ -116,10 +116,10 @@ def _ask(service: PagedService, pages: DataFrame, wave: int) -> DataFrame:
 
 def _recorded(responses: DataFrame, attempts: int) -> DataFrame:
     """Per page, in order, the answers that a client making that many attempts can come to see."""
-    attempt = F.row_number().over(Window.partitionBy("extract_id", "page_no").orderBy("response_id"))
+    in_order = Window.partitionBy("extract_id", "page_no").orderBy("response_id")
     answer = F.struct("response_id", "http_status", "response_body")
     return (
-        responses.withColumn("attempt", attempt)
+        responses.withColumn("attempt", F.row_number().over(in_order))
         .where(F.col("attempt") <= attempts)
         .groupBy("extract_id", "page_no")
         .agg(F.sort_array(F.collect_list(answer)).alias("recorded"))

@@ -51,6 +51,7 @@ class Source:
         key: The field that identifies a record.
         freshness_field: The field by which intervals are extracted and freshness is judged.
         asset: The name under which finished loads are signalled.
+        url: The address of its dataset at the paged service, if it is read from there.
         schedule: ``@hourly``, or anything else for daily intervals.
         where_filter: Exact tests ``field='text'`` joined by `` OR ``; empty keeps every record.
         soft_fail: Whether a stalled source is skipped, where it would otherwise count as stale.
@@ -67,6 +68,7 @@ class Source:
     key: str
     freshness_field: str
     asset: str
+    url: str | None = None
     schedule: str | None = None
     where_filter: str | None = None
     soft_fail: bool = False
@@ -160,12 +162,14 @@ class Source:
     def extract(
         self, feed: DataFrame, interval: Interval | None = None, keep: Sequence[str] = ()
     ) -> DataFrame:
-        """The deliveries that pass the filter, have a key and, if one is given, lie in ``interval``."""
+        """The deliveries that pass the filter, have a key and lie in ``interval``, if given."""
         deliveries = self.deliveries(feed.where(self._may_pass_filter()), keep)
         usable = deliveries.where(KEYED).drop(SELECTED, KEYED)
         return interval_extract(usable, self.freshness_column, interval) if interval else usable
 
-    def latest(self, extracted: DataFrame, order: Sequence[str | Column] = ARRIVAL_ORDER) -> DataFrame:
+    def latest(
+        self, extracted: DataFrame, order: Sequence[str | Column] = ARRIVAL_ORDER
+    ) -> DataFrame:
         """Of extracted deliveries, the last in ``order`` for each key."""
         return latest_per_key(extracted, [self.key_column], order)
 

@@ -18,7 +18,7 @@ _REQUIRED = {
     "freshness_field": "freshness_field",
     "asset_uri": "asset",
 }
-_OPTIONAL = ("schedule", "where_filter", "soft_fail", "day_field", "min_new_rows")
+_OPTIONAL = ("url", "schedule", "where_filter", "soft_fail", "day_field", "min_new_rows")
 
 
 def sources_from_entries(entries: Iterable[Mapping[str, Any]]) -> list[Source]:

@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.jobs.end_to_end import apply_feeds
 from martflow.jobs.ingest import apply_feed
 from martflow.jobs.marts import CrossSourceMart, DailyMart
+from martflow.operators.reshape import labelled
 from martflow.session import concurrently
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS
 from martflow.sources.source import Source
-from martflow.streaming.batches import for_each_batch, tagged
+from martflow.streaming.batches import for_each_batch
 
 
 def stream_upsert(
@@ -50,7 +51,7 @@ def stream_complaints_daily(
 def stream_refresh_marts(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: str | None = None
 ) -> StreamingQuery:
-    """Land whichever of the complaint and crash feeds has news, then bring both marts up to date."""
+    """Land whichever of the complaint and crash feeds has news, then update both marts."""
 
     def land_and_refresh(batch: DataFrame) -> None:
         arrived = {name: batch.where(F.col("feed_table") == name) for name in feeds}
@@ -58,4 +59,5 @@ def stream_refresh_marts(
         marts = (DailyMart(warehouse), CrossSourceMart(warehouse))
         concurrently(warehouse.spark, [mart.catch_up for mart in marts])
 
-    return for_each_batch(warehouse, "marts", tagged(feeds), land_and_refresh, every)
+    any_feed = labelled("feed_table", feeds)
+    return for_each_batch(warehouse, "marts", any_feed, land_and_refresh, every)

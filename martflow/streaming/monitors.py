@@ -14,11 +14,12 @@ from martflow.functions.clock import window_start
 from martflow.models.feed_audits import delivery_days
 from martflow.models.run_logs import ALERT_WINDOW, alert_times, one_alert_per_window
 from martflow.operators.days import distinct_days
+from martflow.operators.reshape import labelled
 from martflow.session import staged
 from martflow.sinks.table import DatedTable
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.source import Source
-from martflow.streaming.batches import for_each_batch, tagged
+from martflow.streaming.batches import for_each_batch
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,9 @@ class ArrivalMonitor:
         self._warehouse = warehouse
         keys = "feed_table string, event_date date, fetch_date date"
         delivery = "delivery_id bigint, fetched_at timestamp_ntz"
-        tally = "delivery_count bigint, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz"
+        tally = """
+            delivery_count bigint, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz
+        """
         self._tables = SummarizedLog(
             warehouse.table("arrival_log", f"{keys}, {delivery}", "fetch_date"),
             warehouse.table("arrival_tally", f"{keys}, {tally}", "fetch_date", "year"),
@@ -83,8 +86,9 @@ class ArrivalMonitor:
         )
 
     def follow(self, feeds: Mapping[Source, DataFrame], every: str | None = None) -> StreamingQuery:
-        arrivals = tagged({source.feed: delivery_days(source, df) for source, df in feeds.items()})
-        dated = arrivals.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+        arrivals = {source.feed: delivery_days(source, feed) for source, feed in feeds.items()}
+        fetch_date = F.col("fetched_at").cast("date")
+        dated = labelled("feed_table", arrivals).withColumn("fetch_date", fetch_date)
         return for_each_batch(self._warehouse, "arrival_monitor", dated, self._tables.absorb, every)
 
     def read(self) -> DataFrame:

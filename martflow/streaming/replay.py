@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martflow.files import Folder
 from martflow.functions.clock import time_literal
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.session import concurrently
 from martflow.streaming.batches import read_inbox
 
@@ -22,7 +22,7 @@ StartJobs = Callable[[Mapping[str, DataFrame]], Iterable[StreamingQuery]]
 def replay(
     inbox: Folder, tables: Mapping[str, DataFrame], arrival: str, start: StartJobs, drops: int = 3
 ) -> None:
-    """Deliver all rows of ``tables`` to ``inbox`` in a few drops, ordered by the column ``arrival``.
+    """Deliver all rows of ``tables`` to ``inbox`` in a few drops, in order of ``arrival``.
 
     After each drop, ``start`` gets one stream per table, and the jobs it starts run until they
     have worked that drop off. So from the second drop on, every job resumes from its checkpoint.
@@ -38,7 +38,7 @@ def replay(
 
 
 def _arrival_periods(tables: Iterable[DataFrame], arrival: str, count: int) -> list[Column]:
-    """Consecutive ranges of a never-null time that hold about equally many rows, and all of them."""
+    """Consecutive ranges of a never-null time that share out all rows about equally."""
     moment = F.col(arrival)
     shares = [part / count for part in range(count)]
     starts = stack(df.select(moment) for df in tables).agg(F.percentile_approx(moment, shares))

@@ -25,8 +25,8 @@ ARROW_TYPES = {
 MAY = datetime(2026, 5, 1)
 ABSENT = object()
 
-BOROUGHS = ["QUEENS", "BROOKLYN", "BROOKLYN", "BRONX", " queens ", "Bronx ", "BRONX\t", ""]
-TYPES = ["Noise", "Noise", "Noise", "noise", "Noise ", "a/b%c:'d", "", "\U0001f600", "～", None]
+BOROUGHS = ["QUEENS", "BROOKLYN", "BROOKLYN", "BRONX", " queens ", "Bronx\u00a0", "BRONX\t", ""]
+TYPES = ["Noise", "Noise", "Noise", "noise", "Noise ", "a/b%c:'d", "", "\U0001f600", "\uff5e", None]
 NUMBERS = ["0", "0", "1", 2, "2.5", " 3", "1e1", -1, 0.5, "n/a", "", "99999999999", True, ABSENT]
 ODD_TIMES = [
     MAY,
@@ -118,7 +118,7 @@ class AwkwardTables(random.Random):
     def payload(self, record: dict) -> str:
         text = json.dumps(_present(record), ensure_ascii=self.random() < 0.5)
         respelt = [f" {text}\n", text.replace('"Noise"', '"\\u004eoise"')]
-        corrupted = [text[:-3], f"{text} x", text + text, f"[{text}]", text.replace('"', "'"), "", "7"]
+        corrupted = [text[:-3], f"{text} x", text * 2, f"[{text}]", text.replace('"', "'"), "", "7"]
         return self.rarely(corrupted, self.rarely(respelt, text, 0.2), 0.08)
 
     def odd_key(self, keys: range) -> object:
@@ -136,10 +136,11 @@ class AwkwardTables(random.Random):
         return key, created, closed, *described, self.payload(self.complaint(key)), self.loaded_at()
 
     def envelopes(self, record, keys: range) -> list[tuple]:
-        return [
-            (key, self.rarely([None], self.moment(days=4)), self.payload(record(key)), self.loaded_at())
-            for key in map(str, keys)
-        ]
+        def envelope(key: str) -> tuple:
+            freshness = self.rarely([None], self.moment(days=4))
+            return key, freshness, self.payload(record(key)), self.loaded_at()
+
+        return [envelope(str(key)) for key in keys]
 
     def feed(self, record, keys: range, size: int) -> list[tuple]:
         pulls = [datetime(2026, 6, 28) + timedelta(hours=17 * pull) for pull in range(9)]
@@ -177,7 +178,7 @@ class AwkwardTables(random.Random):
         tries = (self.choice([1, 2, 3, 3, None]), self.choice([0, 2, None]))
         state = self.choice(["failed", "failed", "failed", "success", "FAILED", None])
         interval = (self.rarely([None], self.moment()), self.choice(ODD_TIMES))
-        failure = (self.choice(["Timeout", None]), 'line one\n"line two"', None)
+        failure = (self.choice(["Timeout", None]), 'line one\n"line\u2028two"', None)
         return number, *run, *tries, state, *interval, started, ended, *failure
 
     def poll(self, number: int) -> tuple:

@@ -37,7 +37,7 @@ def complaint(key: object, day: int | None = 1, updated: datetime | None = None,
 
 def crash(key: object, day: int, injured: object = 0, killed: object = 0, **fields) -> dict:
     casualties = {"number_of_persons_injured": injured, "number_of_persons_killed": killed}
-    return {"collision_id": key, "crash_date": may(day), "borough": "QUEENS", **casualties, **fields}
+    return {"collision_id": key, "crash_date": may(day), "borough": "QUEENS"} | casualties | fields
 
 
 def attempt(

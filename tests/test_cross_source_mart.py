@@ -21,7 +21,8 @@ CRASH_RECORDS = [
 
 def rollup_of(complaints=(), crashes=(), noise=()):
     records = {COMPLAINTS: complaints, CRASHES: crashes, NOISE: noise}
-    return cross_source.dated_rollup(activity_of({s: landed(s, *rows) for s, rows in records.items()}))
+    tables = {source: landed(source, *rows) for source, rows in records.items()}
+    return cross_source.dated_rollup(activity_of(tables))
 
 
 def by_day(df, *columns):
@@ -75,7 +76,8 @@ def test_a_source_without_records_covers_nothing():
 
 def test_a_manifest_makes_a_skipped_day_unknown(rollup):
     loaded = [("crashes", may(1), may(2), may(9)), ("crashes", may(3, 1), may(5), may(9))]
-    mart = cross_source.manifest_cross_source_daily(rollup, frame(SCHEMAS["load_manifest"], *loaded))
+    manifest = frame(SCHEMAS["load_manifest"], *loaded)
+    mart = cross_source.manifest_cross_source_daily(rollup, manifest)
     assert by_day(mart.where("crashes_covered"), "crash_count") == {1: (2,), 4: (1,)}
     assert mart_checks.broken_invariants(mart).count() == 0
 
@@ -90,9 +92,11 @@ def test_regions_are_runs_of_one_state(mart):
 
 def test_the_checks_pass_a_sound_mart(mart, rollup):
     crashes = stage_crashes(landed(CRASHES, *CRASH_RECORDS))
-    assert all(row.passed for row in mart_checks.cross_source_expectations().report(mart, "m").collect())
+    report = mart_checks.cross_source_expectations().report(mart, "m")
+    assert all(row.passed for row in report.collect())
     assert mart_checks.wrong_casualty_totals(mart, crashes).count() == 0
-    assert set(rows_of(mart_checks.reconcile(mart, rollup), "verdict")) == {("match",), ("uncovered",)}
+    verdicts = rows_of(mart_checks.reconcile(mart, rollup), "verdict")
+    assert set(verdicts) == {("match",), ("uncovered",)}
 
 
 def test_the_checks_catch_nulls_filled_with_zero(mart, rollup):
@@ -103,7 +107,8 @@ def test_the_checks_catch_nulls_filled_with_zero(mart, rollup):
         (may_day(5), "complaints_per_person_injured"),
         (may_day(5), "crash_count"),
     ]
-    wrong = mart_checks.wrong_casualty_totals(faulty, stage_crashes(landed(CRASHES, *CRASH_RECORDS)))
+    crashes = stage_crashes(landed(CRASHES, *CRASH_RECORDS))
+    wrong = mart_checks.wrong_casualty_totals(faulty, crashes)
     assert rows_of(wrong) == [(may_day(3), "QUEENS", "persons_injured", 0, None)]
     mismatches = mart_checks.reconcile(faulty, rollup).where("verdict = 'mismatch'")
     assert by_day(mismatches, "source_name") == {5: ("crashes",)}
@@ -136,6 +141,12 @@ def test_watermarks_miss_the_key_a_record_left_and_catching_up_repairs_it(wareho
     assert_same(stored.read(), rebuilt(warehouse))
 
 
+def test_catching_up_notices_a_table_that_was_seeded_after_the_build(warehouse, stored):
+    warehouse.landing(NOISE).create(landed(NOISE, complaint("a", 5)))
+    stored.catch_up()
+    assert by_day(stored.read(), "noise_count")[5] == (1,)
+
+
 def test_a_repair_follows_a_frontier_that_moves_back(warehouse, stored):
     feeds = {COMPLAINTS: pull(21, complaint("a", 2), complaint("b", None), complaint("c", 2))}
     moved = stored.apply_and_repair(feeds)

@@ -9,14 +9,18 @@ from martflow.jobs.transform import build_warehouse
 from martflow.models import daily, revisions
 from martflow.models.staging import stage_complaints
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.sources.city import COMPLAINTS
 from tests.builders import complaint, data_files, landed, may, may_day, pull
 from tests.compare import assert_same, rows_of
 
 COUNTS = ("complaint_date", "complaint_count", "closed_count")
 BEFORE = [complaint("closes", 2), complaint("moves", 3), complaint("idle", 4), complaint("last", 5)]
-REVISIONS = [complaint("closes", 2, closed_date=may(6)), complaint("moves", 5), complaint("late", 1)]
+REVISIONS = [
+    complaint("closes", 2, closed_date=may(6)),
+    complaint("moves", 5),
+    complaint("late", 1),
+]
 
 
 def staged(*records):
@@ -104,7 +108,8 @@ def test_the_replay_equals_really_running_the_cycles(warehouse, mart):
     replayed = revisions.replay_daily_refreshes(landed(COMPLAINTS, *BEFORE), stack(cycles))
     assert_same(replayed.drop("refreshed_on"), mart.read())
     written = rows_of(replayed.dropna(subset="refreshed_on"), "complaint_date", "refreshed_on")
-    assert written == [(may_day(d), date(2026, 6, on)) for d, on in {5: 2, 6: 2, 7: 3, 20: 3}.items()]
+    last_cycles = {5: 2, 6: 2, 7: 3, 20: 3}
+    assert written == [(may_day(day), date(2026, 6, on)) for day, on in last_cycles.items()]
 
 
 def test_only_a_finished_load_starts_the_mart_build(warehouse):
@@ -113,7 +118,8 @@ def test_only_a_finished_load_starts_the_mart_build(warehouse):
     assert not DailyMart(warehouse).table.exists()
     assert warehouse.signals.read().count() == 0
 
-    report = load_complaints_daily(warehouse, pull(2, complaint("a"), complaint("b", None)), interval)
+    feed = pull(2, complaint("a"), complaint("b", None))
+    report = load_complaints_daily(warehouse, feed, interval)
     assert DailyMart(warehouse).read().count() == 2
     assert rows_of(report.where("NOT passed"), "model", "column_name", "failures") == [
         ("complaints_daily", "complaint_date", 1),

@@ -29,18 +29,21 @@ def explain(capsys):
 
 
 def shuffle_keys(plan):
-    return [re.findall(r"(\w+)#\d+", keys) for keys in re.findall(r"hashpartitioning\((.*)\)", plan)]
+    exchanges = re.findall(r"hashpartitioning\((.*)\)", plan)
+    return [re.findall(r"(\w+)#\d+", keys) for keys in exchanges]
 
 
 def columns_read(plan):
-    return [re.findall(r"(\w+):", fields) for fields in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return [re.findall(r"(\w+):", fields) for fields in scans]
 
 
 def test_the_daily_mart_spreads_a_group_by_value_before_gathering_it(inputs, explain):
     plan = explain(daily.complaints_daily(inputs.complaints()))
     first, second = shuffle_keys(plan)
     assert (len(first), second) == (len(daily.KEYS) + 1, list(daily.KEYS))
-    assert columns_read(plan) == [["created_date", "closed_date", "complaint_type", "borough", "due_date"]]
+    needed = ["created_date", "closed_date", "complaint_type", "borough", "due_date"]
+    assert columns_read(plan) == [needed]
 
 
 def test_a_feed_is_parsed_once_and_reduced_before_its_one_shuffle(inputs, explain):

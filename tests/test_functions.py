@@ -83,7 +83,8 @@ def test_array_elements_keep_their_json_value():
 
 def test_only_whole_arrays_have_a_length():
     cases = {"[]": 0, " [1, null] ": 2, "[1": None, "[1]]": None, "[1][2]": None, "{}": None}
-    assert dict(payloads.with_array_length(frame("t string", *zip(cases)), "t", "n").collect()) == cases
+    sized = payloads.with_array_length(frame("t string", *zip(cases)), "t", "n")
+    assert dict(sized.collect()) == cases
 
 
 def test_times():
@@ -94,7 +95,8 @@ def test_times():
         "2026-05-01T10:20:30-04:00": may(1, 10, 20, 30),
         "2026-03-08T02:30:00": SKIPPED_TIME,
         **dict.fromkeys(["2026", "2026-5-1", "2026-02-30", "2026-05-01Z", "2026-05-01T10:20", ""]),
-        **dict.fromkeys(["2026-05-01T24:00:00", "2026-05-01\n", "\t2026-05-01", "0000-01-01", None]),
+        **dict.fromkeys(["2026-05-01T24:00:00", "2026-05-01\n", "\t2026-05-01", "0000-01-01"]),
+        None: None,
     }
     assert read_each(lenient.read_time, cases) == cases
 
@@ -102,7 +104,8 @@ def test_times():
 def test_numbers():
     cases = {
         **{"7.50": 7.5, " -2 ": -2.0, "+125e-2": 1.25, ".5": 0.5},
-        **dict.fromkeys(["$7.50", "", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "1\n", None]),
+        **dict.fromkeys(["$7.50", "", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "1\n"]),
+        None: None,
     }
     assert read_each(lenient.read_number, cases) == cases
 
@@ -122,12 +125,12 @@ def test_space_separators_are_those_of_unicode():
 
 
 def test_trimming_keeps_tabs_case_and_inner_spaces():
-    cases = {"  a  B　": "a  B", "a\t": "a\t", "  ": None, "": None}
+    cases = {"\u00a0 a  B\u3000": "a  B", "a\t": "a\t", " \u2003": None, "": None}
     assert read_each(text.trimmed_or_null, cases) == cases
 
 
 def test_categories_outside_the_list_share_one_label():
-    cases = {"A B": "A B", " a b ": "A B", **dict.fromkeys(["A  B", "A B\t", "", None], "?")}
+    cases = {"A B": "A B", " a b\u00a0": "A B", **dict.fromkeys(["A  B", "A B\t", "", None], "?")}
     assert read_each(lambda t: text.normalize_category(t, ["A B"], "?"), cases) == cases
 
 

@@ -10,7 +10,7 @@ from martflow.jobs.ingest import NoUsableKeys, Outcome, ingest, ingest_all
 from martflow.jobs.ledger import LedgeredLoad
 from martflow.jobs.routing import split_by_field, validate_feed
 from martflow.operators.intervals import Interval
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE, TRIPS
 from tests.builders import complaint, crash, data_files, landed, may, may_day, pull
@@ -106,7 +106,8 @@ def test_a_backfill_tells_skipped_days_from_failed_ones(warehouse):
     runs = backfill(warehouse, CRASHES, feed, may_day(1), may_day(5))
     outcomes = [report.outcome for report in runs.values()]
     assert outcomes == ["loaded", "no_keys", "loaded", "skipped", "skipped"]
-    assert signalled(warehouse, "interval_start") == [(may(1),), (may(3),)]
+    manifest = warehouse.manifest([CRASHES, NOISE]).drop("landed_at")
+    assert rows_of(manifest) == [("crashes", may(1), may(2)), ("crashes", may(3), may(4))]
     assert rows_of(warehouse.landing(CRASHES).records(), "collision_id") == [("a",)]
 
 
@@ -138,7 +139,8 @@ def test_a_stopped_load_resumes_without_miscounting(warehouse, table_was_written
 
 def test_validation_puts_each_delivery_in_one_place_and_signals_only_a_clean_feed(warehouse):
     good = complaint("a")
-    feed = pull(1, good, "{", complaint(""), complaint("b", None), complaint("c", complaint_type=None))
+    bad = ["{", complaint(""), complaint("b", None), complaint("c", complaint_type=None)]
+    feed = pull(1, good, *bad)
     accepted, quarantined = validate_feed(warehouse, COMPLAINTS, feed.union(feed))
     assert rows_of(accepted, "delivery_id") == [(1000,)]
     reasons = [reason for _, reason in rows_of(quarantined, "delivery_id", "reason")]

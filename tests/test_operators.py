@@ -50,7 +50,8 @@ def test_intervals_are_half_open():
     rows = frame("t timestamp_ntz, v int", (may(1), 1), (just_inside, 2), (may(2), 3), (None, 4))
     first_day = Interval(may(1), may(2))
     assert rows_of(intervals.interval_extract(rows, "t", first_day), "v") == [(1,), (2,)]
-    assert rows_of(intervals.interval_extract(rows, "t", first_day, "v = 2 OR v = 3"), "v") == [(2,)]
+    filtered = intervals.interval_extract(rows, "t", first_day, "v = 2 OR v = 3")
+    assert rows_of(filtered, "v") == [(2,)]
 
 
 def test_an_interval_must_not_be_empty():
@@ -111,7 +112,8 @@ def test_percentiles_equal_numpys():
 def test_spine_join_equals_left_joins_onto_the_key_spine():
     left = frame("k string, x int", ("a", 1), ("b", None))
     right = frame("k string, y int", ("b", 2), ("c", 3))
-    joined = coverage.key_spine([left, right], ["k"]).join(left, "k", "left").join(right, "k", "left")
+    spine = coverage.key_spine([left, right], ["k"])
+    joined = spine.join(left, "k", "left").join(right, "k", "left")
     expected = [("a", 1, None), ("b", None, 2), ("c", None, 3)]
     assert rows_of(coverage.spine_join([left, right], ["k"])) == rows_of(joined) == expected
 
@@ -164,7 +166,8 @@ def test_fingerprints_tell_lookalike_rows_apart():
 
 
 def test_latest_rows_put_nulls_last():
-    rows = frame("d date, k string", (None, "a"), (may_day(1), None), (may_day(1), "b"), (None, "b"))
+    unordered = [(None, "a"), (may_day(1), None), (may_day(1), "b"), (None, "b")]
+    rows = frame("d date, k string", *unordered)
     assert rows_of(ranking.latest_rows(rows, "d", ["k"], 3), "row_no", "d", "k") == [
         (1, may_day(1), "b"),
         (2, may_day(1), None),

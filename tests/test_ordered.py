@@ -61,10 +61,8 @@ def test_history_equals_a_loop(values):
 @pytest.mark.parametrize("minutes", [5, 400, 6000], ids=["burst", "unbroken", "sparse"])
 def test_cooldown_equals_a_loop(minutes):
     draw = random.Random(minutes)
-    events = [
-        (i, draw.choice(["hot", "hot", "hot", "a"]), may(1) + timedelta(minutes=draw.randrange(minutes)))
-        for i in range(500)
-    ]
+    times = [may(1) + timedelta(minutes=draw.randrange(minutes)) for _ in range(500)]
+    events = [(i, draw.choice(["hot", "hot", "hot", "a"]), t) for i, t in enumerate(times)]
     sent, last_sent = [], {}
     for i, k, t in sorted(events, key=lambda event: (event[2], event[0])):
         if k in last_sent and t < last_sent[k][2] + WAIT:

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 from io import BytesIO
 from urllib.error import HTTPError, URLError
@@ -150,6 +151,13 @@ def test_an_interval_is_ingested_from_the_service_across_waves(warehouse):
     assert ("0", "10") in rows_of(warehouse.landing(COMPLAINTS).records(), "unique_key", "status")
 
 
+def test_whatever_the_service_selects_by_its_own_filter_syntax_is_landed(warehouse):
+    source = replace(NOISE, where_filter="complaint_type LIKE 'Noise%'")
+    page = as_json([{"unique_key": "a", "complaint_type": "Noise - Street"}])
+    service = canned_service(source, may(2), {0: (200, page)})
+    assert ingest_from_service(warehouse, source, service, FIRST_DAY).rows_merged == 1
+
+
 def test_a_failing_page_fails_the_run_and_writes_nothing(warehouse):
     service = canned_service(COMPLAINTS, may(2), {0: (200, FULL)})
     with pytest.raises(ServiceError, match="page 1 .* http_error"):

@@ -38,7 +38,8 @@ def test_the_two_kinds_of_source_prefer_opposite_spellings_of_the_update_time():
 
 def test_an_unreadable_time_is_null_but_stays_in_the_payload():
     record = complaint("a", due_date="n/a", unheard_of=[1])
-    assert rows_of(COMPLAINTS.extract(pull(1, record)), "due_date", "raw") == [(None, as_json(record))]
+    extracted = COMPLAINTS.extract(pull(1, record))
+    assert rows_of(extracted, "due_date", "raw") == [(None, as_json(record))]
 
 
 def test_a_filter_is_exact_however_the_json_spells_the_text():

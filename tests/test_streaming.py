@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martflow.jobs.marts import CrossSourceMart, DailyMart
-from martflow.operators.merge import stack
+from martflow.operators.reshape import stack
 from martflow.sinks.signals import Signal
 from martflow.sinks.table import DatedTable
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
@@ -47,7 +47,8 @@ def test_the_last_delivery_wins_in_any_order_and_beats_a_row_landed_later(wareho
     table = warehouse.landing(NOISE)
     table.create(NOISE.last_deliveries(pull(30, complaint("a"), complaint("b"))))
     inbox = Inbox(warehouse, "complaints")
-    inbox.deliver(pull(3, complaint("a", 3)), pull(2, complaint("a", 2)), pull(3, complaint("a", 3)))
+    last = pull(3, complaint("a", 3))
+    inbox.deliver(last, pull(2, complaint("a", 2)), last)
     landing.stream_upsert(warehouse, NOISE, inbox.stream).awaitTermination()
     assert rows_of(table.read(), "unique_key", "_day") == [("a", may_day(3)), ("b", may_day(1))]
     assert warehouse.signals.read().count() == 3
@@ -112,7 +113,10 @@ def test_a_subscriber_runs_once_for_any_of_its_assets(warehouse):
         on_signal(warehouse, "test", ["a", "b"], lambda: runs.append(1)).awaitTermination()
         return len(runs)
 
-    assert [runs_after("other"), runs_after("b"), runs_after(), runs_after("a", "b")] == [0, 1, 1, 2]
+    assert runs_after("other") == 0
+    assert runs_after("b") == 1
+    assert runs_after() == 1
+    assert runs_after("a", "b") == 2
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(warehouse):

@@ -15,7 +15,13 @@ from tests.compare import rows_of
 
 SCHEMA = "day date, k string, v int"
 OLD = date(2019, 3, 4)
-ROWS = [(None, "a", 1), (OLD, "a", 1), (may_day(1), None, 1), (may_day(1), "a", 1), (may_day(2), "a", 1)]
+ROWS = [
+    (None, "a", 1),
+    (OLD, "a", 1),
+    (may_day(1), None, 1),
+    (may_day(1), "a", 1),
+    (may_day(2), "a", 1),
+]
 
 
 @pytest.fixture(params=["day", "month", "year"])
@@ -82,12 +88,13 @@ def test_an_upsert_rewrites_only_the_days_a_key_leaves_and_enters(warehouse):
     landing = warehouse.landing(NOISE)
     landing.create(landed(NOISE, complaint("moves", 1), complaint("stays", 2)))
     untouched = {name for name in data_files(landing.folder.path) if "05-02" in name}
+    seeded = landing.position()
 
     assert apply_feed(warehouse, NOISE, pull(2, complaint("moves", 3), complaint("new", None))) == 2
     expected = [("moves", may_day(3)), ("new", None), ("stays", may_day(2))]
     assert rows_of(landing.read(), "unique_key", "_day") == expected
     assert untouched and untouched <= data_files(landing.folder.path)
-    assert landing.changed_days(0, landing.change_count()) == {None, may_day(1), may_day(3)}
+    assert landing.changed_days(seeded, landing.position()) == {None, may_day(1), may_day(3)}
 
 
 @pytest.mark.parametrize("any_order, winner", [(False, "earlier"), (True, "later")])
@@ -103,7 +110,7 @@ def test_an_upsert_that_is_abandoned_writes_nothing(warehouse):
     batch = NOISE.last_deliveries(pull(1, complaint("a")))
     with pytest.raises(KeyboardInterrupt), landing.upserting(batch):
         raise KeyboardInterrupt
-    assert (landing.read().count(), landing.change_count()) == (0, 0)
+    assert (landing.read().count(), landing.position().upserts) == (0, 0)
 
 
 def test_a_journal_finds_its_end_at_every_length(warehouse):
