@@ -87,7 +87,7 @@ class DailyMart(StoredMart):
     name = "complaints_daily"
 
     def __init__(self, warehouse: Warehouse, grain: Grain | None = None) -> None:
-        table = warehouse.table(self.name, daily.SCHEMA, "complaint_date", grain)
+        table = warehouse.summary(self.name, daily.SCHEMA, "complaint_date", grain)
         super().__init__(warehouse, table, [COMPLAINTS])
         self._complaints = self._landings[COMPLAINTS]
 
@@ -134,7 +134,7 @@ class CrossSourceMart(StoredMart):
     name = "cross_source_daily"
 
     def __init__(self, warehouse: Warehouse) -> None:
-        table = warehouse.table(self.name, cross_source.SCHEMA, "activity_date", "year")
+        table = warehouse.summary(self.name, cross_source.SCHEMA, "activity_date", "year")
         super().__init__(warehouse, table, activity.SOURCES)
 
     def refresh_loaded(self) -> None:

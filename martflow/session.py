@@ -25,8 +25,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default Spark starts a task for every partition folder that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams and refreshes run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Only borough labels are upper-cased, and loading ICU for that costs each JVM seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -142,13 +142,26 @@ class DatedTable:
             self.folder.write_note(_LAYOUT_NOTE, {"grain": self.grain, "id": uuid.uuid4().hex})
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return balanced(self._with_period(rows), self.partition_column, self.day_column)
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.columns)
         if self.grain == "day":
-            return balanced(rows, self.day_column)
-        rows = rows.withColumn(self.partition_column, F.trunc(self.day_column, self.grain))
-        return balanced(rows, self.partition_column, self.day_column)
+            return rows
+        return rows.withColumn(self.partition_column, F.trunc(self.day_column, self.grain))
 
     def _period(self, day: date | None) -> date | None:
         if day is None or self.grain == "day":
             return day
         return day.replace(day=1) if self.grain == "month" else day.replace(month=1, day=1)
+
+
+class SummaryTable(DatedTable):
+    """A table of aggregates. By day, its partitions are so small that opening files is the cost."""
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if self.grain != "day":
+            return super()._laid_out(rows)
+        # Balancing by size would hand years of tiny partitions to a single task.
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self._with_period(rows).repartition(tasks, self.day_column)

@@ -12,7 +12,7 @@ from martflow.files import Folder, safe_name
 from martflow.operators.reshape import labelled
 from martflow.sinks.landing import LandingTable
 from martflow.sinks.signals import Signals
-from martflow.sinks.table import DatedTable, Grain
+from martflow.sinks.table import DatedTable, Grain, SummaryTable
 from martflow.sources.source import Source
 
 _GIB = 2**30
@@ -52,6 +52,11 @@ class Warehouse:
     ) -> DatedTable:
         return DatedTable(self.folder / name, schema, day_column, grain or self.grain)
 
+    def summary(
+        self, name: str, schema: str, day_column: str, grain: Grain | None = None
+    ) -> SummaryTable:
+        return SummaryTable(self.folder / name, schema, day_column, grain or self.grain)
+
     def manifest(self, sources: Iterable[Source]) -> DataFrame:
         """The intervals that were loaded for the sources, in the shape of ``load_manifest``."""
         loads = self.signals.read().dropna(subset="interval_start")

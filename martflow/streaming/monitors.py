@@ -81,7 +81,7 @@ class ArrivalMonitor:
         """
         self._tables = SummarizedLog(
             warehouse.table("arrival_log", f"{keys}, {delivery}", "fetch_date"),
-            warehouse.table("arrival_tally", f"{keys}, {tally}", "fetch_date", "year"),
+            warehouse.summary("arrival_tally", f"{keys}, {tally}", "fetch_date", "year"),
             _tally_arrivals,
         )
 
