@@ -42,8 +42,10 @@ class DatedTable:
         self.columns = StructType.fromDDL(schema).names
         self.day_column = day_column
         self.grain = folder.read_note(_LAYOUT_NOTE)["grain"] if self.exists() else grain
-        self.partition_column = day_column if self.grain == "day" else f"_{self.grain}"
-        self.stored_schema = schema if self.grain == "day" else f"{schema}, _{self.grain} date"
+        self.partition_column, self.stored_schema = day_column, schema
+        if self.grain != "day":
+            self.partition_column = f"partition_{self.grain}"
+            self.stored_schema = f"{schema}, {self.partition_column} date"
 
     def exists(self) -> bool:
         """Whether the table was created completely. One that broke off counts as absent."""

@@ -23,7 +23,7 @@ from martflow.operators.intervals import Interval, interval_extract
 from martflow.operators.merge import latest_per_key
 
 # Bookkeeping columns that travel with landed rows.
-EVENT_DAY = "_day"
+EVENT_DAY = "event_day"
 DELIVERY_ID = "_delivery_id"
 ARRIVAL_ORDER = ("_loaded_at", DELIVERY_ID)
 
@@ -33,7 +33,7 @@ KEYED = "_keyed"
 
 _TEST = r"([A-Za-z0-9_]+)='([^']*)'"
 _FILTER = re.compile(rf"{_TEST}(?: OR {_TEST})*")
-_PLAIN_NAME = re.compile(r"(?!(?:raw|freshness_at)\Z)[a-z][a-z0-9_]*")
+_PLAIN_NAME = re.compile(r"(?!(?:raw|freshness_at|event_day|partition_.*)\Z)[a-z][a-z0-9_]*")
 _PLAIN_WORDS = re.compile(r"[A-Z][A-Za-z0-9 -]*")
 
 

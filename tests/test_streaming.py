@@ -50,7 +50,8 @@ def test_the_last_delivery_wins_in_any_order_and_beats_a_row_landed_later(wareho
     last = pull(3, complaint("a", 3))
     inbox.deliver(last, pull(2, complaint("a", 2)), last)
     landing.stream_upsert(warehouse, NOISE, inbox.stream).awaitTermination()
-    assert rows_of(table.read(), "unique_key", "_day") == [("a", may_day(3)), ("b", may_day(1))]
+    days = rows_of(table.read(), "unique_key", "event_day")
+    assert days == [("a", may_day(3)), ("b", may_day(1))]
     assert warehouse.signals.read().count() == 3
 
 

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def test_reading_days(table):
     assert rows_of(table.read([None, may_day(2), may_day(9)])) == [ROWS[0], ROWS[4]]
     assert rows_of(table.read_since(may_day(2))) == [ROWS[4]]
     assert table.latest_day() == may_day(2)
-    assert table.spark.read.parquet(table.folder.path).count() == len(ROWS)
+    assert pq.read_table(table.folder.path).num_rows == len(ROWS)
 
 
 def test_replacing_days_empties_some_and_leaves_other_files_alone(table):
@@ -92,7 +93,7 @@ def test_an_upsert_rewrites_only_the_days_a_key_leaves_and_enters(warehouse):
 
     assert apply_feed(warehouse, NOISE, pull(2, complaint("moves", 3), complaint("new", None))) == 2
     expected = [("moves", may_day(3)), ("new", None), ("stays", may_day(2))]
-    assert rows_of(landing.read(), "unique_key", "_day") == expected
+    assert rows_of(landing.read(), "unique_key", "event_day") == expected
     assert untouched and untouched <= data_files(landing.folder.path)
     assert landing.changed_days(seeded, landing.position()) == {None, may_day(1), may_day(3)}
 
