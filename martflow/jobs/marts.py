@@ -186,7 +186,7 @@ class CrossSourceMart(StoredMart):
         return cross_source.frontiers_from(dict(zip(lookups, latest_days, strict=True)))
 
     def _compute_days(self, days: Days, frontiers: Frontiers) -> DataFrame:
-        rollup = cross_source.dated_rollup(self._activity(days))
+        rollup = activity.daily_rollup(self._activity(days))
         return cross_source.cross_source_daily(rollup, frontiers)
 
     def _compute_keys(self, keys: DataFrame, frontiers: Frontiers) -> DataFrame:

@@ -25,13 +25,14 @@ class Journal:
     def append(self, content: Any) -> None:
         self.folder.write_note(_file_name(len(self)), content)
 
-    def read(self, start: int, stop: int) -> list[Any]:
-        return [self.folder.read_note(_file_name(number)) for number in range(start, stop)]
+    def note(self, number: int) -> Any:
+        """The note with that number, counting from 0."""
+        return self.folder.read_note(_file_name(number))
 
     def last(self) -> Any:
         """The newest note, or None if there is none."""
         length = len(self)
-        return self.folder.read_note(_file_name(length - 1)) if length else None
+        return self.note(length - 1) if length else None
 
     def _has(self, number: int) -> bool:
         return self.folder.has(_file_name(number))

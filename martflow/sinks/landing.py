@@ -23,10 +23,17 @@ from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, EVENT_DAY, Sourc
 
 
 class Position(NamedTuple):
-    """A moment in the life of a landing table: which table it is and how many upserts it had."""
+    """A moment in the life of a landing table.
+
+    Attributes:
+        table_id: The table's identity.
+        noted: The number of notes on its changes.
+        settled: How many of those belong to upserts that are over.
+    """
 
     table_id: str | None
-    upserts: int
+    noted: int
+    settled: int
 
 
 @dataclass(frozen=True)
@@ -49,8 +56,9 @@ class Change:
 class LandingTable(DatedTable):
     """A source's landed records, partitioned by the day of the event.
 
-    Every upsert first notes the days it will touch. Marts follow those notes, and so also learn of
-    the day that a revised record has left, even if the job stopped right after the upsert.
+    Every upsert first notes the days it will touch, and adds an empty note when it is done. Marts
+    follow those notes, and so also learn of the day that a revised record has left, even if the
+    upsert stopped halfway or is still running.
     """
 
     def __init__(self, folder: Folder, source: Source, grain: Grain) -> None:
@@ -97,14 +105,18 @@ class LandingTable(DatedTable):
                 arrival = F.when(F.col(DELIVERY_ID).isNotNull(), F.struct(*ARRIVAL_ORDER))
                 merged = upsert_by_key(stored, new_rows, key, arrival if any_order else None)
                 self.overwrite_partitions(days, merged)
+                self._changes.append([])
 
     def position(self) -> Position:
         """Where the table stands now."""
-        return Position(self.identity(), len(self._changes))
+        settled = noted = len(self._changes)
+        while settled and self._changes.note(settled - 1):
+            settled -= 1
+        return Position(self.identity(), noted, settled)
 
     def changed_days(self, since: Position, until: Position) -> set[date | None]:
-        """The event days that upserts touched between two positions of this same table."""
-        notes = self._changes.read(since.upserts, until.upserts)
+        """The event days that may have changed between two positions of this same table."""
+        notes = map(self._changes.note, range(since.settled, until.noted))
         return {day and date.fromisoformat(day) for days in notes for day in days}
 
     def _with_bookkeeping(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,21 @@ from martflow.files import Folder
 # Spark's folder name for the partition whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_CLAIM_NOTE = "_martflow.json"
+
+
+def claim(folder: Folder, column: str) -> None:
+    """Take a new or empty folder for data partitioned by ``column``, or confirm an earlier claim.
+
+    Raises:
+        FileExistsError: If the folder holds anything else. Other data is never overwritten.
+    """
+    note = {"partitioned_by": column}
+    if not folder.has(_CLAIM_NOTE) and not any(folder.names()):
+        folder.write_note(_CLAIM_NOTE, note)
+    elif not folder.has(_CLAIM_NOTE) or folder.read_note(_CLAIM_NOTE) != note:
+        raise FileExistsError(f"{folder.path} is not a martflow table partitioned by {column}")
+
 
 def partition_folders(folder: Folder, column: str) -> dict[str, Folder]:
     """The folder of each partition, by its value as Spark spells it."""
@@ -33,6 +48,7 @@ def overwrite_partitions(
     succeeded. It passes over a partition that receives no row, so such a partition is then given
     its new content, a file without rows, separately.
     """
+    claim(folder, column)
     old_files = [
         (partition, next(partition.names(), None))
         for value, partition in partition_folders(folder, column).items()

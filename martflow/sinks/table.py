@@ -19,6 +19,7 @@ from martflow.session import checkpointed, small_frame
 from martflow.sinks.partitions import (
     NULL_PARTITION,
     balanced,
+    claim,
     overwrite_partitions,
     partition_folders,
 )
@@ -86,6 +87,7 @@ class DatedTable:
         self._mark_created()
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. After a failure they may be there twice, so readers must allow for copies."""
         self._mark_created()
         writer = self._laid_out(rows).write.partitionBy(self.partition_column)
         writer.mode("append").parquet(self.folder.path)
@@ -141,6 +143,7 @@ class DatedTable:
 
     def _mark_created(self) -> None:
         if not self.exists():
+            claim(self.folder, self.partition_column)
             self.folder.write_note(_LAYOUT_NOTE, {"grain": self.grain, "id": uuid.uuid4().hex})
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:

@@ -88,6 +88,20 @@ def test_catching_up_equals_a_rebuild_and_spares_untouched_days(warehouse, mart)
     assert mart.catch_up() == set()
 
 
+def test_catching_up_during_an_upsert_does_not_lose_that_upsert(warehouse, mart, monkeypatch):
+    landing = warehouse.landing(COMPLAINTS)
+    write = landing.overwrite_partitions
+
+    def catch_up_and_then_write(*arguments):
+        mart.catch_up()
+        write(*arguments)
+
+    monkeypatch.setattr(landing, "overwrite_partitions", catch_up_and_then_write)
+    landing.upsert(COMPLAINTS.last_deliveries(pull(2, *REVISIONS)))
+    mart.catch_up()
+    assert_same(mart.read(), daily.complaints_daily(staged(*BEFORE, *REVISIONS)))
+
+
 def test_refreshing_touched_keys_recovers_from_a_stop_after_the_upsert(warehouse, mart):
     feed = pull(2, *REVISIONS)
     apply_feed(warehouse, COMPLAINTS, feed)

@@ -68,6 +68,16 @@ def test_an_absent_table_reads_as_empty(warehouse):
     assert (absent.exists(), absent.read().count(), absent.latest_day()) == (False, 0, None)
 
 
+@pytest.mark.parametrize("write", ["create", "overwrite", "append"])
+def test_a_folder_with_other_data_is_refused(warehouse, write):
+    table, rows = warehouse.table("t", SCHEMA, "day"), frame(SCHEMA, ROWS[1])
+    rows.write.partitionBy("day").parquet(table.folder.path)
+    files = data_files(table.folder.path)
+    with pytest.raises(FileExistsError):
+        getattr(table, write)(rows)
+    assert data_files(table.folder.path) == files
+
+
 def test_a_write_whose_task_fails_leaves_the_table_as_it_was(warehouse):
     table = warehouse.table("t", SCHEMA, "day")
     table.create(frame(SCHEMA, *ROWS))
@@ -111,7 +121,7 @@ def test_an_upsert_that_is_abandoned_writes_nothing(warehouse):
     batch = NOISE.last_deliveries(pull(1, complaint("a")))
     with pytest.raises(KeyboardInterrupt), landing.upserting(batch):
         raise KeyboardInterrupt
-    assert (landing.read().count(), landing.position().upserts) == (0, 0)
+    assert (landing.read().count(), landing.position().noted) == (0, 0)
 
 
 def test_a_journal_finds_its_end_at_every_length(warehouse):
@@ -120,7 +130,7 @@ def test_a_journal_finds_its_end_at_every_length(warehouse):
     for number in range(10):
         assert len(journal) == number
         journal.append([number])
-    assert (journal.read(2, 4), journal.last()) == ([[2], [3]], [9])
+    assert (journal.note(2), journal.last()) == ([2], [9])
 
 
 def test_signals_are_read_back(warehouse):
