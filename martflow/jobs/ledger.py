@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martflow.files import safe_name
 from martflow.functions.clock import time_literal
+from martflow.operators.merge import having_ids
 from martflow.operators.ordered import OrderedGroups
 from martflow.operators.turnover import key_turnover
 from martflow.session import checkpointed
@@ -90,7 +91,7 @@ class LedgeredLoad:
         """The feed's rows of some pulls. Their time range lets the scan skip the rest."""
         first, last = pulls.agg(F.min("fetched_at"), F.max("fetched_at")).first()
         in_range = F.col("fetched_at").between(time_literal(first), time_literal(last))
-        return self._feed.where(in_range).join(pulls.select("fetched_at"), "fetched_at", "semi")
+        return having_ids(self._feed.where(in_range), pulls, "fetched_at")
 
     def _entries(self, pulls: DataFrame) -> DataFrame:
         stored = self._landing.read()

@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+# What a narrow row takes up in a broadcast hash table, apart from any text in it.
+_ROW_BYTES = 64
+
+
+def fits_broadcast(row_count: int, text_bytes: int = 0) -> bool:
+    """Whether counted keys may be broadcast. Beyond the limit, their join takes a shuffle."""
+    return row_count * _ROW_BYTES + text_bytes <= BROADCAST_LIMIT_BYTES
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row that is greatest in ``order`` for each key.
@@ -36,6 +46,16 @@ def lacking_keys(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Dat
     return join_on_keys(df, unwanted.select(*keys), keys, "left_anti")
 
 
+def having_ids(wide: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose fixed-width ``column`` occurs in ``wanted``, which is cheap to compute.
+
+    Spark learns that a derived side is small only once it has begun to shuffle both. Counting
+    ``wanted`` first spares the wide rows that shuffle where it can be spared.
+    """
+    ids = wanted.select(column)
+    return wide.join(F.broadcast(ids) if fits_broadcast(ids.count()) else ids, column, "left_semi")
+
+
 def replace_by_key(
     target: DataFrame, fresh: DataFrame, keys: Sequence[str], stale: DataFrame | None = None
 ) -> DataFrame:
@@ -47,20 +67,28 @@ def replace_by_key(
 
 
 def upsert_by_key(
-    target: DataFrame, batch: DataFrame, key: str, version: Column | None = None
+    target: DataFrame,
+    batch: DataFrame,
+    key: str,
+    version: Column | None = None,
+    *,
+    broadcast_keys: bool = False,
 ) -> DataFrame:
     """Insert new keys and replace the whole row of known ones. Each side has one row per key.
 
     Without ``version`` the batch always wins. With it, a target row of a strictly greater version
     stays, so that batches may be applied in any order. A null version never protects a row.
+
+    Set ``broadcast_keys`` only for a batch whose keys were measured with ``fits_broadcast``.
     """
-    if version is None:
-        return target.join(batch.select(key), key, "left_anti").unionByName(batch)
 
-    def versions(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).alias("_rival_key"), version.alias("_rival")).dropna()
+    def rivals(df: DataFrame) -> DataFrame:
+        versions = [] if version is None else [version.alias("_rival")]
+        return df.select(F.col(key).alias("_rival_key"), *versions).dropna()
 
+    challengers = F.broadcast(rivals(batch)) if broadcast_keys else rivals(batch)
     same_key, rival = F.col(key) == F.col("_rival_key"), F.col("_rival")
-    kept = target.join(versions(batch), same_key & (version.isNull() | (rival >= version)), "anti")
-    added = batch.join(versions(target), same_key & (rival > version), "anti")
-    return kept.unionByName(added)
+    if version is None:
+        return target.join(challengers, same_key, "left_anti").unionByName(batch)
+    kept = target.join(challengers, same_key & (version.isNull() | (rival >= version)), "left_anti")
+    return kept.unionByName(batch.join(rivals(target), same_key & (rival > version), "left_anti"))

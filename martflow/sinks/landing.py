@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martflow.files import Folder
 from martflow.functions.lenient import read_day
 from martflow.functions.payloads import field, with_fields
-from martflow.operators.merge import upsert_by_key
+from martflow.operators.merge import fits_broadcast, upsert_by_key
 from martflow.operators.reshape import stack
 from martflow.session import staged
 from martflow.sinks.journal import Journal
@@ -92,18 +92,21 @@ class LandingTable(DatedTable):
             # A revision may change its day, so keys are looked up in the whole table. That reads
             # the key and the day only.
             old_days = self.read().join(new_rows.select(key), key, "semi").select(EVENT_DAY)
-            both = stack([old_days, new_rows.select(EVENT_DAY, F.lit(1).alias("new"))])
-            counts = dict(both.groupBy(EVENT_DAY).agg(F.count("new")).collect())
-            days = set(counts)
+            sizes = new_rows.select(EVENT_DAY, F.octet_length(key).alias("size"))
+            totals = [F.count("size").alias("keys"), F.sum("size").alias("key_bytes")]
+            per_day = stack([old_days, sizes]).groupBy(EVENT_DAY).agg(*totals).collect()
+            days = {day[EVENT_DAY] for day in per_day}
+            row_count = sum(day.keys for day in per_day)
+            small = fits_broadcast(row_count, sum(day.key_bytes or 0 for day in per_day))
 
             stored = self.read_partitions(days)
-            old_rows = stored.join(new_rows.select(key), key, "semi")
-            yield Change(old_rows, new_rows, days, sum(counts.values()))
+            yield Change(stored.join(new_rows.select(key), key, "semi"), new_rows, days, row_count)
 
             if days:
-                self._changes.append(list(days))
                 arrival = F.when(F.col(DELIVERY_ID).isNotNull(), F.struct(*ARRIVAL_ORDER))
-                merged = upsert_by_key(stored, new_rows, key, arrival if any_order else None)
+                version = arrival if any_order else None
+                merged = upsert_by_key(stored, new_rows, key, version, broadcast_keys=small)
+                self._changes.append(list(days))
                 self.overwrite_partitions(days, merged)
                 self._changes.append([])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martflow.files import Folder
 from martflow.functions.lenient import read_time
 from martflow.functions.payloads import field, with_array_length, with_elements, with_fields
+from martflow.operators.merge import having_ids
 from martflow.session import checkpointed
 from martflow.sources.source import Source
 
@@ -64,7 +65,7 @@ class PagedExtracts:
         read = good.join(endings.select("extract_id", "last_page"), "extract_id").where(
             F.col("page_no") <= F.col("last_page")
         )
-        return page_records(self._responses.join(read.select("response_id"), "response_id", "semi"))
+        return page_records(having_ids(self._responses, read, "response_id"))
 
 
 def page_outcomes(responses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from martflow.jobs.ingest import apply_feed
 from martflow.models import activity, cross_source, daily, staging
+from martflow.operators import merge
 from martflow.operators.intervals import interval_extract
 from martflow.plans.inputs import PERIOD, Inputs
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE, TRIPS
@@ -76,6 +77,15 @@ def test_trip_dates_are_read_without_the_payload(inputs, explain):
     assert columns_read(plan) == [["freshness_at"]]
 
 
+@pytest.mark.parametrize("limit, hinted", [(10**6, True), (100, False)])
+def test_ids_are_broadcast_only_if_they_are_few(spark, monkeypatch, capsys, limit, hinted):
+    monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", limit)
+    wanted = merge.having_ids(spark.range(100), spark.range(90, 110), "id")
+    wanted.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
+    assert wanted.count() == 10
+
+
 def test_reading_some_days_lists_only_their_files(warehouse):
     apply_feed(warehouse, COMPLAINTS, pull(1, *[complaint(day, day) for day in (1, 2, 3)]))
     landing = warehouse.landing(COMPLAINTS)

@@ -30,11 +30,12 @@ def test_upsert_replaces_and_inserts_and_can_be_repeated():
     assert rows_of(merge.upsert_by_key(once, batch, "k")) == rows_of(once)
 
 
-def test_versioned_upsert_keeps_only_strictly_newer_rows():
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_versioned_upsert_keeps_only_strictly_newer_rows(broadcast):
     schema = f"{KEYED}, side string"
     target = frame(schema, *[(k, v, "old") for k, v in dict(a=1, b=2, c=3, d=None).items()])
     batch = frame(schema, *[(k, 2, "new") for k in "abcde"])
-    merged = merge.upsert_by_key(target, batch, "k", F.col("v"))
+    merged = merge.upsert_by_key(target, batch, "k", F.col("v"), broadcast_keys=broadcast)
     assert [side for _, side in rows_of(merged, "k", "side")] == ["new", "new", "old", "new", "new"]
 
 

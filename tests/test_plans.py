@@ -6,9 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from martflow.plans import all_plans
+from martflow.plans import all_plans, inputs
 from tests.compare import assert_same, run_sql
 
+# Each set of tables is stored with another partition grain, as inputs of other sizes would be.
+GRAINS = {"city_tables": "year", "awkward_tables": "day", "empty_tables": "month"}
+
 # Columns of JSON text, whose spacing and escapes are free.
 JSON_COLUMNS = {
     "paged_extract": ["payload"],
@@ -27,7 +30,7 @@ def statement_of(plan):
 STATED = {name: plan for name, plan in all_plans().items() if statement_of(plan)}
 
 
-@pytest.fixture(scope="module", params=["city_tables", "awkward_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=GRAINS)
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time: on small tables one leaves most cores idle."""
     tables = request.getfixturevalue(request.param)
@@ -38,7 +41,8 @@ def comparisons(request, spark):
 
     tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(inputs, "grain_for", lambda _: GRAINS[request.param])
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
