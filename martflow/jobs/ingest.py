@@ -19,7 +19,7 @@ from martflow.session import concurrently
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.client import PagedService
-from martflow.sources.service import CONNECTIONS, PAGE_SIZE, extract_feed
+from martflow.sources.service import extract_feed
 from martflow.sources.source import KEYED, InvalidSource, Source
 
 log = logging.getLogger(__name__)
@@ -89,12 +89,7 @@ def ingest(
 
 
 def ingest_from_service(
-    warehouse: Warehouse,
-    source: Source,
-    service: PagedService,
-    interval: Interval,
-    page_size: int = PAGE_SIZE,
-    connections: int = CONNECTIONS,
+    warehouse: Warehouse, source: Source, service: PagedService, interval: Interval
 ) -> LoadReport:
     """As ``ingest``, straight from the paged service. No page is asked for unless it is fresh.
 
@@ -105,7 +100,7 @@ def ingest_from_service(
     newest, new_rows = service.freshness(interval.start)
     if newest is None or newest <= interval.start or new_rows < source.min_new_rows:
         return LoadReport.expected(source, fresh=False)
-    feed = extract_feed(warehouse.spark, service, interval, page_size, connections)
+    feed = extract_feed(warehouse.spark, service, interval)
     # The service has applied the interval and the filter, which may use all of its syntax.
     everything = replace(source, where_filter=None)
     counts = everything.deliveries(feed).agg(F.count("*"), F.count_if(KEYED)).first()

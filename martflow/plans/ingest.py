@@ -58,7 +58,7 @@ def configured_ingest(spark: SparkSession, data_dir: str, interval: Interval = P
     rows = [
         (
             report.source.name,
-            report.source.catalog_name,
+            report.source.target_table,
             report.outcome.value,
             report.rows_extracted,
             report.rows_keyed,

@@ -30,12 +30,12 @@ def live_api_extract(
     The pages are asked of the service at ``url``. Without one, the saved answers stand in for it.
     """
     saved = Inputs(spark, data_dir).table("api_pages")
-    service = service_for(COMPLAINTS, url or "https://offline.invalid", token=token)
     if url:
-        responses = download_pages(service, extracts_of(saved))
+        responses = download_pages(service_for(COMPLAINTS, url, token=token), extracts_of(saved))
     else:
         every_core = spark.sparkContext.defaultParallelism
-        responses = download_pages(service, extracts_of(saved), every_core, recording=saved)
+        offline = service_for(COMPLAINTS, "https://offline.invalid", connections=every_core)
+        responses = download_pages(offline, extracts_of(saved), recording=saved)
     return _complaint_records(spark, responses)
 
 
@@ -56,9 +56,10 @@ def paging_audit(spark: SparkSession, data_dir: str, page_cap: int = 50) -> Data
 
 def _complaint_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
     extracts = PagedExtracts(responses)
-    report = new_workspace(spark) / "failed_extracts"
-    extracts.failures().write.json(report.path)
-    log.info("extracts that failed are left out and listed in %s", report.path)
+    if failed := extracts.failures().count():
+        report = new_workspace(spark) / "failed_extracts"
+        extracts.failures().write.json(report.path)
+        log.warning("%d failed extracts are left out and listed in %s", failed, report.path)
 
     names = [*COMPLAINTS.gate_fields, "complaint_type"]
     return with_fields(extracts.records(), "payload", names).select(

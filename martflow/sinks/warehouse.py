@@ -45,7 +45,15 @@ class Warehouse:
         return Signals(self.folder / "signals")
 
     def landing(self, source: Source) -> LandingTable:
-        return LandingTable(self.folder / safe_name(source.table), source, self.grain)
+        """The source's table, at ``<schema>/records``.
+
+        Sources may share an asset but never a table, so the folder of a source that is not named
+        after its asset also carries the source's name.
+        """
+        namesake = source.target_schema == f"raw_{source.name}"
+        name = "records" if namesake else safe_name(f"records_{source.name}")
+        folder = self.folder / safe_name(source.target_schema) / name
+        return LandingTable(folder, source, self.grain)
 
     def table(
         self, name: str, schema: str, day_column: str, grain: Grain | None = None

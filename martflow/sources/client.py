@@ -46,6 +46,9 @@ class PagedService:
         key_field: Breaks ties in the order, without which pages could skip or repeat records.
         where_filter: A further condition on pages, in the service's own syntax.
         token: Sent as a header if given, never in the address and never after a redirect.
+        page_size: Records asked for per page.
+        max_pages: If given, an extract that needs more pages fails. It is never cut short.
+        connections: Requests under way at once. The service sets the pace, not the cluster.
         attempts: How often a request is made before it counts as failed.
         retry_wait: Seconds before the first retry. The wait doubles with every further one.
         timeout: Seconds to wait for one answer.
@@ -57,6 +60,9 @@ class PagedService:
     key_field: str
     where_filter: str | None = None
     token: str | None = field(default=None, repr=False)
+    page_size: int = 1000
+    max_pages: int | None = None
+    connections: int = 8
     attempts: int = 3
     retry_wait: float = 5.0
     timeout: float = 60.0

@@ -22,11 +22,6 @@ from martflow.sources.source import Source
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(client)
 
-PAGE_SIZE = 1000
-
-# Requests under way at once. The service sets the pace, not the size of the cluster.
-CONNECTIONS = 8
-
 _FIRST_WAVE = 4
 _ANSWER_SCHEMA = """
     extract_id bigint, interval_start timestamp_ntz, interval_end timestamp_ntz, page_no int,
@@ -45,53 +40,47 @@ def service_for(source: Source, url: str, **options) -> PagedService:
     )
 
 
-def extract_feed(
-    spark: SparkSession,
-    service: PagedService,
-    interval: Interval,
-    page_size: int = PAGE_SIZE,
-    connections: int = CONNECTIONS,
-) -> DataFrame:
+def extract_feed(spark: SparkSession, service: PagedService, interval: Interval) -> DataFrame:
     """All records of an interval as a feed, read by day. Raises if a page stays unreadable."""
     start = F.col("interval_start")
     extracts = (
         spark.range(0, 1, 1, 1)
         .select(F.posexplode(interval.steps(DAY)).alias("extract_id", "interval_start"))
         .withColumn("interval_end", F.least(start + F.lit(DAY), time_literal(interval.end)))
-        .withColumn("page_limit", F.lit(page_size))
+        .withColumn("page_limit", F.lit(service.page_size))
     )
-    pages = PagedExtracts(download_pages(service, extracts, connections))
+    pages = PagedExtracts(download_pages(service, extracts))
     if failure := pages.failures().first():
         day = interval.start + failure.extract_id * DAY
         raise ServiceError(f"page {failure.last_page} from {day} on ended in {failure.outcome}")
     return pages.records().select(
-        (F.col("response_id") * page_size + F.col("record_no")).alias("delivery_id"),
+        (F.col("response_id") * service.page_size + F.col("record_no")).alias("delivery_id"),
         F.col("received_at").alias("fetched_at"),
         "payload",
     )
 
 
 def download_pages(
-    service: PagedService,
-    extracts: DataFrame,
-    connections: int = CONNECTIONS,
-    recording: DataFrame | None = None,
+    service: PagedService, extracts: DataFrame, recording: DataFrame | None = None
 ) -> DataFrame:
     """Page through ``extracts`` and return every response, in the shape of ``api_pages``.
 
     Nobody knows beforehand how long an extract is. Pages are asked for in waves that double the
-    number read so far, over ``connections`` tasks, until each extract has met a short or failed
-    page. Each wave is checkpointed, so no later step or lost executor asks for its pages again.
+    number read so far, until each extract has met a short or failed page. Each wave is
+    checkpointed, so no later step or lost executor asks for its pages again.
 
     With a ``recording`` of earlier responses, the same requests are answered from it offline.
     """
     waves, first, stop = [], 0, _FIRST_WAVE
     while not waves or not extracts.isEmpty():
+        if first == service.max_pages:
+            raise ServiceError(f"an extract from {service.url} needs more than {first} pages")
+        stop = min(stop, service.max_pages or stop)
         pages = extracts.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
         if recording is not None:
             wave = recording.where(F.col("page_no").between(first, stop - 1))
             pages = pages.join(_recorded(wave, service.attempts), ["extract_id", "page_no"], "left")
-        waves.append(checkpointed(_ask(service, pages.repartition(connections), len(waves))))
+        waves.append(checkpointed(_ask(service, pages, len(waves))))
 
         endings = extract_endings(page_outcomes(waves[-1]).where(F.col("page_no") >= first))
         unfinished = endings.where(F.col("outcome") == MISSING_PAGE)
@@ -109,7 +98,7 @@ def extracts_of(responses: DataFrame) -> DataFrame:
 def _ask(service: PagedService, pages: DataFrame, wave: int) -> DataFrame:
     schema = StructType.fromDDL(_ANSWER_SCHEMA)
     fetch = partial(service.fetch_pages, schema=to_arrow_schema(schema))
-    answers = pages.mapInArrow(fetch, schema)
+    answers = pages.repartition(service.connections).mapInArrow(fetch, schema)
     # Ids rise with every retry. Page numbers have 31 bits, so there are fewer than 32 waves.
     return answers.select((F.monotonically_increasing_id() * 32 + wave).alias("response_id"), "*")
 

@@ -46,11 +46,11 @@ class Source:
     """A source that lands as an envelope: its key, its freshness time and the whole payload.
 
     Attributes:
-        name: Identifies the source in reports and names its landing table.
+        name: Identifies the source.
         feed: The feed it reads. Several sources may share one.
         key: The field that identifies a record.
         freshness_field: The field by which intervals are extracted and freshness is judged.
-        asset: The name under which finished loads are signalled.
+        asset: The name under which it is stored and its finished loads are signalled.
         url: The address of its dataset at the paged service, if it is read from there.
         schedule: ``@hourly``, or anything else for daily intervals.
         where_filter: Exact tests ``field='text'`` joined by `` OR ``; empty keeps every record.
@@ -82,12 +82,17 @@ class Source:
 
     @property
     def table(self) -> str:
+        """What the source's landed records are called as an input table, a view or in a report."""
         return f"landed_{self.name}"
 
     @property
-    def catalog_name(self) -> str:
-        """The ``schema.table`` name by which readers know the landing table."""
-        return f"raw_{self.asset.removeprefix('raw_')}.records"
+    def target_schema(self) -> str:
+        return f"raw_{self.asset.removeprefix('raw_')}"
+
+    @property
+    def target_table(self) -> str:
+        """Where in a warehouse the source lands, as ``schema.table``."""
+        return f"{self.target_schema}.records"
 
     @property
     def step(self) -> timedelta:

@@ -68,7 +68,7 @@ def test_rows_without_any_key_fail_an_envelope_load_before_it_writes(warehouse):
 
 def test_no_source_stops_another(warehouse):
     blocked = replace(NOISE, name="blocked")
-    Path(warehouse.folder.create().path, blocked.table).touch()
+    Path(warehouse.landing(blocked).folder.create().path, "in the way").touch()
     feeds = {
         NOISE.feed: pull(1, complaint("a")),
         TRIPS.feed: pull(1, "{}").withColumn("payload", F.raise_error("unreadable").cast("string")),

@@ -131,7 +131,7 @@ def test_http_outcomes_become_answers(monkeypatch, outcome, answer):
     assert client.send_http(Request(URL), 1) == answer
 
 
-def canned_service(source, newest, pages):
+def canned_service(source, newest, pages, **options):
     """A service that states its newest time and answers page requests by their offset."""
     probe = as_json([{"newest": newest, "new_rows": "5"} if newest else {"new_rows": "0"}])
 
@@ -139,14 +139,14 @@ def canned_service(source, newest, pages):
         offset = dict(parse_qsl(urlsplit(request.full_url).query)).get("$offset")
         return (200, probe) if offset is None else pages.get(int(offset), (500, ""))
 
-    return service_for(source, URL, send=send, retry_wait=0)
+    return service_for(source, URL, send=send, retry_wait=0, page_size=2, connections=2, **options)
 
 
 def test_an_interval_is_ingested_from_the_service_across_waves(warehouse):
     records = [complaint(str(n % 10), status=str(n)) for n in range(11)]
     pages = {start: (200, as_json(records[start : start + 2])) for start in range(0, 11, 2)}
     service = canned_service(COMPLAINTS, "2026-05-01T12:00:00.000Z", pages)
-    report = ingest_from_service(warehouse, COMPLAINTS, service, FIRST_DAY, 2, connections=2)
+    report = ingest_from_service(warehouse, COMPLAINTS, service, FIRST_DAY)
     assert (report.outcome, report.rows_extracted, report.rows_merged) == (Outcome.LOADED, 11, 10)
     assert ("0", "10") in rows_of(warehouse.landing(COMPLAINTS).records(), "unique_key", "status")
 
@@ -161,10 +161,16 @@ def test_whatever_the_service_selects_by_its_own_filter_syntax_is_landed(warehou
 def test_a_failing_page_fails_the_run_and_writes_nothing(warehouse):
     service = canned_service(COMPLAINTS, may(2), {0: (200, FULL)})
     with pytest.raises(ServiceError, match="page 1 .* http_error"):
-        ingest_from_service(warehouse, COMPLAINTS, service, FIRST_DAY, 2, connections=2)
+        ingest_from_service(warehouse, COMPLAINTS, service, FIRST_DAY)
     assert not warehouse.landing(COMPLAINTS).exists()
 
 
+def test_a_page_cap_fails_the_run_instead_of_cutting_it_short(warehouse):
+    service = canned_service(COMPLAINTS, may(2), {0: (200, FULL), 2: (200, SHORT)}, max_pages=1)
+    with pytest.raises(ServiceError, match="more than 1 pages"):
+        ingest_from_service(warehouse, COMPLAINTS, service, FIRST_DAY)
+
+
 @pytest.mark.parametrize("newest", [None, may(1)])
 def test_a_lagging_service_is_skipped_without_asking_for_pages(warehouse, newest):
     service = canned_service(CRASHES, newest, {})

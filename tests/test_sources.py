@@ -68,7 +68,7 @@ def test_other_filters_are_invalid(text):
 def test_sources_are_read_from_yaml():
     settings = "".join(f"\n    {name}: {value}" for name, value in ENTRY.items())
     (source,) = sources_from_yaml(f'sources:\n  - schedule: "@hourly"{settings}')
-    assert (source.step, source.catalog_name) == (HOUR, "raw_raw_ferries.records")
+    assert (source.step, source.target_table) == (HOUR, "raw_raw_ferries.records")
     assert sources_from_yaml("") == []
 
 
