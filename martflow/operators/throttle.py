@@ -84,8 +84,11 @@ def _reachable(start: DataFrame, pointers: DataFrame, key: str) -> DataFrame:
     reached, pointers = start, checkpointed(pointers)
     while not pointers.isEmpty():
         found = having_keys(pointers, reached, [key, "rank"]).select(key, "target")
+        # Chains merge, so ever fewer events are pointed at. The others can no longer be reached.
+        candidates = reached.union(pointers.select(key, "target").distinct())
+        alive = having_keys(pointers, candidates, [key, "rank"])
         onward = pointers.toDF(key, "target", "beyond")
-        doubled = join_on_keys(pointers, onward, [key, "target"], "inner")
+        doubled = join_on_keys(alive, onward, [key, "target"], "inner")
         doubled = doubled.select(key, "rank", F.col("beyond").alias("target"))
         updates = [partial(checkpointed, df) for df in (reached.union(found), doubled)]
         reached, pointers = concurrently(start.sparkSession, updates)
