@@ -92,6 +92,8 @@ def _feed(args: argparse.Namespace) -> DataFrame:
 def _source(args: argparse.Namespace) -> Source:
     listed = sources_from_yaml(args.sources.read_text()) if args.sources else []
     known = SOURCES | {source.name: source for source in listed}
+    if len(known) < len(SOURCES) + len(listed):
+        raise SystemExit(f"the names {', '.join(SOURCES)} belong to the bundled sources")
     if args.source not in known:
         raise SystemExit(f"unknown source {args.source!r}; choose from {', '.join(known)}")
     return known[args.source]

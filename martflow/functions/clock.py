@@ -65,5 +65,5 @@ def iso_utc_text(moment: Column) -> Column:
 
 
 def _whole(unit: str, moment: Column) -> Column:
-    """Whole units since the year 1. The span is never negative, so cutting it rounds down."""
+    """Whole units since the year 1. The span is never negative, so the cast is a floor."""
     return (moment - time_literal(_ORIGIN)).cast(f"interval {unit}").cast("long")

@@ -33,9 +33,10 @@ def backfill(
 ) -> dict[Interval, LoadReport]:
     """Land every scheduled interval of the days ``first`` through ``last`` and report each.
 
-    An absent landing table is created first, from ``seed`` if that is given.
+    An absent landing table starts as ``seed``, or else empty.
     """
-    warehouse.landing(source).create(seed)
+    if seed is not None:
+        warehouse.landing(source).create(seed)
     planned = Backfill.plan(source, feed, first, last)
     planned.load(warehouse)
     return planned.runs
@@ -89,17 +90,13 @@ class Backfill:
     def load(self, warehouse: Warehouse) -> None:
         """Upsert each key's last delivery of its latest run, and signal the runs that loaded."""
         landing = warehouse.landing(self.source)
-        landing.create()
         if any(report.rows_keyed for report in self.runs.values()):
             order = [self._run_start(), *ARRIVAL_ORDER]
             landing.upsert(self.source.latest(self._extracted(), order))
-        warehouse.signals.send(
-            *[
-                Signal(self.source.asset, run.start, run.end, report.rows_keyed)
-                for run, report in self.runs.items()
-                if report.outcome is Outcome.LOADED
-            ]
-        )
+        landing.create()
+        loaded = [run for run, report in self.runs.items() if report.outcome is Outcome.LOADED]
+        warehouse.signals.send(*[Signal(self.source.asset, run.start, run.end) for run in loaded])
+
         name = self.source.name
         outcomes = Counter(report.outcome.value for report in self.runs.values())
         log.info("%s: backfill ended with %s", name, dict(outcomes))

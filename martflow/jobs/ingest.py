@@ -76,15 +76,16 @@ def ingest(
 ) -> LoadReport:
     """Land the deliveries whose freshness time lies in ``interval``; per key the last one wins.
 
-    An absent landing table is created first, from ``seed`` if that is given. A finished load is
-    signalled even if it was empty. A source that is not fresh loads and signals nothing.
+    An absent landing table starts as ``seed``, or else empty. A finished load is signalled even if
+    it brought no row. A source that is not fresh loads and signals nothing.
 
     Raises:
         NoUsableKeys: Before anything is written.
     """
     (report,) = probe(feed, [source], interval)
     _require_keys(report)
-    warehouse.landing(source).create(seed)
+    if seed is not None:
+        warehouse.landing(source).create(seed)
     return _load(warehouse, source.last_deliveries(feed, interval), interval, report)
 
 
@@ -165,9 +166,7 @@ def apply_feed(
     warehouse: Warehouse, source: Source, feed: DataFrame, *, any_order: bool = False
 ) -> int:
     """Land a whole feed, with no gate and no interval, and return the number of rows merged."""
-    landing = warehouse.landing(source)
-    landing.create()
-    return landing.upsert(source.last_deliveries(feed), any_order=any_order)
+    return warehouse.landing(source).upsert(source.last_deliveries(feed), any_order=any_order)
 
 
 def _load(
@@ -178,8 +177,8 @@ def _load(
         log.warning("%s: nothing loaded (%s)", source.name, report.outcome)
         return report
     landing = warehouse.landing(source)
-    landing.create()
     merged = landing.upsert(batch) if report.rows_keyed else 0
+    landing.create()
     warehouse.signals.send(Signal(source.asset, interval.start, interval.end, merged))
     log.info("%s: %d rows merged from %d extracted", source.name, merged, report.rows_extracted)
     return replace(report, rows_merged=merged)

@@ -54,7 +54,6 @@ def load_page_files(warehouse: Warehouse, source: Source, folder: Folder) -> Dat
     responses = read_page_files(folder)
     deliveries = source.extract(as_feed(page_records(responses)), keep=["record_no"])
     landing = warehouse.landing(source)
-    landing.create()
     quarantine = warehouse.table(
         safe_name(f"unreadable_pages_{source.name}"), _UNREADABLE_PAGE_SCHEMA, "received_on", "year"
     )

@@ -80,7 +80,11 @@ class LandingTable(DatedTable):
 
         The batch wins over whatever is stored, unless ``any_order`` is set. Then a row from a later
         delivery stays, so that the table does not depend on the order of batches or on replays.
+        An absent table is created straight from the batch.
         """
+        if not self.exists():
+            self.overwrite(batch)
+            return self.read().count()
         with self.upserting(batch, any_order=any_order) as change:
             return change.row_count
 

@@ -18,7 +18,7 @@ SIGNAL_SCHEMA = """
 
 @dataclass(frozen=True)
 class Signal:
-    """The news that ``asset`` is ready, with the interval and rows of the load if there was one."""
+    """The news that ``asset`` is ready, with the load's interval and merged rows if known."""
 
     asset: str
     interval_start: datetime | None = None

@@ -146,7 +146,7 @@ class Source:
 
     def deliveries(self, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Every row of the feed in landed shape, with its flags and the feed's columns ``keep``."""
-        names = [*self.gate_fields, *dict(self.promoted), self.day_field or self.key]
+        names = [*self.gate_fields, *dict(self.promoted), self.event_time_field]
         day = read_day(field(self.day_field)) if self.day_field else self.freshness().cast("date")
         return with_fields(feed, "payload", names).select(
             field(self.key).alias(self.key_column),

@@ -102,20 +102,16 @@ def test_times():
 
 
 def test_numbers():
-    cases = {
-        **{"7.50": 7.5, " -2 ": -2.0, "+125e-2": 1.25, ".5": 0.5},
-        **dict.fromkeys(["$7.50", "", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "1\n"]),
-        None: None,
-    }
+    unreadable = ["$7.50", "", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "1\n", None]
+    cases = {"7.50": 7.5, " -2 ": -2.0, "+125e-2": 1.25, ".5": 0.5} | dict.fromkeys(unreadable)
     assert read_each(lenient.read_number, cases) == cases
 
 
-def test_integers_round_half_away_from_zero_within_32_bits():
-    cases = {
-        **{"2.0": 2, "2.5": 3, "-2.5": -3, "0.5": 1, "0.49": 0, "1e2": 100, " 3": 3},
-        **{"2.4999999999999999999": 2, "1e-999999999": 0, "-2147483648.4": -(2**31)},
-        **dict.fromkeys(["2147483647.5", "99999999999", "1e999999999", "n/a", ""]),
-    }
+def test_integers_take_halves_away_from_zero_within_32_bits():
+    plain = {"2.0": 2, "2.5": 3, "-2.5": -3, "0.5": 1, "0.49": 0, "1e2": 100, " 3": 3}
+    extreme = {"2.4999999999999999999": 2, "1e-999999999": 0, "-2147483648.4": -(2**31)}
+    unreadable = ["2147483647.5", "99999999999", "1e999999999", "n/a", ""]
+    cases = plain | extreme | dict.fromkeys(unreadable)
     assert read_each(lenient.read_integer, cases) == cases
 
 
