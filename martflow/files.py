@@ -53,11 +53,15 @@ class Folder:
         return self
 
     def write_note(self, name: str, content: Any) -> None:
-        """Write a new, small JSON file. Readers see all of it or nothing."""
+        """Write a new, small JSON file."""
         text = json.dumps(content, default=lambda moment: moment.isoformat())
+        self.write_file(name, f"{text}\n".encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a new, small file. Readers see all of it or nothing."""
         draft = self._entry(f".{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft, False)) as stream:
-            stream.write(f"{text}\n".encode())
+            stream.write(content)
         if not self._file_system.rename(draft, self._entry(name)):
             raise OSError(f"could not publish {name} in {self.path}")
 

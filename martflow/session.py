@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -36,6 +40,8 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+_contexts_with_package: WeakSet = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,6 +74,22 @@ def new_workspace(spark: SparkSession) -> Folder:
     return Folder(spark, shared_folder(spark)) / f"martflow-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need not have it."""
+    context = spark.sparkContext
+    root = Path(__file__).parent
+    if context in _contexts_with_package or not root.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in root.rglob("*.py"):
+            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+    folder, name = new_workspace(spark), f"martflow-{uuid.uuid4().hex}.zip"
+    folder.write_file(name, content.getvalue())
+    context.addPyFile((folder / name).path)
+    _contexts_with_package.add(context)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where a lost executor cannot hurt."""
     shared_folder(df.sparkSession)
