@@ -48,6 +48,8 @@ STEM_LENGTH = 5
 _PADDING_WORDS = 100
 # The rates per hundred words from which one lexicon, and all of them together, vote.
 _LEXICON_RATE, _DENSE_RATE = 0.1, 1.0
+# In mining, a document that uses a term again and again is evidence only so many times.
+_USES_PER_DOCUMENT = 8
 _MINED_LEXICONS = 6
 _MAX_VOTERS = 20
 _NON_ASCII_MARKS = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -167,23 +169,25 @@ def _fit_label_model(voted: DataFrame, voters: int) -> LabelModel:
 
 
 def _telling_terms(sample: DataFrame, limit: int, store: Store) -> list[str]:
-    """The terms whose documents are surely far more often toxic than others, surest first.
+    """The terms that surely occur far more in toxic documents than others do, surest first.
 
-    Documents that share their least shingle count once, or every word of a much-copied toxic text
-    would look toxic.
+    A term must be in several toxic documents. Those that share their least shingle count as one,
+    or every word of a much-copied toxic text would look toxic.
     """
     family = text_function(_least_shingles, "bigint")("text")
     one = F.min_by(F.struct("label", "text"), "doc_id").alias("one")
     distinct = store(sample.withColumn("family", family).groupBy("family").agg(one).select("one.*"))
     base_rate = distinct.agg(F.avg("label")).first()[0] or 0.0
-    terms = F.explode(text_function(_distinct_terms, "array<string>")("text")).alias("term")
+    counted = text_function(_term_counts, "array<struct<term: string, count: int>>")("text")
+    uses = F.least("count", F.lit(_USES_PER_DOCUMENT))
+    toxic, total = F.sum(F.col("label") * uses), F.sum(uses)
     # The lower end of Wilson's interval, at two standard deviations.
-    toxic, total = F.sum("label"), F.count("*")
     sure_share = (toxic + 2 - 2 * F.sqrt(toxic * (total - toxic) / total + 1)) / (total + 4)
     telling = (
-        distinct.select("label", terms)
+        distinct.select("label", F.inline(counted))
         .groupBy("term")
-        .agg(F.round(sure_share, 6).alias("sure_share"))
+        .agg(F.round(sure_share, 6).alias("sure_share"), F.sum("label").alias("toxic_documents"))
+        .where(F.round("toxic_documents") > 1)
         .where(F.col("sure_share") >= base_rate + (1 - base_rate) / 3)
     )
     return [row.term for row in telling.orderBy(F.desc("sure_share"), "term").take(limit)]
@@ -194,13 +198,14 @@ def _least_shingles(texts: Texts) -> np.ndarray:
     return np.where(np.diff(offsets) > 0, np.append(values, 0)[offsets[:-1]], 0)
 
 
-def _distinct_terms(texts: Texts) -> pa.Array:
+def _term_counts(texts: Texts) -> pa.Array:
     words, spellings, stems, spelling_of = _words(texts)
     terms = pa.concat_arrays([spellings, stems]).dictionary_encode()
     numbers = terms.indices.to_numpy().reshape(2, -1)[:, spelling_of]
-    pairs = np.sort(words.text_of * len(terms) + numbers, axis=None)
-    text, term = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(terms))
-    return lists_of(terms.dictionary.take(term), text, len(texts))
+    word, stem = words.text_of * len(terms) + numbers
+    pairs, counts = np.unique(np.append(word, stem[stem != word]), return_counts=True)
+    text, term = np.divmod(pairs, len(terms))
+    return lists_of(struct_of(term=terms.dictionary.take(term), count=counts), text, len(texts))
 
 
 def _features(terms: Sequence[str], texts: Texts) -> pa.Array:
