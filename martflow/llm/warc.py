@@ -41,11 +41,17 @@ def read_warc(
     payloads: bool = True,
     header_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The records of the archives at ``path``; see ``WarcDataSource``. A damaged file raises."""
+    """The records of the archives at ``path``; see ``WarcDataSource``. A damaged file raises.
+
+    Spark 4.1 keeps a single planned reader per loaded frame. So a query that filters the archives in
+    two ways, as a union or self-join does, must call this function once for each.
+    """
     register(spark)
     more = ",".join(f"{name}={header}" for name, header in (header_columns or {}).items())
     tasks = 2 * spark.sparkContext.defaultParallelism
-    return spark.read.load(path, "warc", payloads=payloads, header_columns=more, partitions=tasks)
+    records = spark.read.load(path, "warc", payloads=payloads, header_columns=more, partitions=tasks)
+    # A predicate that always holds has each query plan its reader anew, without earlier filters.
+    return records.where(F.col("content_length").isNotNull())
 
 
 def archive_pages(

@@ -91,6 +91,8 @@ def _sized_record(file: BinaryIO, member_head: bytes, end: int) -> Record:
 
     def block() -> bytes:
         rest = inflater.decompress(file.read(end - file.tell()))
+        if not inflater.eof:
+            raise WarcError("a record is damaged")
         return (begun + rest)[: int(headers["content-length"])]
 
     return headers, block
