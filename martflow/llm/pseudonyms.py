@@ -173,7 +173,7 @@ def _phone(cipher: Feistel, value: str) -> str:
 KINDS: dict[str, tuple[str, Callable[[Feistel, str], str]]] = {
     "email": (r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d[A-Z\d]{0,2})?)", _iban),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "date": ("|".join(re.sub(r"\?P<\w>", "?:", layout) for layout in DATE_LAYOUTS), _date),
