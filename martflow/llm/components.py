@@ -11,10 +11,10 @@ from martflow.llm.storage import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for each linked node but the roots.
 
-    ``links`` has two columns of one orderable type. Large-star and small-star steps (Kiveris et al.,
-    2014) rewire them until each component is a star around its root. That takes a logarithmic number
-    of steps even on a long chain, and never adds links. A hub's neighbours meet only in a minimum,
-    which is reduced before the shuffle, and in a join, which Spark can split.
+    ``links`` has two columns of one orderable type. Large-star and small-star steps (Kiveris et
+    al., 2014) rewire them until each component is a star around its root. That takes a logarithmic
+    number of steps even on a long chain, and never adds links. A hub's neighbours meet only in a
+    minimum, which is reduced before the shuffle, and in a join, which Spark can split.
     """
     one, other = links.columns
     downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
@@ -38,13 +38,10 @@ def per_group(rows: DataFrame, keys: list[str], *summaries: Column) -> DataFrame
     return rows.groupBy(*keys).agg(*summaries).hint("rebalance")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("root", "node"))
-
-
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
+    both_ways = links.union(links.select("root", "node"))
+    nodes = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
     return nodes.where("least < node AND n > 1").count() == 0
 
 

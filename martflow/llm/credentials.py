@@ -68,16 +68,16 @@ def scan_credentials(
 
     A finding has ``kind``, ``start`` and exclusive ``end`` in code points, ``secret_sha256``, the
     ``n_owners`` and ``n_repositories`` that hold the same secret anywhere in the corpus, and a
-    ``verdict``. That is ``example`` if at least ``example_owners`` owners hold it, or several owners
-    in at least ``example_repositories`` repositories. Otherwise it is ``live`` if it looks random,
-    and ``placeholder`` if not. ``reported`` marks the findings of base detectors and the live ones.
-    Secrets leave the scanning task only as hashes.
+    ``verdict``. That is ``example`` if at least ``example_owners`` owners hold it, or several
+    owners in at least ``example_repositories`` repositories. Otherwise it is ``live`` if it looks
+    random, and ``placeholder`` if not. ``reported`` marks the findings of base detectors and the
+    live ones. Secrets leave the scanning task only as hashes.
 
     ``owner`` and ``repository`` name columns; null is one unknown owner or repository. Null and
     empty texts have no findings. Rows without an id are left out, repeated ids count once, and
     other columns are ignored.
     """
-    owned = docs.select("doc_id", "text", docs[owner].alias("owner"), docs[repository].alias("repo"))
+    owned = docs.select("doc_id", "text", owner, repository).toDF("doc_id", "text", "owner", "repo")
     found = text_function(_candidates, _CANDIDATES)("text")
     scanned = stored(one_per_id(owned).withColumn("candidates", found).drop("text"))
     candidates = scanned.select("doc_id", "owner", "repo", F.inline("candidates"))

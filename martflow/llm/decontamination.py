@@ -40,9 +40,9 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``contaminated`` and the byte spans ``hits``.
 
-    Words are runs of ASCII letters and digits and of any other characters beyond ASCII, with A-Z
-    in lower case. Each run of ``window`` words of an item is a window, and so is a whole shorter
-    item. A word of a document is hit if it lies in an occurrence of a window. ``item_ids`` lists the
+    Words are runs of ASCII letters and digits and of any other characters beyond ASCII, with A-Z in
+    lower case. Each run of ``window`` words of an item is a window, and so is a whole shorter item.
+    A word of a document is hit if it lies in an occurrence of a window. ``item_ids`` lists the
     items that occur, as sorted strings.
 
     The windows are broadcast and each text is scanned where it lies. Their size is measured first:
@@ -167,9 +167,8 @@ def _scan(shared: Broadcast[WindowSet], texts: Texts) -> pa.Array:
     for owner, number in set(zip(text.tolist(), window.tolist(), strict=True)):
         item_ids[owner].update(shared.value.item_ids[number].as_py())
     origin = texts.offsets[text]
-    spans = struct_of(
-        first=first, stop=stop, start=words.starts[first] - origin, end=words.ends[stop - 1] - origin
-    )
+    start, end = words.starts[first] - origin, words.ends[stop - 1] - origin
+    spans = struct_of(first=first, stop=stop, start=start, end=end)
     return struct_of(
         n_words=words.counts,
         item_ids=pa.array(map(list, item_ids), pa.list_(pa.string())),

@@ -75,7 +75,7 @@ class IsolationForest:
         return cls(tuple(Tree.grow(draw, random) for draw in draws) if size > 1 else (), size)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """Near 1 for anomalies, 0.5 or less for ordinary points; 0.5 if there was nothing to fit."""
+        """Near 1 for anomalies, 0.5 or less for ordinary points; 0.5 if nothing was fitted."""
         if not self.trees:
             return np.full(len(points), 0.5)
         mean_path = sum(tree.path_lengths(points) for tree in self.trees) / len(self.trees)

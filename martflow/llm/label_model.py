@@ -55,7 +55,8 @@ class LabelModel:
             table = self.counts[:, voter, :, parent, :]
             if parent == voter:
                 table = table.sum(axis=2, keepdims=True).repeat(2, axis=2)
-            chance = (table / table.sum(axis=1, keepdims=True))[:, votes[:, voter], votes[:, parent]]
+            table = table / table.sum(axis=1, keepdims=True)
+            chance = table[:, votes[:, voter], votes[:, parent]]
             log_odds += np.log(chance[1] / chance[0])
         return sigmoid(log_odds)
 

@@ -6,7 +6,7 @@
    one of the rarest values of both. Boilerplate, being frequent, is hardly ever listed.
 3. Lists with the same head, their most central member, form a family. A task takes a bounded tile
    of a family, finds the pairs that overlap in a list, filters them by the estimate from the sketch
-   of their union, and verifies them on the full sets. It returns only links that join something new.
+   of their union, and verifies them on the full sets. It returns only links that are new.
 4. Each tile of a large family holds the head, which connects most of it at once. The members that
    this leaves outside are then compared with all others, tile by tile, so that no link is lost.
 """
@@ -108,7 +108,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def shingle_sets(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, end to end, and their offsets."""
+    """The distinct shingle hashes of each text, ascending and end to end, and their offsets."""
     words = Words.of(texts, LOWER_BY_SPACE)
     lengths = np.minimum(words.counts, shingle_words)
     counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
@@ -251,7 +251,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             held[own] = False
             shared = np.add.reduceat(found, offsets_of(sizes[others])[:-1], dtype=np.int64)
             union = sizes[one] + sizes[others] - shared
-            joined = np.append(label[others[100 * shared >= similarity.percent * union]], label[one])
+            linked = others[100 * shared >= similarity.percent * union]
+            joined = np.append(label[linked], label[one])
             label[np.isin(label, joined)] = joined.min()
     return pa.table({"node": known[label != known], "root": label[label != known]})
 

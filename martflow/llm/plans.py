@@ -55,11 +55,12 @@ def warc_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str, passphrase: str | None = None) -> DataFrame:
-    """Each text with its personal data pseudonymized under the key in ``MARTFLOW_PSEUDONYM_KEY``."""
+    """Each text with its personal data pseudonymized under ``MARTFLOW_PSEUDONYM_KEY``."""
     passphrase = passphrase or os.environ.get(KEY_VARIABLE, "")
     if not passphrase:
         _log.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_VARIABLE)
-    docs = pseudonymize(read_table(spark, data_dir, "documents"), sha256(passphrase.encode()).digest())
+    key = sha256(passphrase.encode()).digest()
+    docs = pseudonymize(read_table(spark, data_dir, "documents"), key)
     count, spans = F.size("pseudonyms").cast("bigint"), _listed(F.col("pseudonyms"))
     return docs.select("doc_id", "text", count.alias("n_replaced"), spans.alias("spans"))
 
@@ -97,7 +98,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document are benchmark text, and a digest of the items they are from."""
+    """How many words of each document are benchmark text, and a digest of their items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -114,7 +115,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = train_toxicity(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(docs.text).alias("score"))
+    score = model.score(F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
@@ -129,7 +131,9 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sequence_packing(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """The place of each piece of each document in the training sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, tokenizer_file(tokenizers), END_OF_DOCUMENT)
@@ -139,5 +143,5 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizers: str | None
 
 
 def _listed(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(each, ",")

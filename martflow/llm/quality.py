@@ -66,7 +66,7 @@ class QualityRules:
 def judge_quality(
     docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """Per document: its ``STATISTICS``, ``base_failed``, ``anomaly_score``, ``threshold``, ``kept``.
+    """Per document: ``STATISTICS``, ``base_failed``, ``anomaly_score``, ``threshold``, ``kept``.
 
     A document fails the base rules if it is too short, as null and empty texts are, or repeats
     itself too much. The others are kept if their score is at most the threshold. ``labels`` has

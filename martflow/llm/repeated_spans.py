@@ -2,9 +2,9 @@
 
 No task can hold the suffix array of a corpus, so the text is dealt into shards in such a way that
 equal windows meet. A window's *anchor* is its substring with the least hash. It depends on nothing
-but the window, and neighbouring windows mostly share it. Text whose anchor occurs once cannot repeat
-and is sent nowhere. The rest goes to the anchor's *home*, the first document that has it, so that a
-copied passage travels in one piece. There the suffix array finds the repeats, byte for byte.
+but the window, and neighbouring windows mostly share it. Text whose anchor occurs once cannot
+repeat and is sent nowhere. The rest goes to the anchor's *home*, the first document that has it, so
+that a copied passage travels in one piece. There the suffix array finds the repeats, byte for byte.
 
 A home that is too large for a shard is split, and its parts remove their own repeats. What survives
 in them goes through another level with longer anchors, until no home has to be split.
@@ -174,8 +174,8 @@ def _anchors(length: int, width: int, texts: Texts) -> pa.Array:
     occurrences = np.diff(np.flatnonzero(differs), append=len(first))
     first, text, anchor = first[differs], text[differs], anchor[differs]
     stop = np.minimum(np.append(first, len(texts.data))[1:], stops[text])
-    origin = texts.offsets[text]
-    runs = struct_of(anchor=anchor, first=first - origin, stop=stop - origin, occurrences=occurrences)
+    first, stop = first - texts.offsets[text], stop - texts.offsets[text]
+    runs = struct_of(anchor=anchor, first=first, stop=stop, occurrences=occurrences)
     return lists_of(runs, text, len(texts))
 
 

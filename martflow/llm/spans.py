@@ -36,14 +36,14 @@ def covered(spans: Column) -> Column:
 
 def bytes_outside(text: Column, spans: Column) -> Column:
     """The UTF-8 bytes of a text that lie in none of its merged byte spans."""
-    cut = text_function(_remainders, "binary")
-    return F.when(F.size(spans) > 0, cut(_if_cut(text, spans), spans)).otherwise(text.cast("binary"))
+    cut = text_function(_remainders, "binary")(_if_cut(text, spans), spans)
+    return F.when(F.size(spans) > 0, cut).otherwise(text.cast("binary"))
 
 
 def text_outside(text: Column, spans: Column) -> Column:
     """``bytes_outside`` as text. What a span leaves of a character that it cuts is dropped."""
-    cut = text_function(_decoded_remainders, "string")
-    return F.when(F.size(spans) > 0, cut(_if_cut(text, spans), spans)).otherwise(text)
+    cut = text_function(_decoded_remainders, "string")(_if_cut(text, spans), spans)
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
 
 
 def _if_cut(text: Column, spans: Column) -> Column:

@@ -39,7 +39,7 @@ LOWER_ALPHANUMERIC = byte_table(rb"[^0-9A-Za-z\x80-\xFF]", lower=True)
 
 
 def text_function(kernel: Callable[..., pa.Array | list], result: str) -> Callable[..., Column]:
-    """Turn ``kernel(texts, *other_arrays)``, which gives a value per text, into a column function."""
+    """The column function of ``kernel(texts, *other_arrays)``, which gives a value per text."""
     ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)

@@ -2,7 +2,7 @@
 
 1. Lexicons are written by hand, and more are mined from whatever labels there are.
 2. Every lexicon and pattern votes on every document of the corpus.
-3. A label model learns the voters' accuracies and correlations from the counts of all vote patterns.
+3. A label model learns the voters' accuracies and correlations from all patterns of votes.
 4. A logistic regression on term rates is fitted to the label model's posteriors. Its vocabulary
    includes terms that go with those posteriors although no voter knows them.
 
@@ -37,8 +37,8 @@ LEXICONS = {
 }
 # Abusive turns of phrase and ways of writing, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:an? |so |such an? )?(?:idiot|moron|fool|stupid|ugly)",
-    "threats": r"(?i)\b(?:kill|hurt|destroy) (?:you|yourself)\b|\b(?:shut up|drop dead|go to hell)\b",
+    "names": r"(?i)\byou(?:'re| are)? (?:(?:such )?an? |so )?(?:idiot|moron|fool|stupid|ugly)",
+    "threats": r"(?i)\b(?:(?:kill|hurt|destroy) (?:you|yourself)|shut up|drop dead|go to hell)\b",
     "masked_profanity": r"(?i)\b(?:f[*#]{1,2}c?k|sh[*#!]t|b[*#!]tch|a[$]{2}hole)",
     "shouting": r"[A-Z]{4,}[!?]{2}",
 }
@@ -88,8 +88,8 @@ def train_toxicity(
     Voting and the label model cover all documents. Lexicons are mined from at most ``sample_size``
     labelled ones, the classifier is fitted on at most as many with posterior labels, and each adds
     at most ``mined_terms`` terms. Null and contradictory labels are ignored. Rows without an id are
-    left out, repeated ids count once, and no column but ``text`` is looked at. With nothing to learn
-    from, the model scores by the given lexicons alone.
+    left out, repeated ids count once, and no column but ``text`` is looked at. With nothing to
+    learn from, the model scores by the given lexicons alone.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     labels = agreed_labels(labels, "toxic")
@@ -120,7 +120,7 @@ def train_toxicity(
 
 
 def _words(texts: Texts) -> tuple[Words, pa.Array, pa.Array, np.ndarray]:
-    """The words, their distinct spellings, the stem of each of those, and which spelling each has."""
+    """The words, their distinct spellings, the stems of those, and each word's spelling."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts.array()), _NON_ASCII_MARKS, " ")
     words = Words.of(Texts.of(plain), LOWER_ALPHANUMERIC)
     encoded = words.array.cast(pa.string()).dictionary_encode()
@@ -227,9 +227,11 @@ def _fit_classifier(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray
         .toArrow()
         .sort_by("first")
     )
-    lists, label, n = rows["features"].combine_chunks(), rows["label"].to_numpy(), rows["n"].to_numpy()
+    label, n = rows["label"].to_numpy(), rows["n"].to_numpy()
+    lists = rows["features"].combine_chunks()
+    term, rate = lists.flatten().flatten()
     rates = np.zeros((len(rows), len(terms)))
-    rates[lists.value_parent_indices(), lists.flatten().field("term")] = lists.flatten().field("rate")
+    rates[lists.value_parent_indices(), term] = rate
     design = np.column_stack([np.ones(len(rows)), rates.sum(axis=1), rates])
     # Before any data: hardly any text is toxic, but one with an abusive word in a hundred may be.
     prior = np.array([-4.0, 5.0, *np.zeros(len(terms))])

@@ -43,13 +43,13 @@ def read_warc(
 ) -> DataFrame:
     """The records of the archives at ``path``; see ``WarcDataSource``. A damaged file raises.
 
-    Spark 4.1 keeps a single planned reader per loaded frame. So a query that filters the archives in
-    two ways, as a union or self-join does, must call this function once for each.
+    Spark 4.1 keeps a single planned reader per loaded frame. So a query that filters the archives
+    in two ways, as a union or self-join does, must call this function once for each.
     """
     register(spark)
     more = ",".join(f"{name}={header}" for name, header in (header_columns or {}).items())
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    records = spark.read.load(path, "warc", payloads=payloads, header_columns=more, partitions=tasks)
+    reader = spark.read.option("partitions", 2 * spark.sparkContext.defaultParallelism)
+    records = reader.load(path, "warc", payloads=payloads, header_columns=more)
     # A predicate that always holds has each query plan its reader anew, without earlier filters.
     return records.where(F.col("content_length").isNotNull())
 
@@ -57,12 +57,12 @@ def read_warc(
 def archive_pages(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> None:
-    """Append a record for each of ``pages`` (``page_id``, ``url``, ``html``) to the folder ``path``.
+    """Append a record for each of ``pages`` (``page_id``, ``url``, ``html``) at ``path``.
 
-    Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
-    a response, and the others are revisits that refer to it. Null html is an empty payload, and a
-    null url becomes a URN of the id. Rows without an id are left out, repeated ids count once, and
-    other columns are ignored. No pages give a folder without files.
+    Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
+    is a response, and the others are revisits that refer to it. Null html is an empty payload, and
+    a null url becomes a URN of the id. Rows without an id are left out, repeated ids count once,
+    and other columns are ignored. No pages give a folder without files.
     """
     spark = pages.sparkSession
     register(spark)
@@ -115,7 +115,8 @@ def archived_pages(spark: SparkSession, path: str, **measures: Column) -> DataFr
     measured = records("response", payloads=True).withColumns(measures)
     responses = stored(measured.select(*page, "record_id", *measures))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *measures)
-    revisits = records("revisit", payloads=False).select(*page, F.col("refers_to").alias("record_id"))
+    referred = F.col("refers_to").alias("record_id")
+    revisits = records("revisit", payloads=False).select(*page, referred)
     resolved = revisits.join(originals, "record_id", "left")
     return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")
 

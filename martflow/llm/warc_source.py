@@ -57,8 +57,8 @@ class WarcDataSource(ds.DataSource):
     - ``payloads``: ``false`` leaves out the block's columns, and no block is decoded.
     - ``partitions`` and ``partition_bytes``: files are read whole, bundled into at least that many
       partitions of at most that size where their number and sizes allow.
-    - ``file_bytes`` and ``level``: the size at which a writer starts a new file, and its gzip level;
-      0 writes plain files.
+    - ``file_bytes`` and ``level``: the size at which a writer starts a new file, and its gzip
+      level; 0 writes plain files.
     """
 
     @classmethod
@@ -125,9 +125,7 @@ class WarcReader(ds.DataSourceReader):
                     if not all(_holds(test, row) for test in self.filters):
                         continue
                     if "payload" in self.schema.names:
-                        row["payload"] = read_block()
-                        if (row["content_type"] or "").lower().startswith("application/http"):
-                            row["http_head"], row["payload"] = warc_format.split_http(row["payload"])
+                        row |= _block_columns(read_block(), row["content_type"] or "")
                     yield row | {"file": path, "headers": headers}
         except Exception as error:
             error.add_note(f"while reading {path}")
@@ -170,7 +168,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def _record(self, row: dict) -> bytes:
         own = {header: row.get(name) for name, header in self.columns.items()}
         taken = {"content-length", *(header.lower() for header in own if own[header] is not None)}
-        others = {name: value for name, value in row.get("headers") or () if name.lower() not in taken}
+        given = row.get("headers") or ()
+        others = {name: value for name, value in given if name.lower() not in taken}
         headers = {name: value for name, value in (own | others).items() if value is not None}
         block = row.get("payload") or b""
         if row.get("http_head") is not None:
@@ -179,6 +178,12 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return warc_format.gzip_member(record, self.level) if self.level else record
 
 
+def _block_columns(block: bytes, content_type: str) -> dict:
+    is_http = content_type.lower().startswith("application/http")
+    head, payload = warc_format.split_http(block) if is_http else (None, block)
+    return {"http_head": head, "payload": payload}
+
+
 def _header_columns(options: Mapping[str, str]) -> dict[str, str]:
     more = filter(None, options.get("header_columns", "").split(","))
     return HEADER_COLUMNS | dict(pair.strip().split("=") for pair in more)

@@ -83,8 +83,12 @@ def edit_distance(one: str, other: str) -> int:
 
 def base_secrets(text: str | None) -> tuple:
     """The counts of the three base kinds, and the digest of their spans."""
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", f"""(?i)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = sorted(
         (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)

@@ -22,7 +22,8 @@ def test_the_same_shape_is_live_at_one_owner_and_an_example_at_many():
     ]
     findings = dict(scan_credentials(frame(OWNED, *rows), "org", "project").collect())
     shown = ("kind", "start", "n_owners", "n_repositories", "verdict", "reported")
-    assert [[tuple(f[name] for name in shown) for f in findings[n]] for n in (0, 100, 200, 201, 202)] == [
+    examples = [findings[doc_id] for doc_id in (0, 100, 200, 201, 202)]
+    assert [[tuple(finding[name] for name in shown) for finding in own] for own in examples] == [
         [("vendor", 2, 1, 12, "live", True)],
         [("vendor", 0, 3, 4, "example", False)],
         [("assign", 11, 1, 1, "placeholder", True)],
@@ -34,7 +35,8 @@ def test_the_same_shape_is_live_at_one_owner_and_an_example_at_many():
 
 def test_base_spans_at_their_boundaries(spark, tmp_path):
     odd = [
-        f"😀 API_KEY':  '{'a' * 24} apikey={'b' * 5} ſecret=123456 toKen=123456 token=token=1234567",
+        f"😀 API_KEY':  '{'a' * 24} apikey={'b' * 5} ",
+        "ſecret=123456 toKen=123456 token=token=1234567",
         f"AKIA{'A' * 15} AKIAKIA{'7' * 24} {'0' * 23} xAKIA{'B' * 16}x Passwd\t=123456",
         f"{prose(1, 60_000)} {'f' * 100_000} password{' ' * 9000}",
         *(None, ""),
@@ -43,7 +45,7 @@ def test_base_spans_at_their_boundaries(spark, tmp_path):
     frame(SCHEMAS["documents"], *rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(plans.secret_scan(spark, str(tmp_path)))
     assert [row[1:5] for row in found] == list(map(plain.base_secrets, odd))
-    assert found[0][5].startswith("assign:14:38,hex:14:38,") and found[3][5] == ""
+    assert found[0][5].startswith("assign:14:38,hex:14:38,") and found[-1][5] == ""
 
 
 def test_unruly_and_empty_tables():

@@ -13,7 +13,10 @@ from tests.llm import plain
 from tests.llm.builders import corpus, prose, unruly
 
 WORDS = prose("item", 25).split()
-ITEMS = [(2, " ".join(WORDS)), (10, " ".join(WORDS[5:15])), (3, "Who, ME?"), (3, "who me"), (4, "?"), (5, None), (None, "x1")]
+ITEMS = [
+    *((2, " ".join(WORDS)), (10, " ".join(WORDS[5:15]))),
+    *((3, "Who, ME?"), (3, "who me"), (4, "?"), (5, None), (None, "x1")),
+]
 TEXTS = {
     1: f"Before: {'--'.join(WORDS[2:18]).replace('a', 'A')}! After",
     2: " ".join(WORDS[:9]),
@@ -45,7 +48,8 @@ def test_spans_or_documents_are_removed_row_for_row(benchmark):
     cut = decontamination.cut_contamination(docs, benchmark)
     assert dropped.dtypes == cut.dtypes == docs.dtypes
     assert [doc_id for (doc_id,) in rows_of(dropped, "doc_id")] == [1, 2, 2, 3, 3, 6, 6, 7, 7]
-    assert rows_of(cut, "doc_id", "text")[:3] == [(None, "Before: ! After"), (1, None), (1, "Before: ! After")]
+    left = "Before: ! After"
+    assert rows_of(cut, "doc_id", "text")[:3] == [(None, left), (1, None), (1, left)]
 
 
 def test_an_equal_hash_is_no_hit_unless_the_words_are_equal():
@@ -62,8 +66,9 @@ def test_empty_tables(benchmark):
 
 
 def test_the_corpus_against_brute_force(spark, corpus_tables, texts, read_columns):
+    benchmark = read_columns("benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(items), plain.digest(",".join(items)), hit > 0)
-        for doc_id, words, hit, items in plain.contamination(texts, read_columns("benchmark", "item_id", "text"))
+        for doc_id, words, hit, items in plain.contamination(texts, benchmark)
     ]
     assert rows_of(plans.benchmark_decontamination(spark, corpus_tables)) == expected

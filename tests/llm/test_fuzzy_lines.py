@@ -21,10 +21,11 @@ def simhash(form):
 
 def by_brute_force(texts, similarity):
     def linked(one, other):
-        differing, longer = simhash(one) ^ simhash(other), max(len(one), len(other))
+        differing = simhash(one) ^ simhash(other)
         spoilt = {bit % similarity.blocks for bit in range(64) if differing >> bit & 1}
         close = len(spoilt) <= similarity.sure_bits and differing.bit_count() <= similarity.max_bits
-        return close and 100 * (longer - plain.edit_distance(one, other)) >= similarity.percent * longer
+        allowed = max(len(one), len(other)) * (100 - similarity.percent) // 100
+        return close and plain.edit_distance(one, other) <= allowed
 
     lines = {key: (text or "").split("\n") for key, text in sorted(texts.items())}
     forms, firsts = {}, {}
@@ -45,11 +46,12 @@ def by_brute_force(texts, similarity):
 
 
 def test_fingerprints_are_simhashes_computed_in_the_jvm(capsys):
-    forms = [prose(n, words) for n, words in enumerate([1, 2, 3, 40, 200_000])]
+    forms = [prose(n, words) for n, words in enumerate([1, 2, 3, 40, 5000, 200_000])]
     found = line_fingerprints(corpus({1: "\n".join(forms).upper()}))
     found.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
-    assert [value % 2**64 for _, value in rows_of(found, "line_no", "simhash")] == [*map(simhash, forms)]
+    unsigned = [value % 2**64 for _, value in rows_of(found, "line_no", "simhash")]
+    assert unsigned == list(map(simhash, forms))
 
 
 def test_the_first_occurrence_stays_in_an_unruly_table():
@@ -78,7 +80,8 @@ def test_large_groups_match_the_comparison_of_all_pairs():
     texts = {n: "\n".join([*variants[n::25], prose(f"own {n}", 9)]) for n in range(25)}
     links, expected = by_brute_force(texts, similarity)
     assert links > 25
-    assert rows_of(dedup_lines(corpus(texts), similarity), "doc_id", "text", "removed_lines") == expected
+    found = dedup_lines(corpus(texts), similarity)
+    assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
 
 def test_an_empty_table():

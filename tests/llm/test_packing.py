@@ -23,7 +23,10 @@ FRAGMENTS = [*"AJIab.,'s1 \n\x00\x1c\xa0̌̇Σé😀", "<|endoftext|>", "<|Endof
 
 def ids_of(texts):
     tokenizer = Tokenizer.from_file(plans.tokenizer_file())
-    return {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in texts.items()}
+    return {
+        key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for key, text in texts.items()
+    }
 
 
 def filled_lengths(packed):
@@ -79,7 +82,8 @@ def test_an_unruly_table_makes_the_round_trip():
 
     sequences = dict(rows_of(assemble_sequences(packed, max_length=100), "sequence_id", "ids"))
     documents = dict.fromkeys(texts, b"")
-    for key, _, sequence, at, length in rows_of(packed, "doc_id", "start", "sequence_id", "offset", "length"):
+    places = rows_of(packed, "doc_id", "start", "sequence_id", "offset", "length")
+    for key, _, sequence, at, length in places:
         documents[key] += sequences[sequence][4 * at : 4 * (at + length)]
     assert documents == {key: packed_ids(ids) for key, ids in ids_of(texts).items()}
 
@@ -98,9 +102,9 @@ def test_an_empty_table():
 def test_the_corpus_is_packed_whole_with_little_padding(spark, corpus_tables, texts):
     packed = plans.sequence_packing(spark, corpus_tables)
     expected = [
-        (key, start, len(piece := ids[start : start + 2048]), zlib.crc32(packed_ids(piece)), len(ids))
+        (key, at, len(piece := ids[at : at + 2048]), zlib.crc32(packed_ids(piece)), len(ids))
         for key, ids in sorted(ids_of(texts).items())
-        for start in range(0, len(ids), 2048)
+        for at in range(0, len(ids), 2048)
     ]
     assert [row[:5] for row in rows_of(packed)] == expected
     lengths = filled_lengths(packed)

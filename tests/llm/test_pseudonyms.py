@@ -29,7 +29,18 @@ VALID = {
     "Jo.Doe42@example.com": "email",
     "jo.doe42@EXAMPLE.com": "email",
 }
-INVALID = ["4111111111111112", "666-09-9999", "1.2.3.256", "1.2.3.4.5", "1983-02-29", "GB83WEST12345698765432"]
+INVALID = [
+    "4111111111111112",
+    "666-09-9999",
+    "1.2.3.256",
+    "1.2.3.4.5",
+    "1983-02-29",
+    "GB83WEST12345698765432",
+]
+
+
+def shape(value):
+    return re.sub(r"\d", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", value)))
 
 
 def passes_luhn(number):
@@ -39,13 +50,14 @@ def passes_luhn(number):
 
 def pseudonyms_of(values, key=KEY):
     rows = rows_of(pseudonymize(corpus({n: f"é {value}." for n, value in enumerate(values)}), key))
-    return {value: (text[2:-1], spans) for value, (_, text, spans) in zip(values, rows, strict=True)}
+    return {values[n]: (text[2:-1], spans) for n, text, spans in rows}
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_the_network_is_a_permutation_that_its_inverse_undoes(size):
     images = [Feistel(KEY).permute(value, size, "t") for value in range(size)]
-    assert [Feistel(KEY, inverse=True).permute(image, size, "t") for image in images] == [*range(size)]
+    undone = [Feistel(KEY, inverse=True).permute(image, size, "t") for image in images]
+    assert undone == list(range(size))
 
 
 def test_a_short_key_is_refused_and_no_key_is_shown():
@@ -60,8 +72,7 @@ def test_valid_values_change_within_their_format_and_stay_linked():
     for value, kind in VALID.items():
         assert new[value] != value
         assert found[value][1] == [(kind, 2, 2 + len(new[value]))]
-        shapes = [re.sub(r"\d", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", v))) for v in (value, new[value])]
-        assert shapes[0] == shapes[1] or value.startswith("February")
+        assert shape(value) == shape(new[value]) or value.startswith("February")
     assert passes_luhn(new["4111111111111111"])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert re.sub(r"\D", "", new["+1 (212) 555-0123"]) == "1" + new["212.555.0123"].replace(".", "")

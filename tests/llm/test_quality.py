@@ -10,7 +10,8 @@ from tests.compare import rows_of
 from tests.llm import plain
 from tests.llm.builders import corpus, prose, unruly
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE = ("doc_id", *COUNTS, "base_failed")
 LABELS = "doc_id bigint, quality int"
 
 
@@ -21,8 +22,8 @@ def expected_base(texts):
 def test_the_statistics_of_odd_texts_in_an_unruly_table():
     draw, eight = random.Random(1), prose("eight", 8)
     odd = [
-        *("é\xa0# <b>\r\né\xa0# <b>\r\n\n \n \né\xa0# <b>\x0b\x1c", None, "", " \t\n", "x" * 300_000),
-        *("a " * 8, "a " * 9, f"{eight} x {eight}", eight, prose("long", 100_000)),
+        *("é\xa0# <b>\r\né\xa0# <b>\r\n\n \n \né\xa0# <b>\x0b\x1c", None, "", " \t\n"),
+        *("a " * 8, "a " * 9, f"{eight} x {eight}", eight, prose("long", 100_000), "x" * 300_000),
         *(" ".join(draw.choices("ab", k=draw.randrange(90))) for _ in range(20)),
     ]
     texts = dict(enumerate(odd))
@@ -35,7 +36,9 @@ def test_the_threshold_follows_the_labels():
     """Texts with ever more words in capitals, of which the labels allow up to four in a hundred."""
     words = [prose(n, 100).split() for n in range(300)]
     shouted = [n % 5 if n < 280 else 20 + n % 20 for n in range(300)]
-    texts = {n: " ".join([*map(str.upper, words[n][:k]), *words[n][k:]]) for n, k in enumerate(shouted)}
+    texts = {
+        n: " ".join([*map(str.upper, words[n][:k]), *words[n][k:]]) for n, k in enumerate(shouted)
+    }
     labels = frame(LABELS, *((n, int(n < 280)) for n in range(0, 300, 2)))
     judged = judge_quality(corpus(texts), labels, QualityRules(default_threshold=1.0))
     rejected = {doc_id for (doc_id,) in rows_of(judged.where("NOT kept"), "doc_id")}
@@ -53,7 +56,7 @@ def test_the_forest_scores_points_by_how_far_out_they_lie():
     assert IsolationForest.fit(np.ones((9, 2)), 5, 256, 0).scores(np.ones((1, 2))).round(9) == 0.5
 
 
-def test_the_corpus_against_brute_force_and_held_out_labels(spark, corpus_tables, texts, read_columns):
+def test_the_corpus_and_its_held_out_labels(spark, corpus_tables, texts, read_columns):
     assert rows_of(plans.quality_rules(spark, corpus_tables), *BASE) == expected_base(texts)
     labels = read_columns("labels", "doc_id", "quality")
     judged = judge_quality(corpus(texts), frame(LABELS, *labels[::2])).where("NOT base_failed")

@@ -16,7 +16,11 @@ COLUMNS = ("doc_id", "n_bytes", "removed", "kept")
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 1, 255]), min_size=1, max_size=30), st.integers(1, 4), st.integers(1, 40))
+@given(
+    values=st.lists(st.sampled_from([0, 1, 1, 255]), min_size=1, max_size=30),
+    repeats=st.integers(1, 4),
+    depth=st.integers(1, 40),
+)
 def test_suffixes_are_in_order_to_the_depth_asked_for(values, repeats, depth):
     text = bytes(values) * repeats
     order = suffix_array(text, depth)
@@ -29,9 +33,10 @@ def test_suffixes_are_in_order_to_the_depth_asked_for(values, repeats, depth):
 def test_odd_texts_in_an_unruly_table():
     passage, long = prose(1, 60).replace("é", "e"), prose(2, 50_000)
     odd = [
-        *(f"é{passage[:99]}|{passage[100:200]}", f"©{passage[:99]}", passage[100:199], passage[100:200]),
-        *("a" * 100, "a" * 100, "b" * 101, "xyz" * 70_000, None, "", passage[200:260], passage[260:320]),
-        *(passage[200:320], long, f"{long[131_000:131_200]} {long[-150:]}"),
+        *(f"é{passage[:99]}|{passage[100:200]}", f"©{passage[:99]}", passage[100:199]),
+        *(passage[100:200], "a" * 100, "a" * 100, "b" * 101, "xyz" * 70_000, None, ""),
+        *(passage[200:260], passage[260:320], passage[200:320]),
+        *(long, f"{long[131_000:131_200]} {long[-150:]}"),
     ]
     texts = dict(enumerate(odd, -2))
     found = remove_repeats(unruly(texts, "bytes", "offset", "removed", "kept"))

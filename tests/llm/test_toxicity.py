@@ -35,7 +35,8 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     assert model.accuracies() == pytest.approx(truth @ votes / votes.sum(axis=0), abs=0.02)
     assert model.correlations()[3, 5] > 0.95 and abs(model.correlations()[0, 1]) < 0.05
     odds = (0.2 * 0.2 * 0.3 * 0.4 * 0.5) / (0.8 * 0.98 * 0.95 * 0.98 * 0.2)
-    assert model.posterior(np.array([[0, 0, 0, 1, 0, 1]])) == pytest.approx(odds / (1 + odds), abs=0.005)
+    counted_once = model.posterior(np.array([[0, 0, 0, 1, 0, 1]]))
+    assert counted_once == pytest.approx(odds / (1 + odds), abs=0.005)
 
 
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows():
@@ -44,9 +45,11 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows():
     docs = unruly(texts | {200: None, 201: ""}, "label", "votes", "family")
     model = train_toxicity(docs, frame(LABELS, (1, None), (2, 0), (2, 1), (None, 1)))
     long = prose("long", 60_000)
-    toxic = scores(model, f"{prose('a', 30)} ZORBLAT… «zorblat» idiots", long + " stupid scum" * 900)
+    short = f"{prose('a', 30)} ZORBLAT… «zorblat» idiots"
+    toxic = scores(model, short, long + " stupid scum" * 900)
     assert {"zorblat", "zorbl*"} <= set(model.terms) and min(toxic) > 0.7
-    assert all(0 <= score < 0.1 for score in scores(model, prose("b", 30), long + " idiot", "", None))
+    harmless = scores(model, prose("b", 30), long + " idiot", "", None)
+    assert all(0 <= score < 0.1 for score in harmless)
 
 
 def test_an_empty_table_leaves_the_given_lexicons():
@@ -63,7 +66,8 @@ def test_held_out_accuracy_and_that_no_held_out_label_is_seen(spark, data_root,
         return train_toxicity(docs, labels)
 
     monkeypatch.setattr(plans, "train_toxicity", watched)
-    scored = plans.toxicity_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    scored = plans.toxicity_scores(spark, data_dir).join(labels, "doc_id")
     pairs = rows_of(scored.where("held_out"), "toxic", "predicted")
     assert seen and all(zlib.crc32(str(doc_id).encode()) % 3 != 1 for (doc_id,) in seen)
     caught = pairs.count((1, 1))

@@ -1,6 +1,6 @@
-import base64
 import gzip
 import io
+from base64 import b32encode
 from hashlib import sha1
 
 import pytest
@@ -14,11 +14,13 @@ from tests.compare import rows_of
 from tests.llm.builders import prose
 
 CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+RESPONSE = {"warc-type": "response", "Content-Type": warc.HTTP_RESPONSE}
 # Records of the kinds that a crawler writes, made up for the test.
 RECORDS = [
     warc_format.encode_record({"WARC-Type": "warcinfo"}, b"WARC/1.1\r\n\r\n"),
-    warc_format.encode_record({"warc-type": "response", "Content-Type": warc.HTTP_RESPONSE}, CHUNKED),
-    b"WARC/1.0\r\nWARC-Type: resource\r\nX-Note: one\r\n two\r\nContent-Length: 1\r\n\r\n\xff\r\n\r\n",
+    warc_format.encode_record(RESPONSE, CHUNKED),
+    b"WARC/1.0\r\nWARC-Type: resource\r\nX-Note: one\r\n two\r\n"
+    b"Content-Length: 1\r\n\r\n\xff\r\n\r\n",
 ]
 LAYOUTS = {
     "plain.warc": b"".join(RECORDS),
@@ -41,8 +43,11 @@ def read(reader, *columns):
 @pytest.mark.parametrize("name", LAYOUTS)
 def test_every_layout_is_read_and_a_cut_off_file_raises(tmp_path, name):
     (tmp_path / name).write_bytes(LAYOUTS[name])
-    expected = [("warcinfo", None, b"WARC/1.1\r\n\r\n"), ("response", None, b"abc"), ("resource", "one two", b"\xff")]
-    assert read(reader_of(tmp_path), "record_type", "note", "payload") == expected
+    assert read(reader_of(tmp_path), "record_type", "note", "payload") == [
+        ("warcinfo", None, b"WARC/1.1\r\n\r\n"),
+        ("response", None, b"abc"),
+        ("resource", "one two", b"\xff"),
+    ]
     (tmp_path / name).write_bytes(LAYOUTS[name][:-6])
     with pytest.raises((warc_format.WarcError, EOFError), match=name):
         read(reader_of(tmp_path))
@@ -98,7 +103,8 @@ def test_one_frame_can_be_filtered_in_several_ways(spark, tmp_path, capsys):
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     long = "é\r\n\r\nWARC/1.1\r\n" * 50_000
     html = {1: long, 2: "same", 3: None, 4: "", 5: long, 6: "same", 7: long}
-    rows = [(key, "http://a.invalid/\r\nWARC-Type: x" if key == 1 else None, page) for key, page in html.items()]
+    urls = {1: "http://a.invalid/\r\nWARC-Type: x"}
+    rows = [(key, urls.get(key), page) for key, page in html.items()]
     pages = frame(SCHEMAS["pages"], *rows, *rows, (None, None, "x")).selectExpr("*", "1 AS payload")
     warc.archive_pages(pages, str(tmp_path), min_revisit_bytes=1)
 
@@ -117,5 +123,5 @@ def test_no_pages(spark, tmp_path):
 
 def test_the_given_pages_keep_their_payloads(spark, corpus_tables, read_columns):
     pages = [(key, html.encode()) for key, html in sorted(read_columns("pages", "page_id", "html"))]
-    expected = [(key, len(page), base64.b32encode(sha1(page).digest()).decode()) for key, page in pages]
+    expected = [(key, len(page), b32encode(sha1(page).digest()).decode()) for key, page in pages]
     assert [row[:3] for row in rows_of(plans.warc_archive(spark, corpus_tables))] == expected
