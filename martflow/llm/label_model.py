@@ -8,6 +8,7 @@ import numpy as np
 
 # The imaginary observations behind every estimate, so that none is exactly 0 or 1.
 _SMOOTHING = 0.1
+_DOUBT = 0.05
 
 
 @dataclass(frozen=True)
@@ -31,20 +32,24 @@ class LabelModel:
         rows: np.ndarray,
         guess: np.ndarray,
         known: np.ndarray,
-        iterations: int = 50,
+        iterations: int = 100,
     ) -> LabelModel:
         """Expectation-maximisation over patterns of ``votes``, each seen in that many ``rows``.
 
         ``guess`` is the first estimate of class 1, and stays as it is where it is ``known``.
         """
         outcomes = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1])
-        shape, belief = (2, *(votes.shape[1], 2) * 2), guess.astype(float)
-        for _ in range(iterations):
+        shape = (2, *(votes.shape[1], 2) * 2)
+        # A guess that is certain could never be revised.
+        belief = np.where(known, guess, np.clip(guess, _DOUBT, 1 - _DOUBT))
+        # While the classes are still confused, any two good voters look dependent. So the gain that
+        # a dependency must bring starts high and sinks to the cost of its two parameters.
+        for least_gain in np.geomspace(rows.sum() + 2, np.log(rows.sum() + 2), iterations):
             weights = np.stack([1 - belief, belief]) * rows
             counts = np.array([(outcomes.T * weight) @ outcomes for weight in weights])
             counts = counts.reshape(shape) + _SMOOTHING
             prior = (weights[1].sum() + _SMOOTHING) / (rows.sum() + 2 * _SMOOTHING)
-            model = cls(prior, _dependency_forest(counts, rows.sum()), counts)
+            model = cls(prior, _dependency_forest(counts, least_gain), counts)
             belief = np.where(known, guess, model.posterior(votes))
         return model
 
@@ -78,12 +83,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _dependency_forest(counts: np.ndarray, rows: float) -> np.ndarray:
-    """Prim's algorithm on the dependencies that gain more likelihood than their two parameters."""
+def _dependency_forest(counts: np.ndarray, least_gain: float) -> np.ndarray:
+    """Prim's algorithm on the dependencies that gain enough log-likelihood."""
     expected = counts.sum(axis=2, keepdims=True) * counts.sum(axis=4, keepdims=True)
     expected /= counts.sum(axis=(2, 4), keepdims=True)
     gain = (counts * np.log(counts / expected)).sum(axis=(0, 2, 4))
-    parents, best = np.arange(len(gain)), np.full(len(gain), np.log(rows + 2))
+    parents, best = np.arange(len(gain)), np.full(len(gain), least_gain)
     waiting = np.ones(len(gain), bool)
     while waiting.any():
         voter = np.where(waiting, best, -np.inf).argmax()
