@@ -1,20 +1,27 @@
 """Read JSON payloads strictly, and only once per row.
 
 A field is a top-level member of a JSON object, as text. Text that is not one whole JSON object
-has no fields. Spark's parser stops after the first value and would accept ``{"a": 1} junk``, so
-every text is parsed inside a frame whose end is reached only if nothing follows the value.
+has no fields. Two habits of Spark's parser have to be worked around:
+
+- It stops after the first value and would accept ``{"a": 1} junk``. So every text is parsed inside
+  a frame, before a sentinel that is in its place only if exactly one value precedes it.
+- It passes numerals through a double, which respells ``1.50`` and rounds long ones. So they are
+  disguised as marked strings for the parse, and unmarked afterwards.
+
+Frame and marks are made of a random token, which no payload can know.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _RECORD = "_record"
-_FRAME = "_frame"
+_TOKEN = f"t{secrets.token_hex(16)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,6 +29,12 @@ _STRICT = {
 }
 _STRING_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# All that the parser keeps as it is, up to the next numeral that stands where a value may.
+_UP_TO_NUMERAL = rf'\G((?:{_STRING}|[^"\d-]++|{_SHORT_INTEGER})*+)({_NUMERAL})(?=\s*+[,}}\]])'
+
 
 def with_fields(
     df: DataFrame, column: str, names: Iterable[str], *, prunable: bool = False
@@ -33,9 +46,19 @@ def with_fields(
     ``prunable`` it is a plain projection instead: readers that use no field then skip the payload.
     """
     names = list(dict.fromkeys(names))
-    frame = _parse_framed(F.col(column), _text_struct(names))
-    frame = frame.cast(_frame_type(_text_struct(map(_slot, names))))
-    return _with_value(df, _RECORD, frame if prunable else F.explode_outer(F.array(frame)))
+    slots = list(map(_slot, names))
+    frame = _framed(_marked(column), _text_struct([*names, _TOKEN]))
+    record = _sole_value(
+        frame.cast(_frame_type(_text_struct([*slots, _TOKEN]))),
+        _TOKEN,
+        lambda value: F.struct(*[_unmarked(value[slot]).alias(slot) for slot in slots]),
+    )
+    return df.withColumn(_RECORD, record if prunable else _once(record))
+
+
+def has_fields(df: DataFrame, names: Iterable[str]) -> bool:
+    """Whether ``with_fields`` has already read all these fields."""
+    return _RECORD in df.columns and {*map(_slot, names)} <= {*df.schema[_RECORD].dataType.names}
 
 
 def field(name: str) -> Column:
@@ -60,23 +83,31 @@ def with_members(df: DataFrame, column: str, output: str) -> DataFrame:
 
     Of two members with one name the last counts, as it does for ``field``.
     """
-    frame = _parse_framed(F.col(column), MapType(StringType(), StringType()))
-    df = _with_value(df, output, F.explode_outer(F.array(frame)))
-    entries, names = F.map_entries(output), F.map_keys(output)
-    last_of_each = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry.key)
-    )
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return df.withColumn(output, F.when(repeats, last_of_each).otherwise(entries))
+
+    def members(value: Column) -> Column:
+        entries, names = F.map_entries(value), F.map_keys(value)
+        last_of_each = F.filter(
+            entries, lambda one, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), one.key)
+        )
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        distinct = F.when(repeats, last_of_each).otherwise(entries)
+        return F.transform(distinct, lambda one: one.withField("value", _unmarked(one.value)))
+
+    frame = _framed(_marked(column), MapType(StringType(), StringType()))
+    return df.withColumn(output, _once(_sole_value(frame, _TOKEN, members)))
 
 
 def with_array_length(df: DataFrame, column: str, output: str) -> DataFrame:
     """Add the number of elements in ``column``; null unless it is one whole JSON array."""
-    return _with_array(df, column, output).withColumn(output, F.array_size(output))
+    frame = _framed(F.col(column), ArrayType(StringType()))
+    return df.withColumn(output, _once(_sole_value(frame, 0, F.array_size)))
 
 
 def with_elements(df: DataFrame, column: str, output: str) -> DataFrame:
     """Add the elements of a JSON array, each as JSON text; null unless it is one whole array."""
+    frame = _framed(_marked(column), ArrayType(StringType()))
+    parsed = _once(_sole_value(frame, 0, lambda value: F.transform(value, _unmarked)))
+
     elements = F.col(output)
     # The parser strips the quotes from elements that are strings. Telling those apart takes a
     # second parse, which an array of plain objects is spared.
@@ -86,47 +117,54 @@ def with_elements(df: DataFrame, column: str, output: str) -> DataFrame:
     requoted = F.zip_with(
         elements,
         F.try_parse_json(column).try_cast("array<variant>"),
-        lambda text, value: F.when(F.to_json(value).startswith('"'), F.to_json(value)).otherwise(
-            text
-        ),
+        lambda text, value: F.when(
+            F.schema_of_variant(value) == "STRING", F.to_json(value)
+        ).otherwise(text),
     )
     texts = F.coalesce(F.when(may_hold_strings, requoted), elements)
     with_nulls = F.transform(texts, lambda text: F.coalesce(text, F.lit("null")))
-    return _with_array(df, column, output).withColumn(output, with_nulls)
+    return df.withColumn(output, parsed).withColumn(output, with_nulls)
+
 
+def _marked(column: str) -> Column:
+    return F.regexp_replace(column, _UP_TO_NUMERAL, f'$1"<{_TOKEN}$2>"')
 
-def _with_array(df: DataFrame, column: str, output: str) -> DataFrame:
-    frame = _parse_framed(F.col(column), ArrayType(StringType()))
-    return _with_value(df, output, F.explode_outer(F.array(frame)))
 
+def _unmarked(text: Column) -> Column:
+    bare = F.regexp_replace(text, f'"?<{_TOKEN}([^>]+)>"?', "$1")
+    return F.when(text.contains(f"<{_TOKEN}"), bare).otherwise(text)
 
-def _parse_framed(text: Column, value_type: DataType) -> Column:
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+
+def _framed(text: Column, value_type: DataType) -> Column:
+    is_array = isinstance(value_type, ArrayType)
+    sentinel = f'["{_TOKEN}"]' if is_array else f'{{"{_TOKEN}":"{_TOKEN}"}}'
+    framed = F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f",{sentinel}]}}"))
     return F.from_json(framed, _frame_type(value_type), _STRICT)
 
 
-def _with_value(df: DataFrame, output: str, parsed: Column) -> DataFrame:
-    frame = F.col(_FRAME)
-    items = frame["items"]
-    alone = (F.size(items) == 2) & F.get(items, 1).isNull()
-    value = F.when(frame["closed"] & frame["corrupt"].isNull() & alone, F.get(items, 0))
-    return df.withColumn(_FRAME, parsed).withColumn(output, value).drop(_FRAME)
+def _sole_value(frame: Column, sentinel_at: str | int, read: Callable[[Column], Column]) -> Column:
+    """``read`` of the framed value if it stood alone, else null. The frame is parsed just once."""
+
+    def checked(parsed: Column) -> Column:
+        items = parsed[_TOKEN]
+        last = F.get(items, 1)
+        sentinel = F.get(last, sentinel_at) if isinstance(sentinel_at, int) else last[sentinel_at]
+        alone = parsed["corrupt"].isNull() & (F.size(items) == 2) & (sentinel == _TOKEN)
+        return F.when(alone & F.get(items, 0).isNotNull(), read(F.get(items, 0)))
+
+    return F.transform(F.array(frame), checked)[0]
+
+
+def _once(value: Column) -> Column:
+    return F.explode_outer(F.array(value))
 
 
 def _frame_type(value_type: DataType) -> StructType:
-    return (
-        StructType()
-        .add("items", ArrayType(value_type))
-        .add("closed", BooleanType())
-        .add("corrupt", StringType())
-    )
+    return StructType().add(_TOKEN, ArrayType(value_type)).add("corrupt", StringType())
 
 
 def _text_struct(names: Iterable[str]) -> StructType:
-    struct = StructType()
-    for name in names:
-        struct.add(name, StringType())
-    return struct
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _slot(name: str) -> str:

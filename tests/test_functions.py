@@ -28,6 +28,12 @@ NOT_ONE_OBJECT = [
     '{"a": 1}{"a": 2}',
     '{"a": 1},{"a": 2}',
     '{"a": 1}],"b":[1',
+    '{"a": 1},null],"closed":true} junk',
+    '{"a": 1},{}],"b":[1',
+    "{1.5: 2}",
+    '{"a": 01.5}',
+    '{"a": 1.5.5}',
+    '{"a": 1.}',
     "{'a': 1}",
     '{"a": NaN}',
     '{"a": 01}',
@@ -52,6 +58,14 @@ def test_fields_are_top_level_members_as_text():
         ' {"a": "caf\\u00e9"}\n': "café",
         '{"a": 70001}': "70001",
         '{"a": true}': "true",
+        '{"a": 1.50}': "1.50",
+        '{"b": "x\\", 1.50]", "a" : -1e2 }': "-1e2",
+        '{"a": -0}': "-0",
+        '{"a": 1e400}': "1e400",
+        '{"a": 40.123456789012345678901}': "40.123456789012345678901",
+        '{"a": "[1.50]"}': "[1.50]",
+        '{"a": [1.50, {"b": 2E0}, "3.0"]}': '[1.50,{"b":2E0},"3.0"]',
+        json.dumps({"note": '1.5, "' * 40_000})[:-1] + ', "a": 7.0}': "7.0",
         '{"a": [1, {"b": 2}]}': '[1,{"b":2}]',
         '{"a": "first", "a": "last"}': "last",
         '{"a": null}': None,
@@ -81,8 +95,15 @@ def test_array_elements_keep_their_json_value():
     assert [[json.loads(element) for element in row.elements] for row in found] == arrays
 
 
+def test_array_elements_keep_their_numerals():
+    elements = ['{"a":40.123456789012345678901,"b":[1e400]}', "1.50", '"1.50"']
+    rows = frame("t string", (f"[{', '.join(elements)}]",))
+    assert payloads.with_elements(rows, "t", "elements").first().elements == elements
+
+
 def test_only_whole_arrays_have_a_length():
     cases = {"[]": 0, " [1, null] ": 2, "[1": None, "[1]]": None, "[1][2]": None, "{}": None}
+    cases |= dict.fromkeys(['[1],null],"closed":true} junk', "[1],[2]", "null", None])
     sized = payloads.with_array_length(frame("t string", *zip(cases)), "t", "n")
     assert dict(sized.collect()) == cases
 
