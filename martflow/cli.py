@@ -3,29 +3,34 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.files import Folder
 from martflow.jobs.backfill import backfill
-from martflow.jobs.end_to_end import refresh_marts
-from martflow.jobs.ingest import LoadReport, ingest, ingest_from_service
+from martflow.jobs.end_to_end import load_and_stage, refresh_marts, refresh_on_signal
+from martflow.jobs.ingest import LoadReport, Outcome, ingest
+from martflow.jobs.remote import load_from_service
 from martflow.operators.intervals import Interval
 from martflow.plans import all_plans
 from martflow.session import build_session
 from martflow.sinks.table import Grain
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import SOURCES
-from martflow.sources.service import service_for
+from martflow.sources.client import Client
+from martflow.sources.service import Service
 from martflow.sources.source import Source
 from martflow.sources.source_list import sources_from_yaml
-from martflow.sources.tables import FEED_SCHEMA
+from martflow.sources.tables import FEED_SCHEMA, file_name
 
 TOKEN_VARIABLE = "MARTFLOW_API_TOKEN"
 
@@ -45,7 +50,11 @@ def _list(_: argparse.Namespace) -> int:
 
 
 def _run(args: argparse.Namespace) -> int:
-    result = all_plans()[args.plan](_session(), args.data)
+    plan = all_plans()[args.plan]
+    if args.warehouse and "warehouse" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{args.plan} stores no table and takes no warehouse")
+    options = {"warehouse": _warehouse(args)} if args.warehouse else {}
+    result = plan(_session(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -56,25 +65,55 @@ def _run(args: argparse.Namespace) -> int:
 def _ingest(args: argparse.Namespace) -> int:
     source, interval = _source(args), Interval(args.start, args.end)
     if args.feed:
-        return _status([ingest(_warehouse(args), source, _feed(args), interval)])
-    url = args.url or source.url
-    if not url:
-        raise SystemExit(f"{source.name} has no url of its own; give --url or --feed")
-    service = service_for(source, url, token=os.environ.get(TOKEN_VARIABLE))
-    return _status([ingest_from_service(_warehouse(args), source, service, interval)])
+        return _status_of([ingest(_warehouse(args), source, _feed(args.feed), interval)])
+    return _from_service(args, [replace(source, url=args.url or source.url)], interval, False)
 
 
 def _backfill(args: argparse.Namespace) -> int:
-    runs = backfill(_warehouse(args), _source(args), _feed(args), args.first, args.last)
-    return _status(runs.values())
+    source, span = _source(args), Interval.of_days(args.first, args.last)
+    if args.feed:
+        runs = backfill(_warehouse(args), source, _feed(args.feed), args.first, args.last)
+        return _status_of(runs.values())
+    return _from_service(args, [replace(source, url=args.url or source.url)], span, True)
+
+
+def _load_list(args: argparse.Namespace) -> int:
+    sources = sources_from_yaml(args.sources.read_text())
+    span = Interval.of_days(args.first, args.last)
+    if not args.feeds:
+        return _from_service(args, sources, span, True)
+    folder = Folder(_session(), args.feeds)
+    files = {source.feed: file_name(source.feed) for source in sources}
+    feeds = {name: _feed((folder / file).path) for name, file in files.items() if folder.has(file)}
+    job = load_and_stage(_warehouse(args), sources, feeds, span)
+    return _status_of(job.loads) | _status_of_checks(job.checks)
 
 
 def _refresh(args: argparse.Namespace) -> int:
-    failed = refresh_marts(_warehouse(args)).where("NOT passed")
-    if failed.isEmpty():
-        return 0
-    failed.show(truncate=False)
-    return 1
+    return _status_of_checks(refresh_marts(_warehouse(args)))
+
+
+def _follow(args: argparse.Namespace) -> int:
+    refresh_on_signal(_warehouse(args), every=args.every, exact=True).awaitTermination()
+    return 0
+
+
+def _compact(args: argparse.Namespace) -> int:
+    _warehouse(args).compact(_source(args))
+    return 0
+
+
+def _from_service(
+    args: argparse.Namespace, sources: Sequence[Source], span: Interval, scheduled: bool
+) -> int:
+    if unaddressed := [source.name for source in sources if not source.url]:
+        raise SystemExit(f"give a url or a feed for {', '.join(unaddressed)}")
+    service = Service(client=Client(token=os.environ.get(TOKEN_VARIABLE)), sites=args.sites)
+    runs = load_from_service(_warehouse(args), sources, service, span, scheduled=scheduled)
+    if not (failed := runs.dropna(subset="problem")).isEmpty():
+        failed.show(truncate=False)
+    counts = runs.groupBy("outcome").count().collect()
+    return _status({Outcome(name): count for name, count in counts})
 
 
 def _session() -> SparkSession:
@@ -85,8 +124,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse.at(_session(), args.warehouse, args.grain)
 
 
-def _feed(args: argparse.Namespace) -> DataFrame:
-    return _session().read.schema(FEED_SCHEMA).parquet(args.feed)
+def _feed(path: str) -> DataFrame:
+    return _session().read.schema(FEED_SCHEMA).parquet(path)
 
 
 def _source(args: argparse.Namespace) -> Source:
@@ -99,19 +138,40 @@ def _source(args: argparse.Namespace) -> Source:
     return known[args.source]
 
 
-def _status(reports: Iterable[LoadReport]) -> int:
-    outcomes = Counter(report.outcome for report in reports)
+def _status_of(reports: Iterable[LoadReport]) -> int:
+    return _status(Counter(report.outcome for report in reports))
+
+
+def _status_of_checks(checks: DataFrame) -> int:
+    failed = checks.where("NOT passed")
+    if failed.isEmpty():
+        return 0
+    failed.show(truncate=False)
+    return 1
+
+
+def _status(outcomes: Mapping[Outcome, int]) -> int:
     print(", ".join(f"{outcome}: {count}" for outcome, count in outcomes.items()))
     return int(any(outcome.needs_attention for outcome in outcomes))
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
+    layout = argparse.ArgumentParser(add_help=False)
+    layout.add_argument("--grain", choices=get_args(Grain), default="day", help="for new tables")
+    stored = argparse.ArgumentParser(add_help=False, parents=[layout])
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    stored.add_argument("--grain", choices=get_args(Grain), default="day", help="for new tables")
     load = argparse.ArgumentParser(add_help=False, parents=[stored])
     load.add_argument("source", help="a bundled source, or one from --sources")
     load.add_argument("--sources", type=Path, help="a YAML file with further sources")
+    remote = argparse.ArgumentParser(add_help=False)
+    remote.add_argument("--sites", type=int, nargs="+", default=[0], help="for {site} in a url")
+    origin = argparse.ArgumentParser(add_help=False, parents=[remote])
+    either = origin.add_mutually_exclusive_group()
+    either.add_argument("--feed", help="a Parquet table of deliveries")
+    either.add_argument("--url", help=f"the paged service; a token is read from {TOKEN_VARIABLE}")
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--first", type=date.fromisoformat, required=True, help="included")
+    days.add_argument("--last", type=date.fromisoformat, required=True, help="included")
 
     parser = argparse.ArgumentParser(prog="martflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -123,22 +183,23 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list, "list the plans")
 
-    run = add("run", _run, "run a plan over a folder of input tables")
+    run = add("run", _run, "run a plan over a folder of input tables", layout)
+    run.add_argument("--warehouse", help="the folder for the plan's tables; by default a new one")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="a new folder for the result; by default its top is shown")
 
-    one = add("ingest", _ingest, "load one interval of a source", load)
+    one = add("ingest", _ingest, "load one interval of a source", load, origin)
     one.add_argument("--start", type=datetime.fromisoformat, required=True, help="included")
     one.add_argument("--end", type=datetime.fromisoformat, required=True, help="excluded")
-    origin = one.add_mutually_exclusive_group()
-    origin.add_argument("--feed", help="a Parquet table of deliveries")
-    origin.add_argument("--url", help=f"the paged service; a token is read from {TOKEN_VARIABLE}")
+    add("backfill", _backfill, "load every scheduled interval of some days", load, origin, days)
 
-    many = add("backfill", _backfill, "load every scheduled interval of a range of days", load)
-    many.add_argument("--first", type=date.fromisoformat, required=True, help="included")
-    many.add_argument("--last", type=date.fromisoformat, required=True, help="included")
-    many.add_argument("--feed", required=True, help="a Parquet table of deliveries")
+    listed = add("load-list", _load_list, "load every source of a list", stored, remote, days)
+    listed.add_argument("sources", type=Path, help="a YAML file of sources")
+    listed.add_argument("--feeds", help="a folder of feeds to read in place of the service")
 
+    add("compact", _compact, "fold a source's upserted batches into its partitions", load)
     add("refresh", _refresh, "bring both marts up to date and check them", stored)
+    follow = add("follow", _follow, "refresh and check the marts when a load is signalled", stored)
+    follow.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
     return parser

@@ -42,11 +42,11 @@ class Folder:
                 if "=" in name or not name.startswith((".", "_")):
                     yield name
 
-    def size_in_bytes(self, name: str) -> int:
-        """The size of an entry with everything below it; 0 if there is none."""
-        if not self.has(name):
-            return 0
-        return self._file_system.getContentSummary(self._entry(name)).getLength()
+    def children_having(self, name: str) -> set[str]:
+        """The subfolders that hold an entry of that name."""
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path.rstrip("/"))
+        found = self._file_system.globStatus(Folder(self.spark, literal)._entry(f"*/{name}"))
+        return {status.getPath().getParent().getName() for status in found or ()}
 
     def create(self) -> Folder:
         self._file_system.mkdirs(self._location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,13 @@ def read_integer(text: Column) -> Column:
     # Rounding as a decimal is exact. The size tests keep extreme exponents away from it.
     whole = F.when(size < 0.25, F.lit(0)).when(size < 2**32, text.try_cast("decimal(10,0)"))
     return whole.try_cast("int")
+
+
+# The readers by the names that settings give to types.
+READERS: dict[str, Callable[[Column], Column]] = {
+    "text": lambda text: text,
+    "time": read_time,
+    "date": read_day,
+    "integer": read_integer,
+    "number": read_number,
+}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.clock import window_start
-from martflow.jobs.ingest import LoadReport, Outcome
+from martflow.jobs.ingest import LoadReport, Outcome, parsed_once
 from martflow.operators.freshness import gate_by_step
 from martflow.operators.intervals import Interval
 from martflow.operators.turnover import TURNOVER, key_turnover
@@ -37,8 +37,9 @@ def backfill(
     """
     if seed is not None:
         warehouse.landing(source).create(seed)
-    planned = Backfill.plan(source, feed, first, last)
-    planned.load(warehouse)
+    with parsed_once(feed, [source]) as parsed:
+        planned = Backfill.plan(source, parsed, first, last)
+        planned.load(warehouse)
     return planned.runs
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from martflow.jobs import transform
 from martflow.jobs.backfill import backfill
-from martflow.jobs.ingest import apply_feed, ingest, ingest_all
+from martflow.jobs.ingest import LoadReport, Outcome, apply_feed, ingest, ingest_all, publish_loaded
 from martflow.jobs.marts import CrossSourceMart, DailyMart
-from martflow.jobs.transform import check_cross_source_mart, check_daily_mart
 from martflow.models import activity, cross_source
 from martflow.operators.diff import diff_counts, fingerprints
 from martflow.operators.intervals import Interval
@@ -20,8 +24,31 @@ from martflow.operators.reshape import stack
 from martflow.session import checkpointed, concurrently
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
+from martflow.sources.source import Source
 from martflow.streaming.triggers import on_signal
 
+log = logging.getLogger(__name__)
+
+
+class LoadFailed(RuntimeError):
+    """A source could not be loaded. One that is only behind does not count."""
+
+
+@dataclass(frozen=True)
+class JobReport:
+    """How each load of a job ended, and one row per check of what was built from them."""
+
+    loads: list[LoadReport]
+    checks: DataFrame
+
+    @property
+    def failures(self) -> list[LoadReport]:
+        return [load for load in self.loads if load.outcome.is_failure]
+
+    def require_loads(self) -> None:
+        if failed := {f"{load.source.name} ({load.outcome})" for load in self.failures}:
+            raise LoadFailed(f"these sources did not load: {', '.join(sorted(failed))}")
+
 
 def load_complaints_daily(warehouse: Warehouse, feed: DataFrame, interval: Interval) -> DataFrame:
     """Ingest an interval of complaints, let its signal start the mart build, and check the result.
@@ -31,31 +58,88 @@ def load_complaints_daily(warehouse: Warehouse, feed: DataFrame, interval: Inter
     mart = DailyMart(warehouse)
     ingest(warehouse, COMPLAINTS, feed, interval)
     on_signal(warehouse, mart.name, [COMPLAINTS.asset], mart.catch_up).awaitTermination()
-    return check_daily_mart(warehouse)
+    return transform.check_daily_mart(warehouse)
 
 
 def load_cross_source_daily(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], first: date, last: date
-) -> DataFrame:
+) -> JobReport:
     """Land complaints, noise and crashes for a range of days, then build and check their mart.
 
-    Returns the report of the checks. A source that has stalled holds up no other. Crashes are
-    loaded day by day, so that the days they have not yet published are skipped.
+    A source that has stalled or failed holds up no other, but after a failure the mart is not
+    signalled as ready. Crashes are loaded day by day, so that the days they have not yet published
+    are skipped.
     """
-    loads = [
-        partial(ingest_all, warehouse, [COMPLAINTS, NOISE], feeds, Interval.of_days(first, last)),
-        partial(backfill, warehouse, CRASHES, feeds[CRASHES.feed], first, last),
-    ]
-    concurrently(warehouse.spark, loads)
-    CrossSourceMart(warehouse).catch_up()
-    return check_cross_source_mart(warehouse)
+
+    def load_crashes() -> list[LoadReport]:
+        try:
+            return list(backfill(warehouse, CRASHES, feeds[CRASHES.feed], first, last).values())
+        except Exception:
+            log.exception("%s: the load failed", CRASHES.name)
+            return [LoadReport(CRASHES, Outcome.FAILED)]
+
+    span = Interval.of_days(first, last)
+    load_others = partial(ingest_all, warehouse, [COMPLAINTS, NOISE], feeds, span)
+    loads = list(chain(*concurrently(warehouse.spark, [load_others, load_crashes])))
+    mart = CrossSourceMart(warehouse)
+    mart.catch_up()
+    checks = mart.expectations().report(mart.read(), mart.name)
+    if any(load.outcome.is_failure for load in loads):
+        return JobReport(loads, transform.run_checks(checks))
+    return JobReport(loads, transform.signal_if_passed(warehouse, mart, checks))
+
+
+def load_and_stage(
+    warehouse: Warehouse,
+    sources: Sequence[Source],
+    feeds: Mapping[str, DataFrame],
+    interval: Interval,
+) -> JobReport:
+    """Land the sources, and give each that loads a named table and a checked staging view."""
+    loads, checks = ingest_all(warehouse, sources, feeds, interval), {}
+    for source, name in publish_loaded(warehouse, loads).items():
+        checks |= transform.publish_staging(source, warehouse.spark.table(name))
+    return JobReport(loads, transform.run_checks(transform.check_by_name(warehouse, checks)))
 
 
 def refresh_marts(warehouse: Warehouse) -> DataFrame:
     """Bring both marts up to date with what has landed, and return the report of their checks."""
     marts = (DailyMart(warehouse), CrossSourceMart(warehouse))
     concurrently(warehouse.spark, [mart.catch_up for mart in marts])
-    return stack([check_daily_mart(warehouse), check_cross_source_mart(warehouse)])
+    checks = (transform.check_daily_mart, transform.check_cross_source_mart)
+    return stack(check(warehouse) for check in checks)
+
+
+def refresh_on_signal(
+    warehouse: Warehouse,
+    schema: str = transform.MART_SCHEMA,
+    every: str | None = None,
+    *,
+    exact: bool = False,
+) -> StreamingQuery:
+    """Whenever any one source signals a load, refresh, publish and check both marts.
+
+    The staging views are published too, and each mart that passes is signalled as ready. The marts
+    are refreshed by latest date and by watermark, or with ``exact`` so as to equal a rebuild.
+    """
+    daily, joined = DailyMart(warehouse), CrossSourceMart(warehouse)
+
+    def update(mart: DailyMart | CrossSourceMart, refresh: Callable[[], None]) -> None:
+        (mart.catch_up if exact else refresh)()
+        transform.publish_and_check(warehouse, mart, schema)
+
+    def publish_views() -> None:
+        for source in activity.SOURCES:
+            transform.publish_staging(source, warehouse.landing(source).records())
+
+    steps = [
+        publish_views,
+        partial(update, daily, daily.refresh_recent),
+        partial(update, joined, joined.refresh_loaded),
+    ]
+    assets = [source.asset for source in activity.SOURCES]
+    job = partial(concurrently, warehouse.spark, steps)
+    return on_signal(warehouse, "marts", assets, job, every)
 
 
 def apply_feeds(

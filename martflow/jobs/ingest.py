@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import partial
@@ -15,12 +16,10 @@ from martflow.functions.clock import time_literal
 from martflow.functions.payloads import with_fields
 from martflow.operators.freshness import is_fresh
 from martflow.operators.intervals import Interval
-from martflow.session import concurrently
+from martflow.session import concurrently, staged
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
-from martflow.sources.client import PagedService
-from martflow.sources.service import extract_feed
-from martflow.sources.source import KEYED, InvalidSource, Source
+from martflow.sources.source import InvalidSource, Source
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +31,18 @@ class Outcome(StrEnum):
     NO_KEYS = "no_keys"
     INVALID = "invalid"
     FAILED = "failed"
+    GATE_FAILED = "gate_failed"
+    EXTRACT_FAILED = "extract_failed"
 
     @property
     def needs_attention(self) -> bool:
         return self not in (Outcome.LOADED, Outcome.SKIPPED)
 
+    @property
+    def is_failure(self) -> bool:
+        """Whether something is broken, as opposed to a source that is only behind."""
+        return self.needs_attention and self is not Outcome.STALE
+
 
 class NoUsableKeys(ValueError):
     """Rows came and none has a key, which nearly always means that the key field is misnamed."""
@@ -82,32 +88,12 @@ def ingest(
     Raises:
         NoUsableKeys: Before anything is written.
     """
-    (report,) = probe(feed, [source], interval)
-    _require_keys(report)
-    if seed is not None:
-        warehouse.landing(source).create(seed)
-    return _load(warehouse, source.last_deliveries(feed, interval), interval, report)
-
-
-def ingest_from_service(
-    warehouse: Warehouse, source: Source, service: PagedService, interval: Interval
-) -> LoadReport:
-    """As ``ingest``, straight from the paged service. No page is asked for unless it is fresh.
-
-    Raises:
-        ServiceError: If a request keeps failing, also for a source with ``soft_fail``.
-        NoUsableKeys: Before anything is written.
-    """
-    newest, new_rows = service.freshness(interval.start)
-    if newest is None or newest <= interval.start or new_rows < source.min_new_rows:
-        return LoadReport.expected(source, fresh=False)
-    feed = extract_feed(warehouse.spark, service, interval)
-    # The service has applied the interval and the filter, which may use all of its syntax.
-    everything = replace(source, where_filter=None)
-    counts = everything.deliveries(feed).agg(F.count("*"), F.count_if(KEYED)).first()
-    report = LoadReport.expected(source, True, *counts)
-    _require_keys(report)
-    return _load(warehouse, everything.last_deliveries(feed), interval, report)
+    with parsed_once(feed, [source]) as parsed:
+        (report,) = probe(parsed, [source], interval)
+        _require_keys(report)
+        if seed is not None:
+            warehouse.landing(source).create(seed)
+        return _load(warehouse, source.last_deliveries(parsed, interval), interval, report)
 
 
 def ingest_all(
@@ -120,11 +106,10 @@ def ingest_all(
     spark = warehouse.spark
     runnable = [source for source in sources if _is_runnable(source, feeds)]
 
-    def load(report: LoadReport) -> LoadReport:
+    def load(parsed: DataFrame, report: LoadReport) -> LoadReport:
         source = report.source
         try:
-            batch = source.last_deliveries(feeds[source.feed], interval)
-            return _load(warehouse, batch, interval, report)
+            return _load(warehouse, source.last_deliveries(parsed, interval), interval, report)
         except Exception:
             log.exception("%s: the load failed", source.name)
             return replace(report, outcome=Outcome.FAILED)
@@ -132,19 +117,37 @@ def ingest_all(
     def run_feed(name: str) -> list[LoadReport]:
         sharing = [source for source in runnable if source.feed == name]
         try:
-            probed = probe(feeds[name], sharing, interval)
+            with parsed_once(feeds[name], sharing) as parsed:
+                probed = probe(parsed, sharing, interval)
+                return concurrently(spark, [partial(load, parsed, report) for report in probed])
         except Exception:
             log.exception("%s: the feed could not be read", name)
             return [LoadReport(source, Outcome.FAILED) for source in sharing]
-        return concurrently(spark, [partial(load, report) for report in probed])
 
     by_feed = concurrently(spark, [partial(run_feed, name) for name in {s.feed for s in runnable}])
     ran = {report.source: report for reports in by_feed for report in reports}
     return [ran.get(source, LoadReport(source, Outcome.INVALID)) for source in sources]
 
 
-def probe(feed: DataFrame, sources: Sequence[Source], interval: Interval) -> list[LoadReport]:
-    """What a run would find for each of the sources that share a feed, from one scan of it."""
+def publish_loaded(warehouse: Warehouse, reports: Sequence[LoadReport]) -> dict[Source, str]:
+    """Make the table of each loaded source readable by name, and return those names."""
+    names = warehouse.table_names([report.source for report in reports])
+    loaded = [report.source for report in reports if report.outcome is Outcome.LOADED]
+    return {source: warehouse.publish_landing(source, names[source]) for source in loaded}
+
+
+def parsed_once(feed: DataFrame, sources: Sequence[Source]) -> AbstractContextManager[DataFrame]:
+    """Hold a feed with the fields of all its sources, so that no gate or extract parses it again.
+
+    A payload that no source would land is not held.
+    """
+    parsed = with_fields(feed, "payload", [name for s in sources for name in s.landing_fields])
+    wanted = F.greatest(F.lit(False), *[source.selects() & source.has_key() for source in sources])
+    return staged(parsed.withColumn("payload", F.when(wanted, F.col("payload"))), feed.sparkSession)
+
+
+def probe(parsed: DataFrame, sources: Sequence[Source], interval: Interval) -> list[LoadReport]:
+    """What a run would find for each of the sources that share a parsed feed, from one scan."""
     start = time_literal(interval.start)
 
     def findings(source: Source) -> Column:
@@ -157,8 +160,7 @@ def probe(feed: DataFrame, sources: Sequence[Source], interval: Interval) -> lis
             F.count_if(extracted & source.has_key()).alias("keyed"),
         )
 
-    names = [name for source in sources for name in source.gate_fields]
-    found = with_fields(feed, "payload", names).agg(*map(findings, sources)).first()
+    found = parsed.agg(*map(findings, sources)).first()
     return [LoadReport.expected(s, *values) for s, values in zip(sources, found, strict=True)]
 
 

@@ -16,18 +16,20 @@ from martflow.functions.clock import BEGINNING
 from martflow.models import activity, cross_source, daily
 from martflow.models.activity import activity_of
 from martflow.models.cross_source import Frontiers
+from martflow.models.mart_checks import cross_source_expectations
 from martflow.models.staging import stage_complaints
+from martflow.operators.checks import Expectations
 from martflow.operators.coverage import key_spine
 from martflow.operators.days import Days, distinct_days
 from martflow.operators.merge import having_keys
-from martflow.operators.reshape import stack
+from martflow.operators.reshape import labelled, stack
 from martflow.session import checkpointed, concurrently
 from martflow.sinks.journal import Journal
 from martflow.sinks.landing import Position
 from martflow.sinks.table import DatedTable, Grain
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES
-from martflow.sources.source import Source
+from martflow.sources.source import EVENT_DAY, Source
 
 
 class StoredMart(ABC):
@@ -67,6 +69,10 @@ class StoredMart(ABC):
                 self._replace_days(days)
         return days
 
+    @abstractmethod
+    def expectations(self) -> Expectations:
+        """The mart's declared checks."""
+
     @contextmanager
     def _becoming_exact(self) -> Iterator[dict[str, Position]]:
         """Take the sources' positions, and note them as reached once the block has succeeded."""
@@ -91,6 +97,9 @@ class DailyMart(StoredMart):
         super().__init__(warehouse, table, [COMPLAINTS])
         self._complaints = self._landings[COMPLAINTS]
 
+    def expectations(self) -> Expectations:
+        return Expectations(daily.KEYS, not_null=["complaint_date", "complaint_count"])
+
     def refresh_recent(self) -> None:
         """Recompute the latest stored date and all later ones, and replace those rows by key.
 
@@ -113,7 +122,8 @@ class DailyMart(StoredMart):
             touched = checkpointed(key_spine(versions, daily.KEYS))
         with self._becoming_exact():
             # Joining the complaints themselves to the keys would send a huge group to one task.
-            whole_days = self._compute(self._complaints.read(change.days))
+            days = distinct_days(touched, "complaint_date")
+            whole_days = self._compute(self._complaints.read(days))
             fresh = having_keys(whole_days, touched, daily.KEYS)
             self.table.replace_keys(fresh, daily.KEYS, touched)
         return touched
@@ -137,6 +147,9 @@ class CrossSourceMart(StoredMart):
         table = warehouse.summary(self.name, cross_source.SCHEMA, "activity_date", "year")
         super().__init__(warehouse, table, activity.SOURCES)
 
+    def expectations(self) -> Expectations:
+        return cross_source_expectations()
+
     def refresh_loaded(self) -> None:
         """Recompute the keys with a load since their source's watermark or with new coverage.
 
@@ -146,14 +159,19 @@ class CrossSourceMart(StoredMart):
         if not self.table.exists():
             self.build()
             return
-        stored, frontiers = self.read(), self._frontiers()
-        loaded = cross_source.newly_loaded(cross_source.watermarks_of(stored), "_loaded_at")
-        selected = [
-            self._activity().where(reduce(or_, loaded.values())).dropna(subset="activity_date"),
-            stored.where(cross_source.coverage_advanced(frontiers)),
-        ]
-        keys = checkpointed(key_spine(selected, activity.KEYS))
-        self.table.replace_keys(self._compute_keys(keys, frontiers), activity.KEYS)
+        stored = self.read()
+        lookups = [self._frontiers, partial(cross_source.watermarks_of, stored)]
+        frontiers, watermarks = concurrently(self.table.spark, lookups)
+        # These only spare reading the other days. Which keys change is for the refresh plan to say.
+        loaded = reduce(or_, cross_source.newly_loaded(watermarks, "_loaded_at").values())
+        records = labelled("source_name", {s.name: t.read() for s, t in self._landings.items()})
+        advanced = stored.where(cross_source.coverage_advanced(frontiers)).select("activity_date")
+        touched = advanced.union(records.where(loaded).select(EVENT_DAY))
+        days = distinct_days(touched, "activity_date") - {None}
+
+        rollup = cross_source.dated_rollup(self._activity(days))
+        rows = cross_source.refreshed(self.table.read(days), rollup, frontiers, watermarks)
+        self.table.replace_days(days, rows)
 
     def apply_and_repair(self, feeds: Mapping[Source, DataFrame]) -> DataFrame:
         """Land the feeds, then recompute the keys that their records had or have.

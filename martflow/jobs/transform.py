@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from martflow.jobs.marts import CrossSourceMart, DailyMart, StoredMart
 from martflow.models import daily, staging
-from martflow.models.mart_checks import cross_source_expectations
-from martflow.operators.checks import Expectations
+from martflow.operators.checks import REPORT_SCHEMA, Expectations
 from martflow.operators.reshape import stack
 from martflow.session import small_frame
+from martflow.sinks.journal import Journal
 from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS
@@ -20,7 +20,7 @@ from martflow.sources.source import Source
 
 log = logging.getLogger(__name__)
 
-DAILY_EXPECTATIONS = Expectations(not_null=["complaint_date", "complaint_count"])
+MART_SCHEMA = "marts"
 
 
 def landing_expectations(source: Source) -> Expectations:
@@ -29,8 +29,24 @@ def landing_expectations(source: Source) -> Expectations:
     return Expectations(unique=[source.key_column], not_null=[source.key_column, *promoted])
 
 
+def publish_staging(source: Source, landed: DataFrame) -> dict[str, Expectations]:
+    """Make a source's staging view readable by name, and return that name with its checks."""
+    view, key = staging.view_of(source), source.key_column
+    view.build(landed).createOrReplaceTempView(view.name)
+    return {view.name: Expectations([key], not_null=[key, *view.required])}
+
+
+def check_by_name(warehouse: Warehouse, checks: Mapping[str, Expectations]) -> DataFrame:
+    """One row per check of each named table or view."""
+    reports = [
+        expectations.report(warehouse.spark.table(name), name.rpartition(".")[2])
+        for name, expectations in checks.items()
+    ]
+    return stack(reports) if reports else small_frame(warehouse.spark, [], REPORT_SCHEMA)
+
+
 def build_warehouse(
-    warehouse: Warehouse, landed: Mapping[Source, DataFrame], schema: str = "marts"
+    warehouse: Warehouse, landed: Mapping[Source, DataFrame], schema: str = MART_SCHEMA
 ) -> DataFrame:
     """Publish landing tables and staging views as views and the daily mart as ``schema``'s table.
 
@@ -39,31 +55,24 @@ def build_warehouse(
     spark = warehouse.spark
     checks = {}
     for source, rows in landed.items():
-        view = staging.VIEWS[source]
         rows.createOrReplaceTempView(source.table)
-        view.build(spark.table(source.table)).createOrReplaceTempView(view.name)
         checks[source.table] = landing_expectations(source)
-        checks[view.name] = Expectations([source.key], not_null=[source.key, *view.required])
+        checks |= publish_staging(source, spark.table(source.table))
 
     mart = DailyMart(warehouse)
     mart.table.overwrite(daily.complaints_daily(spark.table(staging.VIEWS[COMPLAINTS].name)))
-    checks[warehouse.publish(mart.table, schema, mart.name)] = DAILY_EXPECTATIONS
-
-    reports = [
-        expectations.report(spark.table(name), name.rpartition(".")[2])
-        for name, expectations in checks.items()
-    ]
-    return signal_if_passed(warehouse, mart, stack(reports))
+    published = warehouse.publish(mart.table, schema, mart.name)
+    checks[published] = Expectations(not_null=mart.expectations().not_null)
+    return signal_if_passed(warehouse, mart, check_by_name(warehouse, checks))
 
 
 def check_daily_mart(warehouse: Warehouse) -> DataFrame:
     """Check the stored complaints and their mart for null keys, repeated keys and null dates."""
     landed = warehouse.landing(COMPLAINTS).records()
     mart = DailyMart(warehouse)
-    expectations = Expectations(daily.KEYS, DAILY_EXPECTATIONS.not_null)
     reports = [
         landing_expectations(COMPLAINTS).report(landed, COMPLAINTS.table),
-        expectations.report(mart.read(), mart.name),
+        mart.expectations().report(mart.read(), mart.name),
     ]
     return signal_if_passed(warehouse, mart, stack(reports))
 
@@ -71,16 +80,45 @@ def check_daily_mart(warehouse: Warehouse) -> DataFrame:
 def check_cross_source_mart(warehouse: Warehouse) -> DataFrame:
     """Check the stored cross-source mart's key, boroughs, coverage rules and signs."""
     mart = CrossSourceMart(warehouse)
-    report = cross_source_expectations().report(mart.read(), mart.name)
-    return signal_if_passed(warehouse, mart, report)
+    return signal_if_passed(warehouse, mart, mart.expectations().report(mart.read(), mart.name))
 
 
-def signal_if_passed(warehouse: Warehouse, mart: StoredMart, report: DataFrame) -> DataFrame:
-    """Run a report of one row per check, log its failures, and signal a built mart without any."""
+def publish_and_check(
+    warehouse: Warehouse, mart: StoredMart, schema: str = MART_SCHEMA
+) -> DataFrame:
+    """Publish a mart, check the table of that name, and signal the mart if it passes."""
+    name = warehouse.publish(mart.table, schema, mart.name)
+    return signal_if_passed(warehouse, mart, check_by_name(warehouse, {name: mart.expectations()}))
+
+
+def catch_up_and_check(warehouse: Warehouse, mart: StoredMart) -> DataFrame:
+    """Bring a mart up to date, check it, and signal it if it passes.
+
+    Every check is decided within one day. So if the mart passed last time, only the days that were
+    rewritten are checked; after a failed check or a stop, all are.
+    """
+    verdicts = Journal(mart.table.folder / "_verdicts")
+    passed_before = verdicts.last()
+    verdicts.append(False)
+    days = mart.catch_up()
+    rows = mart.table.read(days) if passed_before and days else mart.read()
+    report = signal_if_passed(warehouse, mart, mart.expectations().report(rows, mart.name))
+    verdicts.append(all(result.passed for result in report.collect()))
+    return report
+
+
+def run_checks(report: DataFrame) -> DataFrame:
+    """Run a report of one row per check now, and log its failures."""
     results = report.collect()
-    failed = [result for result in results if not result.passed]
-    for model, column, check, rows, failures, _ in failed:
-        log.warning("%s: %s fails %s %d times in %d rows", model, column, check, failures, rows)
-    if mart.table.exists() and not failed:
+    for model, column, check, rows, failures, passed in results:
+        if not passed:
+            log.warning("%s: %s fails %s %d times in %d rows", model, column, check, failures, rows)
+    return small_frame(report.sparkSession, results, REPORT_SCHEMA)
+
+
+def signal_if_passed(warehouse: Warehouse, mart: StoredMart, report: DataFrame) -> DataFrame:
+    """Run a report, and signal a built mart if no check fails."""
+    report = run_checks(report)
+    if mart.table.exists() and all(result.passed for result in report.collect()):
         warehouse.signals.send(Signal(mart.name))
-    return small_frame(warehouse.spark, results, report.schema.toNullable().toDDL())
+    return report

@@ -165,19 +165,29 @@ def coverage_changed(frontiers: Frontiers) -> Column:
     return reduce(or_, [now != F.col(stored) for stored, now in _flags(frontiers).items()])
 
 
-def refresh_plan(stored: DataFrame, rollup: DataFrame, frontiers: Frontiers) -> DataFrame:
+def refresh_plan(
+    stored: DataFrame, rollup: DataFrame, frontiers: Frontiers, watermarks: Watermarks | None = None
+) -> DataFrame:
     """The keys of ``rollup`` that a refresh of the ``stored`` mart must recompute, and why."""
-    changed = newly_loaded(watermarks_of(stored), "last_loaded_at")
+    changed = newly_loaded(watermarks or watermarks_of(stored), "last_loaded_at")
     reasons = [F.bool_or(test).alias(f"{source}_changed") for source, test in changed.items()]
     advanced = stored.select(*KEYS, coverage_advanced(frontiers).alias("coverage_advanced"))
     plan = rollup.groupBy(*KEYS).agg(*reasons).join(advanced, list(KEYS), "left").fillna(False)
     return plan.where(F.greatest(*plan.drop(*KEYS).columns))
 
 
-def refreshed(stored: DataFrame, rollup: DataFrame) -> DataFrame:
-    """The ``stored`` mart with the keys of its refresh plan recomputed from the current rollup."""
-    frontiers = frontiers_of(rollup)
-    plan = refresh_plan(stored, rollup, frontiers)
+def refreshed(
+    stored: DataFrame,
+    rollup: DataFrame,
+    frontiers: Frontiers | None = None,
+    watermarks: Watermarks | None = None,
+) -> DataFrame:
+    """The ``stored`` mart with the keys of its refresh plan recomputed from the current rollup.
+
+    If the two hold only some days, pass the true ``frontiers`` and ``watermarks``.
+    """
+    frontiers = frontiers or frontiers_of(rollup)
+    plan = refresh_plan(stored, rollup, frontiers, watermarks)
     fresh = having_keys(cross_source_daily(rollup, frontiers), plan, KEYS)
     return replace_by_key(stored, fresh, KEYS, plan)
 

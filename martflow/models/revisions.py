@@ -18,7 +18,7 @@ from martflow.models import daily
 from martflow.models.staging import stage_complaints, standard_borough
 from martflow.operators.days import distinct_days
 from martflow.operators.history import version_history
-from martflow.operators.merge import latest_per_key
+from martflow.operators.merge import fits_broadcast, latest_per_key
 from martflow.operators.reshape import stack
 from martflow.session import checkpointed, small_frame
 from martflow.sources.city import COMPLAINTS
@@ -28,15 +28,24 @@ from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID
 def complaint_history(landed: DataFrame, feed: DataFrame) -> DataFrame:
     """The versions of each complaint's mart key and closing time: landed first, then delivered."""
     tracked = [*daily.KEYS, "closed_at"]
-    stored = stage_complaints(landed, keep=["_loaded_at"])
-    observations = (
-        stack([stored, _staged_deliveries(feed)])
-        .withColumn("borough", standard_borough(F.col("borough")))
-        .withColumn("delivered", F.col(DELIVERY_ID).isNotNull())
-        .select("unique_key", "delivered", *ARRIVAL_ORDER, *tracked)
-    )
+
+    def observed(staged: DataFrame, *arrival: str) -> DataFrame:
+        standard = staged.withColumn("borough", standard_borough(F.col("borough")))
+        return standard.select("unique_key", *tracked, *arrival)
+
+    stored = observed(stage_complaints(landed, keep=["_loaded_at"]), "_loaded_at")
+    delivered = checkpointed(observed(_staged_deliveries(feed), *ARRIVAL_ORDER))
+    keys = delivered.select("unique_key").distinct()
+    count, key_bytes = keys.agg(F.count("*"), F.sum(F.octet_length("unique_key"))).first()
+    keys = F.broadcast(keys) if fits_broadcast(count, key_bytes or 0) else keys
+
+    # Most complaints get no delivery. Each of them is its own first version and needs no sorting.
+    unchanged = stored.join(keys, "unique_key", "anti").withColumn("version_no", F.lit(1))
+    revised = stack([stored.join(keys, "unique_key", "semi"), delivered])
+    revised = revised.withColumn("delivered", F.col(DELIVERY_ID).isNotNull())
     order = ["delivered", *ARRIVAL_ORDER]
-    return version_history(observations, "unique_key", order, "_loaded_at", tracked)
+    history = version_history(revised, "unique_key", order, "_loaded_at", tracked)
+    return stack([history, unchanged.withColumnRenamed("_loaded_at", "valid_from")])
 
 
 def frozen_history_drift(landed: DataFrame, feed: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.lenient import read_integer, read_number, read_time
+from martflow.files import safe_name
+from martflow.functions.lenient import READERS, read_integer, read_number, read_time
 from martflow.functions.payloads import field, with_fields
 from martflow.functions.text import normalize_category, trimmed_or_null
 from martflow.sources.city import BOROUGHS, COMPLAINTS, CRASHES, NOISE, TRIPS, UNKNOWN_BOROUGH
+from martflow.sources.source import Source
 
 COMPLAINT_TIMES = ("created_date", "closed_date", "due_date")
 COMPLAINT_TEXTS = ("complaint_type", "descriptor", "borough", "status", "resolution_description")
@@ -85,6 +88,14 @@ def stage_crashes(landed: DataFrame, keep: Sequence[str] = ("_loaded_at",)) -> D
     )
 
 
+def stage_configured(source: Source, landed: DataFrame) -> DataFrame:
+    """Any source's key and freshness time, and the ``columns`` that its settings list."""
+    if columns := source.columns:
+        landed = with_fields(landed, "raw", [column.field for column in columns])
+    typed = [READERS[column.type](field(column.field)).alias(column.name) for column in columns]
+    return landed.select(source.key_column, source.freshness_column, *typed)
+
+
 @dataclass(frozen=True)
 class StagingView:
     """A view's name and definition, and the columns besides its key that need a value."""
@@ -102,3 +113,10 @@ VIEWS = {
     CRASHES: StagingView("stage_crashes", stage_crashes, ("crash_date",)),
     TRIPS: StagingView("stage_trips", stage_trips, ("pickup_at",)),
 }
+
+
+def view_of(source: Source) -> StagingView:
+    """The view of a bundled source, or the one that any other's settings describe."""
+    name = safe_name(f"stage_{source.name}").replace("-", "_")
+    required = tuple(column.name for column in source.columns if column.required)
+    return VIEWS.get(source) or StagingView(name, partial(stage_configured, source), required)

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from martflow.operators.reshape import aggregate_to_rows
 
+REPORT_SCHEMA = """
+    model string, column_name string, check_name string, rows_checked bigint, failures bigint,
+    passed boolean
+"""
+
 
 def broken_rules(
     df: DataFrame, keys: Sequence[str | Column], rules: Mapping[str, Column], label: str
@@ -58,12 +63,7 @@ class Expectations:
         A failure is a row, or for ``unique`` a key that occurs more than once. A key that is null
         throughout is left to ``not_null``.
         """
-        failing = {(name, "not_null"): F.col(name).isNull() for name in self.not_null}
-        for name, values in self.accepted.items():
-            failing[name, "accepted_values"] = ~F.col(name).isin(*values)
-        for name, rule in self.rules.items():
-            failing[name, "rule"] = ~rule
-
+        failing = self._failing()
         per_key = df.groupBy(*self.unique).agg(
             F.count("*").alias("_rows"),
             *[F.count_if(fails).alias(f"_failed_{i}") for i, fails in enumerate(failing.values())],
@@ -86,6 +86,18 @@ class Expectations:
         ]
         return aggregate_to_rows(per_key, [], results)
 
+    def row_passes(self) -> Column:
+        """Whether a row, taken on its own, fails no check."""
+        return ~F.array_max(F.array(F.lit(False), *self._failing().values()))
+
+    def _failing(self) -> dict[tuple[str, str], Column]:
+        failing = {(name, "not_null"): F.col(name).isNull() for name in self.not_null}
+        for name, values in self.accepted.items():
+            failing[name, "accepted_values"] = ~F.col(name).isin(*values)
+        for name, rule in self.rules.items():
+            failing[name, "rule"] = ~rule
+        return failing
+
 
 def _total(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))

@@ -52,8 +52,17 @@ def having_ids(wide: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     Spark learns that a derived side is small only once it has begun to shuffle both. Counting
     ``wanted`` first spares the wide rows that shuffle where it can be spared.
     """
-    ids = wanted.select(column)
-    return wide.join(F.broadcast(ids) if fits_broadcast(ids.count()) else ids, column, "left_semi")
+    return wide.join(_measured_ids(wanted, column), column, "left_semi")
+
+
+def lacking_ids(wide: DataFrame, unwanted: DataFrame, column: str) -> DataFrame:
+    """The rows that ``having_ids`` leaves out."""
+    return wide.join(_measured_ids(unwanted, column), column, "left_anti")
+
+
+def _measured_ids(df: DataFrame, column: str) -> DataFrame:
+    ids = df.select(column)
+    return F.broadcast(ids) if fits_broadcast(ids.count()) else ids
 
 
 def replace_by_key(

@@ -1,7 +1,8 @@
 """Ready-made runs of every job and report over a folder of input tables.
 
 A plan is a function of ``(spark, data_dir)`` that returns a DataFrame. Inputs are never changed:
-a plan that writes tables does so in a new warehouse inside the shared checkpoint folder.
+a plan that writes tables takes a ``warehouse``, which names their folder and partition grain. By
+default that is a new one inside the shared checkpoint folder, partitioned by day.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL for the tests.
 """
@@ -19,6 +20,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 MODULES = (
     "ingest",
     "pages",
+    "service",
     "feeds",
     "staging",
     "daily",

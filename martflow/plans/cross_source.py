@@ -14,22 +14,27 @@ from martflow.models import activity, cross_source, readouts
 from martflow.models.staging import stage_crashes, stage_trips
 from martflow.operators.ranking import latest_rows
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, Inputs
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import CRASHES, TRIPS, UNKNOWN_BOROUGH
 
 
-def cross_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_source_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The three sources per day and borough, with zero, unpublished and unreported kept apart."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse()
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     mart = CrossSourceMart(warehouse)
     mart.table.overwrite(cross_source.cross_source_daily(inputs.rollup()))
     check_cross_source_mart(warehouse)
     return mart.read()
 
 
-def cross_source_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_source_daily_incremental(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored mart after loading the feeds and refreshing by each source's load watermark."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(*activity.SOURCES)
     mart = CrossSourceMart(warehouse)
     mart.refresh_loaded()
@@ -38,9 +43,11 @@ def cross_source_daily_incremental(spark: SparkSession, data_dir: str) -> DataFr
     return mart.read()
 
 
-def repair_moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_moved_keys(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored mart after a refresh that also corrects the keys that revised records left."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     mart = CrossSourceMart(inputs.warehouse_with(*activity.SOURCES))
     mart.build()
     moved = mart.apply_and_repair({source: inputs.feed(source) for source in activity.SOURCES})
@@ -49,12 +56,20 @@ def repair_moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feeds_to_cross_source_daily(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The whole job: gate and land all three sources for a range of days, then build and check."""
-    inputs = Inputs(spark, data_dir)
+    """The whole job: gate and land all three sources for a range of days, then build and check.
+
+    Raises:
+        LoadFailed: If a source could not be loaded, once the others have been.
+    """
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(*activity.SOURCES)
-    load_cross_source_daily(warehouse, inputs.feeds(activity.SOURCES), first, last)
+    load_cross_source_daily(warehouse, inputs.feeds(activity.SOURCES), first, last).require_loads()
     return cross_source.for_readers(CrossSourceMart(warehouse).read())
 
 

@@ -73,6 +73,11 @@ def _mart(records: str, covered=_within_frontier) -> str:
     """
 
 
+def mart_of(complaints: str, crashes: str, noise: str) -> str:
+    records = _records(complaints, crashes, noise)
+    return f"WITH records AS MATERIALIZED ({records}) {_mart('records')}"
+
+
 _TABLES = ("landed_complaints", "landed_crashes", "landed_noise")
 
 # Opens a statement with the landed records, their stored mart and that mart as readers see it.

@@ -18,20 +18,25 @@ from martflow.operators.ranking import latest_days, latest_rows
 from martflow.operators.reshape import stack
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, PERIOD, Inputs
 from martflow.session import checkpointed
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS
 
 
-def complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per day, borough and type: complaints, their time to close, and the share closed late."""
-    inputs = Inputs(spark, data_dir)
-    mart = DailyMart(inputs.empty_warehouse(COMPLAINTS.table))
+    inputs = Inputs(spark, data_dir, warehouse)
+    mart = DailyMart(inputs.warehouse_with())
     mart.table.overwrite(daily.complaints_daily(inputs.complaints()))
     return mart.read()
 
 
-def complaints_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_daily_incremental(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored mart after loading the feed and recomputing only from its latest date on."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(COMPLAINTS)
     mart = DailyMart(warehouse)
     mart.refresh_recent()
@@ -40,18 +45,22 @@ def complaints_daily_incremental(spark: SparkSession, data_dir: str) -> DataFram
     return mart.read()
 
 
-def complaints_daily_change_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_daily_change_refresh(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored mart after loading the feed and recomputing the keys it touched, however old."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     mart = DailyMart(inputs.warehouse_with(COMPLAINTS))
     mart.build()
     touched = mart.apply_and_refresh(inputs.feed(COMPLAINTS)).withColumn("refreshed", F.lit(True))
     return join_on_keys(mart.read(), touched, daily.KEYS, "left").fillna(False, ["refreshed"])
 
 
-def overwrite_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_date_partitions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Refresh a mart stored by date by replacing whole dates, and say what became of each."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(COMPLAINTS)
     mart = DailyMart(warehouse, grain="day")
     mart.build()
@@ -75,11 +84,14 @@ def overwrite_date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_complaints_daily(
-    spark: SparkSession, data_dir: str, interval: Interval = PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = PERIOD,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """A cold start: from the JSON feed and an empty warehouse to the stored and checked mart."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse(COMPLAINTS.feed)
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     load_complaints_daily(warehouse, inputs.feed(COMPLAINTS), interval)
     return DailyMart(warehouse).read()
 
@@ -96,11 +108,13 @@ def frozen_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.frozen_history_drift(inputs.landed(COMPLAINTS), inputs.feed(COMPLAINTS))
 
 
-def complaint_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_version_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """A stored history of each complaint's mart key and closing time, which upserts would erase."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     history = revisions.complaint_history(inputs.landed(COMPLAINTS), inputs.feed(COMPLAINTS))
-    warehouse = inputs.empty_warehouse(COMPLAINTS.table, COMPLAINTS.feed)
+    warehouse = inputs.warehouse_with()
     table = warehouse.table("complaint_history", history.schema.toDDL(), "complaint_date")
     table.overwrite(history)
     return table.read()

@@ -15,6 +15,7 @@ from martflow.operators.intervals import Interval
 from martflow.operators.reshape import labelled, stack
 from martflow.plans.inputs import FIRST_DAY, Inputs
 from martflow.session import concurrently
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, FEED_OWNERS
 from martflow.sources.source_list import sources_from_table
 
@@ -55,10 +56,12 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("feed_table", repeats)
 
 
-def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feeds(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Split every feed into accepted and rejected deliveries, and return the stored quarantine."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse()
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     results = concurrently(
         spark, [partial(validate_feed, warehouse, s, inputs.feed(s)) for s in FEED_OWNERS]
     )

@@ -8,20 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.jobs.backfill import Backfill, backfill
-from martflow.jobs.ingest import ingest, ingest_all
+from martflow.jobs.end_to_end import load_and_stage
+from martflow.jobs.ingest import Outcome, ingest, ingest_all, parsed_once, publish_loaded
 from martflow.jobs.ledger import LedgeredLoad
 from martflow.jobs.routing import split_by_field
+from martflow.models.staging import view_of
+from martflow.operators.checks import Expectations
 from martflow.operators.intervals import Interval, gaps
+from martflow.operators.reshape import stack
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, PERIOD, Inputs
-from martflow.session import new_workspace, small_frame
+from martflow.session import checkpointed, new_workspace, small_frame
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE, TRIPS
 from martflow.sources.source import DELIVERY_ID, EVENT_DAY, Source
 from martflow.sources.source_list import sources_from_table
 
 
-def complaint_ingest(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
+def _staged_as(event_time: str, category: str, quantity: str, amount: str | None = None) -> dict:
+    columns = {
+        "event_at": {"field": event_time, "type": "time"},
+        "event_date": {"field": event_time, "type": "date", "required": True},
+        "category": {"field": category, "type": "text", "required": True},
+        "quantity": {"field": quantity, "type": "integer"},
+    }
+    if amount:
+        columns["amount"] = {"field": amount, "type": "number"}
+    return {"columns": columns}
+
+
+# The staging settings of the listed sources, by the feed that they read.
+STAGING_SETTINGS = {
+    "complaint_feed": _staged_as("created_date", "agency", "triage_level"),
+    "crash_feed": _staged_as("crash_date", "cause", "number_of_persons_injured"),
+    "trip_feed": _staged_as(
+        "tpep_pickup_datetime", "pickup_zone", "passenger_count", amount="total_amount"
+    ),
+}
+
+
+def complaint_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = PERIOD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The typed complaint table after one gated run over an interval of update times."""
-    return _table_after_ingest(Inputs(spark, data_dir), COMPLAINTS, interval)
+    return _table_after_ingest(Inputs(spark, data_dir, warehouse), COMPLAINTS, interval)
 
 
 def noise_extract(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
@@ -30,31 +62,52 @@ def noise_extract(spark: SparkSession, data_dir: str, interval: Interval = PERIO
     return landed.drop(DELIVERY_ID, EVENT_DAY)
 
 
-def noise_ingest(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
+def noise_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = PERIOD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The noise table after one gated run that takes the noise out of the complaint feed."""
-    return _table_after_ingest(Inputs(spark, data_dir), NOISE, interval)
+    return _table_after_ingest(Inputs(spark, data_dir, warehouse), NOISE, interval)
 
 
-def trip_ingest(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
+def trip_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = PERIOD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The trip table after one gated run over an interval of pickup times."""
-    return _table_after_ingest(Inputs(spark, data_dir), TRIPS, interval)
+    return _table_after_ingest(Inputs(spark, data_dir, warehouse), TRIPS, interval)
 
 
 def crash_ingest(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The crash table after one run per day, of which the unpublished days are skipped."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse(CRASHES.table, CRASHES.feed)
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     backfill(warehouse, CRASHES, inputs.feed(CRASHES), first, last, seed=inputs.landed(CRASHES))
     return warehouse.landing(CRASHES).records()
 
 
-def configured_ingest(spark: SparkSession, data_dir: str, interval: Interval = PERIOD) -> DataFrame:
-    """Run every configured source into an empty table of its own, and say how each run ended."""
-    inputs = Inputs(spark, data_dir)
-    feeds = inputs.feeds()
+def configured_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = PERIOD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Run every configured source into a named table of its own, and say how each run ended."""
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     sources = sources_from_table(inputs.table("source_configs"))
+    reports = ingest_all(warehouse, sources, inputs.feeds(), interval)
+    publish_loaded(warehouse, reports)
     rows = [
         (
             report.source.name,
@@ -64,7 +117,7 @@ def configured_ingest(spark: SparkSession, data_dir: str, interval: Interval = P
             report.rows_keyed,
             report.rows_merged,
         )
-        for report in ingest_all(inputs.empty_warehouse(*feeds), sources, feeds, interval)
+        for report in reports
     ]
     schema = """
         source_name string, target_table string, outcome string, rows_extracted bigint,
@@ -73,29 +126,63 @@ def configured_ingest(spark: SparkSession, data_dir: str, interval: Interval = P
     return small_frame(spark, rows, schema)
 
 
+def configured_staging(
+    spark: SparkSession,
+    data_dir: str,
+    interval: Interval = PERIOD,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Take every listed source to a named, typed and checked view by settings alone; all views."""
+    inputs = Inputs(spark, data_dir, warehouse)
+    sources = sources_from_table(inputs.table("source_configs"), STAGING_SETTINGS)
+    job = load_and_stage(inputs.warehouse_with(), sources, inputs.feeds(), interval)
+    schema = """
+        source_name string, record_key string, freshness_at timestamp_ntz, event_at timestamp_ntz,
+        event_date date, category string, quantity int, amount double, passed boolean
+    """
+    views = [small_frame(spark, [], schema)]
+    for source in (load.source for load in job.loads if load.outcome is Outcome.LOADED):
+        view = view_of(source)
+        passed = Expectations(not_null=view.required).row_passes()
+        rows = spark.table(view.name).withColumnRenamed(source.key_column, "record_key")
+        views.append(rows.withColumns({"source_name": F.lit(source.name), "passed": passed}))
+    # A later run may point the same names elsewhere, so the views are read now.
+    return checkpointed(stack(views))
+
+
 def complaint_backfill(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Backfill the complaint table day by day, and say what each day did to its keys."""
-    report = _backfill_report(Inputs(spark, data_dir), COMPLAINTS, first, last)
+    report = _backfill_report(Inputs(spark, data_dir, warehouse), COMPLAINTS, first, last)
     day = F.col("interval_start").cast("date").alias("interval_date")
     return report.select(day, "*").drop("interval_start", "outcome")
 
 
 def trip_backfill(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Backfill the trip table hour by hour, and say how each hour ended and what it did."""
-    return _backfill_report(Inputs(spark, data_dir), TRIPS, first, last)
+    return _backfill_report(Inputs(spark, data_dir, warehouse), TRIPS, first, last)
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """A restart drill: the ledger of a crash load that is stopped at its most awkward moment.
 
     The first start writes half of the pulls to the table and ends before recording any of them.
     The second knows only what is stored.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse, feed = inputs.warehouse_with(CRASHES), inputs.feed(CRASHES)
 
     stopped = LedgeredLoad(warehouse, CRASHES, feed)
@@ -125,14 +212,15 @@ def split_by_complaint_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_after_ingest(inputs: Inputs, source: Source, interval: Interval) -> DataFrame:
-    warehouse = inputs.empty_warehouse(source.table, source.feed)
+    warehouse = inputs.warehouse_with()
     ingest(warehouse, source, inputs.feed(source), interval, seed=inputs.landed(source))
     return warehouse.landing(source).records()
 
 
 def _backfill_report(inputs: Inputs, source: Source, first: date, last: date) -> DataFrame:
     warehouse = inputs.warehouse_with(source)
-    planned = Backfill.plan(source, inputs.feed(source), first, last)
-    report = planned.report(warehouse.landing(source).read())
-    planned.load(warehouse)
+    with parsed_once(inputs.feed(source), [source]) as parsed:
+        planned = Backfill.plan(source, parsed, first, last)
+        report = planned.report(warehouse.landing(source).read())
+        planned.load(warehouse)
     return report

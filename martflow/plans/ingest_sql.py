@@ -10,6 +10,8 @@ from martflow.plans.common_sql import (
     applied,
     field,
     first_filled_time,
+    integer,
+    number,
     time,
     union_all,
     whole,
@@ -45,7 +47,10 @@ CRASH_INGEST = f"SELECT * FROM {applied('landed_crashes', _PUBLISHED_CRASH_DAY,
 
 _ALL_FEEDS = union_all(
     *[
-        f"SELECT '{feed}' AS feed_table, {whole('payload')} AS doc FROM {feed}"
+        f"""
+        SELECT '{feed}' AS feed_table, delivery_id, fetched_at, {whole("payload")} AS doc
+        FROM {feed}
+        """
         for feed, _, _ in FEEDS
     ]
 )
@@ -64,7 +69,7 @@ CONFIGURED_DELIVERIES = f"""
 
 _TEST = "([A-Za-z0-9_]+)=''([^'']*)''"
 
-CONFIGURED_INGEST = f"""
+_CONFIGURED_RUNS = f"""
     WITH judged AS (
         SELECT *, json_extract_string(doc, '/' || primary_key) AS record_key,
             freshness >= {START} AND freshness < {END} AND (
@@ -92,12 +97,45 @@ CONFIGURED_INGEST = f"""
             CAST(outcome IN ('no_keys', 'loaded') AS BIGINT) AS ran
         FROM judged GROUP BY source_name, asset_uri, feed_table, where_filter, soft_fail
     )
+"""
+
+CONFIGURED_INGEST = f"""
+    {_CONFIGURED_RUNS}
     SELECT source_name, target_table, outcome, ran * taken AS rows_extracted,
         ran * keyed AS rows_keyed, ran * kept AS rows_stored
     FROM runs
 """
 
 
+def _by_feed(*names: str) -> str:
+    cases = (
+        f"WHEN '{feed}' THEN {field(name, 'doc')}"
+        for (feed, _, _), name in zip(FEEDS, names, strict=True)
+        if name
+    )
+    return f"CASE feed_table {' '.join(cases)} END"
+
+
+CONFIGURED_STAGING = f"""
+    {_CONFIGURED_RUNS}, texts AS (
+        SELECT source_name, record_key, freshness,
+            {_by_feed("created_date", "crash_date", "tpep_pickup_datetime")} AS moment,
+            {_by_feed("agency", "cause", "pickup_zone")} AS category,
+            {_by_feed("triage_level", "number_of_persons_injured", "passenger_count")} AS counted,
+            {_by_feed("", "", "total_amount")} AS paid
+        FROM judged JOIN runs USING (source_name)
+        WHERE outcome = 'loaded' AND extracted AND record_key IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY source_name, record_key ORDER BY fetched_at DESC, delivery_id DESC
+        ) = 1
+    )
+    SELECT source_name, record_key, freshness AS freshness_at, {time("moment")} AS event_at,
+        CAST(event_at AS DATE) AS event_date, category, {integer("counted")} AS quantity,
+        {number("paid")} AS amount, event_date IS NOT NULL AND category IS NOT NULL AS passed
+    FROM texts
+"""
+
+
 def _backfill(table: str, feed: str, key: str, freshness: str, step: str) -> str:
     return f"""
         WITH deliveries AS (SELECT {key} AS k, {freshness} AS freshness FROM {feed}),

@@ -9,15 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.files import Folder
 from martflow.models import activity, cross_source
 from martflow.models.staging import stage_complaints
 from martflow.operators.intervals import Interval
 from martflow.session import concurrently, new_workspace
-from martflow.sinks.warehouse import Warehouse, grain_for
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, FEED_OWNERS
 from martflow.sources.source import Source
-from martflow.sources.tables import file_name, read_table
+from martflow.sources.tables import read_table
 
 # The days that plans load and report on unless they are told otherwise.
 FIRST_DAY = date(2026, 5, 1)
@@ -27,10 +26,11 @@ PERIOD = Interval.of_days(FIRST_DAY, LAST_DAY)
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``, and the models over them that several plans start from."""
+    """The tables in ``data_dir``, the models that several plans start from, and where to write."""
 
     spark: SparkSession
     data_dir: str
+    warehouse: Warehouse | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -69,15 +69,9 @@ class Inputs:
     def cross_source_mart(self) -> DataFrame:
         return cross_source.for_readers(cross_source.cross_source_daily(self.rollup()))
 
-    def empty_warehouse(self, *tables: str) -> Warehouse:
-        """A new warehouse, partitioned to suit the size of the input ``tables`` it will hold."""
-        folder = Folder(self.spark, str(self.data_dir))
-        size = sum(folder.size_in_bytes(file_name(name)) for name in set(tables))
-        return Warehouse(new_workspace(self.spark), grain_for(size))
-
     def warehouse_with(self, *sources: Source) -> Warehouse:
-        """A new warehouse whose landing tables start as copies of the sources' landed inputs."""
-        warehouse = self.empty_warehouse(*[name for s in sources for name in (s.table, s.feed)])
+        """The given warehouse or a new one, where absent tables start as the landed inputs."""
+        warehouse = self.warehouse or Warehouse(new_workspace(self.spark))
         copies = [partial(warehouse.landing(s).create, self.landed(s)) for s in sources]
         concurrently(self.spark, copies)
         return warehouse

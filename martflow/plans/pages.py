@@ -10,52 +10,16 @@ from martflow.functions.payloads import field, with_fields
 from martflow.jobs.routing import load_page_files
 from martflow.plans.inputs import Inputs
 from martflow.session import new_workspace
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS
 from martflow.sources.pages import PagedExtracts, save_page_files
-from martflow.sources.service import download_pages, extracts_of, service_for
 
 log = logging.getLogger(__name__)
 
 
 def paged_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every extract that reached a short page. Failed ones are reported instead."""
-    return _complaint_records(spark, Inputs(spark, data_dir).table("api_pages"))
-
-
-def live_api_extract(
-    spark: SparkSession, data_dir: str, url: str | None = None, token: str | None = None
-) -> DataFrame:
-    """Run the saved extracts again through the paging client, with its retries.
-
-    The pages are asked of the service at ``url``. Without one, the saved answers stand in for it.
-    """
-    saved = Inputs(spark, data_dir).table("api_pages")
-    if url:
-        responses = download_pages(service_for(COMPLAINTS, url, token=token), extracts_of(saved))
-    else:
-        every_core = spark.sparkContext.defaultParallelism
-        offline = service_for(COMPLAINTS, "https://offline.invalid", connections=every_core)
-        responses = download_pages(offline, extracts_of(saved), recording=saved)
-    return _complaint_records(spark, responses)
-
-
-def page_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the successful pages as files, and rebuild the typed complaint table from those."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse("api_pages")
-    archive = warehouse.folder / "pages"
-    save_page_files(inputs.table("api_pages"), archive)
-    load_page_files(warehouse, COMPLAINTS, archive)
-    return warehouse.landing(COMPLAINTS).records()
-
-
-def paging_audit(spark: SparkSession, data_dir: str, page_cap: int = 50) -> DataFrame:
-    """Per extract: how it ended, records against keys, and whether a page cap would have cut it."""
-    return PagedExtracts(Inputs(spark, data_dir).table("api_pages")).audit(COMPLAINTS, page_cap)
-
-
-def _complaint_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
-    extracts = PagedExtracts(responses)
+    extracts = PagedExtracts(Inputs(spark, data_dir).table("api_pages"))
     if failed := extracts.failures().count():
         report = new_workspace(spark) / "failed_extracts"
         extracts.failures().write.json(report.path)
@@ -71,3 +35,20 @@ def _complaint_records(spark: SparkSession, responses: DataFrame) -> DataFrame:
         COMPLAINTS.freshness().alias("updated_at"),
         "payload",
     )
+
+
+def page_files_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Archive the successful pages as files, and rebuild the typed complaint table from those."""
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
+    archive = warehouse.folder / "pages"
+    save_page_files(inputs.table("api_pages"), archive)
+    load_page_files(warehouse, COMPLAINTS, archive)
+    return warehouse.landing(COMPLAINTS).records()
+
+
+def paging_audit(spark: SparkSession, data_dir: str, page_cap: int = 50) -> DataFrame:
+    """Per extract: how it ended, records against keys, and whether a page cap would have cut it."""
+    return PagedExtracts(Inputs(spark, data_dir).table("api_pages")).audit(COMPLAINTS, page_cap)

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.jobs import end_to_end
 from martflow.jobs.marts import CrossSourceMart, DailyMart
-from martflow.jobs.transform import build_warehouse
+from martflow.jobs.transform import MART_SCHEMA, build_warehouse
 from martflow.models import activity, cross_source, daily, landed_audits, mart_checks
 from martflow.operators.checks import orphans
 from martflow.operators.diff import snapshot_diff
 from martflow.operators.reshape import labelled, stack
 from martflow.plans.inputs import Inputs
 from martflow.session import concurrently
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE, SOURCES, TRIPS
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = MART_SCHEMA,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """Publish the staging views and the daily mart by name, and report every declared check."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     landed = {source: inputs.landed(source) for source in (COMPLAINTS, NOISE, TRIPS)}
-    schema = f"marts_{uuid.uuid4().hex}"
-    return build_warehouse(inputs.empty_warehouse(COMPLAINTS.table), landed, schema)
+    return build_warehouse(inputs.warehouse_with(), landed, schema)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +109,11 @@ def mart_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_diff(before, after, ignore=cross_source.BOOKKEEPING)
 
 
-def rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_check(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load and refresh a stored warehouse twice, and count the rows that the second run changed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(*activity.SOURCES)
     concurrently(spark, [DailyMart(warehouse).build, CrossSourceMart(warehouse).build])
     return end_to_end.rerun_check(warehouse, inputs.feeds(activity.SOURCES))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martflow.jobs.marts import CrossSourceMart, DailyMart
+from martflow.jobs.end_to_end import refresh_on_signal
+from martflow.jobs.ingest import apply_feed
+from martflow.jobs.marts import CrossSourceMart, DailyMart, StoredMart
+from martflow.jobs.transform import MART_SCHEMA
 from martflow.models import activity, cross_source
 from martflow.operators.reshape import labelled
 from martflow.plans.inputs import Inputs
-from martflow.session import concurrently
+from martflow.session import checkpointed, concurrently
+from martflow.sinks.signals import Signal
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES, FEED_OWNERS, NOISE, TRIPS
 from martflow.streaming import landing
@@ -18,9 +24,11 @@ from martflow.streaming.monitors import AlertDigest, ArrivalMonitor
 from martflow.streaming.replay import StartJobs, replay
 
 
-def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_complaint_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The typed complaint table after the feed has been streamed into it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(COMPLAINTS)
     _replay_feeds(
         warehouse,
@@ -30,9 +38,11 @@ def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.landing(COMPLAINTS).records()
 
 
-def stream_envelope_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_envelope_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The noise, crash and trip tables after each has followed its feed in a stream of its own."""
-    inputs, sources = Inputs(spark, data_dir), (NOISE, CRASHES, TRIPS)
+    inputs, sources = Inputs(spark, data_dir, warehouse), (NOISE, CRASHES, TRIPS)
     warehouse = inputs.warehouse_with(*sources)
     _replay_feeds(
         warehouse,
@@ -46,10 +56,12 @@ def stream_envelope_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("source_name", tables)
 
 
-def stream_complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_complaints_daily(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The daily mart as kept from a stream of new and revised complaints, starting from nothing."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse(COMPLAINTS.feed)
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     _replay_feeds(
         warehouse,
         inputs.feeds([COMPLAINTS]),
@@ -58,9 +70,11 @@ def stream_complaints_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return DailyMart(warehouse).read()
 
 
-def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refresh_marts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The cross-source mart as kept by a stream that refreshes both marts when any source lands."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse)
     warehouse = inputs.warehouse_with(*activity.SOURCES)
     mart = CrossSourceMart(warehouse)
     concurrently(spark, [DailyMart(warehouse).build, mart.build])
@@ -72,10 +86,42 @@ def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_source.for_readers(mart.read())
 
 
-def stream_dedup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_driven_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = MART_SCHEMA,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Both marts, with their checks, after each of three loads has signalled and refreshed them."""
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with(*activity.SOURCES)
+    marts = (DailyMart(warehouse), CrossSourceMart(warehouse))
+    concurrently(spark, [mart.build for mart in marts])
+
+    def state(mart: StoredMart, ready: bool) -> DataFrame:
+        verdicts = {"row_passed": mart.expectations().row_passes(), "mart_ready": F.lit(ready)}
+        rows = cross_source.for_readers(mart.read()).withColumns(verdicts)
+        return rows.withColumnRenamed(mart.table.day_column, "mart_date")
+
+    states, sent = {}, Counter()
+    for source in (CRASHES, NOISE, COMPLAINTS):
+        merged = apply_feed(warehouse, source, inputs.feed(source))
+        warehouse.signals.send(Signal(source.asset, row_count=merged))
+        before = sent or warehouse.signals.counts()
+        refresh_on_signal(warehouse, schema).awaitTermination()
+        sent = warehouse.signals.counts()
+        both = {mart.name: state(mart, sent[mart.name] > before[mart.name]) for mart in marts}
+        states[source.name] = checkpointed(labelled("mart", both))
+    rows, verdicts = labelled("signal_source", states), ["row_passed", "mart_ready"]
+    return rows.select(*rows.drop(*verdicts).columns, *verdicts)
+
+
+def stream_dedup_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """One alert per job and window, as kept from a stream of task attempts."""
-    inputs, log = Inputs(spark, data_dir), "task_attempts"
-    warehouse = inputs.empty_warehouse(log)
+    inputs, log = Inputs(spark, data_dir, warehouse), "task_attempts"
+    warehouse = inputs.warehouse_with()
     digest = AlertDigest(warehouse)
     replay(
         warehouse.folder / "inbox",
@@ -86,10 +132,12 @@ def stream_dedup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest.read()
 
 
-def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_monitor(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Which event days each feed has delivered and when, as kept from the three streams."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.empty_warehouse(*[source.feed for source in FEED_OWNERS])
+    inputs = Inputs(spark, data_dir, warehouse)
+    warehouse = inputs.warehouse_with()
     monitor = ArrivalMonitor(warehouse)
     _replay_feeds(
         warehouse,

@@ -1,7 +1,15 @@
 """Where the streaming plans end up, stated as batch queries in DuckDB's SQL."""
 
-from martflow.plans.common_sql import DELIVERIES, WATERMARKS, applied, union_all, winners
-from martflow.plans.cross_source_sql import WITH_LOAD
+from martflow.plans.common_sql import (
+    DELIVERIES,
+    FLOOR,
+    WATERMARKS,
+    applied,
+    same,
+    union_all,
+    winners,
+)
+from martflow.plans.cross_source_sql import WITH_LOAD, mart_of
 from martflow.plans.daily_sql import daily_mart
 from martflow.plans.feeds_sql import FEED_ROWS
 from martflow.plans.run_logs_sql import DEDUP_ALERTS
@@ -23,6 +31,65 @@ STREAM_COMPLAINTS_DAILY = daily_mart(f"({winners('landed_complaints')})")
 
 STREAM_REFRESH_MARTS = f"{WITH_LOAD} SELECT * EXCLUDE ({WATERMARKS}) FROM rebuilt"
 
+_LOADS = ("crashes", "noise", "complaints")
+
+
+def _refreshed_after(step: int) -> str:
+    """Both marts once so many loads have signalled, from both as they were one signal earlier."""
+    complaints, crashes, noise = (
+        applied(f"landed_{name}") if name in _LOADS[:step] else f"landed_{name}"
+        for name in ("complaints", "crashes", "noise")
+    )
+    daily, joined = daily_mart(complaints), mart_of(complaints, crashes, noise)
+    if step:
+        old_daily, old_joined = f"daily_{step - 1}", f"joined_{step - 1}"
+        daily = f"""
+            WITH recent AS (
+                SELECT * FROM ({daily}) WHERE complaint_date >= (
+                    SELECT coalesce(max(complaint_date), {FLOOR}) FROM {old_daily}
+                )
+            )
+            SELECT * FROM recent UNION ALL SELECT * FROM {old_daily} ANTI JOIN recent
+                ON {same(old_daily, "recent", "complaint_date, borough, complaint_type")}
+        """
+        loaded = " OR ".join(
+            f"f.{mark} >= (SELECT coalesce(max({mark}), {FLOOR}) FROM {old_joined})"
+            for mark in WATERMARKS.split(", ")
+        )
+        joined = f"""
+            WITH chosen AS MATERIALIZED (
+                SELECT f.* FROM ({joined}) f LEFT JOIN {old_joined} s USING (activity_date, borough)
+                WHERE {loaded}
+                    OR f.c311_covered > s.c311_covered OR f.crashes_covered > s.crashes_covered
+            )
+            SELECT * FROM chosen
+            UNION ALL SELECT * FROM {old_joined} ANTI JOIN chosen USING (activity_date, borough)
+        """
+    return f"daily_{step} AS MATERIALIZED ({daily}), joined_{step} AS MATERIALIZED ({joined})"
+
+
+def _rows_after(step: int, load: str) -> str:
+    return f"""
+        SELECT '{load}' AS signal_source, 'complaints_daily' AS mart,
+            * RENAME (complaint_date AS mart_date)
+        FROM daily_{step}
+        UNION ALL BY NAME
+        SELECT '{load}' AS signal_source, 'cross_source_daily' AS mart,
+            * EXCLUDE ({WATERMARKS}) RENAME (activity_date AS mart_date)
+        FROM joined_{step}
+    """
+
+
+# Of the cross-source mart's rules, one that is built as here can break only that on signs.
+SIGNAL_DRIVEN_REFRESH = f"""
+    WITH {", ".join(map(_refreshed_after, range(len(_LOADS) + 1)))}
+    SELECT *, bool_and(row_passed) OVER (PARTITION BY signal_source, mart) AS mart_ready FROM (
+        SELECT *,
+            mart_date IS NOT NULL AND least(0, persons_injured, persons_killed) = 0 AS row_passed
+        FROM ({union_all(*[_rows_after(step, load) for step, load in enumerate(_LOADS, 1)])})
+    )
+"""
+
 STREAM_DEDUP_ALERTS = DEDUP_ALERTS
 
 STREAM_ARRIVAL_MONITOR = f"""

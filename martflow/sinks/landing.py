@@ -1,79 +1,132 @@
-"""Landing tables: one row per key, upserted by rewriting only the event days that change."""
+"""Landing tables: one row per key, upserted at the cost of the batch alone."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
-from typing import NamedTuple
+from datetime import date, datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.files import Folder
+from martflow.functions.clock import time_literal
 from martflow.functions.lenient import read_day
 from martflow.functions.payloads import field, with_fields
-from martflow.operators.merge import fits_broadcast, upsert_by_key
-from martflow.operators.reshape import stack
-from martflow.session import staged
+from martflow.operators.days import Days, distinct_days, on_days
+from martflow.operators.merge import fits_broadcast
 from martflow.sinks.journal import Journal
 from martflow.sinks.table import DatedTable, Grain
 from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, EVENT_DAY, Source
 
+Note = dict[str, Any]
 
-class Position(NamedTuple):
-    """A moment in the life of a landing table.
+# The number of the batch that a row came in. Compacted rows count as batch -1.
+_BATCH = "_batch"
+
+
+class UnfinishedCompaction(RuntimeError):
+    """Partitions are being swapped, or a stop interrupted that. The next write finishes it."""
 
-    Attributes:
-        table_id: The table's identity.
-        noted: The number of notes on its changes.
-        settled: How many of those belong to upserts that are over.
-    """
+
+class Position(NamedTuple):
+    """A moment in the life of a landing table: its identity, and the number of notes on changes."""
 
     table_id: str | None
     noted: int
-    settled: int
 
 
 @dataclass(frozen=True)
 class Change:
-    """An upsert that is about to be written.
+    """An upsert that is about to take effect.
 
     Attributes:
-        old_rows: The stored rows of the batch's keys.
+        table: The table, still without the change.
         new_rows: The batch.
-        days: The event days of both.
         row_count: The number of rows, and so of keys, in the batch.
     """
 
-    old_rows: DataFrame
+    table: LandingTable
     new_rows: DataFrame
-    days: set[date | None]
     row_count: int
 
+    @property
+    def old_rows(self) -> DataFrame:
+        """The stored rows of the batch's keys."""
+        key = self.table.source.key_column
+        return self.table.read().join(self.new_rows.select(key), key, "semi")
+
 
-class LandingTable(DatedTable):
-    """A source's landed records, partitioned by the day of the event.
+class LandingTable:
+    """A source's landed records: a table partitioned by event day, and the batches upserted since.
 
-    Every upsert first notes the days it will touch, and adds an empty note when it is done. Marts
-    follow those notes, and so also learn of the day that a revised record has left, even if the
-    upsert stopped halfway or is still running.
+    An upsert writes its batch as plain Parquet and then notes it, so it happens wholly or not at
+    all, and it neither reads nor rewrites what is stored. Readers drop the rows whose key came
+    again in a later batch. ``compact`` folds the batches into the partitions when the caller sees
+    fit.
     """
 
     def __init__(self, folder: Folder, source: Source, grain: Grain) -> None:
-        schema = f"{source.schema}, {DELIVERY_ID} bigint, {EVENT_DAY} date"
-        super().__init__(folder, schema, EVENT_DAY, grain)
+        self.folder = folder
         self.source = source
+        self.spark = folder.spark
+        schema = f"{source.schema}, {DELIVERY_ID} bigint, {EVENT_DAY} date"
+        self.compacted = DatedTable(folder, schema, EVENT_DAY, grain)
         self._changes = Journal(folder / "_changes")
 
+    def exists(self) -> bool:
+        return self.compacted.exists()
+
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Create the table, empty or from ``rows`` that were landed elsewhere, unless it exists."""
+        self.compacted.create(None if rows is None else self._with_bookkeeping(rows))
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The current row of every key, or of those whose event lies on the given days."""
+        pending, stored = self._pending(), self.compacted.read(days)
+        if not pending:
+            return stored
+        recent = self._rows_of(pending)
+        if days is not None:
+            recent = recent.where(on_days(EVENT_DAY, days))
+        rows = stored.withColumn(_BATCH, F.lit(-1)).unionByName(recent)
+        return self._not_superseded(rows, pending)
+
+    def read_since(self, first: date) -> DataFrame:
+        """The current rows dated ``first`` or later."""
+        return self.read({day for day in self._days() if day >= first})
+
     def records(self) -> DataFrame:
         """The table without its bookkeeping columns."""
         return self.read().drop(DELIVERY_ID, EVENT_DAY)
 
-    def create(self, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or from ``rows`` that were landed elsewhere, unless it exists."""
-        super().create(None if rows is None else self._with_bookkeeping(rows))
+    def records_sql(self, compacted_table: str) -> str:
+        """``records`` as a query that a catalog can keep, given the name of the compacted part."""
+        key, pending = self.source.key_column, self._pending()
+        columns = ", ".join(f"`{name}`" for name in self.compacted.columns[:-2])
+        if not pending:
+            return f"SELECT {columns} FROM {compacted_table}"
+        folders = self._part("{" + ",".join(note["batch"] for note in pending) + "}")
+        batches = f"parquet.`{folders.path.replace('`', '``')}`"
+        return f"""
+            SELECT {columns} FROM (
+                SELECT {columns}, -1 AS {_BATCH} FROM {compacted_table}
+                UNION ALL SELECT {columns}, {_BATCH} FROM {batches}
+            ) AS kept ANTI JOIN {batches} AS later
+                ON kept.`{key}` = later.`{key}` AND kept.{_BATCH} < later.{_BATCH}
+        """
+
+    def latest_day(self) -> date | None:
+        """The greatest event day, looked for in ever longer stretches from the end."""
+        days, count = sorted(self._days()), 8
+        while days:
+            if latest := self.read(days[-count:]).agg(F.max(EVENT_DAY)).first()[0]:
+                return latest
+            days, count = days[:-count], 8 * count
+        return None
 
     def upsert(self, batch: DataFrame, *, any_order: bool = False) -> int:
         """Insert or replace the rows of ``batch``, which has one per key, and return their number.
@@ -83,48 +136,141 @@ class LandingTable(DatedTable):
         An absent table is created straight from the batch.
         """
         if not self.exists():
-            self.overwrite(batch)
-            return self.read().count()
+            self.compacted.overwrite(batch)
+            return self.compacted.read().count()
         with self.upserting(batch, any_order=any_order) as change:
             return change.row_count
 
     @contextmanager
     def upserting(self, batch: DataFrame, *, any_order: bool = False) -> Iterator[Change]:
-        """As ``upsert``, but the change can be read in the block and is written when that ends."""
-        key = self.source.key_column
-        with staged(batch.select(*self.columns), self.spark) as new_rows:
-            # A revision may change its day, so keys are looked up in the whole table. That reads
-            # the key and the day only.
-            old_days = self.read().join(new_rows.select(key), key, "semi").select(EVENT_DAY)
-            sizes = new_rows.select(EVENT_DAY, F.octet_length(key).alias("size"))
-            totals = [F.count("size").alias("keys"), F.sum("size").alias("key_bytes")]
-            per_day = stack([old_days, sizes]).groupBy(EVENT_DAY).agg(*totals).collect()
-            days = {day[EVENT_DAY] for day in per_day}
-            row_count = sum(day.keys for day in per_day)
-            small = fits_broadcast(row_count, sum(day.key_bytes or 0 for day in per_day))
-
-            stored = self.read_partitions(days)
-            yield Change(stored.join(new_rows.select(key), key, "semi"), new_rows, days, row_count)
-
-            if days:
-                arrival = F.when(F.col(DELIVERY_ID).isNotNull(), F.struct(*ARRIVAL_ORDER))
-                version = arrival if any_order else None
-                merged = upsert_by_key(stored, new_rows, key, version, broadcast_keys=small)
-                self._changes.append(list(days))
-                self.overwrite_partitions(days, merged)
-                self._changes.append([])
+        """As ``upsert``, but the change can be read in the block and is noted when that ends."""
+        self._finish_swap()
+        note = self._written(batch)
+        row_count = note["keys"]
+        if any_order and row_count:
+            note = self._without_outdated(note)
+        yield Change(self, self._rows_of([note]).drop(_BATCH), row_count)
+        if note["keys"]:
+            self.create()
+            self._changes.append(note)
+
+    def compact(self) -> None:
+        """Fold the batches into the partitions. After a stop at any point, just call it again.
+
+        Only partitions that lose a row are rewritten, straight from file to file while the keys of
+        the batches can be broadcast. The folded batches stay on disk, where nothing reads them.
+        """
+        self._finish_swap()
+        pending = self._pending()
+        if not pending:
+            return
+        losing = self._days_of_keys(self.compacted.read(), pending)
+        if losing:
+            name = uuid.uuid4().hex
+            stored = self.compacted.read_partitions(losing).withColumn(_BATCH, F.lit(-1))
+            self._not_superseded(stored, pending).write.parquet(self._part(name).path)
+            self._changes.append({"step": "swapping", "kept": name, "days": list(losing)})
+            self._finish_swap()
+        # Until the closing note, the batches supersede whatever part of them has been appended.
+        self.compacted.append(self._not_superseded(self._rows_of(pending), pending))
+        self._changes.append({"step": "folded", "days": list(_noted_days(pending))})
 
     def position(self) -> Position:
         """Where the table stands now."""
-        settled = noted = len(self._changes)
-        while settled and self._changes.note(settled - 1):
-            settled -= 1
-        return Position(self.identity(), noted, settled)
+        return Position(self.compacted.identity(), len(self._changes))
 
     def changed_days(self, since: Position, until: Position) -> set[date | None]:
-        """The event days that may have changed between two positions of this same table."""
-        notes = map(self._changes.note, range(since.settled, until.noted))
-        return {day and date.fromisoformat(day) for days in notes for day in days}
+        """The event days that records may have entered or left between two positions."""
+        notes = [self._changes.note(number) for number in range(since.noted, until.noted)]
+        if not any(note["step"] == "upsert" for note in notes):
+            return set()
+        pending = self._pending()
+        # A compaction notes the days that it takes rows from, since no lookup can find them after.
+        later = map(self._changes.note, range(until.noted, len(self._changes)))
+        days = _noted_days([*notes, *later])
+        if unfolded := [note for note in notes if note in pending]:
+            versions = self.compacted.read().unionByName(self._rows_of(pending).drop(_BATCH))
+            days |= self._days_of_keys(versions, unfolded)
+        return days
+
+    def _pending(self) -> list[Note]:
+        """The notes of the batches that have not been folded in."""
+        notes = []
+        for number in reversed(range(len(self._changes))):
+            notes.append(self._changes.note(number))
+            if notes[0]["step"] == "swapping":
+                raise UnfinishedCompaction(f"compact {self.folder.path} again before reading it")
+            if notes[-1]["step"] == "folded":
+                break
+        return [note for note in notes if note["step"] == "upsert"]
+
+    def _part(self, name: str) -> Folder:
+        return self.folder / "_batches" / name
+
+    def _rows_of(self, notes: Sequence[Note]) -> DataFrame:
+        schema = f"{self.compacted.schema}, {_BATCH} int"
+        paths = [self._part(note["batch"]).path for note in notes]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _keys_of(self, notes: Sequence[Note]) -> DataFrame:
+        keys = self._rows_of(notes).select(self.source.key_column, _BATCH).toDF("_key", "_later")
+        size = [sum(note[measure] for note in notes) for measure in ("keys", "key_bytes")]
+        return F.broadcast(keys) if fits_broadcast(*size) else keys
+
+    def _not_superseded(self, rows: DataFrame, notes: Sequence[Note]) -> DataFrame:
+        again = (F.col(self.source.key_column) == F.col("_key")) & (F.col(_BATCH) < F.col("_later"))
+        return rows.join(self._keys_of(notes), again, "anti").drop(_BATCH)
+
+    def _days_of_keys(self, rows: DataFrame, notes: Sequence[Note]) -> set[date | None]:
+        same_key = F.col(self.source.key_column) == F.col("_key")
+        return distinct_days(rows.join(self._keys_of(notes), same_key, "semi"), EVENT_DAY)
+
+    def _days(self) -> set[date]:
+        """Every day on which there may be a row."""
+        return (self.compacted.possible_days() | _noted_days(self._pending())) - {None}
+
+    def _written(self, batch: DataFrame) -> Note:
+        """Write a batch, and return the note that would make it count."""
+        note = {"step": "upsert", "batch": uuid.uuid4().hex}
+        rows = batch.select(*self.compacted.columns, F.lit(len(self._changes)).alias(_BATCH))
+        rows.sortWithinPartitions(EVENT_DAY).write.parquet(self._part(note["batch"]).path)
+        measures = (
+            F.count("*").alias("keys"),
+            F.sum(F.octet_length(self.source.key_column)).alias("key_bytes"),
+            F.collect_set(F.struct(EVENT_DAY))[EVENT_DAY].alias("days"),
+            F.min("_loaded_at").alias("first_load"),
+            F.max("_loaded_at").alias("last_load"),
+        )
+        return note | self._rows_of([note]).agg(*measures).first().asDict()
+
+    def _without_outdated(self, note: Note) -> Note:
+        """Take from a written batch the rows that a stored delivery beats.
+
+        A batch that was fetched after everything stored, as is usual, needs no look at the table.
+        """
+        delivered = F.col(DELIVERY_ID).isNotNull()
+        if known := (self._changes.last() or {}).get("table_last_load"):
+            latest = datetime.fromisoformat(known)
+        else:
+            (latest,) = self.read().where(delivered).agg(F.max("_loaded_at")).first()
+            latest = latest or datetime.min
+        reached = max(latest, note["last_load"])
+        if note["first_load"] <= latest:
+            key, arrival = F.col(self.source.key_column), F.struct(*ARRIVAL_ORDER)
+            as_late = delivered & (F.col("_loaded_at") >= time_literal(note["first_load"]))
+            rivals = self.read().where(as_late).select(key, arrival).toDF("_key", "_arrival")
+            beaten = (key == F.col("_key")) & (arrival <= F.col("_arrival"))
+            note = self._written(self._rows_of([note]).join(rivals, beaten, "anti"))
+        return note | {"table_last_load": reached}
+
+    def _finish_swap(self) -> None:
+        """Give the partitions that a compaction has noted their kept rows. This can be repeated."""
+        note = self._changes.last()
+        if note and note["step"] == "swapping":
+            path = self._part(note["kept"]).path
+            kept = self.spark.read.schema(self.compacted.schema).parquet(path)
+            self.compacted.overwrite_partitions(_noted_days([note]), kept, as_they_lie=True)
+            self._changes.append({"step": "swapped", "days": []})
 
     def _with_bookkeeping(self, rows: DataFrame) -> DataFrame:
         event_time = self.source.day_field or self.source.freshness_column
@@ -133,3 +279,7 @@ class LandingTable(DatedTable):
         else:
             rows, day = with_fields(rows, "raw", [event_time]), read_day(field(event_time))
         return rows.withColumns({DELIVERY_ID: F.lit(None).cast("long"), EVENT_DAY: day})
+
+
+def _noted_days(notes: Iterable[Note]) -> set[date | None]:
+    return {day and date.fromisoformat(day) for note in notes for day in note["days"]}

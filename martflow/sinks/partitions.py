@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martflow.files import Folder
+from martflow.session import concurrently
 
 # Spark's folder name for the partition whose value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _CLAIM_NOTE = "_martflow.json"
+_EMPTIED_NOTE = "_emptied.json"
 
 
 def claim(folder: Folder, column: str) -> None:
@@ -28,9 +31,12 @@ def claim(folder: Folder, column: str) -> None:
 
 
 def partition_folders(folder: Folder, column: str) -> dict[str, Folder]:
-    """The folder of each partition, by its value as Spark spells it."""
+    """The folder of each partition that has rows, by its value as Spark spells it."""
     prefix = f"{column}="
-    names = [name for name in folder.names() if name.startswith(prefix)]
+    # An overwrite takes the note away with the old files; an append adds a second file beside it.
+    noted = folder.children_having(_EMPTIED_NOTE)
+    emptied = {name for name in noted if len(list((folder / name).names())) == 1}
+    names = [name for name in folder.names() if name.startswith(prefix) and name not in emptied]
     return {name.removeprefix(prefix): folder / name for name in names}
 
 
@@ -46,7 +52,7 @@ def overwrite_partitions(
 
     ``rows`` may read the folder itself: Spark swaps the new files in only after every task has
     succeeded. It passes over a partition that receives no row, so such a partition is then given
-    its new content, a file without rows, separately.
+    its new content, a file without rows, separately, and a note by which it is no longer listed.
     """
     claim(folder, column)
     old_files = [
@@ -58,6 +64,9 @@ def overwrite_partitions(
     writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(folder.path)
 
-    for partition, old_file in old_files:
-        if old_file and partition.has(old_file):
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(partition.path)
+    def empty(partition: Folder) -> None:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(partition.path)
+        partition.write_note(_EMPTIED_NOTE, {})
+
+    passed_over = [partition for partition, old in old_files if old and partition.has(old)]
+    concurrently(folder.spark, [partial(empty, partition) for partition in passed_over])

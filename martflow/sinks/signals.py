@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import asdict, dataclass
+from collections import Counter
+from dataclasses import asdict, dataclass, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martflow.files import Folder
 
@@ -38,8 +40,19 @@ class Signals:
             notes = [{**asdict(signal), "sent_at": now} for signal in signals]
             self.folder.write_note(f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json", notes)
 
+    def send_rows(self, signals: DataFrame) -> None:
+        """Send one signal per row, from columns named like the attributes of ``Signal``."""
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat())
+        rows = signals.select(*(field.name for field in fields(Signal)), now.alias("sent_at"))
+        layout = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        rows.write.option("timestampNTZFormat", layout).json(self.folder.path, mode="append")
+
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(SIGNAL_SCHEMA).json(self.folder.create().path)
 
+    def counts(self) -> Counter[str]:
+        """How often each asset has been signalled."""
+        return Counter(dict(self.read().groupBy("asset").count().collect()))
+
     def stream(self) -> DataFrame:
         return self.folder.spark.readStream.schema(SIGNAL_SCHEMA).json(self.folder.create().path)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -80,6 +80,17 @@ class DatedTable:
                 return latest
         return None
 
+    def partition_values(self) -> set[str]:
+        """The partitions that have rows, as Spark spells their values."""
+        return set(map(_spelt, self._partitions()))
+
+    def possible_days(self) -> set[date]:
+        """All days of the periods that have rows."""
+        length = {"day": 1, "month": 31, "year": 366}[self.grain]
+        periods = set(filter(None, self._partitions()))
+        steps = ((p, n) for p in periods for n in range(min(length, (date.max - p).days + 1)))
+        return {day for p, n in steps if self._period(day := p + timedelta(n)) in periods}
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``, unless it exists."""
         if rows is not None and not self.exists():
@@ -94,12 +105,16 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, None)
+        self._write(self._laid_out(rows), None)
+
+    def overwrite_partitions(self, days: Days, rows: DataFrame, as_they_lie: bool = False) -> None:
+        """Make ``rows`` the whole content of the partitions that hold the given days.
 
-    def overwrite_partitions(self, days: Days, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that hold the given days."""
+        Rows that are already grouped by day can be written ``as_they_lie``, without a shuffle.
+        """
         if days:
-            self._write(rows, map(self._period, days))
+            laid_out = self._with_period(rows) if as_they_lie else self._laid_out(rows)
+            self._write(laid_out, {_spelt(self._period(day)) for day in days})
 
     def replace_days(self, days: Days, rows: DataFrame) -> None:
         """Make ``rows`` the content of the given days. A day that gets no row ends up empty."""
@@ -134,11 +149,8 @@ class DatedTable:
         reader = self.spark.read.schema(self.stored_schema).option("basePath", self.folder.path)
         return reader.parquet(*[folder.path for folder in folders]).select(*self.columns)
 
-    def _write(self, rows: DataFrame, periods: Iterable[date | None] | None) -> None:
-        values = None
-        if periods is not None:
-            values = {period.isoformat() if period else NULL_PARTITION for period in periods}
-        overwrite_partitions(self._laid_out(rows), self.folder, self.partition_column, values)
+    def _write(self, rows: DataFrame, values: set[str] | None) -> None:
+        overwrite_partitions(rows, self.folder, self.partition_column, values)
         self._mark_created()
 
     def _mark_created(self) -> None:
@@ -170,3 +182,7 @@ class SummaryTable(DatedTable):
         # Balancing by size would hand years of tiny partitions to a single task.
         tasks = self.spark.sparkContext.defaultParallelism
         return self._with_period(rows).repartition(tasks, self.day_column)
+
+
+def _spelt(period: date | None) -> str:
+    return period.isoformat() if period else NULL_PARTITION

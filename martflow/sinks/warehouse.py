@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +10,12 @@ from pyspark.sql import functions as F
 
 from martflow.files import Folder, safe_name
 from martflow.operators.reshape import labelled
+from martflow.sinks import catalog
 from martflow.sinks.landing import LandingTable
 from martflow.sinks.signals import Signals
 from martflow.sinks.table import DatedTable, Grain, SummaryTable
 from martflow.sources.source import Source
 
-_GIB = 2**30
-
-
-def grain_for(size_in_bytes: int) -> Grain:
-    """The finest partition grain that does not shred this much data into tiny files."""
-    if size_in_bytes < _GIB:
-        return "year"
-    return "month" if size_in_bytes < 8 * _GIB else "day"
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -50,8 +42,7 @@ class Warehouse:
         Sources may share an asset but never a table, so the folder of a source that is not named
         after its asset also carries the source's name.
         """
-        namesake = source.target_schema == f"raw_{source.name}"
-        name = "records" if namesake else safe_name(f"records_{source.name}")
+        name = "records" if _is_namesake(source) else safe_name(f"records_{source.name}")
         folder = self.folder / safe_name(source.target_schema) / name
         return LandingTable(folder, source, self.grain)
 
@@ -73,19 +64,46 @@ class Warehouse:
         return labelled("source_name", own)
 
     def publish(self, table: DatedTable, schema: str, name: str) -> str:
-        """Enter a stored table and its partitions in the catalog, and return its full name."""
-        full_name = f"{schema}.{name}"
-        self.spark.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :path",
-            {"schema": schema, "path": (self.folder / "schemas" / safe_name(schema)).path},
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.stored_schema}) USING parquet "
-            f"PARTITIONED BY ({table.partition_column}) LOCATION :path",
-            {"name": full_name, "path": table.folder.path},
-        )
-        self.spark.catalog.recoverPartitions(full_name)
+        """Enter a stored table and its partitions in the catalog, and return its full name.
+
+        If another warehouse has published that name, it is pointed here.
+        """
+        full_name = self._in_schema(f"{catalog.identifier(schema)}.{catalog.identifier(name)}")
+        catalog.publish_table(table, full_name)
         return full_name
 
+    def publish_landing(self, source: Source, name: str | None = None) -> str:
+        """Enter a source's records, as they are now, in the catalog under its ``target_table``."""
+        name = self._in_schema(name or self.table_names([source])[source])
+        catalog.publish_landing(self.landing(source), name)
+        return name
+
+    def compact(self, source: Source) -> None:
+        """Fold a source's batches into its partitions, and let its name, if published, follow."""
+        landing, name = self.landing(source), self.table_names([source])[source]
+        landing.compact()
+        if catalog.stands_for(name, landing):
+            catalog.publish_landing(landing, name)
+
+    @staticmethod
+    def table_names(sources: Sequence[Source]) -> dict[Source, str]:
+        """Each source's ``target_table``. If several share one, the later ones get a suffix."""
+        names = {}
+        for source in sorted(sources, key=lambda source: not _is_namesake(source)):
+            name = f"{catalog.identifier(source.target_schema)}.records"
+            suffix = f"_{catalog.identifier(safe_name(source.name))}"
+            names[source] = name + suffix if name in names.values() else name
+        return names
+
     def stream_checkpoint(self, name: str) -> str:
         return (self.folder / "streams" / safe_name(name)).path
+
+    def _in_schema(self, full_name: str) -> str:
+        schema = full_name.partition(".")[0]
+        path = (self.folder / "schemas" / schema).path
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :path", {"path": path})
+        return full_name
+
+
+def _is_namesake(source: Source) -> bool:
+    return source.target_schema == f"raw_{source.name}"

@@ -1,25 +1,28 @@
-"""The HTTP side of the paged service: single requests and their retries."""
+"""The HTTP side of the paged service: the requests, their retries, and reading page after page."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 from http import HTTPStatus
 from http.client import HTTPException
 from time import sleep
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
-import pyarrow as pa
+from martflow.sources.source import Source
 
 # The HTTP status and body of an answer; both None if no answer came.
 Answer = tuple[int | None, str | None]
 
+# The kinds of request: a source's newest time, its rows since an interval's start, and records.
+NEWEST, COUNT, PAGE = "newest", "count", "page"
+COUNT_FIELD = "row_count"
+
 _TOKEN_HEADER = "X-App-Token"
-_TRANSIENT = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
 class ServiceError(RuntimeError):
@@ -37,111 +40,83 @@ def send_http(request: Request, timeout: float) -> Answer:
 
 
 @dataclass(frozen=True, kw_only=True)
-class PagedService:
-    """A dataset served as JSON pages under ``$where``, ``$order``, ``$limit`` and ``$offset``.
+class Client:
+    """Asks for datasets served as JSON pages under ``$where``, ``$order``, ``$limit``, ``$offset``.
 
     Attributes:
-        url: The dataset's address.
-        time_field: The field that intervals refer to.
-        key_field: Breaks ties in the order, without which pages could skip or repeat records.
-        where_filter: A further condition on pages, in the service's own syntax.
         token: Sent as a header if given, never in the address and never after a redirect.
         page_size: Records asked for per page.
         max_pages: If given, an extract that needs more pages fails. It is never cut short.
-        connections: Requests under way at once. The service sets the pace, not the cluster.
         attempts: How often a request is made before it counts as failed.
         retry_wait: Seconds before the first retry. The wait doubles with every further one.
         timeout: Seconds to wait for one answer.
         send: Performs one request.
     """
 
-    url: str
-    time_field: str
-    key_field: str
-    where_filter: str | None = None
     token: str | None = field(default=None, repr=False)
     page_size: int = 1000
     max_pages: int | None = None
-    connections: int = 8
     attempts: int = 3
     retry_wait: float = 5.0
     timeout: float = 60.0
     send: Callable[[Request, float], Answer] = send_http
 
-    def freshness(self, start: datetime) -> tuple[datetime | None, int]:
-        """The newest time at or after ``start``, and the number of rows from ``start`` on."""
-        request = self._request(
-            {
-                "$select": f"max({self.time_field}) AS newest, count(*) AS new_rows",
-                "$where": f"{self.time_field} >= '{start.isoformat()}'",
-            }
-        )
-        *_, (status, body) = self._answers(request)
-        if status != HTTPStatus.OK or not _is_array(body):
-            raise ServiceError(f"the freshness request to {self.url} ended with status {status}")
-        (found,) = json.loads(body)
-        newest = found.get("newest") and datetime.fromisoformat(found["newest"])
-        return newest.replace(tzinfo=None) if newest else None, int(found["new_rows"])
-
-    def fetch_pages(
-        self, pages: Iterable[pa.RecordBatch], schema: pa.Schema
-    ) -> Iterator[pa.RecordBatch]:
-        """Every answer to rows that each describe a page, holding one page at a time.
-
-        A row that carries ``recorded`` answers gets those instead of going to the network.
-        """
-        for batch in pages:
-            for row_no in range(batch.num_rows):
-                (page,) = batch.slice(row_no, 1).to_pylist()
-                service = self._replaying(page.pop("recorded")) if "recorded" in page else self
-                for status, body in service._answers(self._page_request(page)):
-                    now = datetime.now(UTC).replace(tzinfo=None)
-                    answer = {"http_status": status, "received_at": now, "response_body": body}
-                    yield pa.RecordBatch.from_pylist([page | answer], schema)
-
-    def _page_request(self, page: Mapping) -> Request:
-        start, end = page["interval_start"].isoformat(), page["interval_end"].isoformat()
-        where = f"{self.time_field} >= '{start}' AND {self.time_field} < '{end}'"
-        return self._request(
-            {
+    def address(self, source: Source, run: Mapping[str, Any], offset: int) -> str:
+        """Where a run, a site and an interval, gets the answer to its ``request_kind``."""
+        time = source.freshness_field
+        since = f"{time} >= '{run['interval_start'].isoformat()}'"
+        within = f"{since} AND {time} < '{run['interval_end'].isoformat()}'"
+        if source.where_filter:
+            within += f" AND ({source.where_filter})"
+        queries = {
+            NEWEST: {"$select": f"max({time}) AS {source.newest_field}"},
+            COUNT: {"$select": f"count(*) AS {COUNT_FIELD}", "$where": since},
+            PAGE: {
                 # System fields such as the update time are returned only when asked for.
                 "$select": ":*, *",
-                "$where": f"{where} AND ({self.where_filter})" if self.where_filter else where,
-                "$order": f"{self.time_field}, {self.key_field}",
-                "$limit": page["page_limit"],
-                "$offset": page["page_no"] * page["page_limit"],
-            }
-        )
-
-    def _request(self, query: Mapping) -> Request:
-        request = Request(f"{self.url}?{urlencode(query, quote_via=quote)}")
+                "$where": within,
+                # Without the key to break ties, pages could skip or repeat records.
+                "$order": f"{time}, {source.key}",
+                "$limit": self.page_size,
+                "$offset": offset,
+            },
+        }
+        dataset = source.url.replace("{site}", str(run["site_id"]))
+        return f"{dataset}?{urlencode(queries[run['request_kind']], quote_via=quote)}"
+
+    def read(self, source: Source, run: Mapping[str, Any], pages: range) -> Iterator[dict]:
+        """Ask for ``pages`` in turn, up to the ``last``: the first that is short or fails."""
+        for page_no in pages:
+            if self.max_pages is not None and page_no >= self.max_pages:
+                body, size, problem = None, 0, f"more than {self.max_pages} pages are needed"
+            else:
+                body, size, problem = self._ask(self.address(source, run, page_no * self.page_size))
+            last = size < self.page_size
+            yield {"page_no": page_no, "response_body": body, "problem": problem, "last": last}
+            if last:
+                return
+
+    def _ask(self, address: str) -> tuple[str | None, int, str | None]:
+        """The first answer that is a JSON array and its length, or else what the problem is."""
+        request = Request(address)
         if self.token:
             request.add_unredirected_header(_TOKEN_HEADER, self.token)
-        return request
-
-    def _answers(self, request: Request) -> Iterator[Answer]:
-        """Ask, and ask again for as long as a failure may be a passing one."""
         for attempt in range(self.attempts):
             if attempt:
                 sleep(self.retry_wait * 2 ** (attempt - 1))
             status, body = self.send(request, self.timeout)
-            yield status, body
-            if not _worth_retrying(status, body):
-                return
-
-    def _replaying(self, recorded: Iterable[Mapping] | None) -> PagedService:
-        answers = ((answer["http_status"], answer["response_body"]) for answer in recorded or [])
-        return replace(self, retry_wait=0, send=lambda *_: next(answers, (None, None)))
-
+            if status == HTTPStatus.OK and (size := _array_length(body)) is not None:
+                return body, size, None
+        problems = {None: "no answer", HTTPStatus.OK: "no JSON array"}
+        return None, 0, f"{problems.get(status, f'status {status}')} at try {self.attempts}"
 
-def _worth_retrying(status: int | None, body: str | None) -> bool:
-    if status == HTTPStatus.OK:
-        return not _is_array(body)
-    return status is None or status in _TRANSIENT or status >= HTTPStatus.INTERNAL_SERVER_ERROR
 
+def _array_length(body: str | None) -> int | None:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
 
-def _is_array(body: str | None) -> bool:
     try:
-        return isinstance(json.loads(body or ""), list)
+        value = json.loads(body or "", parse_constant=refuse)
     except ValueError:
-        return False
+        return None
+    return len(value) if isinstance(value, list) else None

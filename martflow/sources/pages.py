@@ -7,6 +7,8 @@ numbers per page, so an extract of any length is spread over the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,13 +126,14 @@ def unreadable_pages(responses: DataFrame) -> DataFrame:
     return sized.where(F.col("size").isNull()).drop("size")
 
 
-def as_feed(records: DataFrame) -> DataFrame:
+def as_feed(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Page records in the shape of a feed. Within one response, ``record_no`` gives the order."""
     return records.select(
         F.col("response_id").alias("delivery_id"),
         F.col("received_at").alias("fetched_at"),
         "payload",
         "record_no",
+        *keep,
     )
 
 

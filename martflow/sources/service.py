@@ -1,115 +1,207 @@
-"""Extract intervals from the paged service, with the pages spread over the executors."""
+"""Gate and extract many runs from the paged service, with the requests made on the executors.
+
+A *run* is one source at one site for one interval. A *reader* is a row that has a task make the
+requests of one kind for a run, for the pages ``range(first_page, stop_page, stride)``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martflow.functions.clock import DAY, time_literal
+from martflow.functions.clock import time_literal
+from martflow.functions.lenient import read_integer, read_time
+from martflow.functions.payloads import field, with_elements, with_fields
+from martflow.operators.freshness import is_fresh
 from martflow.operators.intervals import Interval
-from martflow.operators.reshape import stack
-from martflow.session import checkpointed
-from martflow.sources import client
-from martflow.sources.client import PagedService, ServiceError
-from martflow.sources.pages import MISSING_PAGE, PagedExtracts, extract_endings, page_outcomes
-from martflow.sources.source import Source
-
-# The client travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(client)
-
-_FIRST_WAVE = 4
+from martflow.operators.merge import having_ids
+from martflow.session import checkpointed, ship_package, small_frame
+from martflow.sources.client import COUNT, COUNT_FIELD, NEWEST, PAGE, Client, ServiceError
+from martflow.sources.pages import as_feed, page_records
+from martflow.sources.source import InvalidSource, Source
+
+RUN = ["source_name", "site_id", "interval_start", "interval_end"]
+READER = [*RUN, "request_kind", "first_page", "stop_page", "stride"]
+
+# Most extracts are short, so their pages are asked for one by one and none in vain. Beyond this
+# many pages all connections share an extract, and each may ask for one page after its end.
+_PAGES_IN_TURN = 8
 _ANSWER_SCHEMA = """
-    extract_id bigint, interval_start timestamp_ntz, interval_end timestamp_ntz, page_no int,
-    page_limit int, http_status int, received_at timestamp_ntz, response_body string
+    source_name string, site_id bigint, interval_start timestamp_ntz, interval_end timestamp_ntz,
+    request_kind string, page_no int, response_body string, problem string, last boolean
 """
 
 
-def service_for(source: Source, url: str, **options) -> PagedService:
-    """The service at ``url``, ordered and filtered as the source needs."""
-    return PagedService(
-        url=url,
-        time_field=source.freshness_field,
-        key_field=source.key,
-        where_filter=source.where_filter,
-        **options,
-    )
+@dataclass(frozen=True, kw_only=True)
+class Service:
+    """The remote service.
 
+    Attributes:
+        client: How requests are made.
+        sites: Each is asked separately, and stands for ``{site}`` in a source's ``url``.
+        connections: Requests under way at once. The service sets the pace, not the cluster.
+    """
 
-def extract_feed(spark: SparkSession, service: PagedService, interval: Interval) -> DataFrame:
-    """All records of an interval as a feed, read by day. Raises if a page stays unreadable."""
-    start = F.col("interval_start")
-    extracts = (
-        spark.range(0, 1, 1, 1)
-        .select(F.posexplode(interval.steps(DAY)).alias("extract_id", "interval_start"))
-        .withColumn("interval_end", F.least(start + F.lit(DAY), time_literal(interval.end)))
-        .withColumn("page_limit", F.lit(service.page_size))
-    )
-    pages = PagedExtracts(download_pages(service, extracts))
-    if failure := pages.failures().first():
-        day = interval.start + failure.extract_id * DAY
-        raise ServiceError(f"page {failure.last_page} from {day} on ended in {failure.outcome}")
-    return pages.records().select(
-        (F.col("response_id") * service.page_size + F.col("record_no")).alias("delivery_id"),
-        F.col("received_at").alias("fetched_at"),
-        "payload",
-    )
+    client: Client = Client()
+    sites: Sequence[int] = (0,)
+    connections: int = 8
 
+    def site_ids(self, spark: SparkSession) -> DataFrame:
+        return small_frame(spark, zip(self.sites), "site_id bigint")
+
+    def answers(self, sources: Sequence[Source], readers: DataFrame) -> DataFrame:
+        """The final answer to each request that the readers make."""
+        if unaddressed := [source.name for source in sources if not source.url]:
+            raise InvalidSource(f"these sources have no url: {unaddressed}")
+        read = partial(_read_each, self.client, {source.name: source for source in sources})
+        return map_readers(readers.repartition(self.connections), read)
 
-def download_pages(
-    service: PagedService, extracts: DataFrame, recording: DataFrame | None = None
-) -> DataFrame:
-    """Page through ``extracts`` and return every response, in the shape of ``api_pages``.
 
-    Nobody knows beforehand how long an extract is. Pages are asked for in waves that double the
-    number read so far, until each extract has met a short or failed page. Each wave is
-    checkpointed, so no later step or lost executor asks for its pages again.
+@dataclass(frozen=True)
+class Extraction:
+    """What the service said for some runs. It is checkpointed, so no page is asked for twice.
 
-    With a ``recording`` of earlier responses, the same requests are answered from it offline.
+    Attributes:
+        runs: Per run, whether it is ``fresh``, and the ``problem`` if its gate or a page failed.
+            ``fresh`` is null if the gate failed.
+        pages: The pages of the runs that were read to their end, each with a ``response_id``.
     """
-    waves, first, stop = [], 0, _FIRST_WAVE
-    while not waves or not extracts.isEmpty():
-        if first == service.max_pages:
-            raise ServiceError(f"an extract from {service.url} needs more than {first} pages")
-        stop = min(stop, service.max_pages or stop)
-        pages = extracts.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(stop - 1))))
-        if recording is not None:
-            wave = recording.where(F.col("page_no").between(first, stop - 1))
-            pages = pages.join(_recorded(wave, service.attempts), ["extract_id", "page_no"], "left")
-        waves.append(checkpointed(_ask(service, pages, len(waves))))
-
-        endings = extract_endings(page_outcomes(waves[-1]).where(F.col("page_no") >= first))
-        unfinished = endings.where(F.col("outcome") == MISSING_PAGE)
-        extracts = checkpointed(extracts.join(unfinished, "extract_id", "semi"))
-        first, stop = stop, 2 * stop
-    return stack(waves)
-
-
-def extracts_of(responses: DataFrame) -> DataFrame:
-    """The extracts that saved responses belong to, each as it was first asked for."""
-    asked = F.min_by(F.struct("interval_start", "interval_end", "page_limit"), "response_id")
-    return responses.groupBy("extract_id").agg(asked.alias("asked")).select("extract_id", "asked.*")
-
-
-def _ask(service: PagedService, pages: DataFrame, wave: int) -> DataFrame:
+
+    runs: DataFrame
+    pages: DataFrame
+
+    @classmethod
+    def of(
+        cls, service: Service, sources: Sequence[Source], runs: DataFrame, *, gated: bool = True
+    ) -> Extraction:
+        """Read all runs. With ``gated``, pages are asked for only where the source is fresh."""
+        ungated = runs.withColumns({"fresh": F.lit(True), "problem": F.lit(None).cast("string")})
+        gates = checkpointed(_gates(service, sources, runs)) if gated else ungated
+
+        def ask(runs: DataFrame, first: Column, stop: int, stride: int, wave: int) -> DataFrame:
+            answers = service.answers(sources, _readers(runs, F.lit(PAGE), first, stop, stride))
+            response_id = F.monotonically_increasing_id() * 2 + wave
+            return checkpointed(answers.withColumn("response_id", response_id))
+
+        pages = ask(gates.where("fresh"), F.lit(0), _PAGES_IN_TURN, 1, wave=0)
+        going_on = pages.where(~F.col("last") & (F.col("page_no") == _PAGES_IN_TURN - 1))
+        if going_on.count():
+            shares = F.explode(F.lit([_PAGES_IN_TURN + n for n in range(service.connections)]))
+            pages = pages.union(ask(going_on, shares, 2**31 - 1, service.connections, wave=1))
+
+        problem = F.concat(F.lit("page "), "page_no", F.lit(": "), "problem")
+        endings = checkpointed(
+            pages.where("last")
+            .groupBy(*RUN)
+            .agg(F.min("page_no").alias("last_page"), F.min_by(problem, "page_no").alias("failure"))
+        )
+        read = pages.join(endings, RUN).where("failure IS NULL AND page_no <= last_page")
+        outcomes = gates.join(endings, RUN, "left")
+        return cls(
+            outcomes.select(*RUN, "fresh", F.coalesce("problem", "failure").alias("problem")),
+            having_ids(pages.drop("request_kind", "problem", "last"), read, "response_id"),
+        )
+
+    def require_success(self) -> Extraction:
+        """Raises ``ServiceError`` if any request has used up its tries."""
+        if failed := self.runs.dropna(subset="problem").orderBy(*RUN).first():
+            run = f"{failed.source_name} at site {failed.site_id} from {failed.interval_start}"
+            raise ServiceError(f"{run}, {failed.problem}")
+        return self
+
+    def feed(self, source: Source, fetched_at: datetime | None = None) -> DataFrame:
+        """A source's records as a feed, each with its run, ``page_no`` and ``record_no``."""
+        moment = time_literal(fetched_at or datetime.now(UTC).replace(tzinfo=None))
+        own = self.pages.where(F.col("source_name") == source.name)
+        return as_feed(page_records(own.withColumn("received_at", moment)), keep=[*RUN, "page_no"])
+
+
+def runs_of(
+    sites: DataFrame, sources: Sequence[Source], span: Interval, scheduled: bool
+) -> DataFrame:
+    """For every site and source, one run over ``span``, or one per ``scheduled`` interval of it."""
+
+    def of_source(source: Source) -> Column:
+        step = source.step if scheduled else span.end - span.start
+
+        def run(start: Column) -> Column:
+            end = F.least(start + F.lit(step), time_literal(span.end))
+            values = (F.lit(source.name), F.col("site_id"), start, end)
+            return F.struct(*[value.alias(name) for name, value in zip(RUN, values, strict=True)])
+
+        return F.transform(span.steps(step), run)
+
+    return sites.select(F.inline(F.concat(*map(of_source, sources))))
+
+
+def extract_feed(
+    spark: SparkSession, service: Service, source: Source, interval: Interval
+) -> DataFrame:
+    """All records of an interval at all sites, as a feed. Raises if a page stays unreadable."""
+    runs = runs_of(service.site_ids(spark), [source], interval, scheduled=False)
+    return Extraction.of(service, [source], runs, gated=False).require_success().feed(source)
+
+
+def map_readers(rows: DataFrame, read: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
+    """Apply ``read``, from a task's rows to their answers, holding about one page at a time."""
+    ship_package(rows.sparkSession)
     schema = StructType.fromDDL(_ANSWER_SCHEMA)
-    fetch = partial(service.fetch_pages, schema=to_arrow_schema(schema))
-    answers = pages.repartition(service.connections).mapInArrow(fetch, schema)
-    # Ids rise with every retry. Page numbers have 31 bits, so there are fewer than 32 waves.
-    return answers.select((F.monotonically_increasing_id() * 32 + wave).alias("response_id"), "*")
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for answer in read(each):
+            yield pa.RecordBatch.from_pylist([answer], arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def read_one(client: Client, source: Source, reader: Mapping) -> Iterator[dict]:
+    pages = range(reader["first_page"], reader["stop_page"], reader["stride"])
+    return ({**reader, **answer} for answer in client.read(source, reader, pages))
+
+
+def _read_each(
+    client: Client, sources: Mapping[str, Source], readers: Iterable[Mapping]
+) -> Iterator[dict]:
+    for reader in readers:
+        yield from read_one(client, sources[reader["source_name"]], reader)
+
+
+def _readers(runs: DataFrame, kind: Column, first: Column, stop: int, stride: int) -> DataFrame:
+    return runs.select(*RUN, kind, first, F.lit(stop), F.lit(stride)).toDF(*READER)
+
+
+def _gates(service: Service, sources: Sequence[Source], runs: DataFrame) -> DataFrame:
+    """A run is fresh if the newest time lies after its start and, where asked, enough rows do."""
+
+    def setting(value_of: Callable[[Source], object]) -> Column:
+        pairs = [F.lit(item) for source in sources for item in (source.name, value_of(source))]
+        return F.create_map(*pairs)[F.col("source_name")]
 
+    kinds = setting(lambda source: [NEWEST, COUNT] if source.counts_new_rows else [NEWEST])
+    answers = service.answers(sources, _readers(runs, F.explode(kinds), F.lit(0), 1, 1))
+    first = with_elements(answers, "response_body", "first").withColumn("first", F.get("first", 0))
+    names = {source.newest_field for source in sources}
+    own = setting(lambda source: source.newest_field)
+    stated = F.coalesce(*[F.when(own == name, field(name)) for name in names])
 
-def _recorded(responses: DataFrame, attempts: int) -> DataFrame:
-    """Per page, in order, the answers that a client making that many attempts can come to see."""
-    in_order = Window.partitionBy("extract_id", "page_no").orderBy("response_id")
-    answer = F.struct("response_id", "http_status", "response_body")
+    kind = F.col("request_kind")
+    newest = F.max(F.when(kind == NEWEST, read_time(stated)))
+    plenty = read_integer(field(COUNT_FIELD)) >= setting(lambda source: source.min_new_rows)
+    enough = F.bool_and((kind != COUNT) | F.coalesce(plenty, F.lit(False)))
+    problem = F.min(F.concat(kind, F.lit(" request: "), "problem"))
+    fresh = F.when(problem.isNull(), is_fresh(newest, F.col("interval_start"), enough))
     return (
-        responses.withColumn("attempt", F.row_number().over(in_order))
-        .where(F.col("attempt") <= attempts)
-        .groupBy("extract_id", "page_no")
-        .agg(F.sort_array(F.collect_list(answer)).alias("recorded"))
+        with_fields(first, "first", [*names, COUNT_FIELD])
+        .groupBy(*RUN)
+        .agg(fresh.alias("fresh"), problem.alias("problem"))
     )

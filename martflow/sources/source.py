@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.clock import DAY, HOUR
-from martflow.functions.lenient import read_day, read_time
-from martflow.functions.payloads import field, first_filled_field, with_fields
+from martflow.functions.lenient import READERS, read_day, read_time
+from martflow.functions.payloads import field, first_filled_field, has_fields, with_fields
 from martflow.operators.intervals import Interval, interval_extract
 from martflow.operators.merge import latest_per_key
 
@@ -41,6 +41,20 @@ class InvalidSource(ValueError):
     """A source's settings cannot be run."""
 
 
+@dataclass(frozen=True)
+class StagedColumn:
+    """A column of a staging view: a payload ``field`` read as one of the types in ``READERS``."""
+
+    name: str
+    field: str
+    type: str = "text"
+    required: bool = False
+
+    def __post_init__(self) -> None:
+        if not _PLAIN_NAME.fullmatch(self.name) or self.type not in READERS:
+            raise InvalidSource(f"{self} needs a plain name and one of the types {list(READERS)}")
+
+
 @dataclass(frozen=True, kw_only=True)
 class Source:
     """A source that lands as an envelope: its key, its freshness time and the whole payload.
@@ -61,6 +75,7 @@ class Source:
             with the reason it gives when the field is null.
         promoted: Fields that land as columns of their own, each with the type ``string`` or
             ``timestamp_ntz``.
+        columns: What its staging view has besides the key and the freshness time.
     """
 
     name: str
@@ -76,8 +91,11 @@ class Source:
     min_new_rows: int = 1
     required_fields: tuple[tuple[str, str], ...] = ()
     promoted: tuple[tuple[str, str], ...] = ()
+    columns: tuple[StagedColumn, ...] = ()
 
     freshness_column: ClassVar[str] = "freshness_at"
+    # What the service is asked to call the source's newest time.
+    newest_field: ClassVar[str] = "max_freshness"
     rejects_keyless_batches: ClassVar[bool] = True
 
     @property
@@ -98,6 +116,11 @@ class Source:
     def step(self) -> timedelta:
         return HOUR if self.schedule == "@hourly" else DAY
 
+    @property
+    def counts_new_rows(self) -> bool:
+        """Whether the service is asked for a count too. A newer time already proves one new row."""
+        return self.min_new_rows > 1
+
     @property
     def key_column(self) -> str:
         """The key field's own name, unless that would be awkward or ambiguous as a column."""
@@ -128,6 +151,11 @@ class Source:
         """The fields that ``freshness``, ``selects`` and ``has_key`` read."""
         return [self.key, *self.freshness_fields, *[name for name, _ in self.filter_tests()]]
 
+    @property
+    def landing_fields(self) -> list[str]:
+        """The fields that ``deliveries`` reads."""
+        return [*self.gate_fields, *dict(self.promoted), self.event_time_field]
+
     def filter_tests(self) -> list[tuple[str, str]]:
         """The field and text of each test in ``where_filter``."""
         if self.where_filter and not _FILTER.fullmatch(self.where_filter):
@@ -146,9 +174,10 @@ class Source:
 
     def deliveries(self, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Every row of the feed in landed shape, with its flags and the feed's columns ``keep``."""
-        names = [*self.gate_fields, *dict(self.promoted), self.event_time_field]
+        if not has_fields(feed, self.landing_fields):
+            feed = with_fields(feed, "payload", self.landing_fields)
         day = read_day(field(self.day_field)) if self.day_field else self.freshness().cast("date")
-        return with_fields(feed, "payload", names).select(
+        return feed.select(
             field(self.key).alias(self.key_column),
             *[
                 (field(name) if kind == "string" else read_time(field(name))).alias(name)
@@ -204,6 +233,8 @@ class TypedSource(Source):
     """
 
     freshness_column: ClassVar[str] = "updated_at"
+    newest_field: ClassVar[str] = "max_updated_at"
+    counts_new_rows: ClassVar[bool] = True
     rejects_keyless_batches: ClassVar[bool] = False
 
     @property

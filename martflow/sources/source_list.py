@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from martflow.sources.source import InvalidSource, Source
+from martflow.sources.source import InvalidSource, Source, StagedColumn
 
 # An entry's setting names, and the attribute of ``Source`` that each one fills.
 _REQUIRED = {
@@ -18,7 +18,7 @@ _REQUIRED = {
     "freshness_field": "freshness_field",
     "asset_uri": "asset",
 }
-_OPTIONAL = ("url", "schedule", "where_filter", "soft_fail", "day_field", "min_new_rows")
+_OPTIONAL = ("url", "schedule", "where_filter", "soft_fail", "day_field", "min_new_rows", "columns")
 
 
 def sources_from_entries(entries: Iterable[Mapping[str, Any]]) -> list[Source]:
@@ -30,9 +30,12 @@ def sources_from_entries(entries: Iterable[Mapping[str, Any]]) -> list[Source]:
     return sources
 
 
-def sources_from_table(configs: DataFrame) -> list[Source]:
-    """The sources of a settings table, which has one row per source."""
-    return sources_from_entries(row.asDict() for row in configs.collect())
+def sources_from_table(
+    configs: DataFrame, by_feed: Mapping[str, Mapping[str, Any]] | None = None
+) -> list[Source]:
+    """The sources of a table with one row each. ``by_feed`` has further settings for each feed."""
+    entries = (row.asDict() for row in configs.collect())
+    return sources_from_entries({**(by_feed or {}).get(e["feed_table"], {}), **e} for e in entries)
 
 
 def sources_from_yaml(text: str) -> list[Source]:
@@ -49,4 +52,14 @@ def _source(entry: Mapping[str, Any]) -> Source:
     if missing or unknown:
         name = given.get("source_name", "an entry")
         raise InvalidSource(f"{name}: missing settings {missing}, unknown settings {unknown}")
+    given["columns"] = tuple(map(_column, given.get("columns", {}).items()))
     return Source(**{_REQUIRED.get(setting, setting): value for setting, value in given.items()})
+
+
+def _column(entry: tuple[str, str | Mapping[str, Any]]) -> StagedColumn:
+    """``name: type``, or ``name:`` with any of ``field``, ``type`` and ``required``."""
+    name, settings = entry
+    settings = {"type": settings} if isinstance(settings, str) else settings
+    if unknown := sorted(settings.keys() - {"field", "type", "required"}):
+        raise InvalidSource(f"column {name}: unknown settings {unknown}")
+    return StagedColumn(name, **{"field": name, **settings})

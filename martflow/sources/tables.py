@@ -16,6 +16,11 @@ SCHEMAS = {
         interval_end timestamp_ntz, page_no int, page_limit int, http_status int,
         received_at timestamp_ntz, response_body string
     """,
+    "service_answers": """
+        answer_id bigint, site_id bigint, source_name string, request_kind string,
+        interval_start timestamp_ntz, interval_end timestamp_ntz, row_offset bigint,
+        http_status int, received_at timestamp_ntz, response_body string
+    """,
     "task_attempts": """
         attempt_id bigint, dag_id string, task_id string, run_id string, try_number int,
         max_tries int, task_state string, data_interval_start timestamp_ntz,

@@ -7,6 +7,7 @@ boundaries, batch order, repeated rows or restarts.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martflow.jobs.end_to_end import apply_feeds
 from martflow.jobs.ingest import apply_feed
 from martflow.jobs.marts import CrossSourceMart, DailyMart
+from martflow.jobs.transform import catch_up_and_check
 from martflow.operators.reshape import labelled
 from martflow.session import concurrently
 from martflow.sinks.signals import Signal
@@ -51,13 +53,13 @@ def stream_complaints_daily(
 def stream_refresh_marts(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], every: str | None = None
 ) -> StreamingQuery:
-    """Land whichever of the complaint and crash feeds has news, then update both marts."""
+    """Land whichever of the feeds has news, then update and check both marts."""
 
     def land_and_refresh(batch: DataFrame) -> None:
         arrived = {name: batch.where(F.col("feed_table") == name) for name in feeds}
         apply_feeds(warehouse, arrived, any_order=True)
         marts = (DailyMart(warehouse), CrossSourceMart(warehouse))
-        concurrently(warehouse.spark, [mart.catch_up for mart in marts])
+        concurrently(warehouse.spark, [partial(catch_up_and_check, warehouse, m) for m in marts])
 
     any_feed = labelled("feed_table", feeds)
     return for_each_batch(warehouse, "marts", any_feed, land_and_refresh, every)

@@ -66,6 +66,7 @@ class AwkwardTables(random.Random):
             "sensor_polls": self.with_copies([self.poll(number) for number in range(200)]),
             "source_configs": SOURCE_CONFIGS,
             "load_manifest": self.with_copies([self.loaded_interval() for _ in range(45)]),
+            "service_answers": self.service_answers(),
         }
 
     def rarely(self, odd: list, usual: object, share: float = 0.12) -> object:
@@ -169,6 +170,44 @@ class AwkwardTables(random.Random):
         body = self.rarely([None, body[:-1], f"{body}]", "{}"], body, 0.06)
         return self.rarely([None, 500], 200, 0.04), self.loaded_at(), body
 
+    def service_answers(self) -> list[tuple]:
+        june, day = datetime(2026, 6, 8), timedelta(days=1)
+        steps = {row[0]: day / 24 if row[5] == "@hourly" else day for row in SOURCE_CONFIGS}
+        schedules = [("complaints", MAY, day), *((name, june, steps[name]) for name in steps)]
+        runs = [
+            (site, name, start + n * step, start + (n + 1) * step)
+            for name, start, step in schedules
+            for n in range(12 if name == "complaints" else 2)
+            for site in (-1, 5)
+        ]
+        rows = []
+        for site, name, start, end in runs:
+            newest = self.spelt(self.rarely([start], end))
+            bodies = {
+                ("newest", 0): [_present({"max_updated_at": newest, "max_freshness": newest})],
+                ("count", 0): [_present({"row_count": self.rarely(NUMBERS, "9", 0.3)})],
+                **{("page", 1000 * n): self.page(1000) for n in range(self.rarely([1], 0, 0.08))},
+            }
+            bodies["page", 1000 * (len(bodies) - 2)] = self.page(self.randrange(6))
+            bodies["page", self.choice([-1000, 7, 3000])] = self.page(1)
+            for (kind, offset), body in bodies.items():
+                text = json.dumps(self.rarely([[], [None]], body, 0.05))
+                failures = [(403, text), (None, None), (200, text[:-1]), (200, "{}")]
+                tries = [*self.choices(failures, k=self.rarely([1, 2, 3], 0, 0.25)), (200, text)]
+                tries = self.rarely([[], [*tries, (200, "[]")]], tries, 0.08)
+                request = (site, name, kind, start, end, offset)
+                rows += [(*request, status, MAY, answer) for status, answer in tries]
+        weekend = ("complaints", "page", datetime(2026, 6, 20), datetime(2026, 6, 23), 0, 200, MAY)
+        rows += [(site, *weekend, json.dumps(self.page(9))) for site in (-1, 5)]
+        return self.sample([(number, *row) for number, row in enumerate(rows)], len(rows))
+
+    def page(self, size: int) -> list:
+        def record() -> object:
+            keys = dict.fromkeys(("unique_key", "collision_id", "trip_id"), self.odd_key(range(40)))
+            return _present(keys | {"closed_date": self.spelt(MAY), ":updated_at": self.spelt(MAY)})
+
+        return [self.rarely([None, 5, "text", [1]], record(), 0.05) for _ in range(size)]
+
     def attempt(self, number: int) -> tuple:
         night = self.choice([datetime(2026, 3, 8, 1), datetime(1969, 12, 31, 23)])
         started = night + timedelta(minutes=self.randrange(150))

@@ -34,6 +34,29 @@ def test_a_warehouse_is_loaded_and_refreshed(warehouse, tmp_path):
 
     assert run("ingest complaints --start 2026-05-04 --end 2026-05-05", "c") == 1
     assert run("ingest complaints --start 2026-05-02 --end 2026-05-04", "c") == 0
+    assert run("compact complaints") == 0
     assert run("refresh") == 1
     with pytest.raises(SystemExit, match="unknown source"):
         run("ingest ferries --start 2026-05-01 --end 2026-05-02", "c")
+
+
+def test_a_new_list_entry_is_landed_staged_and_checked_without_code(spark, warehouse, tmp_path):
+    listed = tmp_path / "sources.yaml"
+    listed.write_text("""
+        sources:
+          - source_name: boats
+            feed_table: harbour_feed
+            primary_key: unique_key
+            freshness_field: created_date
+            asset_uri: boats
+            columns:
+              knots: number
+              pier: {field: Pier, type: integer, required: true}
+    """)
+    records = [complaint("a", knots="7.5", Pier=2.5), complaint("b", knots="n/a")]
+    pull(1, *records).write.parquet(str(tmp_path / "harbour_feed.parquet"))
+    options = f"--first 2026-05-01 --last 2026-05-01 --warehouse {warehouse.folder.path}"
+    assert main(f"load-list {listed} --feeds {tmp_path} {options}".split()) == 1
+    assert spark.table("raw_boats.records").count() == 2
+    staged = rows_of(spark.table("stage_boats"), "unique_key", "knots", "pier")
+    assert staged == [("a", 7.5, 3), ("b", None, None)]

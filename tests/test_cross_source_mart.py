@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.jobs.end_to_end import load_cross_source_daily, rerun_check
+from martflow.jobs.end_to_end import LoadFailed, load_cross_source_daily, rerun_check
 from martflow.jobs.ingest import apply_feed
 from martflow.jobs.marts import CrossSourceMart, DailyMart
 from martflow.models import cross_source, mart_checks, readouts
@@ -160,10 +160,25 @@ def test_a_stalled_source_holds_up_neither_the_others_nor_the_mart(warehouse):
     report = load_cross_source_daily(warehouse, feeds, may_day(1), may_day(2))
     counts = by_day(CrossSourceMart(warehouse).read(), "complaint_count", "crash_count")
     assert counts == {1: (1, None)}
-    assert all(row.passed for row in report.collect())
+    report.require_loads()
+    assert all(row.passed for row in report.checks.collect())
     assert ("cross_source_daily",) in rows_of(warehouse.signals.read(), "asset")
 
 
+@pytest.mark.parametrize("source, counts", [(COMPLAINTS, (None, 1)), (CRASHES, (1, None))])
+def test_a_broken_feed_is_reported_and_withholds_the_ready_signal(warehouse, source, counts):
+    crashes = pull(1, crash("a", 1), crash("b", 2))
+    feeds = {COMPLAINTS.feed: pull(1, complaint("a")), CRASHES.feed: crashes}
+    unreadable = F.raise_error("unreadable").cast("string")
+    feeds[source.feed] = feeds[source.feed].withColumn("payload", unreadable)
+    report = load_cross_source_daily(warehouse, feeds, may_day(1), may_day(2))
+    mart = CrossSourceMart(warehouse).read()
+    assert by_day(mart, "complaint_count", "crash_count") == {1: counts}
+    with pytest.raises(LoadFailed, match=f"{source.name} .failed."):
+        report.require_loads()
+    assert warehouse.signals.counts()["cross_source_daily"] == 0
+
+
 def test_the_rerun_check_notices_a_refresh_that_is_not_repeatable(warehouse, monkeypatch):
     def refresh_by_adding(mart):
         mart.table.overwrite(mart.read().withColumn("closed_count", F.col("closed_count") + 1))

@@ -88,16 +88,18 @@ def test_catching_up_equals_a_rebuild_and_spares_untouched_days(warehouse, mart)
     assert mart.catch_up() == set()
 
 
-def test_catching_up_during_an_upsert_does_not_lose_that_upsert(warehouse, mart, monkeypatch):
-    landing = warehouse.landing(COMPLAINTS)
-    write = landing.overwrite_partitions
+def test_catching_up_during_an_upsert_does_not_lose_that_upsert(warehouse, mart):
+    with warehouse.landing(COMPLAINTS).upserting(COMPLAINTS.last_deliveries(pull(2, *REVISIONS))):
+        assert mart.catch_up() == set()
+    mart.catch_up()
+    assert_same(mart.read(), daily.complaints_daily(staged(*BEFORE, *REVISIONS)))
 
-    def catch_up_and_then_write(*arguments):
-        mart.catch_up()
-        write(*arguments)
 
-    monkeypatch.setattr(landing, "overwrite_partitions", catch_up_and_then_write)
-    landing.upsert(COMPLAINTS.last_deliveries(pull(2, *REVISIONS)))
+def test_catching_up_after_a_compaction_still_finds_the_day_a_record_left(warehouse, mart):
+    apply_feed(warehouse, COMPLAINTS, pull(2, complaint("moves", 9)))
+    mart.catch_up()
+    apply_feed(warehouse, COMPLAINTS, pull(3, *REVISIONS))
+    warehouse.compact(COMPLAINTS)
     mart.catch_up()
     assert_same(mart.read(), daily.complaints_daily(staged(*BEFORE, *REVISIONS)))
 

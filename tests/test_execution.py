@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from martflow.jobs.ingest import apply_feed
+from martflow.jobs.ingest import apply_feed, parsed_once
 from martflow.models import activity, cross_source, daily, staging
 from martflow.operators import merge
 from martflow.operators.intervals import interval_extract
@@ -54,6 +54,12 @@ def test_a_feed_is_parsed_once_and_reduced_before_its_one_shuffle(inputs, explai
     assert "partial_max_by" in plan
 
 
+def test_a_held_feed_is_not_parsed_again_by_any_of_its_sources(inputs, explain):
+    with parsed_once(inputs.feed(NOISE), [COMPLAINTS, NOISE]) as parsed:
+        for source in (COMPLAINTS, NOISE):
+            assert "from_json" not in explain(source.last_deliveries(parsed, PERIOD))
+
+
 def test_three_sources_are_rolled_up_in_one_shuffle(inputs, explain):
     plan = explain(activity.daily_rollup(inputs.activity()))
     assert shuffle_keys(plan) == [["source_name", *activity.KEYS]]

@@ -2,14 +2,19 @@
 
 import importlib
 import importlib.util
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
-from martflow.plans import all_plans, inputs
+from martflow.plans import all_plans
+from martflow.session import new_workspace
+from martflow.sinks.warehouse import Warehouse
 from tests.compare import assert_same, run_sql
 
-# Each set of tables is stored with another partition grain, as inputs of other sizes would be.
+# Each set of tables is stored with another partition grain.
 GRAINS = {"city_tables": "year", "awkward_tables": "day", "empty_tables": "month"}
 
 # Columns of JSON text, whose spacing and escapes are free.
@@ -19,6 +24,15 @@ JSON_COLUMNS = {
     "final_failure_alerts": ["alert_json"],
 }
 
+# These publish the same names in the one catalog of the session, so they take turns.
+PUBLISHING = {
+    "configured_ingest",
+    "configured_staging",
+    "service_source_list",
+    "signal_driven_refresh",
+    "warehouse_build",
+}
+
 
 def statement_of(plan):
     module = f"{plan.__module__}_sql"
@@ -34,15 +48,20 @@ STATED = {name: plan for name, plan in all_plans().items() if statement_of(plan)
 def comparisons(request, spark):
     """The selected comparisons, run a few at a time: on small tables one leaves most cores idle."""
     tables = request.getfixturevalue(request.param)
+    catalog = Lock()
 
     def compare(name):
         expected = run_sql(statement_of(STATED[name]), tables)
-        assert_same(STATED[name](spark, tables), expected, JSON_COLUMNS.get(name, ()))
+        options = {}
+        if "warehouse" in inspect.signature(STATED[name]).parameters:
+            options["warehouse"] = Warehouse(new_workspace(spark), GRAINS[request.param])
+        with catalog if name in PUBLISHING else nullcontext():
+            result = STATED[name](spark, tables, **options)
+        assert_same(result, expected, JSON_COLUMNS.get(name, ()))
 
     tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(inputs, "grain_for", lambda _: GRAINS[request.param])
+    with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
@@ -54,7 +73,6 @@ def test_the_plan_returns_what_its_statement_does(comparisons, name):
 
 def test_only_plans_with_tests_of_their_own_lack_a_statement():
     assert all_plans().keys() - STATED.keys() == {
-        "live_api_extract",
         "approx_complaints_daily",
         "approx_feed_key_counts",
         "reconciliation_sample",

@@ -5,7 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martflow.jobs.end_to_end import refresh_on_signal
+from martflow.jobs.ingest import apply_feed
 from martflow.jobs.marts import CrossSourceMart, DailyMart
+from martflow.jobs.transform import catch_up_and_check
 from martflow.operators.reshape import stack
 from martflow.sinks.signals import Signal
 from martflow.sinks.table import DatedTable
@@ -82,6 +85,33 @@ def test_either_source_refreshes_the_marts_while_the_other_is_silent(warehouse):
     assert counts_after(crashes, pull(1, crash("a", 1))) == [(None, 1, None)]
     assert counts_after(complaints, pull(1, complaint("a", 2))) == [(0, 1, 0), (1, None, 1)]
     assert DailyMart(warehouse).read().count() == 1
+    assert warehouse.signals.counts() == {"complaints_daily": 2, "cross_source_daily": 2}
+
+
+def test_only_rewritten_days_are_checked_but_an_old_failure_is_not_forgotten(warehouse):
+    def checked_after(fetched_on, *records):
+        apply_feed(warehouse, COMPLAINTS, pull(fetched_on, *records))
+        rows = catch_up_and_check(warehouse, DailyMart(warehouse)).first().rows_checked
+        return rows, warehouse.signals.counts()["complaints_daily"]
+
+    assert checked_after(1, complaint("a", 1), complaint("b", 2)) == (2, 1)
+    assert checked_after(2, complaint("undated", None)) == (1, 1)
+    assert checked_after(3, complaint("c", 3)) == (4, 1)
+
+
+def test_a_signal_refreshes_both_marts_and_announces_those_that_pass(spark, warehouse):
+    def ready_after(*signals):
+        warehouse.signals.send(*signals)
+        refresh_on_signal(warehouse, "signalled").awaitTermination()
+        sent = warehouse.signals.counts()
+        return sent["complaints_daily"], sent["cross_source_daily"]
+
+    apply_feed(warehouse, COMPLAINTS, pull(1, complaint("a", 1), complaint("undated", None)))
+    assert ready_after() == (0, 0)
+    assert ready_after(Signal(CRASHES.asset, row_count=0)) == (0, 1)
+    assert ready_after() == (0, 1)
+    names = ["signalled.complaints_daily", "signalled.cross_source_daily", "stage_crashes"]
+    assert [spark.table(name).count() for name in names] == [2, 1, 0]
 
 
 def test_a_late_alert_takes_over_its_window_and_nothing_counts_twice(warehouse, monkeypatch):

@@ -9,9 +9,9 @@ from martflow.files import Folder, safe_name
 from martflow.jobs.ingest import apply_feed
 from martflow.sinks.journal import Journal
 from martflow.sinks.signals import Signal
-from martflow.sinks.warehouse import Warehouse, grain_for
+from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, NOISE
-from tests.builders import complaint, data_files, frame, landed, may, may_day, pull
+from tests.builders import complaint, data_files, frame, may, may_day, pull
 from tests.compare import rows_of
 
 SCHEMA = "day date, k string, v int"
@@ -95,17 +95,35 @@ def test_a_published_table_is_readable_by_name_also_after_it_has_grown(spark, wa
         assert rows_of(spark.table(name), "day", "k", "v") == rows
 
 
-def test_an_upsert_rewrites_only_the_days_a_key_leaves_and_enters(warehouse):
-    landing = warehouse.landing(NOISE)
-    landing.create(landed(NOISE, complaint("moves", 1), complaint("stays", 2)))
-    untouched = {name for name in data_files(landing.folder.path) if "05-02" in name}
-    seeded = landing.position()
+def test_a_name_follows_the_warehouse_that_published_it_last(spark, tmp_path):
+    for folder, rows in (("one", ROWS), ("other", ROWS[:2]), ("one", ROWS)):
+        warehouse = Warehouse.at(spark, tmp_path / folder)
+        table = warehouse.table("t", SCHEMA, "day")
+        table.create(frame(SCHEMA, *rows))
+        name = warehouse.publish(table, "contested", "t")
+        assert rows_of(spark.table(name), "day", "k", "v") == rows
+
+
+def test_somebody_elses_table_is_never_replaced(spark, warehouse):
+    spark.range(3).write.saveAsTable("default.foreign")
+    with pytest.raises(FileExistsError):
+        warehouse.publish(warehouse.table("t", SCHEMA, "day"), "default", "foreign")
+    assert spark.table("default.foreign").count() == 3
+
 
-    assert apply_feed(warehouse, NOISE, pull(2, complaint("moves", 3), complaint("new", None))) == 2
-    expected = [("moves", may_day(3)), ("new", None), ("stays", may_day(2))]
-    assert rows_of(landing.read(), "unique_key", "event_day") == expected
-    assert untouched and untouched <= data_files(landing.folder.path)
-    assert landing.changed_days(seeded, landing.position()) == {None, may_day(1), may_day(3)}
+def test_an_emptied_date_leaves_the_catalog_until_it_gets_rows_again(spark, warehouse):
+    table = warehouse.table("t", SCHEMA, "day")
+
+    def listed():
+        name = warehouse.publish(table, "emptied", "t")
+        return [partition[4:14] for (partition,) in rows_of(spark.sql(f"SHOW PARTITIONS {name}"))]
+
+    table.create(frame(SCHEMA, *ROWS))
+    assert len(listed()) == 4
+    table.replace_days({None, may_day(2)}, frame(SCHEMA))
+    assert listed() == ["2019-03-04", "2026-05-01"]
+    table.append(frame(SCHEMA, ROWS[4]))
+    assert listed() == ["2019-03-04", "2026-05-01", "2026-05-02"]
 
 
 @pytest.mark.parametrize("any_order, winner", [(False, "earlier"), (True, "later")])
@@ -160,7 +178,3 @@ def test_safe_names_are_distinct_single_segments():
     names = [safe_name(text) for text in texts]
     assert names[0] == "landed_noise" and len(set(names)) == len(texts)
     assert all(len(name) < 200 and name[0] not in "._" and "/" not in name for name in names)
-
-
-def test_larger_data_gets_finer_partitions():
-    assert [grain_for(size) for size in (10**6, 4 * 10**9, 10**14)] == ["year", "month", "day"]
