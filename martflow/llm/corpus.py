@@ -49,4 +49,7 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``doc_id`` and so the same in every run."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this bound, every task would send its own ``size`` best rows to the one that decides.
+    likely = rows.where(draw <= (2 * size + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw, "doc_id").limit(size)
