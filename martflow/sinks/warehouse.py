@@ -57,7 +57,10 @@ class Warehouse:
         return SummaryTable(self.folder / name, schema, day_column, grain or self.grain)
 
     def manifest(self, sources: Iterable[Source]) -> DataFrame:
-        """The intervals that were loaded for the sources, in the shape of ``load_manifest``."""
+        """The intervals that were loaded for the sources, in the shape of ``load_manifest``.
+
+        Where a service has several sites, an interval is listed once for each site that loaded it.
+        """
         loads = self.signals.read().dropna(subset="interval_start")
         columns = ["interval_start", "interval_end", F.col("sent_at").alias("landed_at")]
         own = {s.name: loads.where(F.col("asset") == s.asset).select(*columns) for s in sources}
