@@ -12,11 +12,11 @@ from martflow.llm.components import connected_components, per_group, with_root
 from martflow.llm.corpus import one_per_id, with_findings
 from martflow.llm.spans import bound
 from martflow.llm.storage import Store, scratch, stored
-from martflow.operators.merge import having_ids
+from martflow.operators.merge import fits_broadcast, having_ids
 
 _BITS = 64
-# Two counters of 32 bits share a sum: this picks their lowest bits.
-_LANE, _LANES = 32, 2**32 + 1
+# A shorter line has fewer than 2**14 words, so counters of 16 bits can hold its votes.
+_SHORT_LINE_BYTES = 2**15 - 1
 # A line's normal form is known by its SimHash together with an ordinary hash.
 _FORM = ["digest", "simhash"]
 # Edit distance costs in proportion to its limit, so small limits are tried first.
@@ -36,15 +36,16 @@ class LineSimilarity:
     percent: int = 80
     sure_bits: int = 3
     max_bits: int = 8
-    # More blocks make longer join keys. Use 6 from about 10**8 distinct lines, 8 from 10**10.
+    # More blocks make longer join keys. Use 6 from about 10**7 distinct lines, 8 from 10**10.
     blocks: int = 5
     # How many members of a bucket one task holds in a join. It has no effect on the result.
     bucket_rows: int = 1000
 
     def masks(self) -> list[int]:
         """The bits of each choice of blocks that must agree, as signed 64-bit numbers."""
-        blocks = [sum(1 << bit for bit in range(at, _BITS, self.blocks)) for at in range(self.blocks)]
-        masks = map(sum, combinations(blocks, self.blocks - self.sure_bits))
+        count = self.blocks
+        blocks = [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
+        masks = map(sum, combinations(blocks, count - self.sure_bits))
         return [mask - 2**_BITS if mask >> (_BITS - 1) else mask for mask in masks]
 
 
@@ -62,7 +63,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         place = F.struct("doc_id", "line_no")
         first, copies = F.min(place).alias("line"), F.count("*").alias("copies")
         forms = store(lines.groupBy(*_FORM).agg(first, copies))
-        groups = _similar_groups(store(_bucket_members(forms, similarity)), docs, similarity, store)
+        groups = _similar_groups(_bucket_members(forms, similarity, store), docs, similarity, store)
         repeats = lines.join(forms.where("copies > 1"), _FORM).where(place != F.col("line"))
         removed = stored(
             repeats.select("doc_id", "line_no")
@@ -70,6 +71,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
         )
+    count, numbers = removed.agg(F.count("*"), F.sum(F.size("removed_lines"))).first()
+    if fits_broadcast(count, 4 * (numbers or 0)):
+        removed = F.broadcast(removed)
 
     def without_removed(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
@@ -91,16 +95,23 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
 
     A bit of the SimHash is set if it is in the hashes of more than half the line's distinct words.
     """
-    words = _lines(docs).select("doc_id", "line_no", _words(F.col("text")).alias("words"))
+    lines, short = _lines(docs), F.octet_length("text") < _SHORT_LINE_BYTES
+    return _simhashes(lines.where(short), 16).union(_simhashes(lines.where(~short), 32))
+
+
+def _simhashes(lines: DataFrame, width: int) -> DataFrame:
+    """Count the votes in counters of ``width`` bits, several of which share one 64-bit sum."""
+    words = lines.select("doc_id", "line_no", _words(F.col("text")).alias("words"))
     hashes = (
         words.withColumn("digest", F.xxhash64("words"))
         .select("doc_id", "line_no", "digest", F.explode(F.array_distinct("words")).alias("word"))
         .withColumn("hash", F.xxhash64("word"))
     )
-    sums = [F.expr(f"sum((hash >>> {bit}) & {_LANES}) AS sum{bit}") for bit in range(_LANE)]
-    # Adding the bias carries into bit 30 of a counter exactly if it holds a majority.
-    bias = F.expr(f"({2**30 - 1} - count(*) DIV 2) * {_LANES} AS bias")
-    votes = [f"((((sum{bit} + bias) >>> 30) & {_LANES}) << {bit})" for bit in range(_LANE)]
+    ones, top = sum(1 << bit for bit in range(0, _BITS, width)), width - 2
+    sums = [F.expr(f"sum((hash >>> {bit}) & {ones}) AS sum{bit}") for bit in range(width)]
+    # Adding the bias carries into a counter's top bit exactly if it holds a majority.
+    bias = F.expr(f"({2**top - 1} - count(*) DIV 2) * {ones} AS bias")
+    votes = [f"((((sum{bit} + bias) >>> {top}) & {ones}) << {bit})" for bit in range(width)]
     return (
         hashes.groupBy("doc_id", "line_no", "digest")
         .agg(bias, *sums)
@@ -116,18 +127,23 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _bucket_members(forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each form once per choice of blocks in which it agrees with some other form."""
+def _bucket_members(forms: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
+    """Each form once per choice of blocks in which it agrees with a form that may be close."""
     mask = F.col("mask")
     postings = (
         forms.select("line.*", "simhash", "copies")
         .withColumn("mask", F.explode(F.lit(similarity.masks()).cast("array<bigint>")))
         .withColumn("bucket", F.xxhash64(mask, F.col("simhash").bitwiseAND(mask)))
     )
-    shared = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return postings.join(shared.hint("rebalance"), "bucket").select(
-        "bucket", "size", F.struct("doc_id", "line_no").alias("line"), "simhash", "copies"
-    )
+    summaries = [summary("simhash") for summary in (F.count, F.min, F.max, F.bit_xor)]
+    buckets = postings.groupBy("bucket").agg(*summaries).toDF("bucket", "size", "a", "b", "abc")
+    # Most shared buckets hold two or three unrelated forms. Their least, greatest and combined
+    # SimHash give all their distances, so those buckets are ruled out without any join.
+    nearest = "least(bit_count(a ^ b), bit_count(abc ^ a), bit_count(abc ^ b))"
+    promising = f"size > 3 OR size > 1 AND {nearest} <= {similarity.max_bits}"
+    shared = store(buckets.where(promising).select("bucket"))
+    line = F.struct("doc_id", "line_no").alias("line")
+    return store(having_ids(postings, shared, "bucket").select("bucket", line, "simhash", "copies"))
 
 
 def _similar_groups(
@@ -142,15 +158,16 @@ def _similar_groups(
     close = distance <= similarity.max_bits
     leader = F.struct(F.col("line").alias("other"), F.col("simhash").alias("other_simhash"))
     leader = F.max_by(leader, F.struct("copies", "line")).alias("leader")
-    leaders = per_group(members, ["bucket"], leader).select("bucket", "leader.*")
-    followers = members.join(leaders, "bucket").where("line != other")
-    followers = store(followers.where(close | (F.col("size") > 2)))
+    leaders = per_group(members, ["bucket"], leader, F.count("*").alias("size"))
+    led = members.join(leaders.select("bucket", "size", "leader.*"), "bucket")
+    followers = store(led.where("line != other"))
     groups = connected_components(_verified(followers.where(close), docs, similarity, store), store)
 
     rest = with_root(followers.where("size > 2"), groups, "line", "label")
     rest = store(with_root(rest, groups, "other", "core").drop("other", "other_simhash", "copies"))
     salts = F.ceil(F.col("size") / similarity.bucket_rows)
-    outsiders = rest.where("label != core").withColumn("salt", F.explode(F.sequence(F.lit(1), salts)))
+    every_salt = F.explode(F.sequence(F.lit(1), salts))
+    outsiders = rest.where("label != core").withColumn("salt", every_salt)
     everyone = rest.select(
         "bucket",
         (F.pmod(F.xxhash64("line"), salts) + 1).alias("salt"),
@@ -172,14 +189,32 @@ def _verified(
     texts = store(
         _lines(having_ids(docs, wanted, "doc_id"))
         .join(wanted, ["doc_id", "line_no"], "left_semi")
-        .select(F.struct("doc_id", "line_no"), F.array_join(_words(F.col("text")), " "))
-        .toDF("line", "text")
+        .select(F.struct("doc_id", "line_no"), bound(_words(F.col("text")), _spellings))
+        .toDF("line", "a")
     )
-    longer = "bigint(greatest(length(text), length(other_text)))"
+    longer = "bigint(greatest(length(a.text), length(b.text)))"
     allowed = f"int({longer} * {100 - similarity.percent} DIV 100)"
-    tries = (
-        f"({allowed} > {tried} AND levenshtein(text, other_text, least({allowed}, {limit})) >= 0)"
+    # An edit of a word takes at most one edit of characters more than the longest word has. So few
+    # edited words prove a pair, for a small part of the cost; the others are compared in full.
+    words_allowed = f"int({allowed} DIV (greatest(a.longest, b.longest) + 1))"
+    tests = [f"levenshtein(a.symbols, b.symbols, {words_allowed}) >= 0"] + [
+        f"({allowed} > {tried} AND levenshtein(a.text, b.text, least({allowed}, {limit})) >= 0)"
         for tried, limit in zip((-1, *_EDIT_LIMITS), _EDIT_LIMITS)
+    ]
+    both = pairs.join(texts, "line").join(texts.toDF("other", "b"), "other")
+    return both.where(" OR ".join(tests)).select("line", "other")
+
+
+def _spellings(words: Column) -> Column:
+    """The normalised ``text``, the same with each word as one of a million ``symbols``, and the
+    length of the ``longest`` word.
+    """
+
+    def symbol(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + 2**16), 8, "0")
+
+    return F.struct(
+        F.array_join(words, " ").alias("text"),
+        F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-32").alias("symbols"),
+        F.array_max(F.transform(words, F.length)).alias("longest"),
     )
-    both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
-    return both.where(" OR ".join(tries)).select("line", "other")
