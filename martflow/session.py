@@ -29,7 +29,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # By default Spark starts a task for every partition folder that it lists.
+    # A small batch that spans many days is mostly the opening of files, which tasks can share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # By default Spark starts a task for every partition folder that it lists, from 32 folders on.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams and refreshes run the same few hundred generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
