@@ -46,6 +46,8 @@ FEATURES = (
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SCORE_STEPS = 1000
+# Against fewer good documents than this, nearly every other one would look unusual.
+_FEWEST_EXAMPLES = 32
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def judge_quality(
     ``doc_id`` and ``quality``, 1 for good and 0 for bad; null and contradictory labels are ignored.
 
     The forest is grown on a sample of the good documents, because junk comes in large, uniform
-    batches that would pass for ordinary; without any, on the unlabelled ones. The threshold is the
+    batches that would pass for ordinary; with too few, on unlabelled ones too. The threshold is the
     one that makes the cheapest mistakes on all labelled documents, the middle one if several do.
     Rows without an id are left out, repeated ids count once, and other columns are ignored.
     """
@@ -163,10 +165,10 @@ def _points(features: pa.Array) -> np.ndarray:
 
 
 def _fit(measured: DataFrame, rules: QualityRules) -> IsolationForest:
-    for trusted in ("label = 1", "label IS NULL"):
+    for trusted in ("label = 1", "label IS DISTINCT FROM 0"):
         sample = hash_sample(measured.where("NOT base_failed").where(trusted), rules.sample_size)
         points = _points(sample.select(_features()).toArrow().column(0).combine_chunks())
-        if len(points) > 1:
+        if len(points) >= _FEWEST_EXAMPLES:
             break
     return IsolationForest.fit(points, rules.trees, rules.tree_size, rules.seed)
 

@@ -45,6 +45,12 @@ def test_the_threshold_follows_the_labels():
     assert len(rejected ^ set(range(280, 300))) <= 3
 
 
+def test_a_few_labels_do_not_make_all_other_texts_unusual():
+    docs = corpus({n: prose(n, 100) for n in range(60)})
+    judged = judge_quality(docs, frame(LABELS, (1, 1), (2, 1), (3, 1)))
+    assert judged.where("kept").count() >= 58
+
+
 def test_an_empty_table():
     assert judge_quality(corpus({}), frame(LABELS)).select(*BASE, "kept").collect() == []
 
