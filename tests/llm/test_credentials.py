@@ -45,7 +45,7 @@ def test_base_spans_at_their_boundaries(spark, tmp_path):
     frame(SCHEMAS["documents"], *rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(plans.secret_scan(spark, str(tmp_path)))
     assert [row[1:5] for row in found] == list(map(plain.base_secrets, odd))
-    assert found[0][5].startswith("assign:14:38,hex:14:38,") and found[-1][5] == ""
+    assert (found[0][5], found[-1][5]) == ("assign:14:38,hex:14:38", "")
 
 
 def test_unruly_and_empty_tables():
