@@ -14,6 +14,7 @@ from martflow.jobs.ledger import LedgeredLoad
 from martflow.jobs.routing import split_by_field
 from martflow.models.staging import view_of
 from martflow.operators.checks import Expectations
+from martflow.operators.days import on_days
 from martflow.operators.intervals import Interval, gaps
 from martflow.operators.reshape import stack
 from martflow.plans.inputs import FIRST_DAY, LAST_DAY, PERIOD, Inputs
@@ -194,6 +195,18 @@ def resume_stopped_load(
     return restarted.ledger()
 
 
+def landing_compaction(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Upsert the complaint feed, fold it into the partitions, and say what that did to each day."""
+    inputs = Inputs(spark, data_dir, warehouse)
+    landing = inputs.warehouse_with(COMPLAINTS).landing(COMPLAINTS)
+    landing.upsert(COMPLAINTS.last_deliveries(inputs.feed(COMPLAINTS)))
+    rewritten = on_days(EVENT_DAY, landing.compact()).alias("rewritten")
+    counts = (F.count("*").alias("row_count"), F.count(DELIVERY_ID).alias("rows_delivered"))
+    return landing.compacted.read().groupBy(EVENT_DAY).agg(*counts, rewritten)
+
+
 def backfill_gaps(spark: SparkSession, data_dir: str, wanted: Interval = PERIOD) -> DataFrame:
     """The stretches of time that each source has still to load."""
     manifest = Inputs(spark, data_dir).table("load_manifest")

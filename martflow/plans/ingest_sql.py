@@ -191,6 +191,20 @@ RESUME_STOPPED_LOAD = f"""
     FROM pulls
 """
 
+LANDING_COMPACTION = f"""
+    WITH delivered AS MATERIALIZED (SELECT unique_key FROM ({winners("landed_complaints")})),
+    losing AS (
+        SELECT CAST(created_date AS DATE) AS day
+        FROM landed_complaints SEMI JOIN delivered USING (unique_key)
+    )
+    SELECT *, EXISTS (SELECT 1 FROM losing WHERE day IS NOT DISTINCT FROM event_day) AS rewritten
+    FROM (
+        SELECT CAST(created_date AS DATE) AS event_day, count(*) AS row_count,
+            count(delivered.unique_key) AS rows_delivered
+        FROM {applied("landed_complaints")} LEFT JOIN delivered USING (unique_key) GROUP BY ALL
+    )
+"""
+
 BACKFILL_GAPS = f"""
     WITH loaded AS (SELECT * FROM load_manifest WHERE interval_start < interval_end),
     candidates AS (

@@ -154,16 +154,17 @@ class LandingTable:
             self.create()
             self._changes.append(note)
 
-    def compact(self) -> None:
-        """Fold the batches into the partitions. After a stop at any point, just call it again.
+    def compact(self) -> set[date | None]:
+        """Fold the batches into the partitions, and return the days that lost a row by it.
 
-        Only partitions that lose a row are rewritten, straight from file to file while the keys of
-        the batches can be broadcast. The folded batches stay on disk, where nothing reads them.
+        Only their partitions are rewritten, straight from file to file while the keys of the
+        batches can be broadcast. The folded batches stay on disk, where nothing reads them. After a
+        stop at any point, just call this again.
         """
         self._finish_swap()
         pending = self._pending()
         if not pending:
-            return
+            return set()
         losing = self._days_of_keys(self.compacted.read(), pending)
         if losing:
             name = uuid.uuid4().hex
@@ -174,6 +175,7 @@ class LandingTable:
         # Until the closing note, the batches supersede whatever part of them has been appended.
         self.compacted.append(self._not_superseded(self._rows_of(pending), pending))
         self._changes.append({"step": "folded", "days": list(_noted_days(pending))})
+        return losing
 
     def position(self) -> Position:
         """Where the table stands now."""
