@@ -47,7 +47,7 @@ def with_fields(
     """
     names = list(dict.fromkeys(names))
     slots = list(map(_slot, names))
-    frame = _framed(_marked(column), _text_struct([*names, _TOKEN]))
+    frame = _framed(_marked_object(column), _text_struct([*names, _TOKEN]))
     record = _sole_value(
         frame.cast(_frame_type(_text_struct([*slots, _TOKEN]))),
         _TOKEN,
@@ -93,7 +93,7 @@ def with_members(df: DataFrame, column: str, output: str) -> DataFrame:
         distinct = F.when(repeats, last_of_each).otherwise(entries)
         return F.transform(distinct, lambda one: one.withField("value", _unmarked(one.value)))
 
-    frame = _framed(_marked(column), MapType(StringType(), StringType()))
+    frame = _framed(_marked_object(column), MapType(StringType(), StringType()))
     return df.withColumn(output, _once(_sole_value(frame, _TOKEN, members)))
 
 
@@ -130,6 +130,16 @@ def _marked(column: str) -> Column:
     return F.regexp_replace(column, _UP_TO_NUMERAL, f'$1"<{_TOKEN}$2>"')
 
 
+def _marked_object(column: str) -> Column:
+    """Marking costs more than parsing, and most payloads are objects that hold only strings.
+
+    Any other value follows its name's quote after white space, or after a colon and no quote.
+    """
+    rest = F.replace(column, F.lit('":"'), F.lit('"'))
+    may_hold_others = F.greatest(*[rest.contains(f'"{after}') for after in ": \t\n\r"])
+    return F.when(may_hold_others, _marked(column)).otherwise(F.col(column))
+
+
 def _unmarked(text: Column) -> Column:
     bare = F.regexp_replace(text, f'"?<{_TOKEN}([^>]+)>"?', "$1")
     return F.when(text.contains(f"<{_TOKEN}"), bare).otherwise(text)

@@ -2,6 +2,7 @@ import json
 import sys
 import unicodedata
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ def test_fields_are_top_level_members_as_text():
     assert dict(parsed.where(is_object()).select("t", field("a")).collect()) == cases
 
 
+def test_a_numeral_keeps_its_spelling_among_strings_under_any_name_and_spacing():
+    names, gaps = ["a", ":", '":', '":"', ""], ["", " ", "\t", "\n", "\r"]
+    texts = [
+        f'{{"b":"c",{json.dumps(name)}{before}:{after}1.50,"d":":"}}'
+        for name, before, after in product(names, gaps, gaps)
+    ]
+    parsed = with_fields(frame("t string", *zip(texts)), "t", names)
+    assert set(parsed.select(F.coalesce(*map(field, names))).collect()) == {("1.50",)}
+
+
 def test_field_names_are_case_sensitive_and_may_hold_anything():
     record = {"key": "1", "Key": "2", "KEY": "3", ":a.b `c`": "4", "items": "5", "corrupt": "6"}
     parsed = with_fields(frame("t string", (json.dumps(record),)), "t", record)
