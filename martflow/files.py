@@ -14,6 +14,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# No path holds this character.
+_BETWEEN_PATHS = "\0"
+
 
 def safe_name(text: str) -> str:
     """A folder name for any text. Plain names stay; others get a distinguishing hash."""
@@ -37,8 +40,8 @@ class Folder:
     def names(self) -> Iterator[str]:
         """The entries that Spark would read: partitions, and whatever is not hidden."""
         if self._file_system.exists(self._location):
-            for status in self._file_system.listStatus(self._location):
-                name = status.getPath().getName()
+            for path in self._paths(self._file_system.listStatus(self._location)):
+                name = path.rpartition("/")[2]
                 if "=" in name or not name.startswith((".", "_")):
                     yield name
 
@@ -78,6 +81,13 @@ class Folder:
         finally:
             self._file_system.delete(child._location, True)
 
+    def _paths(self, statuses) -> list[str]:
+        """The paths of a listing, fetched from the JVM at once and not by four calls for each."""
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        return joined.split(_BETWEEN_PATHS) if joined else []
+
     def _entry(self, name: str):
         return self._location.suffix(f"/{name}")
 

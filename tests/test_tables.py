@@ -173,6 +173,14 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["kept"]
 
 
+def test_a_folder_lists_any_name_but_the_hidden_ones(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), {"a,b", "c d\ne", "_day=1", "%2F"}
+    assert list(folder.names()) == []
+    for name in (*names, "_note", ".draft"):
+        (tmp_path / name).touch()
+    assert set(folder.names()) == names
+
+
 def test_safe_names_are_distinct_single_segments():
     texts = ["landed_noise", "Landed_noise", "", "..", "a/b", "a-b", "_x", "x" * 300, "x" * 301]
     names = [safe_name(text) for text in texts]
