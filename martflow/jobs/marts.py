@@ -6,8 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +21,15 @@ from martflow.operators.checks import Expectations
 from martflow.operators.coverage import key_spine
 from martflow.operators.days import Days, distinct_days
 from martflow.operators.merge import having_keys
-from martflow.operators.reshape import labelled, stack
+from martflow.operators.reshape import stack
 from martflow.session import checkpointed, concurrently
 from martflow.sinks.journal import Journal
 from martflow.sinks.landing import Position
-from martflow.sinks.table import DatedTable, Grain
+from martflow.sinks.load_times import LoadTimes
+from martflow.sinks.table import Grain, SummaryTable
 from martflow.sinks.warehouse import Warehouse
 from martflow.sources.city import COMPLAINTS, CRASHES
-from martflow.sources.source import EVENT_DAY, Source
+from martflow.sources.source import Source
 
 
 class StoredMart(ABC):
@@ -37,7 +37,9 @@ class StoredMart(ABC):
 
     name: str
 
-    def __init__(self, warehouse: Warehouse, table: DatedTable, sources: Sequence[Source]) -> None:
+    def __init__(
+        self, warehouse: Warehouse, table: SummaryTable, sources: Sequence[Source]
+    ) -> None:
         self.table = table
         self._landings = {source: warehouse.landing(source) for source in sources}
         self._progress = Journal(table.folder / "_progress")
@@ -53,16 +55,16 @@ class StoredMart(ABC):
     def catch_up(self) -> set[date | None]:
         """Make the mart equal a full build by recomputing only the days that upserts have touched.
 
-        Returns those days. If the mart was never built from the present landing tables, this
-        builds it and returns no day.
+        Days that a stopped write may have lost are recomputed too. Returns all those days. If the
+        mart was never built from the present landing tables, this builds it and returns no day.
         """
         noted = self._progress.last() or {}
         since = {name: Position(*position) for name, position in noted.items()}
-        days = set()
         with self._becoming_exact() as now:
             if _table_ids(since) != _table_ids(now):
                 self.table.overwrite(self._compute_all())
-                return days
+                return set()
+            days = self.table.doubtful_days()
             for source, landing in self._landings.items():
                 days |= landing.changed_days(since[source.name], now[source.name])
             if days:
@@ -76,10 +78,23 @@ class StoredMart(ABC):
     @contextmanager
     def _becoming_exact(self) -> Iterator[dict[str, Position]]:
         """Take the sources' positions, and note them as reached once the block has succeeded."""
-        now = {source.name: landing.position() for source, landing in self._landings.items()}
+        now = self._positions()
         yield now
         self._progress.append(now)
 
+    def _positions(self) -> dict[str, Position]:
+        return {source.name: landing.position() for source, landing in self._landings.items()}
+
+    def _restored(self) -> bool:
+        """Make the mart exact if a partial refresh has nothing sound to start from, and say so."""
+        if not self.table.exists():
+            self.build()
+        elif self.table.write_broke_off():
+            self.catch_up()
+        else:
+            return False
+        return True
+
     @abstractmethod
     def _compute_all(self) -> DataFrame: ...
 
@@ -105,8 +120,7 @@ class DailyMart(StoredMart):
 
         This is the cheapest refresh, but earlier dates stay as they were whatever was revised.
         """
-        if not self.table.exists():
-            self.build()
+        if self._restored():
             return
         recent = self._complaints.read_since(self.table.latest_day() or BEGINNING.date())
         self.table.replace_keys(self._compute(recent), daily.KEYS)
@@ -146,6 +160,7 @@ class CrossSourceMart(StoredMart):
     def __init__(self, warehouse: Warehouse) -> None:
         table = warehouse.summary(self.name, cross_source.SCHEMA, "activity_date", "year")
         super().__init__(warehouse, table, activity.SOURCES)
+        self._load_times = LoadTimes(warehouse.folder / "_load_times", self._landings.values())
 
     def expectations(self) -> Expectations:
         return cross_source_expectations()
@@ -156,18 +171,15 @@ class CrossSourceMart(StoredMart):
         The age of an event plays no part. A key that a record has moved away from is not noticed;
         ``catch_up`` and ``apply_and_repair`` do notice it.
         """
-        if not self.table.exists():
-            self.build()
+        if self._restored():
             return
         stored = self.read()
         lookups = [self._frontiers, partial(cross_source.watermarks_of, stored)]
         frontiers, watermarks = concurrently(self.table.spark, lookups)
         # These only spare reading the other days. Which keys change is for the refresh plan to say.
-        loaded = reduce(or_, cross_source.newly_loaded(watermarks, "_loaded_at").values())
-        records = labelled("source_name", {s.name: t.read() for s, t in self._landings.items()})
-        advanced = stored.where(cross_source.coverage_advanced(frontiers)).select("activity_date")
-        touched = advanced.union(records.where(loaded).select(EVENT_DAY))
-        days = distinct_days(touched, "activity_date") - {None}
+        advanced = stored.where(cross_source.coverage_advanced(frontiers))
+        days = self._load_times.days_loaded_since(watermarks)
+        days |= distinct_days(advanced, "activity_date")
 
         rollup = cross_source.dated_rollup(self._activity(days))
         rows = cross_source.refreshed(self.table.read(days), rollup, frontiers, watermarks)
@@ -212,7 +224,11 @@ class CrossSourceMart(StoredMart):
         return having_keys(rows, keys, activity.KEYS)
 
     def _compute_all(self) -> DataFrame:
-        return cross_source.cross_source_daily(cross_source.dated_rollup(self._activity()))
+        positions = self._positions()
+        rollup = cross_source.dated_rollup(self._activity())
+        loads = rollup.select("source_name", "activity_date", "last_loaded_at")
+        self._load_times.restart(positions, loads)
+        return cross_source.cross_source_daily(rollup)
 
     def _replace_days(self, days: set[date | None]) -> None:
         frontiers = self._frontiers()

@@ -23,6 +23,8 @@ from martflow.sinks.table import DatedTable, Grain
 from martflow.sources.source import ARRIVAL_ORDER, DELIVERY_ID, EVENT_DAY, Source
 
 Note = dict[str, Any]
+# An event day, and a time at which rows were loaded.
+Load = tuple[date | None, datetime | None]
 
 # The number of the batch that a row came in. Compacted rows count as batch -1.
 _BATCH = "_batch"
@@ -195,6 +197,13 @@ class LandingTable:
             days |= self._days_of_keys(versions, unfolded)
         return days
 
+    def loads(self, since: Position, until: Position) -> Iterator[Load]:
+        """The days of each upsert between two positions, with the last load time in its batch."""
+        for note in map(self._changes.note, range(since.noted, until.noted)):
+            if note["step"] == "upsert" and note["last_load"]:
+                last_load = datetime.fromisoformat(note["last_load"])
+                yield from ((day, last_load) for day in _noted_days([note]))
+
     def _pending(self) -> list[Note]:
         """The notes of the batches that have not been folded in."""
         notes = []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from typing import Literal
 
@@ -16,6 +16,7 @@ from martflow.functions.clock import day_literal
 from martflow.operators.days import Days, distinct_days, on_days
 from martflow.operators.merge import replace_by_key
 from martflow.session import checkpointed, small_frame
+from martflow.sinks.journal import Journal
 from martflow.sinks.partitions import (
     NULL_PARTITION,
     balanced,
@@ -86,10 +87,7 @@ class DatedTable:
 
     def possible_days(self) -> set[date]:
         """All days of the periods that have rows."""
-        length = {"day": 1, "month": 31, "year": 366}[self.grain]
-        periods = set(filter(None, self._partitions()))
-        steps = ((p, n) for p in periods for n in range(min(length, (date.max - p).days + 1)))
-        return {day for p, n in steps if self._period(day := p + timedelta(n)) in periods}
+        return self._days_of(self._partitions().keys() - {None})
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``, unless it exists."""
@@ -138,10 +136,12 @@ class DatedTable:
 
     def _partitions(self) -> dict[date | None, Folder]:
         stored = partition_folders(self.folder, self.partition_column) if self.exists() else {}
-        return {
-            None if value == NULL_PARTITION else date.fromisoformat(value): folder
-            for value, folder in stored.items()
-        }
+        return {_parsed(value): folder for value, folder in stored.items()}
+
+    def _days_of(self, periods: Collection[date]) -> set[date]:
+        length = {"day": 1, "month": 31, "year": 366}[self.grain]
+        steps = ((p, n) for p in periods for n in range(min(length, (date.max - p).days + 1)))
+        return {day for p, n in steps if self._period(day := p + timedelta(n)) in periods}
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
@@ -174,7 +174,33 @@ class DatedTable:
 
 
 class SummaryTable(DatedTable):
-    """A table of aggregates. By day, its partitions are so small that opening files is the cost."""
+    """A table of aggregates. By day, its partitions are so small that opening files is the cost.
+
+    A stop in the middle of Spark's swap can lose a partition. Aggregates can be computed again, so
+    no copy is kept; each write only notes which partitions it is about to replace.
+    """
+
+    def write_broke_off(self) -> bool:
+        return self._open_writes.last() is not None
+
+    def doubtful_days(self) -> set[date | None]:
+        """All days of the partitions that a write began to replace and did not finish."""
+        periods = set(map(_parsed, self._open_writes.last() or ()))
+        return self._days_of(periods - {None}) | (periods & {None})
+
+    @property
+    def _open_writes(self) -> Journal:
+        return Journal(self.folder / "_writes")
+
+    def _write(self, rows: DataFrame, values: set[str] | None) -> None:
+        if not self.exists():
+            super()._write(rows, values)
+            return
+        earlier = set(self._open_writes.last() or ())
+        replaced = earlier | self.partition_values() if values is None else values
+        self._open_writes.append(sorted(earlier | replaced))
+        super()._write(rows, values)
+        self._open_writes.append(sorted(earlier - replaced) or None)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.grain != "day":
@@ -186,3 +212,7 @@ class SummaryTable(DatedTable):
 
 def _spelt(period: date | None) -> str:
     return period.isoformat() if period else NULL_PARTITION
+
+
+def _parsed(value: str) -> date | None:
+    return None if value == NULL_PARTITION else date.fromisoformat(value)

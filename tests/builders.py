@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from martflow.session import small_frame
+from martflow.sinks import table
 from martflow.sources.source import DELIVERY_ID, EVENT_DAY, Source
 from martflow.sources.tables import FEED_SCHEMA
 
@@ -71,6 +74,19 @@ def landed(source: Source, *records: dict) -> DataFrame:
     return source.last_deliveries(pull(1, *records)).drop(DELIVERY_ID, EVENT_DAY)
 
 
+def stop_in_mid_swap(job: Callable[[], object]) -> None:
+    """Run a job up to its first swap, which loses the old partitions and brings in no new ones."""
+    swap = table.overwrite_partitions
+
+    def lose_and_stop(rows: DataFrame, *place) -> None:
+        swap(rows.limit(0), *place)
+        raise KeyboardInterrupt
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(table, "overwrite_partitions", lose_and_stop)
+        job()
+
+
 def data_files(path: str | Path) -> set[str]:
     """The Parquet files below a folder. Spark names every file it writes differently."""
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}

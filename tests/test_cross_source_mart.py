@@ -7,9 +7,10 @@ from martflow.jobs.marts import CrossSourceMart, DailyMart
 from martflow.models import cross_source, mart_checks, readouts
 from martflow.models.activity import SOURCES, activity_of
 from martflow.models.staging import stage_crashes
+from martflow.sinks.landing import LandingTable
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
 from martflow.sources.tables import SCHEMAS
-from tests.builders import complaint, crash, frame, landed, may, may_day, pull
+from tests.builders import complaint, crash, frame, landed, may, may_day, pull, stop_in_mid_swap
 from tests.compare import assert_same, rows_of
 
 CRASH_RECORDS = [
@@ -141,6 +142,38 @@ def test_watermarks_miss_the_key_a_record_left_and_catching_up_repairs_it(wareho
     assert_same(stored.read(), rebuilt(warehouse))
 
 
+def test_a_refresh_finds_new_loads_without_reading_a_whole_table(warehouse, stored, monkeypatch):
+    apply_feed(warehouse, CRASHES, pull(3, crash("late", 2), crash("undated", 2, crash_date=None)))
+    warehouse.compact(CRASHES)
+    asked, read = [], LandingTable.read
+
+    def watched(landing, days=None):
+        asked.append(days)
+        return read(landing, days)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LandingTable, "read", watched)
+        stored.refresh_loaded()
+    # Days 4, 5 and 9 hold the loads at the watermarks. Day 1 was loaded earlier.
+    assert None not in asked and asked[-1] == set(map(may_day, [2, 4, 5, 9]))
+    assert by_day(stored.read(), "crash_count")[2] == (1,)
+
+
+def test_a_refresh_finds_the_loads_of_a_table_made_after_the_build(warehouse, stored):
+    apply_feed(warehouse, NOISE, pull(3, complaint("a", 3)))
+    stored.refresh_loaded()
+    assert by_day(stored.read(), "noise_count")[3] == (1,)
+
+
+def test_the_next_refresh_restores_a_year_lost_in_mid_swap(warehouse, stored):
+    apply_feed(warehouse, CRASHES, pull(3, crash("late", 2)))
+    stop_in_mid_swap(stored.refresh_loaded)
+    assert stored.read().count() == 0
+    CrossSourceMart(warehouse).refresh_loaded()
+    assert_same(stored.read(), rebuilt(warehouse))
+    assert not stored.table.write_broke_off()
+
+
 def test_catching_up_notices_a_table_that_was_seeded_after_the_build(warehouse, stored):
     warehouse.landing(NOISE).create(landed(NOISE, complaint("a", 5)))
     stored.catch_up()

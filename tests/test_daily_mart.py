@@ -11,7 +11,7 @@ from martflow.models.staging import stage_complaints
 from martflow.operators.intervals import Interval
 from martflow.operators.reshape import stack
 from martflow.sources.city import COMPLAINTS
-from tests.builders import complaint, data_files, landed, may, may_day, pull
+from tests.builders import complaint, data_files, landed, may, may_day, pull, stop_in_mid_swap
 from tests.compare import assert_same, rows_of
 
 COUNTS = ("complaint_date", "complaint_count", "closed_count")
@@ -88,6 +88,16 @@ def test_catching_up_equals_a_rebuild_and_spares_untouched_days(warehouse, mart)
     assert mart.catch_up() == set()
 
 
+def test_catching_up_restores_the_days_that_a_stopped_rebuild_lost(warehouse, mart):
+    apply_feed(warehouse, COMPLAINTS, pull(2, complaint("undated", None)))
+    mart.catch_up()
+    before = rows_of(mart.read(), *COUNTS)
+    stop_in_mid_swap(mart.build)
+    assert mart.catch_up() == {None, *map(may_day, range(2, 6))}
+    assert rows_of(mart.read(), *COUNTS) == before
+    assert mart.catch_up() == set()
+
+
 def test_catching_up_during_an_upsert_does_not_lose_that_upsert(warehouse, mart):
     with warehouse.landing(COMPLAINTS).upserting(COMPLAINTS.last_deliveries(pull(2, *REVISIONS))):
         assert mart.catch_up() == set()
