@@ -12,6 +12,7 @@ import string
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from ipaddress import IPv6Address
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,25 @@ MONTHS = (
 SSN_PARTS = (tuple(area for area in range(1, 900) if area != 666), range(1, 100), range(1, 10_000))
 # The values of an IPv4 octet by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The classes within which a digit of an IPv6 address moves. Zeros stay, as spellings omit them.
+HEX_CLASSES = ("0", "123456789", "abcdef")
 
 _MONTH = "|".join(MONTHS)
+_SHORT_MONTHS = [month[:3] for month in MONTHS]
+_SHORT_MONTH = "|".join(_SHORT_MONTHS)
+# With slashes the month comes first, unless the first number is too large for one.
+_DAY_FIRST = r"(?P<d>1[3-9]|[23]\d)/(?P<m>\d\d?)/(?P<y>\d{4})"
 # How dates are written: a pattern that reads one, and the format that writes it again.
 DATE_LAYOUTS = {
     r"(?P<y>\d{4})-(?P<m>\d\d)-(?P<d>\d\d)": "{y}-{m:02}-{d:02}",
     r"(?P<y>\d{4})/(?P<m>\d\d)/(?P<d>\d\d)": "{y}/{m:02}/{d:02}",
+    _DAY_FIRST: "{d}/{m:02}/{y}",
     r"(?P<m>\d\d?)/(?P<d>\d\d?)/(?P<y>\d{4})": "{m:02}/{d:02}/{y}",
     r"(?P<d>\d\d?)\.(?P<m>\d\d?)\.(?P<y>\d{4})": "{d:02}.{m:02}.{y}",
     rf"(?P<m>{_MONTH}) (?P<d>\d\d?), (?P<y>\d{{4}})": "{month} {d}, {y}",
     rf"(?P<d>\d\d?) (?P<m>{_MONTH}) (?P<y>\d{{4}})": "{d} {month} {y}",
+    rf"(?P<m>{_SHORT_MONTH}) (?P<d>\d\d?), (?P<y>\d{{4}})": "{month:.3} {d}, {y}",
+    rf"(?P<d>\d\d?) (?P<m>{_SHORT_MONTH}) (?P<y>\d{{4}})": "{d} {month:.3} {y}",
 }
 
 _RESULT = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -54,7 +64,10 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize``. Only the leading zeros of a date may differ from the original."""
+    """Undo ``pseudonymize``. Only the spelling of a date may differ from the original.
+
+    It may gain or lose leading zeros, and a short month comes back in full if it became May.
+    """
     return _rewritten(docs, Feistel(key, inverse=True))
 
 
@@ -147,16 +160,31 @@ def _ipv4(cipher: Feistel, value: str) -> str:
     return ".".join(map(str, cipher.permute_choices(list(map(int, octets)), choices, "ipv4")))
 
 
+def _ipv6(cipher: Feistel, value: str) -> str:
+    """The first digit, which marks the address as a global one, stays."""
+    IPv6Address(value)
+    first, *digits = _symbols(value).lower()
+    choices = [next(own for own in HEX_CLASSES if digit in own) for digit in digits]
+    return _laid_out(first + "".join(cipher.permute_choices(digits, choices, "ipv6")), value)
+
+
 def _ssn(cipher: Feistel, value: str) -> str:
     parts = cipher.permute_choices(list(map(int, value.split("-"))), SSN_PARTS, "ssn")
     return "{:03}-{:02}-{:04}".format(*parts)
 
 
 def _date(cipher: Feistel, value: str) -> str:
+    """A day-first date with slashes is permuted on until it again cannot be read month-first.
+
+    So it always has one pseudonym, but not always that of the same day in other layouts.
+    """
     match = next(filter(None, (re.fullmatch(layout, value) for layout in DATE_LAYOUTS)))
-    month = int(match["m"]) if match["m"].isdigit() else MONTHS.index(match["m"]) + 1
-    ordinal = date(int(match["y"]), month, int(match["d"])).toordinal()
-    day = date.fromordinal(*cipher.permute_choices([ordinal], [DAYS], "date"))
+    month = int(match["m"]) if match["m"].isdigit() else _SHORT_MONTHS.index(match["m"][:3]) + 1
+    day = date(int(match["y"]), month, int(match["d"]))
+    while True:
+        day = date.fromordinal(*cipher.permute_choices([day.toordinal()], [DAYS], "date"))
+        if match.re.pattern != _DAY_FIRST or day.day > len(MONTHS):
+            break
     layout = DATE_LAYOUTS[match.re.pattern]
     return layout.format(y=day.year, m=day.month, d=day.day, month=MONTHS[day.month - 1])
 
@@ -175,6 +203,7 @@ KINDS: dict[str, tuple[str, Callable[[Feistel, str], str]]] = {
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d[A-Z\d]{0,2})?)", _iban),
     "card": (r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
+    "ipv6": (r"[23][\dA-Fa-f]{3}(?:::?[\dA-Fa-f]{1,4}){2,7}", _ipv6),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "date": ("|".join(re.sub(r"\?P<\w>", "?:", layout) for layout in DATE_LAYOUTS), _date),
     "phone": (

@@ -1,7 +1,8 @@
 """The key and all personal data here are made up for the tests."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -21,11 +22,14 @@ VALID = {
     "+44 20 7946 0958": "phone",
     "219-09-9999": "ssn",
     "192.0.2.17": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "1984-02-29": "date",
     "02/29/1984": "date",
     "February 29, 1984": "date",
+    "29/02/1984": "date",
     "Jo.Doe42@example.com": "email",
     "jo.doe42@EXAMPLE.com": "email",
 }
@@ -35,6 +39,10 @@ INVALID = [
     "1.2.3.256",
     "1.2.3.4.5",
     "1983-02-29",
+    "29/02/1983",
+    "Feb 29, 1983",
+    "2020:12:30",
+    "2001::db8::1",
     "GB83WEST12345698765432",
 ]
 
@@ -79,10 +87,26 @@ def test_valid_values_change_within_their_format_and_stay_linked():
     assert new["Jo.Doe42@example.com"].lower() == new["jo.doe42@EXAMPLE.com"].lower()
     for spelt, layout in (("02/29/1984", "%m/%d/%Y"), ("February 29, 1984", "%B %d, %Y")):
         assert datetime.strptime(new[spelt], layout).date() == date.fromisoformat(new["1984-02-29"])
+    assert len({IPv6Address(new[value]) for value, kind in VALID.items() if kind == "ipv6"}) == 1
     other = pseudonyms_of(list(VALID), KEY.upper())
     assert all(other[value][0] != new[value] for value in VALID)
 
 
+@pytest.mark.parametrize("layout", ["%b %d, %Y", "%d %b %Y", "%d/%m/%Y"])
+def test_short_months_and_day_first_dates_stay_distinct_and_are_restored(layout):
+    days = [day for n in range(366) if (day := date(1984, 1, 1) + timedelta(n)).day > 12]
+    hidden = pseudonymize(corpus({n: day.strftime(layout) for n, day in enumerate(days)}), KEY)
+
+    def days_in(docs):
+        texts = (text for _, text in rows_of(docs, "doc_id", "text"))
+        short = (re.sub(r"([A-Z][a-z]{2})[a-z]+", r"\1", text) for text in texts)
+        return [datetime.strptime(text, layout).date() for text in short]
+
+    new = days_in(hidden)
+    assert len(set(new)) == len(days) and all(a != b for a, b in zip(new, days, strict=True))
+    assert days_in(restore(hidden, KEY)) == days
+
+
 def test_what_fails_validation_stays():
     assert pseudonyms_of(INVALID) == {value: (value, []) for value in INVALID}
 
