@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,10 @@ _SHORT_LINE_BYTES = 2**15 - 1
 _FORM = ["digest", "simhash"]
 # Edit distance costs in proportion to its limit, so small limits are tried first.
 _EDIT_LIMITS = (16, 128, 1024, 2**30)
+# With more unrelated lines than this in a line's bucket, many buckets are not ruled out early.
+_MAX_STRANGERS = 0.5
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,11 +41,26 @@ class LineSimilarity:
     percent: int = 80
     sure_bits: int = 3
     max_bits: int = 8
-    # More blocks make longer join keys. Use 6 from about 10**7 distinct lines, 8 from 10**10.
+    # More blocks make longer join keys. ``sized_for`` gives the number that a corpus needs.
     blocks: int = 5
     # How many members of a bucket one task holds in a join. It has no effect on the result.
     bucket_rows: int = 1000
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.sure_bits < self.blocks <= _BITS or self.max_bits < self.sure_bits:
+            raise ValueError("sure_bits must be below blocks and at most max_bits")
+
+    def sized_for(self, distinct_lines: int) -> LineSimilarity:
+        """With enough blocks that the join grows with so many lines and not with their square.
+
+        More blocks lose no pair within ``sure_bits``, but take fewer of those beyond.
+        """
+        for blocks in range(self.blocks, _BITS + 1):
+            key_bits = _BITS * (blocks - self.sure_bits) / blocks
+            if distinct_lines <= _MAX_STRANGERS * 2**key_bits:
+                break
+        return replace(self, blocks=blocks)
+
     def masks(self) -> list[int]:
         """The bits of each choice of blocks that must agree, as signed 64-bit numbers."""
         count = self.blocks
@@ -63,6 +83,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         place = F.struct("doc_id", "line_no")
         first, copies = F.min(place).alias("line"), F.count("*").alias("copies")
         forms = store(lines.groupBy(*_FORM).agg(first, copies))
+        if (sized := similarity.sized_for(forms.count())) != similarity:
+            _log.warning("so many lines crowd the buckets; blocks=%d would suit", sized.blocks)
         groups = _similar_groups(_bucket_members(forms, similarity, store), docs, similarity, store)
         repeats = lines.join(forms.where("copies > 1"), _FORM).where(place != F.col("line"))
         removed = stored(

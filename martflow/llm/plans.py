@@ -13,7 +13,7 @@ from martflow.llm import warc
 from martflow.llm.corpus import read_table
 from martflow.llm.credentials import BASE_KINDS, scan_credentials
 from martflow.llm.decontamination import find_contamination
-from martflow.llm.fuzzy_lines import dedup_lines
+from martflow.llm.fuzzy_lines import LineSimilarity, dedup_lines
 from martflow.llm.near_duplicates import Similarity, group_near_duplicates
 from martflow.llm.packing import cut_pieces, pack_pieces
 from martflow.llm.pseudonyms import pseudonymize
@@ -24,6 +24,7 @@ from martflow.llm.toxicity import train_toxicity
 from martflow.session import new_workspace
 
 KEY_VARIABLE = "MARTFLOW_PSEUDONYM_KEY"
+LINES_VARIABLE = "MARTFLOW_CORPUS_LINES"
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 TOXIC_SCORE = 0.7
@@ -36,6 +37,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def line_similarity() -> LineSimilarity:
+    """The production rule for lines, with keys for as many as ``MARTFLOW_CORPUS_LINES`` states."""
+    return LineSimilarity().sized_for(int(os.environ.get(LINES_VARIABLE, 0)))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether it is kept or rejected as junk."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -72,7 +78,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that repeat an earlier one exactly or nearly."""
-    docs = dedup_lines(read_table(spark, data_dir, "documents"))
+    docs = dedup_lines(read_table(spark, data_dir, "documents"), line_similarity())
     removed = F.size("removed_lines").cast("bigint")
     return docs.select("doc_id", "text", "n_lines", removed.alias("n_removed"))
 

@@ -3,8 +3,10 @@ import re
 from functools import cache
 from itertools import combinations
 
+import pytest
 import xxhash
 
+from martflow.llm import plans
 from martflow.llm.fuzzy_lines import LineSimilarity, dedup_lines, line_fingerprints
 from tests.compare import rows_of
 from tests.llm import plain
@@ -73,13 +75,29 @@ def test_the_first_occurrence_stays_in_an_unruly_table():
     ]
 
 
-def test_large_groups_match_the_comparison_of_all_pairs():
-    draw, similarity = random.Random(5), LineSimilarity(percent=96, bucket_rows=7)
+@pytest.mark.parametrize("lines, blocks", [(0, 5), (10**7, 5), (10**9, 6), (4 * 10**11, 8)])
+def test_keys_grow_with_the_stated_corpus_and_miss_no_sure_pair(monkeypatch, lines, blocks):
+    monkeypatch.setenv(plans.LINES_VARIABLE, str(lines))
+    similarity = plans.line_similarity()
+    assert similarity.blocks == blocks
+    masks = similarity.masks()
+    for flipped in combinations([1 << bit for bit in range(64)], similarity.sure_bits):
+        assert not all(map(sum(flipped).__and__, masks))
+
+
+def test_too_few_blocks_for_the_sure_bits_are_refused():
+    with pytest.raises(ValueError, match="below blocks"):
+        LineSimilarity(blocks=3)
+
+
+@pytest.mark.parametrize("blocks, some_links", [(5, 25), (8, 15)])
+def test_large_groups_match_the_comparison_of_all_pairs(blocks, some_links):
+    draw, similarity = random.Random(5), LineSimilarity(percent=96, blocks=blocks, bucket_rows=7)
     bases = [prose(n, 30) for n in range(3)]
     variants = [edited(draw.choice(bases), draw.randrange(30), by=prose(n, 1)) for n in range(75)]
     texts = {n: "\n".join([*variants[n::25], prose(f"own {n}", 9)]) for n in range(25)}
     links, expected = by_brute_force(texts, similarity)
-    assert links > 25
+    assert links > some_links
     found = dedup_lines(corpus(texts), similarity)
     assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
