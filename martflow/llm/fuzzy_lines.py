@@ -22,8 +22,16 @@ _SHORT_LINE_BYTES = 2**15 - 1
 _FORM = ["digest", "simhash"]
 # Edit distance costs in proportion to its limit, so small limits are tried first.
 _EDIT_LIMITS = (16, 128, 1024, 2**30)
+# About so many pairs are compared by one task.
+_TASK_PAIRS = 50_000
 # With more unrelated lines than this in a line's bucket, many buckets are not ruled out early.
 _MAX_STRANGERS = 0.5
+# From each of these lengths of a pair's longer line on, its passages have so many characters at
+# most. Wider passages keep unrelated lines apart; shorter pairs are found by deleting characters.
+_PASSAGE_WIDTHS = {20: 8, 30: 12, 40: 16, 80: 20}
+# The passages with the least hashes stand for a line. Two lines that share any passage miss each
+# other only if edits touched all of these in one of them.
+_PASSAGES = 16
 
 _log = logging.getLogger(__name__)
 
@@ -32,10 +40,12 @@ _log = logging.getLogger(__name__)
 class LineSimilarity:
     """When two normalised lines are linked.
 
-    Their SimHashes are cut into ``blocks``, and must agree in all but ``sure_bits`` of them. By the
-    pigeonhole principle they do if they differ in at most ``sure_bits`` bits; pairs that agree
-    although up to ``max_bits`` differ are taken as well. Then their edit distance must leave at
-    least ``percent`` of the longer line.
+    Their edit distance must leave at least ``percent`` of the longer line. It is computed if they
+    share a key made from their text (see ``_text_keys``), or if their SimHashes are close.
+
+    For that, the SimHashes are cut into ``blocks``, and must agree in all but ``sure_bits`` of
+    them. By the pigeonhole principle they do if they differ in at most ``sure_bits`` bits; pairs
+    that agree although up to ``max_bits`` differ are taken as well.
     """
 
     percent: int = 80
@@ -53,7 +63,8 @@ class LineSimilarity:
     def sized_for(self, distinct_lines: int) -> LineSimilarity:
         """With enough blocks that the join grows with so many lines and not with their square.
 
-        More blocks lose no pair within ``sure_bits``, but take fewer of those beyond.
+        More blocks lose no pair within ``sure_bits``, but take fewer of those beyond. The keys made
+        from the text stay as they are.
         """
         for blocks in range(self.blocks, _BITS + 1):
             key_bits = _BITS * (blocks - self.sure_bits) / blocks
@@ -85,7 +96,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         forms = store(lines.groupBy(*_FORM).agg(first, copies))
         if (sized := similarity.sized_for(forms.count())) != similarity:
             _log.warning("so many lines crowd the buckets; blocks=%d would suit", sized.blocks)
-        groups = _similar_groups(_bucket_members(forms, similarity, store), docs, similarity, store)
+        members = _simhash_members(forms, similarity, store).unionByName(
+            _text_members(forms, docs, similarity, store), allowMissingColumns=True
+        )
+        groups = _similar_groups(members, docs, similarity, store)
         repeats = lines.join(forms.where("copies > 1"), _FORM).where(place != F.col("line"))
         removed = stored(
             repeats.select("doc_id", "line_no")
@@ -149,7 +163,7 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _bucket_members(forms: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
+def _simhash_members(forms: DataFrame, similarity: LineSimilarity, store: Store) -> DataFrame:
     """Each form once per choice of blocks in which it agrees with a form that may be close."""
     mask = F.col("mask")
     postings = (
@@ -168,6 +182,68 @@ def _bucket_members(forms: DataFrame, similarity: LineSimilarity, store: Store)
     return store(having_ids(postings, shared, "bucket").select("bucket", line, "simhash", "copies"))
 
 
+def _text_members(
+    forms: DataFrame, docs: DataFrame, similarity: LineSimilarity, store: Store
+) -> DataFrame:
+    """Each form, with its ``length``, once per key of its text that another form has too."""
+    # Through a generator, the normal form is computed once however many keys are cut from it.
+    form = F.explode(F.array(F.array_join(_words(F.col("text")), " ")))
+    texts = _lines(docs).select("doc_id", "line_no", form.alias("form"))
+    keys = _text_keys(F.col("form"), similarity.percent).alias("keys")
+    keyed = texts.select("doc_id", "line_no", F.length("form").alias("length"), keys)
+    with scratch(docs.sparkSession) as briefly:
+        keyed = briefly(keyed.join(forms.select("line.*", "copies"), ["doc_id", "line_no"]))
+        postings = keyed.withColumn("bucket", F.explode("keys"))
+        shared = briefly(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+        line = F.struct("doc_id", "line_no").alias("line")
+        members = having_ids(postings, shared, "bucket")
+        return store(members.select("bucket", line, "length", "copies"))
+
+
+def _text_keys(form: Column, percent: int) -> Column:
+    """Hashes of which two similar lines share one, whatever their SimHashes.
+
+    They are sure to if both are shorter than 20 characters, or if all edits lie in one stretch no
+    longer than the allowed distance: that leaves the first or the last passage whole. Edits spread
+    over a longer line must spare one of the passages that stand for it.
+    """
+    length, starts = F.length(form).cast("bigint"), list(_PASSAGE_WIDTHS)
+    allowed = F.floor(length * (100 - percent) / 100).cast("int")
+    keys = [F.when(length < starts[0], _deletion_keys(form, allowed))]
+    for start, end in zip(starts, [*starts[1:], 2**31]):
+        width = max(1, min(_PASSAGE_WIDTHS[start], start * percent // 200))
+        in_reach = (length * 100 >= start * percent) & (length < end)
+        keys.append(F.when(in_reach, _passage_keys(form, width)))
+    return F.array_distinct(F.concat(*(F.coalesce(some, F.array()) for some in keys)))
+
+
+def _deletion_keys(form: Column, allowed: Column) -> Column:
+    """The hashes of all that is left after deleting up to ``allowed`` characters."""
+
+    def shortened(text: Column) -> Column:
+        # The place past the end deletes nothing, and so keeps the text itself.
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    def step(texts: Column, _: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, shortened)))
+
+    left = F.aggregate(F.array_repeat(F.lit(0), allowed), F.array(form), step)
+    return F.transform(left, lambda text: F.xxhash64(text))
+
+
+def _passage_keys(form: Column, width: int) -> Column:
+    """The hashes of the first and last passage, and the least of those that start with a word."""
+
+    def key(passage: Column) -> Column:
+        return F.xxhash64(F.lit(width), passage)
+
+    passages = F.regexp_extract_all(form, F.lit(f" (?=(.{{{width}}}))"), 1)
+    least = F.slice(F.sort_array(F.array_distinct(F.transform(passages, key))), 1, _PASSAGES)
+    ends = F.array(key(F.left(form, F.lit(width))), key(F.right(form, F.lit(width))))
+    return F.concat(ends, least)
+
+
 def _similar_groups(
     members: DataFrame, docs: DataFrame, similarity: LineSimilarity, store: Store
 ) -> DataFrame:
@@ -177,24 +253,27 @@ def _similar_groups(
     group. Only the members that are still outside that form's group are compared with the rest.
     """
     distance = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash")))
-    close = distance <= similarity.max_bits
-    leader = F.struct(F.col("line").alias("other"), F.col("simhash").alias("other_simhash"))
-    leader = F.max_by(leader, F.struct("copies", "line")).alias("leader")
+    lengths = [F.col(name).cast("bigint") for name in ("length", "other_length")]
+    in_reach = F.least(*lengths) * 100 >= F.greatest(*lengths) * similarity.percent
+    # A bucket's members have either a SimHash or a length, by the kind of key that they share.
+    close = F.coalesce(distance <= similarity.max_bits, in_reach)
+    others = {"line": "other", "simhash": "other_simhash", "length": "other_length"}
+    as_other = [F.col(name).alias(other) for name, other in others.items()]
+    leader = F.max_by(F.struct(*as_other), F.struct("copies", "line")).alias("leader")
     leaders = per_group(members, ["bucket"], leader, F.count("*").alias("size"))
     led = members.join(leaders.select("bucket", "size", "leader.*"), "bucket")
     followers = store(led.where("line != other"))
     groups = connected_components(_verified(followers.where(close), docs, similarity, store), store)
 
     rest = with_root(followers.where("size > 2"), groups, "line", "label")
-    rest = store(with_root(rest, groups, "other", "core").drop("other", "other_simhash", "copies"))
+    rest = store(with_root(rest, groups, "other", "core").drop(*others.values(), "copies"))
     salts = F.ceil(F.col("size") / similarity.bucket_rows)
     every_salt = F.explode(F.sequence(F.lit(1), salts))
     outsiders = rest.where("label != core").withColumn("salt", every_salt)
     everyone = rest.select(
         "bucket",
         (F.pmod(F.xxhash64("line"), salts) + 1).alias("salt"),
-        F.col("line").alias("other"),
-        F.col("simhash").alias("other_simhash"),
+        *as_other,
         F.col("label").alias("other_label"),
     )
     unsettled = F.expr("other_label = core OR label < other_label")
@@ -223,7 +302,10 @@ def _verified(
         f"({allowed} > {tried} AND levenshtein(a.text, b.text, least({allowed}, {limit})) >= 0)"
         for tried, limit in zip((-1, *_EDIT_LIMITS), _EDIT_LIMITS)
     ]
-    both = pairs.join(texts, "line").join(texts.toDF("other", "b"), "other")
+    # Pairs are small but costly, so by their size alone Spark would give them too few tasks.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, pairs.count() // _TASK_PAIRS)
+    spread = pairs.join(texts, "line").repartition(tasks, "other")
+    both = spread.join(texts.toDF("other", "b"), "other")
     return both.where(" OR ".join(tests)).select("line", "other")
 
 

@@ -23,11 +23,8 @@ def simhash(form):
 
 def by_brute_force(texts, similarity):
     def linked(one, other):
-        differing = simhash(one) ^ simhash(other)
-        spoilt = {bit % similarity.blocks for bit in range(64) if differing >> bit & 1}
-        close = len(spoilt) <= similarity.sure_bits and differing.bit_count() <= similarity.max_bits
         allowed = max(len(one), len(other)) * (100 - similarity.percent) // 100
-        return close and plain.edit_distance(one, other) <= allowed
+        return plain.edit_distance(one, other) <= allowed
 
     lines = {key: (text or "").split("\n") for key, text in sorted(texts.items())}
     forms, firsts = {}, {}
@@ -102,5 +99,44 @@ def test_large_groups_match_the_comparison_of_all_pairs(blocks, some_links):
     assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
 
+def test_one_changed_word_is_found_in_lines_of_every_length():
+    sizes = [*range(4, 40), 60, 90]
+    lines = [prose(f"line {words}", words) for words in sizes]
+    copies = [edited(line, 7 * n % sizes[n], by="new") for n, line in enumerate(lines)]
+    similar = [
+        n
+        for n, pair in enumerate(zip(lines, copies))
+        if 5 * plain.edit_distance(*pair) <= max(map(len, pair))
+    ]
+    assert len(similar) > 30
+    found = dedup_lines(corpus({1: "\n".join(lines), 2: "\n".join(copies)}))
+    assert rows_of(found, "doc_id", "removed_lines") == [(1, []), (2, similar)]
+
+
+@pytest.mark.parametrize("percent, blocks", [(80, 5), (80, 8), (70, 5)])
+def test_edits_up_to_the_limit_are_found_without_a_word_in_common(percent, blocks):
+    draw, similarity = random.Random(7), LineSimilarity(percent=percent, blocks=blocks)
+    texts = {}
+    for length in [*range(4, 42), 79, 80]:
+        # Made-up letters, damaged for the test: anywhere if they are few, else in the middle.
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=length))
+        edits = length * (100 - percent) // 100
+        start = (length - edits) // 2
+        places = draw.sample(range(length), edits) if length < 20 else range(start, start + edits)
+        copy = "".join("0" * (length % 2) if at in places else c for at, c in enumerate(line))
+        texts[length] = f"{line}\n{copy}\n{'1' * (edits + 1)}{line[edits + 1 :]}"
+    links, expected = by_brute_force(texts, similarity)
+    assert links >= 39
+    found = dedup_lines(corpus(texts), similarity)
+    assert rows_of(found, "doc_id", "text", "removed_lines") == expected
+
+
+def test_changes_spread_over_a_line_are_found():
+    lines = [prose(f"spread {words}", words) for words in range(41, 200, 10)]
+    copies = [edited(line, *range(0, 200, 10)) for line in lines]
+    found = dedup_lines(corpus({1: "\n".join(lines), 2: "\n".join(copies)}))
+    assert rows_of(found, "doc_id", "text") == [(1, "\n".join(lines)), (2, "")]
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
