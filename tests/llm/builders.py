@@ -23,6 +23,17 @@ def edited(text: str, *places: int, by: str = "changed") -> str:
     return " ".join(by if at in places else word for at, word in enumerate(words))
 
 
+def quoting_lines(count):
+    """Unrelated lines that open with one passage, and near copies that share nothing but that."""
+    quote = prose("quote", 8)
+    texts = {n: f"{quote} {prose(f'own {n}', 40)[:120]}" for n in range(count)}
+    # Damaged for the test at every tenth letter after the passage.
+    for n in range(0, count, 10):
+        own = texts[n].removeprefix(quote)
+        texts[1000 + n] = quote + "".join("0" if at % 10 == 1 else c for at, c in enumerate(own))
+    return texts
+
+
 def corpus(texts: dict[int, str | None]) -> DataFrame:
     return frame("doc_id bigint, text string", *texts.items()).coalesce(2)
 

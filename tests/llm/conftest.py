@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from martflow.llm import storage
+
 
 @pytest.fixture(scope="session")
 def corpus_tables(data_root):
@@ -19,3 +21,18 @@ def read_columns(corpus_tables):
 @pytest.fixture(scope="session")
 def texts(read_columns):
     return dict(read_columns("documents", "doc_id", "text"))
+
+
+@pytest.fixture
+def stored_pairs(monkeypatch):
+    """The number of pairs of lines in each table that is written."""
+    counts, write = [], storage._written
+
+    def counting(df, folder):
+        table = write(df, folder)
+        if table.columns == ["line", "other"]:
+            counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(storage, "_written", counting)
+    return counts

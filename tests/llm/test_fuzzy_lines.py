@@ -10,7 +10,7 @@ from martflow.llm import plans
 from martflow.llm.fuzzy_lines import LineSimilarity, dedup_lines, line_fingerprints
 from tests.compare import rows_of
 from tests.llm import plain
-from tests.llm.builders import corpus, edited, prose, unruly
+from tests.llm.builders import corpus, edited, prose, quoting_lines, unruly
 
 SPARKS_SEED = 42
 
@@ -138,5 +138,13 @@ def test_changes_spread_over_a_line_are_found():
     assert rows_of(found, "doc_id", "text") == [(1, "\n".join(lines)), (2, "")]
 
 
+def test_lines_that_quote_one_passage_are_compared_without_listing_their_pairs(stored_pairs):
+    texts = quoting_lines(120)
+    found = dedup_lines(corpus(texts), LineSimilarity(bucket_rows=50))
+    expected = [(key, [0] if key >= 1000 else []) for key in sorted(texts)]
+    assert rows_of(found, "doc_id", "removed_lines") == expected
+    assert 0 < max(stored_pairs) < 10 * len(texts)
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
