@@ -90,7 +90,7 @@ def base_secrets(text: str | None) -> tuple:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
