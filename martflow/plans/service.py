@@ -31,9 +31,14 @@ def live_api_extract(
     service: Service | None = None,
     url: str | None = None,
 ) -> DataFrame:
-    """The complaints updated in an interval, page by page. A page that keeps failing raises."""
+    """The complaints updated in an interval, page by page, from each site wholly or not at all.
+
+    A page that keeps failing fails its site, whose only row then names the ``problem``. If no site
+    can be read, this raises ``ServiceError``.
+    """
     source = replace(COMPLAINTS, url=url)
-    feed = extract_feed(spark, _service(spark, data_dir, service, url), source, interval)
+    service = _service(spark, data_dir, service, url)
+    feed = extract_feed(spark, service, source, interval, every_site=False)
     return with_fields(feed, "payload", [*source.gate_fields, "complaint_type"]).select(
         "site_id",
         "page_no",
@@ -42,6 +47,7 @@ def live_api_extract(
         field("complaint_type").alias("complaint_type"),
         source.freshness().alias("updated_at"),
         "payload",
+        "problem",
     )
 
 

@@ -68,10 +68,23 @@ _ONE_INTERVAL = f"""
 """
 
 LIVE_API_EXTRACT = f"""
-    {_reading(_ONE_INTERVAL)}
+    {_reading(_ONE_INTERVAL)}, failed AS (
+        SELECT {_RUN}, coalesce(max(row_offset) + 1000, 0) AS row_offset
+        FROM runs ANTI JOIN complete USING ({_RUN}) LEFT JOIN walk USING ({_RUN}) GROUP BY ALL
+    ), last_tries AS (
+        SELECT {_RUN}, row_offset, list(http_status ORDER BY answer_id)[3] AS status
+        FROM tries WHERE request_kind = 'page' GROUP BY ALL
+    )
     SELECT site_id, page_no, record_no, {field("unique_key", "payload")} AS unique_key,
-        {field("complaint_type", "payload")} AS complaint_type, {UPDATE_TIME} AS updated_at, payload
+        {field("complaint_type", "payload")} AS complaint_type, {UPDATE_TIME} AS updated_at,
+        payload, CAST(NULL AS VARCHAR) AS problem
     FROM records
+    UNION ALL BY NAME
+    SELECT site_id, 'page ' || (row_offset // 1000) || ': ' || CASE
+        WHEN status IS NULL THEN 'no answer' WHEN status = 200 THEN 'no JSON array'
+        ELSE 'status ' || status
+    END || ' at try 3' AS problem
+    FROM failed LEFT JOIN last_tries USING ({_RUN}, row_offset)
 """
 
 _EVERY_DAY = f"""

@@ -6,6 +6,7 @@ requests of one kind for a run, for the pages ``range(first_page, stop_page, str
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -23,6 +24,7 @@ from martflow.functions.payloads import field, with_elements, with_fields
 from martflow.operators.freshness import is_fresh
 from martflow.operators.intervals import Interval
 from martflow.operators.merge import having_ids
+from martflow.operators.reshape import stack
 from martflow.session import checkpointed, ship_package, small_frame
 from martflow.sources.client import COUNT, COUNT_FIELD, NEWEST, PAGE, Client, ServiceError
 from martflow.sources.pages import as_feed, page_records
@@ -39,6 +41,8 @@ _ANSWER_SCHEMA = """
     request_kind string, page_no int, response_body string, problem string, last boolean
 """
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Service:
@@ -110,11 +114,17 @@ class Extraction:
             having_ids(pages.drop("request_kind", "problem", "last"), read, "response_id"),
         )
 
-    def require_success(self) -> Extraction:
-        """Raises ``ServiceError`` if any request has used up its tries."""
-        if failed := self.runs.dropna(subset="problem").orderBy(*RUN).first():
+    def failures(self) -> DataFrame:
+        """The runs in which a request has used up its tries, each with its ``problem``."""
+        return self.runs.dropna(subset="problem").select(*RUN, "problem")
+
+    def require_success(self, *, every_run: bool = True) -> Extraction:
+        """Raises ``ServiceError`` if a run has failed, or without ``every_run`` if all have."""
+        if failed := self.failures().orderBy(*RUN).first():
             run = f"{failed.source_name} at site {failed.site_id} from {failed.interval_start}"
-            raise ServiceError(f"{run}, {failed.problem}")
+            if every_run or self.runs.where(F.col("problem").isNull()).isEmpty():
+                raise ServiceError(f"{run}, {failed.problem}")
+            _log.warning("not every run could be read; the first is %s, %s", run, failed.problem)
         return self
 
     def feed(self, source: Source, fetched_at: datetime | None = None) -> DataFrame:
@@ -143,11 +153,21 @@ def runs_of(
 
 
 def extract_feed(
-    spark: SparkSession, service: Service, source: Source, interval: Interval
+    spark: SparkSession,
+    service: Service,
+    source: Source,
+    interval: Interval,
+    *,
+    every_site: bool = True,
 ) -> DataFrame:
-    """All records of an interval at all sites, as a feed. Raises if a page stays unreadable."""
+    """All records of an interval at all sites, as a feed. Raises if a page stays unreadable.
+
+    Without ``every_site``, such a page fails its own site alone, which then has one row with the
+    ``problem`` in place of all its records. It still raises if no site could be read.
+    """
     runs = runs_of(service.site_ids(spark), [source], interval, scheduled=False)
-    return Extraction.of(service, [source], runs, gated=False).require_success().feed(source)
+    read = Extraction.of(service, [source], runs, gated=False).require_success(every_run=every_site)
+    return read.feed(source) if every_site else stack([read.feed(source), read.failures()])
 
 
 def map_readers(rows: DataFrame, read: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:

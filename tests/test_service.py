@@ -10,15 +10,17 @@ import pytest
 
 from martflow.jobs.remote import load_from_service
 from martflow.operators.intervals import Interval
-from martflow.plans.service import live_api_extract
+from martflow.plans.service import LONG_WEEKEND, live_api_extract
+from martflow.plans.service_sql import LIVE_API_EXTRACT
 from martflow.sources import client
 from martflow.sources.city import COMPLAINTS, CRASHES, NOISE
 from martflow.sources.client import Client, ServiceError
 from martflow.sources.saved import SavedService
-from martflow.sources.service import Service
+from martflow.sources.service import Service, extract_feed
 from martflow.sources.tables import SCHEMAS
+from tests.awkward_tables import write_tables
 from tests.builders import as_json, complaint, frame, may
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of, run_sql
 
 # The address and the token are made up for the test.
 URL = "https://site-{site}.invalid/rows.json"
@@ -155,6 +157,27 @@ def test_saved_answers_are_found_by_request_and_a_fourth_try_is_never_made(spark
         live_api_extract(spark, "", FIRST_DAY, service(*[(500, "")] * 3, (200, SHORT)))
 
 
+def test_a_failed_site_is_reported_without_its_records_and_stops_no_other(spark, tmp_path):
+    full = as_json([complaint(str(n)) for n in range(1000)])
+    tries = [(1, 0, 200, SHORT), (2, 0, 200, full), (3, 1000, 200, SHORT)]
+    tries += [(2, 1000, 503, "")] * 3
+    run = ("complaints", "page", LONG_WEEKEND.start, LONG_WEEKEND.end)
+    rows = [
+        (n, site, *run, at, code, may(3), body) for n, (site, at, code, body) in enumerate(tries)
+    ]
+    tables = write_tables(tmp_path, {"service_answers": rows})
+    extracted = live_api_extract(spark, str(tables))
+    assert rows_of(extracted, "site_id", "unique_key", "problem") == [
+        (1, "a", None),
+        (2, None, "page 1: status 503 at try 3"),
+        (3, None, "page 0: no answer at try 3"),
+    ]
+    assert_same(extracted.drop("payload"), run_sql(LIVE_API_EXTRACT, tables).drop("payload"))
+    service = SavedService(saved=frame(SCHEMAS["service_answers"], *rows))
+    with pytest.raises(ServiceError, match="site 2 .* page 1: status 503"):
+        extract_feed(spark, service, COMPLAINTS, LONG_WEEKEND)
+
+
 def test_whatever_the_service_selects_by_its_own_filter_syntax_is_landed(warehouse):
     source = replace(NOISE, where_filter="complaint_type LIKE 'Noise%'")
     page = as_json([{"unique_key": "a", "complaint_type": "Noise - Street"}])
