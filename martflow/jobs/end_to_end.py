@@ -18,7 +18,7 @@ from martflow.jobs.backfill import backfill
 from martflow.jobs.ingest import LoadReport, Outcome, apply_feed, ingest, ingest_all, publish_loaded
 from martflow.jobs.marts import CrossSourceMart, DailyMart
 from martflow.models import activity, cross_source
-from martflow.operators.diff import diff_counts, fingerprints
+from martflow.operators.diff import diff_counts, fingerprint, fingerprints
 from martflow.operators.intervals import Interval
 from martflow.operators.reshape import stack
 from martflow.session import checkpointed, concurrently
@@ -161,16 +161,18 @@ def rerun_check(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataFra
     """
     spark = warehouse.spark
     daily_mart, joined_mart = DailyMart(warehouse), CrossSourceMart(warehouse)
-    readers = {
-        **{source.table: warehouse.landing(source).records for source in activity.SOURCES},
-        **{mart.name: mart.read for mart in (daily_mart, joined_mart)},
-    }
+    landings = {source.table: warehouse.landing(source) for source in activity.SOURCES}
 
     def run() -> dict[str, DataFrame]:
         apply_feeds(warehouse, feeds)
         concurrently(spark, [daily_mart.refresh_recent, joined_mart.refresh_loaded])
         ignored = ("_loaded_at", *cross_source.BOOKKEEPING)
-        return {name: fingerprints(read(), ignored) for name, read in readers.items()}
+        landed = {
+            name: table.select(fingerprint(table.record_columns, ignored))
+            for name, table in landings.items()
+        }
+        marts = (daily_mart, joined_mart)
+        return landed | {mart.name: fingerprints(mart.read(), ignored) for mart in marts}
 
     snapshots = concurrently(spark, [partial(checkpointed, state) for state in run().values()])
     return stack(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.reshape import stack
@@ -32,8 +32,13 @@ def diff_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def fingerprints(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Each row as the SHA-256 of all its values: a snapshot of 32 bytes a row."""
-    values = F.array(*[F.col(name).cast("string") for name in df.columns if name not in ignore])
-    return df.select(F.unhex(F.sha2(F.to_json(values), 256)).alias("fingerprint"))
+    return df.select(fingerprint(df.columns, ignore))
+
+
+def fingerprint(columns: Sequence[str], ignore: Sequence[str] = ()) -> Column:
+    """The one column of ``fingerprints``, for a table with these columns."""
+    values = F.array(*[F.col(name).cast("string") for name in columns if name not in ignore])
+    return F.unhex(F.sha2(F.to_json(values), 256)).alias("fingerprint")
 
 
 def _occurrences(before: DataFrame, after: DataFrame) -> DataFrame:

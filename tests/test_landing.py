@@ -1,11 +1,14 @@
 """What an upsert and a compaction cost, and what a stop in the middle leaves."""
 
+import re
 from contextlib import suppress
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from martflow.jobs.ingest import apply_feed
+from martflow.operators import merge
+from martflow.operators.diff import fingerprint, fingerprints
 from martflow.sinks.journal import Journal
 from martflow.sinks.landing import UnfinishedCompaction
 from martflow.sinks.table import DatedTable
@@ -76,6 +79,24 @@ def test_kept_payloads_cross_no_shuffle(warehouse, landing, monkeypatch, capsys)
     assert shuffled == [("moves",), ("new",)]
 
 
+def test_batches_too_large_to_broadcast_are_fingerprinted_before_the_shuffle(
+    warehouse, landing, monkeypatch, capsys
+):
+    for day, batch in enumerate([[complaint("moves", 9), complaint("once", 9)], BATCH], 2):
+        apply_feed(warehouse, NOISE, pull(day, *batch))
+        days = [None, [may_day(1)], [may_day(9), None]]
+        rows = [rows_of(landing.read(some)) for some in days]
+        prints = rows_of(fingerprints(landing.records()))
+        with monkeypatch.context() as patch:
+            patch.setattr(merge, "BROADCAST_LIMIT_BYTES", 0)
+            assert [rows_of(landing.read(some)) for some in days] == rows
+            found = landing.select(fingerprint(landing.record_columns))
+        found.explain("formatted")
+        before_join = re.split(r"\(\d+\) \w+Join", capsys.readouterr().out)[0]
+        assert "sha2" in before_join
+        assert rows_of(found) == prints
+
+
 def test_a_stop_in_mid_swap_loses_no_row(warehouse, landing, monkeypatch):
     apply_feed(warehouse, NOISE, pull(2, BATCH[0]))
     swap = DatedTable.overwrite_partitions
