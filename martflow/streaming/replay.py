@@ -18,6 +18,10 @@ from martflow.streaming.batches import read_inbox
 
 StartJobs = Callable[[Mapping[str, DataFrame]], Iterable[StreamingQuery]]
 
+# Payloads are small once compressed but costly to parse, and tasks cannot share a row group. Files
+# of so many rows let all cores work on a drop, however few tasks wrote it.
+FILE_ROWS = 10_000
+
 
 def replay(
     inbox: Folder, tables: Mapping[str, DataFrame], arrival: str, start: StartJobs, drops: int = 3
@@ -30,13 +34,16 @@ def replay(
     streams = {name: read_inbox(inbox / name, df.schema.toDDL()) for name, df in tables.items()}
     for period in _arrival_periods(tables.values(), arrival, drops):
         deliveries = [
-            partial(df.where(period).write.mode("append").parquet, (inbox / name).path)
-            for name, df in tables.items()
+            partial(_deliver, df.where(period), inbox / name) for name, df in tables.items()
         ]
         concurrently(inbox.spark, deliveries)
         concurrently(inbox.spark, [query.awaitTermination for query in start(streams)])
 
 
+def _deliver(rows: DataFrame, folder: Folder) -> None:
+    rows.write.option("maxRecordsPerFile", FILE_ROWS).mode("append").parquet(folder.path)
+
+
 def _arrival_periods(tables: Iterable[DataFrame], arrival: str, count: int) -> list[Column]:
     """Consecutive ranges of a never-null time that share out all rows about equally."""
     moment = F.col(arrival)

@@ -163,3 +163,12 @@ def test_a_replay_delivers_every_row_once_in_several_batches(warehouse):
     replay(warehouse.folder / "inbox", {"feed": feed}, "fetched_at", start)
     assert len(batches) == 3
     assert [row for batch in batches for row in batch] == rows_of(feed)
+
+
+def test_a_drop_written_by_one_task_is_read_by_several(spark, warehouse):
+    feed = spark.range(25_000, numPartitions=1).selectExpr("id", "TIMESTAMP_NTZ'2026-05-01' AS at")
+    replay(warehouse.folder / "inbox", {"feed": feed}, "at", lambda streams: [])
+    dropped = spark.read.parquet((warehouse.folder / "inbox" / "feed").path)
+    sizes = rows_of(dropped.groupBy("_metadata.file_name").count(), "count")
+    assert sizes == [(5_000,), (10_000,), (10_000,)]
+    assert rows_of(dropped, "id") == rows_of(feed, "id")
