@@ -1,3 +1,6 @@
+from os.path import getsize
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,3 +39,17 @@ def stored_pairs(monkeypatch):
 
     monkeypatch.setattr(storage, "_written", counting)
     return counts
+
+
+@pytest.fixture
+def stored_bytes(monkeypatch):
+    """The size of each table that is written."""
+    sizes, write = [], storage._written
+
+    def weighing(df, folder):
+        table = write(df, folder)
+        sizes.append(sum(getsize(urlparse(file).path) for file in table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(storage, "_written", weighing)
+    return sizes

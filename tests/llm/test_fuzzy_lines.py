@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from martflow.llm import plans
+from martflow.llm import fuzzy_lines, plans
 from martflow.llm.fuzzy_lines import LineSimilarity, dedup_lines, line_fingerprints
+from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm import plain
 from tests.llm.builders import corpus, edited, prose, quoting_lines, unruly
@@ -146,5 +147,27 @@ def test_lines_that_quote_one_passage_are_compared_without_listing_their_pairs(s
     assert 0 < max(stored_pairs) < 10 * len(texts)
 
 
+def test_working_in_parts_loses_no_link(monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_LEAST_ROOM", 14_000)
+    texts = quoting_lines(12) | {n: prose(f"alone {n}", 28) for n in range(100, 250)}
+    texts |= {1000 + n: edited(texts[n], 5) for n in range(100, 108)}
+    texts |= {50: "all rights reserved", 1050: "al right reserve"}
+    expected = [(key, [0] if key >= 1000 else []) for key in sorted(texts)]
+    assert rows_of(dedup_lines(corpus(texts)), "doc_id", "removed_lines") == expected
+
+
+def test_each_remainder_of_a_short_line_is_made_once():
+    lines = ["a", "aaaaa", "abababab ab", "mississippi été été"]
+    table = frame("text string, length int", *((line, len(line)) for line in lines))
+    expected = {
+        (len(line), "".join(left))
+        for line in lines
+        for deleted in range(len(line) // 5 + 1)
+        for left in combinations(line, len(line) - deleted)
+    }
+    found = fuzzy_lines._remainders(table, LineSimilarity())
+    assert sorted(rows_of(found, "length", "text")) == sorted(expected)
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
