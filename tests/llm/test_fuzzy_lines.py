@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from martflow.llm import fuzzy_lines, plans
 from martflow.llm.fuzzy_lines import LineSimilarity, dedup_lines, line_fingerprints
@@ -169,5 +170,23 @@ def test_each_remainder_of_a_short_line_is_made_once():
     assert sorted(rows_of(found, "length", "text")) == sorted(expected)
 
 
+def test_no_pair_at_the_very_limit_is_ruled_out_early():
+    draw, pairs = random.Random(11), []
+    for _ in range(300):
+        # Made-up letters, damaged for the test by one kind of edit in each half.
+        letters = draw.choice(["ab ", "abcdefghijklmnopqrstuvwxyz", "aéжз語学𠀀𠀁 "])
+        line = "".join(draw.choices(letters, k=draw.randint(110, 160)))
+        kinds, every = draw.choices(["", "0", "0{}"], k=2), draw.randint(2, 5)
+        copy = "".join(
+            c if at % every else kinds[2 * at // len(line)].format(c) for at, c in enumerate(line)
+        )
+        pairs.append((line, copy, len(line), len(copy), plain.edit_distance(line, copy)))
+    table = frame("text string, other_text string, chars int, other_chars int, edits int", *pairs)
+    both = [fuzzy_lines._byte_per_char(F.col(name)) for name in ("text", "other_text")]
+    edits = F.col("edits")
+    possible = fuzzy_lines._may_be_within(*both, edits) & fuzzy_lines._ends_within(edits)
+    assert table.where(possible).count() == len(pairs)
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
