@@ -188,5 +188,14 @@ def test_no_pair_at_the_very_limit_is_ruled_out_early():
     assert table.where(possible).count() == len(pairs)
 
 
+def test_long_lines_that_share_only_a_passage_need_no_edit_distance(monkeypatch):
+    def refused(one, other, edits):
+        return F.assert_true(one == other).isNotNull()
+
+    monkeypatch.setattr(fuzzy_lines, "_within", refused)
+    texts = {n: "the " * 100 + f"{word} " * 2000 for n, word in enumerate(["baco", "difu", "gajé"])}
+    assert rows_of(dedup_lines(corpus(texts)), "doc_id", "text") == list(texts.items())
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
