@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm import fuzzy_lines, plans
 from martflow.llm.fuzzy_lines import LineSimilarity, dedup_lines, line_fingerprints
+from martflow.llm.storage import stored
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm import plain
@@ -197,5 +198,57 @@ def test_long_lines_that_share_only_a_passage_need_no_edit_distance(monkeypatch)
     assert rows_of(dedup_lines(corpus(texts)), "doc_id", "text") == list(texts.items())
 
 
+def crowded_bucket(texts, core_size):
+    """Every text as a member of one bucket, in which the first ones are connected already."""
+    outsiders, core = len(texts) - core_size, "named_struct('doc_id', 0L, 'line_no', 0)"
+    lines = corpus(texts).selectExpr("*", "named_struct('doc_id', doc_id, 'line_no', 0) AS line")
+    return lines.selectExpr(
+        *("line", "7L AS bucket", "bigint(NULL) AS simhash", "length(text) AS length"),
+        *(f"{len(texts)}L AS size", f"{outsiders}L AS outsiders", f"{core} AS core"),
+        f"IF(doc_id < {core_size}, {core}, line) AS label",
+    )
+
+
+def test_a_line_visits_only_the_tiles_that_hold_lengths_in_its_reach():
+    texts = {n: "a" * int(30 * 1.02 ** (n // 2)) for n in range(1, 401)}
+    seats = F.array(F.struct("bucket", "core", "salt", "first", "last")).alias("seats")
+    lines = fuzzy_lines._seated(crowded_bucket(texts, 0), LineSimilarity(bucket_rows=10))
+    lines = stored(lines.select("line", "label", seats, F.expr("map(7L, 1) AS starts")))
+    visits, met = 0, []
+    for part in range(3):
+        visitors, hosts = fuzzy_lines._visitors_and_hosts(lines, part, 3)
+        visits += visitors.count()
+        pairs = visitors.join(hosts, ["bucket", "salt"]).select("line.doc_id", "other.doc_id")
+        met += map(tuple, pairs.collect())
+    in_reach = {(a, b) for a, b in combinations(texts, 2) if 5 * len(texts[a]) >= 4 * len(texts[b])}
+    assert in_reach | {(b, a) for a, b in in_reach} <= set(met)
+    assert len(met) == len(set(met))
+    assert visits < 8 * len(texts)
+
+
+def test_one_link_joins_a_line_to_a_large_group():
+    texts = {n: f"{prose('notice', 30)} {n}" for n in range(60)}
+    members = crowded_bucket(texts, 59)
+    links = fuzzy_lines._verified_in_place(members, corpus(texts), LineSimilarity(), 2**25, stored)
+    assert rows_of(links, "line.doc_id") == [(59,)]
+
+
+def test_cutting_off_common_ends_changes_no_verdict():
+    draw, pairs = random.Random(13), []
+    for _ in range(300):
+        # Made-up letters. Those of the last choice all end in the same byte.
+        letters = draw.choice(["ab ", "abcdefghijklmnopqrstuvwxyz", "aéж語𠀀 ", "éũЩ"])
+        sizes = draw.choices([0, 1, 2, 31, 32, 33, 70], k=4)
+        head, one, other, tail = ("".join(draw.choices(letters, k=size)) for size in sizes)
+        both = f"{head}a{one}{tail}", f"{head}{other}b{tail}"
+        edits = plain.edit_distance(*both)
+        pairs += [(*both, *map(len, both), n, n >= edits) for n in (edits, max(0, edits - 1))]
+    columns = "text string, other_text string, chars int, other_chars int, edits int, right boolean"
+    table = fuzzy_lines._with_bytes(fuzzy_lines._with_bytes(frame(columns, *pairs)), "other_")
+    allowed = F.col("edits")
+    linked = fuzzy_lines._linked(allowed, lambda a, b: fuzzy_lines._within(a, b, allowed))
+    assert table.where(F.coalesce(linked, F.lit(False)) != F.col("right")).collect() == []
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []

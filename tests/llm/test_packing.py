@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martflow.llm import plans
+from martflow.llm import plans, tokens
 from martflow.llm.cutting_stock import plan_bins, solve_relaxation
 from martflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from martflow.llm.texts import Texts
@@ -109,3 +109,14 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark, corpus_tables, te
     assert [row[:5] for row in rows_of(packed)] == expected
     lengths = filled_lengths(packed)
     assert max(lengths) <= 2048 and sum(lengths) > 0.99 * 2048 * len(lengths)
+
+
+def test_an_encoder_is_kept_while_in_use_and_let_go_when_idle(monkeypatch):
+    definition, texts = Path(plans.tokenizer_file()).read_text(), Texts.of(pa.array(["some words"]))
+    ids = tokens.encoded(definition, texts)
+    assert encoder_for.cache_info().currsize == 1
+    monkeypatch.setattr(tokens, "_IDLE_SECONDS", 0)
+    assert tokens.encoded(definition, texts) == ids
+    tokens._release.join()
+    assert encoder_for.cache_info().currsize == 0
+    assert tokens.encoded(definition, texts) == ids

@@ -51,3 +51,11 @@ def test_a_shuffled_chain_and_a_hub_become_stars(spark):
         found = rows_of(connected_components(frame("a int, b int", *links, *links), store))
     expected = plain.roots({node for link in links for node in link}, links)
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+def test_links_too_many_to_broadcast_become_stars_too(spark, monkeypatch):
+    monkeypatch.setattr("martflow.operators.merge.BROADCAST_LIMIT_BYTES", 0)
+    chain = random.Random(2).sample(range(12), 12)
+    with scratch(spark) as store:
+        found = rows_of(connected_components(frame("a int, b int", *zip(chain, chain[1:])), store))
+    assert found == [(node, 0) for node in range(1, 12)]
