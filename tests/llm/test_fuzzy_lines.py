@@ -250,5 +250,30 @@ def test_cutting_off_common_ends_changes_no_verdict():
     assert table.where(F.coalesce(linked, F.lit(False)) != F.col("right")).collect() == []
 
 
+def test_near_copies_need_no_edit_distance_of_whole_lines(monkeypatch):
+    def refused(one, other, edits):
+        return F.assert_true(one == other).isNotNull()
+
+    monkeypatch.setattr(fuzzy_lines, "_within", refused)
+    lines = [prose(f"long {words}", words) for words in (60, 300, 4000)]
+    copies = [edited(line, *range(9, 4000, 12)) for line in lines]
+    found = dedup_lines(corpus({1: "\n".join(lines), 2: "\n".join(copies)}))
+    assert rows_of(found, "doc_id", "removed_lines") == [(1, []), (2, [0, 1, 2])]
+
+
+def test_stretches_prove_no_pair_beyond_the_limit():
+    draw, pairs = random.Random(17), []
+    for n in range(300):
+        line = prose(f"stretch {n}", 40)[: draw.choice([0, 39, 40, 41, 47, 48, 80, 150])]
+        # Damaged for the test in a few words, and cut or lengthened at the end.
+        copy = edited(line, *draw.sample(range(25), 3), by=draw.choice(["", "語", "changed"]))
+        copy = copy[: draw.choice([0, 40, 200])] + "0" * draw.choice([0, 1, 100])
+        pairs.append((line, copy, plain.edit_distance(line, copy)))
+    table = frame("text string, other_text string, edits int", *pairs)
+    one, other, edits = map(F.col, table.columns)
+    assert table.where(fuzzy_lines._stretches_within(one, other, edits - 1)).collect() == []
+    assert table.where(fuzzy_lines._stretches_within(one, other, edits)).count() > 150
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
