@@ -275,5 +275,68 @@ def test_stretches_prove_no_pair_beyond_the_limit():
     assert table.where(fuzzy_lines._stretches_within(one, other, edits)).count() > 150
 
 
+def test_a_crowded_bucket_cuts_only_its_shortest_line_into_passages(monkeypatch):
+    texts = {n: f"{prose('notice', 30)} {'9' * n}".strip() for n in range(12)}
+    passages = fuzzy_lines._passages
+
+    def only_of_the_shortest(form, width):
+        return passages(F.when(F.assert_true(form == texts[0]).isNull(), form), width)
+
+    monkeypatch.setattr(fuzzy_lines, "_passages", only_of_the_shortest)
+    key = F.xxhash64(F.lit(20), F.lit(texts[0][:20]))
+    members, docs = crowded_bucket(texts, 11).withColumn("bucket", key), corpus(texts)
+    found = fuzzy_lines._verified_in_place(members, docs, LineSimilarity(), 2**25, stored)
+    assert rows_of(found, "line.doc_id") == [(11,)]
+    found = fuzzy_lines._bucket_passages(members, docs, 80, stored)
+    assert rows_of(found, "passage") == [(texts[0][:20],)]
+
+
+def test_two_lines_around_a_long_quotation_are_told_apart_by_their_ends(monkeypatch):
+    quotation, within = prose("quotation", 150)[:500], fuzzy_lines._within
+    texts = {n: f"{n} {quotation} {prose(f'own {n}', 120)[:400]}{n}" for n in range(2)}
+
+    def without_the_quotation(one, other, edits):
+        return F.assert_true(F.length(one) < len(quotation)).isNull() & within(one, other, edits)
+
+    monkeypatch.setattr(fuzzy_lines, "_within", without_the_quotation)
+    assert rows_of(dedup_lines(corpus(texts)), "doc_id", "text") == list(texts.items())
+
+
+def test_the_normal_form_is_the_words_with_single_spaces():
+    draw = random.Random(19)
+    # Made-up lines of letters, marks, digits and gaps, some of them beyond the basic plane.
+    letters = "azZ7éİΣ語𠀀𝟘\u0301   .,_\t\r\x00\u00a0\u2028😀"
+    lines = ["".join(draw.choices(letters, k=draw.randrange(12))) for _ in range(1000)]
+    text, table = F.col("text"), corpus(dict(enumerate(lines)))
+    joined = F.concat_ws(" ", fuzzy_lines._words(text))
+    assert table.where(fuzzy_lines._form(text) == joined).count() == len(lines)
+
+
+def test_copies_that_gained_and_lost_passages_need_no_edit_distance_of_whole_lines(monkeypatch):
+    def refused(one, other, edits):
+        return F.assert_true(one == other).isNotNull()
+
+    monkeypatch.setattr(fuzzy_lines, "_within", refused)
+    first, middle, last = (prose(f"kept {n}", 1000) for n in range(3))
+    lost, gained = prose("lost", 250), prose("gained", 250)
+    texts = {1: f"{first} {lost} {middle} {last}", 2: f"{first} {middle} {gained} {last}"}
+    assert rows_of(dedup_lines(corpus(texts)), "doc_id", "removed_lines") == [(1, []), (2, [0])]
+
+
+def test_realigning_proves_no_pair_beyond_the_limit():
+    draw, pairs = random.Random(23), []
+    passages = ["", "語é", "ab " * 20, *(prose(f"passage {n}", 4 * n) for n in range(1, 7))]
+    for _ in range(300):
+        # Made up for the test: passages that are kept, dropped, repeated or replaced.
+        own = draw.choices(passages, k=draw.randrange(5))
+        others = [draw.choice([kept, kept, kept, "", kept * 2, *passages[1:4]]) for kept in own]
+        both = "".join(own), "".join(others)
+        pairs.append((*both, plain.edit_distance(*both)))
+    table = frame("text string, other_text string, edits int", *pairs)
+    one, other, edits = map(F.col, table.columns)
+    assert table.where(fuzzy_lines._realigned_within(one, other, edits - 1)).collect() == []
+    assert table.where(fuzzy_lines._realigned_within(one, other, edits)).count() > 150
+
+
 def test_an_empty_table():
     assert dedup_lines(corpus({})).select("text", "n_lines", "removed_lines").collect() == []
